@@ -1,0 +1,135 @@
+"""Searches for better models. Their choices never see the second validation period."""
+
+import logging
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.literals import constant
+from shelfcast.functions.scores import to_units
+from shelfcast.kernels.blocks import Fit
+from shelfcast.operators.accuracy import overall_error, series_baseline, series_errors
+from shelfcast.operators.boosting import boost
+from shelfcast.operators.features import FeatureSet
+from shelfcast.operators.hierarchy import LEVELS, NODE, level_errors, node_errors, node_series, with_revenue
+from shelfcast.operators.layout import never_broadcast, spread
+from shelfcast.operators.models import ModelSet
+from shelfcast.operators.reconciliation import BOTTOM_LEVEL, LEVEL_NUMBER, fit_mix, mixed, nodes_as_series, proposals
+from shelfcast.operators.scoring import score
+from shelfcast.operators.splits import labelled_examples
+from shelfcast.operators.training import global_fit, unsegmented
+from shelfcast.plans.common import load_features, output_folder
+from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.schemas import SERIES_LABELS
+from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.tables import Table
+from shelfcast.stores.models import ModelStore
+
+log = logging.getLogger(__name__)
+
+
+def tune_boosting_settings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    learning_rates: Sequence[float] = (0.4, 0.7),
+    max_leaves: Sequence[int] = (8, 64),
+    powers: Sequence[float] = (1.1, 1.4),
+    folds: int = 2,
+) -> DataFrame:
+    """Try every combination of learning rate, tree size and Tweedie power, and store the best as ``tuned_settings``.
+
+    The last fold trains on the usual training days and is scored on the first validation period; each fold before
+    it ends one period earlier. All models of all folds are trained together.
+
+    Returns:
+        One row per combination: its weighted scaled error in each fold, their mean, and whether that is the lowest.
+    """
+    inputs, folder, period = Inputs(spark, data_dir), output_folder(spark, out_dir), settings.split.valid_days
+    train_ends = sorted(range(settings.split.train_end(inputs.days), 0, -period)[:folds])
+    if len(train_ends) < max(folds, 1):
+        raise ValueError(f"{inputs.days} days of history do not make {folds} folds")
+    features = load_features(inputs, replace(settings.features, holdout_days=inputs.days - train_ends[0]))
+    candidates = [
+        replace(settings.boosting, learning_rate=float(rate), max_leaves=leaves, power=power)
+        for rate, leaves, power in product(learning_rates, max_leaves, powers)
+    ]
+    fits = [Fit(number, candidate, (end, end + period)) for number, (candidate, end) in enumerate(product(candidates, train_ends))]
+    table = features.table(features.timeline.dates(1, train_ends[-1] + period))
+    boosted = boost(labelled_examples(table, features.names, inputs.days, settings.split), features.names, fits, f"{folder}/progress/tuning")
+    errors = _fold_errors(features, boosted.cut(unsegmented(boosted)), fits, settings)
+
+    tried = constant([asdict(fit.settings) for fit in fits], "array<struct<learning_rate: double, max_leaves: int, power: double>>")
+    by_candidate = errors.withColumn("tried", F.get(tried, F.expr("int(model_id)"))).groupBy("tried").agg(
+        F.min("model_id").alias("model_id"), F.expr("sort_array(collect_list((model_id, wrmsse))).wrmsse AS fold_wrmsse"), F.avg("wrmsse").alias("wrmsse")
+    )
+    results = checkpoint(by_candidate)
+    best = results.sort(F.asc_nulls_last("wrmsse"), "model_id").first().model_id
+    report = results.selectExpr("tried.*", "fold_wrmsse", "wrmsse", f"model_id = {best} AS is_best")
+    log.info("Best settings: %s", fits[best].settings)
+    return Table(spark, f"{folder}/tuned_settings").replace(report, best=asdict(fits[best].settings)).read()
+
+
+def train_for_all_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train one model per level of the hierarchy, and reconcile their predictions so that all levels are served.
+
+    Models of single series drift together when they are summed, which the models of the upper levels correct. The
+    mix of the levels is fitted on the first validation period. The models, the mix and the reconciled predictions
+    of every node for the second period are stored.
+
+    Returns:
+        One row per level and one for ``all``: the level's weight in the mix, and the weighted scaled error on the
+        second period of bottom-up sums and of the reconciled predictions.
+    """
+    features, folder = load_features(Inputs(spark, data_dir), settings.training_features), output_folder(spark, out_dir)
+    timeline, split = features.timeline, settings.split
+    if not split.train_end(timeline.days):
+        raise ValueError(f"{timeline.days} days of history leave none for training")
+    period, both_periods = split.valid_days, 2 * split.valid_days
+    nodes = features.with_series(checkpoint(spread(nodes_as_series(features.series), "id").sortWithinPartitions("level")))
+    examples = labelled_examples(nodes.table(None, f"{LEVEL_NUMBER} AS group"), nodes.names, timeline.days, split, "group")
+    fits = [replace(global_fit(timeline.days, settings), model_id=number, group=number) for number in range(1, len(LEVELS) + 1)]
+    boosted = boost(examples, nodes.names, fits, f"{folder}/progress/levels")
+    models = boosted.cut(unsegmented(boosted))
+
+    proposed = with_revenue(features.series, timeline, split).join(never_broadcast(proposals(_level_predictions(nodes, models, both_periods))), "id")
+    # As in every error of the hierarchy, a day of unknown sales counts as 0 sold and 0 predicted.
+    where_known = f"transform(predicted, (units, at) -> nvl2(history[{timeline.days - both_periods} + at % {both_periods}], units, 0D))"
+    summed = checkpoint(node_series(proposed.withColumn("predicted", F.expr(where_known)), timeline.days))
+    mix = fit_mix(summed, split.train_end(timeline.days), period, both_periods)
+    methods = {"bottom_up": mixed({BOTTOM_LEVEL: 1.0}, both_periods, period), "reconciled": mixed(mix, both_periods, period)}
+
+    ModelStore(spark, f"{folder}/levels").save(models, features.dictionary, levels=list(LEVELS), mix=mix)
+    days = summed.selectExpr(*NODE, f"posexplode({methods['reconciled']}) AS (position, predicted)")
+    date = timeline.date_sql(f"position + {timeline.days - period + 1}")
+    Table(spark, f"{folder}/levels/predictions").replace(days.selectExpr(*NODE, f"{date} AS date", "predicted"))
+    errors = level_errors(node_errors(summed, timeline.days, split, methods), methods)
+    return errors.withColumn("mix_weight", F.try_element_at(constant(mix | {"all": sum(mix.values())}, "map<string, double>"), "level"))
+
+
+def _fold_errors(features: FeatureSet, models: ModelSet, fits: Sequence[Fit], settings: Settings) -> DataFrame:
+    """Each model's ``wrmsse`` on its own validation period."""
+    periods = sorted({fit.period_ends for fit in fits})
+    folds = ", ".join(
+        f"({start} AS train_end, {end} AS valid_end, array({', '.join(f'{fit.model_id}L' for fit in fits if fit.period_ends[0] == start)}) AS model_ids)"
+        for start, end in periods
+    )
+    by_fold = features.with_series(features.series.selectExpr("*", f"inline(array({folds}))"))
+    dates = F.expr(f"sequence({features.timeline.date_sql('train_end + 1')}, {features.timeline.date_sql('valid_end')})")
+    scores = score(by_fold.vectors(dates, "id", "sales", "train_end", "model_ids"), models, features.names)
+    paired = scores.selectExpr("*", "inline(arrays_zip(model_ids, scores)) AS (model_id, score)").selectExpr("*", f"{to_units('score')} AS predicted")
+    baseline = series_baseline(by_fold.series, "train_end", settings.split, "train_end")
+    return overall_error(series_errors(paired, baseline, ["train_end", "model_id"]), ["model_id"])
+
+
+def _level_predictions(nodes: FeatureSet, models: ModelSet, days: int) -> DataFrame:
+    """Every node with the array ``predicted``: its level's model on the last ``days``."""
+    keys = ["id", *NODE, *SERIES_LABELS]
+    rows = nodes.vectors(nodes.timeline.last_dates(days), *keys, "d", f"array({LEVEL_NUMBER}) AS model_ids")
+    in_order = f"sort_array(collect_list((d, {to_units('scores[0]')} AS units))).units AS predicted"
+    return checkpoint(score(rows, models, nodes.names).groupBy(keys).agg(F.expr(in_order)))
