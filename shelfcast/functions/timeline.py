@@ -27,18 +27,22 @@ class Timeline:
     week_keys: tuple[int, ...]
 
     @classmethod
-    def from_calendar(cls, calendar: DataFrame, days: int) -> "Timeline":
-        """Check that the calendar runs day by day over the whole history, and keep its axis."""
+    def from_calendar(cls, calendar: DataFrame) -> "Timeline":
+        """The axis of a calendar, which must run day by day, without any history yet."""
         rows = collect_at_most(calendar.select("date", "d", "wm_yr_wk"), MAX_DAYS, "calendar days")
-        if any(None in tuple(row) for row in rows):
-            raise ValueError("the calendar has a day without date, d or wm_yr_wk")
+        if not rows or any(None in tuple(row) for row in rows):
+            raise ValueError("the calendar is empty, or has a day without date, d or wm_yr_wk")
         rows.sort()
         for offset, row in enumerate(rows):
             if row.d != f"d_{offset + 1}" or (row.date - rows[0].date).days != offset:
                 raise ValueError(f"the calendar must run from d_1 without gaps or repeats, but breaks at {row.d}")
-        if len(rows) < days:
-            raise ValueError(f"the calendar does not cover the day column d_{len(rows) + 1}")
-        return cls(rows[0].date, days, tuple(row.wm_yr_wk for row in rows))
+        return cls(rows[0].date, 0, tuple(row.wm_yr_wk for row in rows))
+
+    def with_history(self, days: int) -> "Timeline":
+        """The axis of a history of ``days``, which the calendar must cover."""
+        if len(self.week_keys) < days:
+            raise ValueError(f"the calendar does not cover the day column d_{len(self.week_keys) + 1}")
+        return Timeline(self.first_date, days, self.week_keys)
 
     @property
     def last_date(self) -> dt.date:
@@ -55,6 +59,12 @@ class Timeline:
         """Week keys in date order, as a series' weekly arrays follow them."""
         return list(dict.fromkeys(self.week_keys))
 
+    @property
+    def week_positions(self) -> list[int]:
+        """For each calendar day, where its week lies in a weekly array."""
+        positions = {week: position for position, week in enumerate(self.weeks)}
+        return [positions[week] for week in self.week_keys]
+
     def date(self, day: int) -> dt.date:
         """Date of a day number."""
         return self.first_date + dt.timedelta(day - 1)
@@ -86,9 +96,7 @@ class Timeline:
 
     def week_position(self, days_back: int = 0) -> Column:
         """Where the day ``days_back`` before the row's ``date`` lies in a weekly array; null off the calendar."""
-        positions = {week: position for position, week in enumerate(self.weeks)}
-        by_day = constant([positions[week] for week in self.week_keys], "array<int>")
-        return F.get(by_day, F.expr(self.position_sql(days_back)))
+        return F.get(constant(self.week_positions, "array<int>"), F.expr(self.position_sql(days_back)))
 
     def dates(self, first_day: int = 1, last_day: int | None = None) -> Column:
         """Array of the dates between two day numbers, by default of the whole history."""

@@ -1,6 +1,6 @@
 """Walks many rows down many trees at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +14,11 @@ class Forest(NamedTuple):
     """The trees of several models in flat arrays.
 
     Nodes are numbered level by level, so tree ``t`` starts at node ``t`` and a right child follows its left
-    sibling. A leaf is its own left child and has an infinite threshold, so a walk stays on it.
+    sibling. A leaf is its own left child and has an infinite threshold, so a walk stays on it. ``column`` is the
+    position of a node's feature among ``names``.
     """
 
+    names: Sequence[str]
     model_ids: np.ndarray
     base_scores: np.ndarray
     first_tree: np.ndarray
@@ -29,9 +31,10 @@ class Forest(NamedTuple):
 
     @classmethod
     def from_nodes(cls, nodes: pa.Table) -> "Forest":
-        """Arrange the rows of ``ModelSet.nodes_for``."""
+        """Arrange the rows of ``ModelSet.named_nodes``."""
         ordered = nodes.sort_by([("model_id", "ascending"), ("tree", "ascending"), ("node", "ascending")])
-        field = {name: ordered[name].to_numpy() for name in ordered.column_names}
+        field = {name: ordered[name].to_numpy() for name in ordered.column_names if name != "feature"}
+        features = ordered["feature"].combine_chunks().dictionary_encode()
         starts_tree = np.ones(len(ordered), dtype=bool)
         starts_tree[1:] = (np.diff(field["model_id"]) != 0) | (np.diff(field["tree"]) != 0)
         tree = np.cumsum(starts_tree) - 1
@@ -49,24 +52,30 @@ class Forest(NamedTuple):
             levels.append(found)
 
         order = np.concatenate(levels)
-        is_leaf, column, threshold = (field[name][order] for name in ("is_leaf", "column", "threshold"))
-        # A feature that does not exist is 0 on every row, so its split always goes the same way.
-        threshold = np.where(column < 0, np.where(threshold >= 0, np.inf, -np.inf), threshold)
+        is_leaf = field["is_leaf"][order]
         model_ids, first_tree, tree_counts = np.unique(field["model_id"][roots], return_index=True, return_counts=True)
         return cls(
+            names=features.dictionary.to_pylist(),
             model_ids=model_ids,
             base_scores=field["base_score"][roots[first_tree]],
             first_tree=first_tree,
             tree_counts=tree_counts,
             depths=np.maximum.reduceat(tree_depths, first_tree),
-            column=np.maximum(column, 0).astype(np.intp),
-            threshold=np.where(is_leaf, np.inf, threshold),
+            column=features.indices.to_numpy()[order].astype(np.intp),
+            threshold=np.where(is_leaf, np.inf, field["threshold"][order]),
             left=np.where(is_leaf, np.arange(len(order)), len(roots) + 2 * (np.cumsum(~is_leaf) - 1)),
             leaf_value=field["leaf_value"][order],
         )
 
+    def over(self, names: Sequence[str]) -> "Forest":
+        """The same trees for feature vectors ordered as ``names``."""
+        column = np.array([names.index(name) if name in names else -1 for name in self.names], np.intp)[self.column]
+        # A feature that does not exist is 0 on every row, so its split always goes the same way.
+        threshold = np.where(column < 0, np.where(self.threshold >= 0, np.inf, -np.inf), self.threshold)
+        return self._replace(names=names, column=np.maximum(column, 0), threshold=threshold)
+
     def margins(self, features: np.ndarray, rows: np.ndarray, model_ids: np.ndarray) -> np.ndarray:
-        """Base score plus the leaf values reached, for each pair of a row of ``features`` and a model."""
+        """Base score plus the leaf values reached, for each pair of a row and a model. ``features`` has a line each."""
         models = np.searchsorted(self.model_ids, model_ids)
         margins = self.base_scores[models]
         for pairs, leaf_values in self.walk(features, rows, models):
@@ -75,16 +84,17 @@ class Forest(NamedTuple):
 
     def walk(self, features: np.ndarray, rows: np.ndarray, models: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield some pairs' positions and the leaf value that each reaches in each tree, until all are done."""
-        cells = features.ravel()
+        cells, line_length = features.ravel(), features.shape[1]
         counts = self.tree_counts[models]
         for count in np.unique(counts):
             alike = np.flatnonzero(counts == count)
             for pairs in np.array_split(alike, min(len(alike), len(alike) * count // _WALKERS + 1)):
                 node = (self.first_tree[models[pairs], None] + np.arange(count)).ravel()
-                row_start = np.repeat(rows[pairs] * features.shape[1], count)
+                row = np.repeat(rows[pairs], count)
                 for _ in range(self.depths[models[pairs]].max()):
                     cell = self.column[node]
-                    cell += row_start
+                    cell *= line_length
+                    cell += row
                     goes_right = cells[cell] > self.threshold[node]
                     node = self.left[node]
                     node += goes_right

@@ -1,59 +1,40 @@
 """Forecasts a batch of series day by day, each day feeding the next."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.kernels.arrow import lengths, matrix, to_lists, values
+from shelfcast.kernels.arrow import to_lists, values
 from shelfcast.kernels.forest import Forest
-from shelfcast.settings import FeatureSettings
+from shelfcast.kernels.vectors import Vectorizer, day_pairs
 
 
-@dataclass(frozen=True)
-class Recursion:
-    """Which features move with the forecast, and how. All others keep their value at the origin.
+def forecast_batch(
+    series: pa.RecordBatch, forest: Forest, vectorizer: Vectorizer, cap: float, dated: Collection[str] | None
+) -> pa.ListArray:
+    """For each row, the forecasts of its ``steps`` days after its origin, the one entry in its ``days``.
 
-    Attributes:
-        names: Feature names in vector order.
-        by_day: Features that all series share, each as an array indexed by day number.
-        planned: Features whose coming values a row brings along, in a list column of the same name.
+    Args:
+        dated: The shared features that move with the forecast, all other calendar and price features staying as at
+            the origin. With none given, all of them move.
     """
-
-    names: list[str]
-    settings: FeatureSettings
-    cap: float
-    by_day: dict[str, np.ndarray]
-    planned: list[str]
-
-    def forecast(self, batch: pa.RecordBatch, forest: Forest) -> pa.ListArray:
-        """For each row, the forecasts of its ``steps`` days after day ``d``."""
-        features, model_ids = matrix(batch["features"]).copy(), values(batch["model_ids"])
-        origin, steps = batch["d"].to_numpy(), batch["steps"].to_numpy()
-        planned = {name: matrix(batch[name]) for name in self.planned}
-        lookback = self.settings.lookback
-
-        sales = np.full((len(batch), lookback + steps.max()), np.nan)
-        has_day = np.arange(lookback) >= lookback - lengths(batch["recent"])[:, None]
-        sales[:, :lookback][has_day] = values(batch["recent"])
-
-        for step in range(steps.max()):
-            rows = np.flatnonzero(steps > step)
-            moving = {name: by_day[origin[rows] + step + 1] for name, by_day in self.by_day.items()}
-            moving |= {name: by_step[rows, step] for name, by_step in planned.items()}
-            moving |= self._sales_features(sales, rows, lookback + step)
-            update = np.column_stack(list(moving.values()))
-            features[np.ix_(rows, [self.names.index(name) for name in moving])] = np.where(np.isnan(update), 0, update)
-            with np.errstate(over="ignore"):
-                units = np.expm1(np.exp(forest.margins(features, rows, model_ids[rows])))
-            sales[rows, lookback + step] = np.minimum(units, self.cap)
-        return to_lists(sales[:, lookback:][np.arange(steps.max()) < steps[:, None]], steps)
-
-    def _sales_features(self, sales: np.ndarray, rows: np.ndarray, today: int) -> dict[str, np.ndarray]:
-        features = {f"lag_{lag}": sales[rows, today - lag] for lag in self.settings.lags}
-        end = today - self.settings.gap + 1
-        for days in self.settings.windows:
-            window = sales[rows, end - days : end]
-            features[f"rmean_{days}"] = window.mean(axis=1)
-            features[f"rstd_{days}"] = (window - window[:, -1:]).std(axis=1, ddof=1)
-        return features
+    (_, origins), steps = day_pairs(series), series["steps"].to_numpy()
+    sales = vectorizer.sales(series, steps.max())
+    # With the longest forecasts first, those still running are always the first few.
+    order = np.argsort(-steps, kind="stable")
+    features, model_ids = vectorizer.vectors(series, sales, order, origins[order]), values(series["model_ids"])
+
+    for step in range(1, steps.max() + 1):
+        rows = order[: np.count_nonzero(steps >= step)]
+        days = origins[rows] + step
+        shared = vectorizer.of_day(days)
+        moving = shared | vectorizer.of_prices(series, rows, days) if dated is None else {name: shared[name] for name in dated}
+        vectorizer.fill(features, moving | vectorizer.of_sales(sales, rows, days))
+        with np.errstate(over="ignore"):
+            units = np.expm1(np.exp(forest.margins(features, np.arange(len(rows)), model_ids[rows])))
+        # This also overwrites what really sold after an origin in the past, before any later step can see it.
+        sales.ravel()[vectorizer.cells(sales, rows, days)] = np.minimum(units, cap)
+
+    rows, offsets = np.nonzero(np.arange(steps.max()) < steps[:, None])
+    return to_lists(sales.ravel()[vectorizer.cells(sales, rows, origins[rows] + offsets + 1)], steps)

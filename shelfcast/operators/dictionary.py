@@ -1,17 +1,16 @@
 """Integer codes for labels, shared by training and serving."""
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import cached_property
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import constant
 from shelfcast.functions.timeline import Timeline
 from shelfcast.sources.schemas import EVENT_COLUMNS
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import checkpoint, materialize
 
 CALENDAR_LABELS = ("weekday", *EVENT_COLUMNS)
 UNKNOWN_CODE = -1
@@ -19,6 +18,8 @@ UNKNOWN_CODE = -1
 # A column with up to this many labels is looked up in a literal. Such columns hold the hot keys (a state,
 # a store, a category), which a join would have to shuffle by.
 INLINE_LABELS = 256
+# Up to this many labels in all are numbered by one task.
+ONE_TASK_LABELS = 20_000
 
 # ``monotonically_increasing_id`` numbers a partition's rows in its low bits.
 _ROW_BITS = 33
@@ -26,70 +27,87 @@ _ROW_BITS = 33
 
 def stack_labels(frame: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """One row of ``column_name`` and ``label`` for every known value of ``columns``."""
-    return frame.unpivot(list(kept), list(columns), "column_name", "label").where("label IS NOT NULL")
+    pairs = ", ".join(f"'{column}', {column}" for column in columns)
+    return frame.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, label)", *kept).where("label IS NOT NULL")
 
 
 def calendar_labels(calendar: DataFrame, timeline: Timeline) -> DataFrame:
-    """The distinct labels of the days with sales history."""
-    return stack_labels(calendar.where(f"date <= DATE'{timeline.last_date}'"), CALENDAR_LABELS).distinct()
+    """The labels of the days with sales history."""
+    return stack_labels(calendar.where(f"date <= DATE'{timeline.last_date}'"), CALENDAR_LABELS)
+
+
+def code_names(*columns: str) -> dict[str, str]:
+    """Names for codes that stand beside their labels: ``store_code`` for ``store_id``."""
+    return {column: column.removesuffix("_id") + "_code" for column in columns}
 
 
 class Dictionary:
     """A table of ``column_name``, ``label`` and ``code``, which may hold further values per label."""
 
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, table: DataFrame, entries: Iterable[dict] | None = None) -> None:
+        """Wrap a numbered table. ``entries`` are its rows, if they are at hand."""
         self.table = table
+        self._heads = None if entries is None else _heads(entries)
 
     @classmethod
     def number(cls, labels: DataFrame) -> "Dictionary":
-        """Give distinct labels their 0-based rank within their column, in code point order.
-
-        Items are too many for one task to rank. So labels are sorted across partitions, and each
-        partition counts on from the number of labels before it.
-        """
-        ordered = materialize(labels.orderBy("column_name", "label").withColumn("serial", F.monotonically_increasing_id()))
-        partition = f"int(shiftright(serial, {_ROW_BITS}))"
-        runs = ordered.groupBy(F.expr(f"{partition} AS partition"), "column_name").agg(F.count("*").alias("labels"))
-        in_partition, in_column = defaultdict(int), defaultdict(int)
-        for run in sorted(runs.collect()):
-            in_partition[run.partition] += run.labels
-            in_column[run.column_name] += run.labels
-        sizes = [in_partition[index] for index in range(max(in_partition, default=0))]
-        before_partition = constant(list(accumulate(sizes, initial=0)), "array<bigint>")
-        before_column = constant(dict(zip(in_column, accumulate(in_column.values(), initial=0))), "map<string, bigint>")
-        rank = F.get(before_partition, F.expr(partition)) + F.expr(f"serial & {(1 << _ROW_BITS) - 1}")
-        code = (rank - F.try_element_at(before_column, "column_name")).cast("int")
-        return cls(ordered.select(*labels.columns, code.alias("code")))
+        """Give distinct labels their 0-based rank within their column, in code point order."""
+        ordered = checkpoint(labels).orderBy("column_name", "label")
+        rank = "row_number() OVER (PARTITION BY column_name ORDER BY label) - 1 AS code"
+        first = ordered.limit(ONE_TASK_LABELS + 1).selectExpr("*", rank).toArrow()
+        if len(first) > ONE_TASK_LABELS:
+            return cls(_number_across_partitions(ordered))
+        return cls(labels.sparkSession.createDataFrame(first).coalesce(1), first.to_pylist())
 
     def first_labels(self, column: str) -> list[str]:
         """A column's labels in code order: all of them, or one more than ``INLINE_LABELS``."""
-        return [entry.label for entry in self._first_entries[column]]
-
-    def look_up(self, frame: DataFrame, column: str, value: str, name: str) -> DataFrame:
-        """Add the dictionary's ``value`` for the label in ``column`` as ``name``; null for an unknown label."""
-        entries = self._first_entries[column]
-        if len(entries) <= INLINE_LABELS:
-            kind = self.table.schema[value].dataType.simpleString()
-            values = constant({entry.label: entry[value] for entry in entries}, f"map<string, {kind}>")
-            return frame.withColumn(name, F.try_element_at(values, column))
-        side = self.table.where(F.col("column_name") == column).selectExpr("label AS _label", f"{value} AS _value")
-        joined = frame.join(side, F.expr(f"{column} = _label"), "left")
-        return joined.withColumn(name, F.col("_value")).drop("_label", "_value")
-
-    def encode(self, frame: DataFrame, names: dict[str, str]) -> DataFrame:
-        """Add each column's code under the name that ``names`` gives it. Null and unseen labels get -1."""
-        for column, name in names.items():
-            frame = self.look_up(frame, column, "code", name)
-        return frame.fillna(UNKNOWN_CODE, list(names.values()))
+        return [entry["label"] for entry in self._head(column)]
 
-    @cached_property
-    def _first_entries(self) -> dict[str, list[Row]]:
-        entries = defaultdict(list)
-        for entry in sorted(self.table.where(f"code <= {INLINE_LABELS}").collect(), key=lambda row: row.code):
-            entries[entry.column_name].append(entry)
-        return entries
-
-
-def code_names(*columns: str) -> dict[str, str]:
-    """Names for codes that stand beside their labels: ``store_code`` for ``store_id``."""
-    return {column: column.removesuffix("_id") + "_code" for column in columns}
+    def look_up(self, frame: DataFrame, value: str, names: Mapping[str, str], default: int | None = None) -> DataFrame:
+        """For each label column in ``names``, add the dictionary's ``value`` under the name given for it."""
+        kind = self.table.schema[value].dataType.simpleString()
+        found, joined = {}, []
+        for column, name in names.items():
+            if len(self._head(column)) <= INLINE_LABELS:
+                values = constant({entry["label"]: entry[value] for entry in self._head(column)}, f"map<string, {kind}>")
+                found[name] = F.try_element_at(values, F.expr(column))
+            else:
+                key, result = f"{column}_label", f"{column}_value"
+                side = self.table.where(f"column_name = '{column}'").selectExpr(f"label AS {key}", f"{value} AS {result}")
+                frame = frame.join(side, F.expr(f"{column} = {key}"), "left")
+                found[name] = F.expr(result)
+                joined += [key, result]
+        otherwise = F.lit(default)
+        return frame.withColumns({name: F.coalesce(column, otherwise) for name, column in found.items()}).drop(*joined)
+
+    def encode(self, frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
+        """For each label column in ``names``, add its code under the name given for it. Null and unseen labels get -1."""
+        return self.look_up(frame, "code", names, UNKNOWN_CODE)
+
+    def _head(self, column: str) -> list[dict]:
+        if self._heads is None:
+            self._heads = _heads(self.table.where(f"code <= {INLINE_LABELS}").toArrow().to_pylist())
+        return self._heads[column]
+
+
+def _heads(entries: Iterable[dict]) -> dict[str, list[dict]]:
+    heads = defaultdict(list)
+    for entry in sorted(entries, key=lambda entry: entry["code"]):
+        if entry["code"] <= INLINE_LABELS:
+            heads[entry["column_name"]].append(entry)
+    return heads
+
+
+def _number_across_partitions(ordered: DataFrame) -> DataFrame:
+    """Let each partition of the sorted labels count on from the number of labels before it."""
+    stored = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    partition = f"int(shiftright(serial, {_ROW_BITS}))"
+    in_partition, in_column = Counter(), Counter()
+    for index, column, labels in sorted(stored.groupBy(F.expr(partition), "column_name").count().collect()):
+        in_partition[index] += labels
+        in_column[column] += labels
+    before_partition = list(accumulate((in_partition[index] for index in range(max(in_partition))), initial=0))
+    before_column = dict(zip(in_column, accumulate(in_column.values(), initial=0)))
+    rank = F.get(constant(before_partition, "array<bigint>"), F.expr(partition)) + F.expr(f"serial % {1 << _ROW_BITS}")
+    code = rank - F.try_element_at(constant(before_column, "map<string, bigint>"), "column_name")
+    return stored.select(*ordered.columns, code.cast("int").alias("code"))

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import DATE_FEATURES
+from shelfcast.functions.dates import DATE_FEATURES, date_features
 from shelfcast.functions.history import between, known_count, lag_features, rolling_features, total
 from shelfcast.functions.prices import FILLED_PRICES, mean_price, price_features
 from shelfcast.functions.timeline import Timeline
+from shelfcast.kernels.vectors import Vectorizer
 from shelfcast.operators.dictionary import CALENDAR_LABELS, Dictionary, calendar_labels, code_names, stack_labels
 from shelfcast.operators.layout import shuffle_partitions
 from shelfcast.operators.series import unpack
@@ -18,22 +20,25 @@ from shelfcast.sources.schemas import EVENT_COLUMNS, SEGMENT, SERIES_LABELS, ben
 from shelfcast.sources.scratch import checkpoint
 
 GROUP_MEANS = {"store_id": "store_avg", "dept_id": "dept_avg", "cat_id": "cat_avg"}
+# The columns of ``FeatureSet.for_models`` that serve only to build feature vectors.
+VECTOR_INPUTS = ["prices", "filled_prices", "mean_price", "fixed"]
+
 _CODES = code_names("item_id", "store_id", "dept_id", "cat_id", "state_id")
 
 
-def label_means(series: DataFrame, columns: Sequence[str], last_day: int) -> DataFrame:
-    """``mean_sales`` over the known cells up to ``last_day``, for every label of ``columns``."""
+def label_means(series: DataFrame, columns: Sequence[str], last_day: int, others: DataFrame | None = None) -> DataFrame:
+    """``mean_sales`` over the known cells up to ``last_day`` for every label of ``columns``; null for ``others``."""
     cells = between("history", 1, last_day)
     sums = series.selectExpr(*columns, f"{total(cells)} AS units", f"{known_count(cells)} AS cells")
-    labels = stack_labels(sums, columns, "units", "cells").groupBy("column_name", "label")
-    return labels.agg(F.expr("try_divide(sum(units), sum(cells)) AS mean_sales"))
+    labels = stack_labels(sums, columns, "units", "cells")
+    if others is not None:
+        labels = labels.unionByName(others, allowMissingColumns=True)
+    return labels.groupBy("column_name", "label").agg(F.expr("try_divide(sum(units), sum(cells)) AS mean_sales"))
 
 
 def with_group_means(series: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add the mean sales of the series' store, department and category, from a dictionary of ``label_means``."""
-    for column, name in GROUP_MEANS.items():
-        series = dictionary.look_up(series, column, "mean_sales", name)
-    return series
+    return dictionary.look_up(series, "mean_sales", GROUP_MEANS)
 
 
 def sales_features(timeline: Timeline, settings: FeatureSettings) -> dict[str, str]:
@@ -80,8 +85,7 @@ class FeatureSet:
         """Learn the label codes and the means from packed series with prices."""
         series = checkpoint(series)
         last_day = max(timeline.days - settings.holdout_days, 0)
-        labels = label_means(series, SERIES_LABELS, last_day)
-        dictionary = Dictionary.number(labels.unionByName(calendar_labels(calendar, timeline), allowMissingColumns=True))
+        dictionary = Dictionary.number(label_means(series, SERIES_LABELS, last_day, calendar_labels(calendar, timeline)))
         series = with_group_means(dictionary.encode(series, _CODES), dictionary).selectExpr(
             "*", f"{FILLED_PRICES} AS filled_prices", f"{mean_price(timeline, last_day)} AS mean_price"
         )
@@ -111,26 +115,48 @@ class FeatureSet:
         return sorted(self.columns)
 
     def with_series(self, series: DataFrame) -> "FeatureSet":
-        """The same features over series that were filtered, rearranged or given more columns."""
+        """The same features over series that were filtered, rearranged or joined."""
         return replace(self, series=series)
 
+    def with_columns(self, *columns: str) -> "FeatureSet":
+        """The same features over series with more columns, given as SQL."""
+        return self.with_series(self.series.selectExpr("*", *columns))
+
     def by_segment(self) -> "FeatureSet":
         """Lay the series out segment after segment. A large segment spans as many partitions as it needs."""
         order = [*SEGMENT, "id"]
         ranged = self.series.repartitionByRange(shuffle_partitions(self.series), *order)
-        return self.with_series(ranged.sortWithinPartitions(*order))
+        return self.with_series(checkpoint(ranged.sortWithinPartitions(*order)))
 
     def table(self, dates: Column | None = None, *kept: str) -> DataFrame:
-        """``id``, ``date``, ``sales`` and one column per feature, for an array of dates or the whole history."""
-        features = (f"{quoted(_CODES.get(name, name))} AS {quoted(name)}" for name in self.columns)
-        return self._rows(dates).selectExpr("id", "date", "sales", *features, *kept)
-
-    def vectors(self, dates: Column | None, *kept: str) -> DataFrame:
-        """The array ``features`` of each series and date, beside ``kept``: SQL over the series and the day."""
-        vector = feature_vector([_CODES.get(name, name) for name in self.names])
-        return self._rows(dates).selectExpr(*kept, f"{vector} AS features")
-
-    def _rows(self, dates: Column | None) -> DataFrame:
+        """``id``, ``date``, ``sales``, the features and the series' columns ``kept``, on ``dates`` or all days."""
         rows = unpack(self.series, self.timeline, dates).join(F.broadcast(self.calendar), "date", "left")
         from_sales = {name: F.expr(sql) for name, sql in sales_features(self.timeline, self.settings).items()}
-        return rows.withColumns(from_sales | price_features(self.timeline, self.settings))
+        features = (f"{quoted(_CODES.get(name, name))} AS {quoted(name)}" for name in self.columns)
+        computed = rows.withColumns(from_sales | price_features(self.timeline, self.settings))
+        return computed.selectExpr("id", "date", "sales", *features, *kept)
+
+    def for_models(self, dates: Column | None = None) -> DataFrame:
+        """The series as the ``vectorizer`` reads them, with the numbers of ``dates``, or of all days, as ``days``."""
+        fixed = [*_CODES.values(), *GROUP_MEANS.values()]
+        series = self.series.withColumn("days", self.timeline.dates() if dates is None else dates)
+        return series.selectExpr(
+            *(name for name in self.series.columns if name not in fixed),
+            f"transform(days, one -> {self.timeline.day_sql('one')}) AS days",
+            f"{feature_vector(fixed)} AS fixed",
+        )
+
+    def vectorizer(self, ahead: int = 0) -> Vectorizer:
+        """Unpacks ``for_models`` inside a task. Its date features reach ``ahead`` days past the history."""
+        timeline = self.timeline
+        beyond = self.calendar.sparkSession.range(len(timeline.week_keys) + 1, timeline.days + ahead + 1, numPartitions=1)
+        dated = beyond.selectExpr(f"{timeline.date_sql('int(id)')} AS date", *date_features())
+        days = self.calendar.unionByName(dated, allowMissingColumns=True).toArrow().sort_by("date").drop_columns("date")
+        by_day = {name: np.append(np.nan, days[name].to_numpy()) for name in days.column_names}
+        return Vectorizer(
+            self.names,
+            [*_CODES, *GROUP_MEANS.values()],
+            by_day | {"d": np.arange(len(days) + 1.0)},
+            np.array([0, *timeline.week_positions]),
+            self.settings,
+        )

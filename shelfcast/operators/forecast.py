@@ -4,23 +4,18 @@ Each day needs the one before it, which no window can express. But series do not
 pass over one row per series makes all steps, whatever the horizon.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from shelfcast.functions.dates import date_features
-from shelfcast.functions.history import ending_at
-from shelfcast.functions.prices import price_features
+from shelfcast.functions.dates import DATE_FEATURES
 from shelfcast.functions.scores import whole_units
 from shelfcast.kernels.forest import Forest
-from shelfcast.kernels.recursion import Recursion
+from shelfcast.kernels.recursion import forecast_batch
 from shelfcast.operators.features import FeatureSet
-from shelfcast.operators.layout import never_broadcast, spread
-from shelfcast.operators.models import FIRST_MEMBER, GLOBAL_MEMBER, ModelSet
-from shelfcast.operators.scoring import apply_models, with_doubles
+from shelfcast.operators.models import ModelSet
+from shelfcast.operators.scoring import with_model_output
 from shelfcast.operators.series import unpack
 from shelfcast.settings import ForecastSettings
 
@@ -32,35 +27,32 @@ def forecast_series(
     *kept: str,
     origins: Column | None = None,
     steps: str | None = None,
+    follow_plans: bool = False,
 ) -> DataFrame:
     """One row per series and origin, with ``kept``, the origin's day ``d``, ``model_id`` and the array ``forecast``.
 
-    Each step starts from the features at the origin. Date parts, lags and rolling values move with the
-    forecast and never see sales after the origin; calendar and price features stay as they were.
+    Each step starts from the features at the origin. Date parts, lags and rolling values move with the forecast, and
+    never see sales after the origin. A series uses the model that its segment routes to, unless it has a ``model_id``.
 
     Args:
         kept: SQL over the series and its origin.
         origins: Array of the last known dates to start from. By default the end of the history.
         steps: SQL for how many days of the horizon a row needs. By default all.
+        follow_plans: Take calendar and price features from the coming days, instead of keeping those of the origin.
     """
-    timeline = features.timeline
-    days = features.series.sparkSession.range(1, timeline.days + settings.horizon + 1, numPartitions=1)
-    by_day = days.selectExpr(f"{timeline.date_sql('int(id)')} AS date").selectExpr("date", *date_features())
-    origins = timeline.last_dates(1) if origins is None else origins
-    return _recur(features, models, settings, kept, origins, steps or str(settings.horizon), by_day, [])
+    timeline, cap = features.timeline, settings.cap
+    if follow_plans and timeline.date(timeline.days + settings.horizon) > timeline.calendar_end:
+        raise ValueError(f"the calendar ends on {timeline.calendar_end}, within the {settings.horizon}-day horizon")
+    vectorizer, dated = features.vectorizer(settings.horizon), None if follow_plans else list(DATE_FEATURES)
 
+    def compute(series: pa.RecordBatch, forest: Forest) -> pa.Array:
+        return forecast_batch(series, forest, vectorizer, cap, dated)
 
-def forecast_with_plans(features: FeatureSet, models: ModelSet, settings: ForecastSettings, *kept: str) -> DataFrame:
-    """As ``forecast_series`` from the end of the history, but following the coming calendar and planned prices."""
-    timeline = features.timeline
-    if timeline.date(timeline.days + settings.horizon) > timeline.calendar_end:
-        raise ValueError(f"the calendar ends on {timeline.calendar_end}, within the {settings.horizon}-day horizon")
-    prices = price_features(timeline, features.settings)
-    coming = unpack(features.series, timeline, timeline.next_dates(settings.horizon)).withColumns(prices)
-    plans = coming.groupBy("id").agg(F.expr(f"sort_array(collect_list(struct(d, {', '.join(prices)}))) AS plan"))
-    planned = features.with_series(spread(features.series, "id").join(never_broadcast(plans), "id"))
-    by_day = features.calendar.withColumn("d", F.expr(timeline.day_sql()))
-    return _recur(planned, models, settings, kept, timeline.last_dates(1), str(settings.horizon), by_day, list(prices))
+    routed = features.series if "model_id" in features.series.columns else models.route(features.series)
+    starts = features.with_series(unpack(routed, timeline, timeline.last_dates(1) if origins is None else origins))
+    rows = starts.with_columns("array(model_id) AS model_ids", f"int({steps or settings.horizon}) AS steps").for_models(F.array("date"))
+    forecasts = with_model_output(rows, models, features.names, "forecast", ArrayType(DoubleType()), compute)
+    return forecasts.selectExpr(*kept, "d", "model_id", "forecast")
 
 
 def forecast_days(forecasts: DataFrame, features: FeatureSet) -> DataFrame:
@@ -73,37 +65,3 @@ def forecast_days(forecasts: DataFrame, features: FeatureSet) -> DataFrame:
         "forecast",
         f"{whole_units('forecast')} AS units",
     )
-
-
-def _recur(
-    features: FeatureSet,
-    models: ModelSet,
-    settings: ForecastSettings,
-    kept: Sequence[str],
-    origins: Column,
-    steps: str,
-    by_day: DataFrame,
-    planned: list[str],
-) -> DataFrame:
-    state = {
-        "model_ids": "array(model_id)",
-        "steps": f"int({steps})",
-        "recent": f"cast({ending_at('history', 'd', features.settings.lookback)} AS array<double>)",
-        **{name: f"plan.{name}" for name in planned},
-    }
-    routed = features.with_series(models.route(features.series))
-    rows = routed.vectors(origins, *kept, "d", "model_id", *(f"{sql} AS {name}" for name, sql in state.items()))
-    recursion = Recursion(features.names, features.settings, settings.cap, _by_day_number(by_day), planned)
-    consumed = [*state, "features"]
-
-    def kernel(batch: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
-        return batch.drop_columns(consumed).append_column("forecast", recursion.forecast(batch, forest))
-
-    schema = with_doubles(rows.drop(*consumed), "forecast")
-    return apply_models(rows, models.only(GLOBAL_MEMBER, FIRST_MEMBER), features.names, kernel, schema)
-
-
-def _by_day_number(days: DataFrame) -> dict[str, np.ndarray]:
-    """The columns of a table with one row per date from day 1 on, each indexed by day number."""
-    table = days.toArrow().sort_by("date").drop_columns("date")
-    return {name: np.concatenate([[np.nan], table[name].to_numpy()]) for name in table.column_names}

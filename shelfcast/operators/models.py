@@ -1,7 +1,6 @@
 """Sets of tree models, and which of them applies to which series."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,7 +8,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import constant
 from shelfcast.kernels.forest import Forest
 from shelfcast.sources.schemas import SEGMENT
 
@@ -43,9 +41,9 @@ class ModelSet:
             raise ValueError("the global model is missing" if not found else "there is more than one global model")
         return found[0]
 
-    def checked(self) -> "ModelSet":
-        """This set, once it is known to have its global model."""
-        log.info("The global model is %d", self.global_model.model_id)
+    def loaded(self) -> "ModelSet":
+        """This set, ready for scoring. It is an error if it lacks its global model."""
+        log.info("Global model %d; trees are %s", self.global_model.model_id, "broadcast" if self.shared_forest else "shuffled")
         return self
 
     def only(self, *members: int) -> "ModelSet":
@@ -69,25 +67,22 @@ class ModelSet:
         model_ids = f"concat(array({self.global_model.model_id}L), local_ids) AS model_ids"
         return self.route_local(series).selectExpr(*series.columns, model_ids)
 
-    def nodes_for(self, names: Sequence[str]) -> DataFrame:
-        """The nodes, each with the ``column`` of its feature among ``names``, or -1 if it is not there.
-
-        A model without trees gets one leaf that adds nothing to its base score.
-        """
-        positions = constant({name: position for position, name in enumerate(names)}, "map<string, int>")
-        nodes = self.models.join(self.nodes, "model_id", "left")
-        return nodes.withColumn("column", F.try_element_at(positions, F.get("features", "feature_index"))).selectExpr(
+    @property
+    def named_nodes(self) -> DataFrame:
+        """The nodes with the name of their ``feature``. A model without trees gets a leaf that adds nothing."""
+        return self.models.join(self.nodes, "model_id", "left").selectExpr(
             "model_id",
             "base_score",
             "coalesce(feature_index < 0, true) AS is_leaf",
-            "coalesce(column, -1) AS column",
+            "coalesce(get(features, feature_index), '') AS feature",
             *(f"coalesce({name}, 0) AS {name}" for name in ("tree", "node", "left_node", "right_node")),
             *(f"coalesce({name}, 0D) AS {name}" for name in ("threshold", "leaf_value")),
         )
 
-    def broadcast(self, names: Sequence[str]) -> Broadcast | None:
-        """The fields of a ``Forest`` over features ``names``, or nothing if the models are too large for that."""
-        nodes = self.nodes_for(names).limit(MAX_BROADCAST_NODES + 1).toArrow()
+    @cached_property
+    def shared_forest(self) -> Broadcast | None:
+        """The fields of the models' ``Forest``, broadcast once; nothing if the models are too large for that."""
+        nodes = self.named_nodes.limit(MAX_BROADCAST_NODES + 1).toArrow()
         if len(nodes) > MAX_BROADCAST_NODES:
             return None
         return self.models.sparkSession.sparkContext.broadcast(tuple(Forest.from_nodes(nodes)))

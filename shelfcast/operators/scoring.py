@@ -1,121 +1,140 @@
-"""Applies tree models to feature vectors."""
+"""Applies tree models to packed series."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
-from shelfcast.functions.history import total
+from shelfcast.functions.history import sales_on, total
 from shelfcast.functions.scores import to_units
-from shelfcast.kernels.arrow import lengths, matrix, to_lists, values
+from shelfcast.kernels.arrow import lengths, to_lists, values
 from shelfcast.kernels.forest import Forest
 from shelfcast.kernels.tweedie import tweedie_loss
-from shelfcast.operators.features import FeatureSet
+from shelfcast.kernels.vectors import day_pairs, slices
+from shelfcast.operators.features import VECTOR_INPUTS, FeatureSet
 from shelfcast.operators.layout import spread
-from shelfcast.operators.models import GLOBAL_MEMBER, ModelSet
+from shelfcast.operators.models import ModelSet
 from shelfcast.sources.scratch import materialize
 
-# Rows that share one copy of their models when these are too large to broadcast.
-ROWS_PER_MODEL_COPY = 500_000
+# Series that share one copy of their models when these are too large to broadcast.
+SERIES_PER_MODEL_COPY = 20_000
+# Series-days whose features are in memory at once.
+_PAIRS = 20_000
 
 Kernel = Callable[[pa.RecordBatch, Forest], pa.RecordBatch]
 
 
-def apply_models(
-    rows: DataFrame, models: ModelSet, names: Sequence[str], kernel: Kernel, schema: StructType | str
-) -> DataFrame:
-    """Call ``kernel`` on batches of ``rows`` together with the trees of their models.
+def apply_models(series: DataFrame, models: ModelSet, names: list[str], kernel: Kernel, schema: StructType | str) -> DataFrame:
+    """Call ``kernel`` on batches of ``series`` together with the trees of their models, over the features ``names``.
 
     Args:
-        rows: Has the arrays ``model_ids`` and ``features``, the latter ordered as ``names``.
+        series: From ``FeatureSet.for_models``, with the array ``model_ids``.
         schema: Columns of the batches that ``kernel`` returns.
     """
-    shared = models.broadcast(names)
+    shared = models.shared_forest
     if shared is None:
-        return _apply_shuffled(rows, models.nodes_for(names), kernel, schema)
+        return _apply_shuffled(series, models.named_nodes, names, kernel, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = Forest(*shared.value)
-        return (kernel(batch, forest) for batch in batches if len(batch))
+        forest = Forest(*shared.value).over(names)
+        return (kernel(part, forest) for batch in batches for part in slices(batch, _PAIRS))
 
-    return rows.mapInArrow(apply, schema)
+    return series.mapInArrow(apply, schema)
 
 
-def _apply_shuffled(rows: DataFrame, nodes: DataFrame, kernel: Kernel, schema: StructType | str) -> DataFrame:
-    """Bring rows and their own models together. Salting splits the rows of a hot model over many tasks."""
+def _apply_shuffled(series: DataFrame, nodes: DataFrame, names: list[str], kernel: Kernel, schema: StructType | str) -> DataFrame:
+    """Bring series and their own models together. Salting splits the series of a hot model over many tasks."""
     group = ["model_ids", "salt"]
-    copies = materialize(rows.groupBy("model_ids").agg(F.expr(f"ceil(count(*) / {ROWS_PER_MODEL_COPY}) AS copies")))
-    salt = f"pmod(xxhash64({', '.join(rows.columns)}), copies) AS salt"
-    salted = rows.join(copies, "model_ids", "left").selectExpr(*rows.columns, salt)
+    copies = materialize(series.groupBy("model_ids").agg(F.expr(f"ceil(count(*) / {SERIES_PER_MODEL_COPY}) AS copies")))
+    salted = series.join(copies, "model_ids", "left").selectExpr(*series.columns, "pmod(xxhash64(id), copies) AS salt")
     needed = nodes.join(copies.withColumn("model_id", F.explode("model_ids")), "model_id")
     copied = needed.withColumn("salt", F.expr("explode(sequence(0L, copies - 1))"))
 
-    def apply(group_rows: pa.Table, group_nodes: pa.Table) -> pa.Table:
-        forest = Forest.from_nodes(group_nodes.drop_columns(group))
-        return pa.Table.from_batches([kernel(batch, forest) for batch in group_rows.drop_columns("salt").to_batches()])
+    def apply(rows: pa.Table, their_nodes: pa.Table) -> pa.Table:
+        if not len(rows):
+            return pa.table({})
+        forest = Forest.from_nodes(their_nodes.drop_columns(group)).over(names)
+        parts = (part for batch in rows.drop_columns("salt").to_batches() for part in slices(batch, _PAIRS))
+        return pa.Table.from_batches([kernel(part, forest) for part in parts])
 
     return spread(salted, *group).groupBy(group).cogroup(copied.groupBy(group)).applyInArrow(apply, schema)
 
 
-def with_doubles(frame: DataFrame, name: str) -> StructType:
-    """The schema of ``frame`` and a further array of doubles."""
-    return StructType([*frame.schema.fields, StructField(name, ArrayType(DoubleType()))])
+def with_model_output(
+    series: DataFrame, models: ModelSet, names: list[str], name: str, kind: DataType, compute: Callable[[pa.RecordBatch, Forest], pa.Array]
+) -> DataFrame:
+    """``apply_models`` for one new column, in place of those that only the feature vectors need."""
 
+    def kernel(batch: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
+        return batch.drop_columns(VECTOR_INPUTS).append_column(name, compute(batch, forest))
 
-def score(rows: DataFrame, models: ModelSet, names: Sequence[str], keep_features: bool = False) -> DataFrame:
-    """Replace ``features`` by ``scores``, one for each of the row's ``model_ids``."""
-    dropped = [] if keep_features else ["features"]
+    kept = [field for field in series.schema if field.name not in VECTOR_INPUTS]
+    return apply_models(series, models, names, kernel, StructType([*kept, StructField(name, kind)]))
 
-    def kernel(batch: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
-        counts = lengths(batch["model_ids"])
-        positions = np.repeat(np.arange(len(batch)), counts)
-        margins = forest.margins(matrix(batch["features"]), positions, values(batch["model_ids"]))
-        return batch.drop_columns(dropped).append_column("scores", to_lists(np.exp(margins), counts))
 
-    return apply_models(rows, models, names, kernel, with_doubles(rows.drop(*dropped), "scores"))
+def packed_scores(features: FeatureSet, models: ModelSet, dates: Column | None) -> DataFrame:
+    """The series with their ``days`` and, for each of these, the ``scores`` of their ``model_ids``."""
+    vectorizer = features.vectorizer()
+
+    def compute(series: pa.RecordBatch, forest: Forest) -> pa.Array:
+        rows, days = day_pairs(series)
+        model_ids = series["model_ids"].take(rows)
+        vectors = vectorizer.vectors(series, vectorizer.sales(series), rows, days)
+        margins = forest.margins(vectors, np.repeat(np.arange(len(rows)), lengths(model_ids)), values(model_ids))
+        return to_lists(to_lists(np.exp(margins), lengths(model_ids)), lengths(series["days"]))
+
+    kind = ArrayType(ArrayType(DoubleType()))
+    return with_model_output(features.for_models(dates), models, features.names, "scores", kind, compute)
+
+
+def score(features: FeatureSet, models: ModelSet, dates: Column | None) -> DataFrame:
+    """One row per series and ``date``, with its day ``d``, its ``sales`` and the ``scores`` of its ``model_ids``."""
+    packed = packed_scores(features, models, dates)
+    kept = [name for name in packed.columns if name not in ("days", "scores")]
+    rows = packed.selectExpr(*kept, "inline(arrays_zip(days, scores)) AS (d, scores)")
+    return rows.selectExpr("*", f"{features.timeline.date_sql('d')} AS date", f"{sales_on(features.timeline)} AS sales")
 
 
 def global_scores(features: FeatureSet, models: ModelSet, dates: Column | None, *kept: str) -> DataFrame:
-    """The global model's ``score`` for every series on ``dates``, and the units ``predicted`` by it."""
-    rows = features.vectors(dates, *kept, f"array({models.global_model.model_id}L) AS model_ids")
-    scored = score(rows, models.only(GLOBAL_MEMBER), features.names)
-    named = scored.selectExpr("*", "scores[0] AS score", f"{to_units('scores[0]')} AS predicted")
-    return named.drop("model_ids", "scores")
+    """The global model's ``score`` and the units ``predicted`` by it, beside ``kept``: SQL over the series and the day."""
+    scored = score(features.with_columns(f"array({models.global_model.model_id}L) AS model_ids"), models, dates)
+    return scored.selectExpr(*kept, "scores[0] AS score", f"{to_units('scores[0]')} AS predicted")
 
 
 def ensemble_scores(features: FeatureSet, models: ModelSet, dates: Column, *kept: str) -> DataFrame:
-    """``global_score``, the segment's number of ``members`` and their mean ``local_score``, on ``dates``."""
-    rows = features.with_series(models.route_all(features.series)).vectors(dates, *kept, "model_ids")
+    """The segment's number of ``members``, the ``global_score`` and the members' mean ``local_score``, beside ``kept``."""
     local_total = total("slice(scores, 2, size(scores))", "0D")
-    named = score(rows, models, features.names).selectExpr(
-        "*",
+    return score(features.with_series(models.route_all(features.series)), models, dates).selectExpr(
+        *kept,
         "size(scores) - 1 AS members",
         "scores[0] AS global_score",
         f"try_divide({local_total}, size(scores) - 1) AS local_score",
     )
-    return named.drop("model_ids", "scores")
 
 
-def loss_by_round(rows: DataFrame, models: ModelSet, names: Sequence[str], power: float) -> DataFrame:
-    """Mean Tweedie ``loss`` against ``label`` of each model cut after each of its trees, over the rows naming it."""
+def loss_by_round(features: FeatureSet, models: ModelSet, dates: Column, power: float) -> DataFrame:
+    """Mean Tweedie ``loss`` of each model cut after each of its trees, on the known sales of the series that name it."""
+    vectorizer = features.vectorizer()
 
-    def kernel(batch: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
-        positions = np.repeat(np.arange(len(batch)), lengths(batch["model_ids"]))
-        chosen = np.searchsorted(forest.model_ids, values(batch["model_ids"]))
-        labels = batch["label"].to_numpy()[positions]
+    def kernel(series: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
+        known, labels, vectors = vectorizer.labelled(series)
+        model_ids = series["model_ids"].take(day_pairs(series)[0][known])
+        entries = np.repeat(np.arange(len(labels)), lengths(model_ids))
+        chosen = np.searchsorted(forest.model_ids, values(model_ids))
         losses = np.zeros(forest.tree_counts.sum())
-        for pairs, leaf_values in forest.walk(matrix(batch["features"]), positions, chosen):
+        for pairs, leaf_values in forest.walk(vectors, entries, chosen):
             margins = forest.base_scores[chosen[pairs], None] + leaf_values.cumsum(axis=1)
             trees = forest.first_tree[chosen[pairs], None] + np.arange(margins.shape[1])
-            np.add.at(losses, trees.ravel(), tweedie_loss(labels[pairs, None], margins, power).ravel())
+            np.add.at(losses, trees.ravel(), tweedie_loss(labels[entries[pairs], None], margins, power).ravel())
         model = np.repeat(np.arange(len(forest.model_ids)), forest.tree_counts)
         counts = np.bincount(chosen, minlength=len(forest.model_ids))[model]
         trees_used = (np.arange(len(model)) - forest.first_tree[model] + 1).astype(np.int32)
         sums = {"model_id": forest.model_ids[model], "round": trees_used, "rows": counts, "loss": losses}
         return pa.record_batch(sums).filter(counts > 0)
 
-    sums = apply_models(rows, models, names, kernel, "model_id bigint, round int, rows bigint, loss double")
-    return sums.groupBy("model_id", "round").agg(F.expr("sum(rows) AS row_count"), F.expr("sum(loss) / sum(rows) AS loss"))
+    schema = "model_id bigint, round int, rows bigint, loss double"
+    sums = apply_models(features.for_models(dates), models, features.names, kernel, schema).groupBy("model_id", "round")
+    return sums.agg(F.expr("sum(rows) AS row_count"), F.expr("sum(loss) / sum(rows) AS loss"))

@@ -62,13 +62,11 @@ def segment_status(series: DataFrame, days: int, settings: SplitSettings) -> Dat
     return pairs.join(sizes, SEGMENT, "left").selectExpr(*SEGMENT, *rows).selectExpr("*", status)
 
 
-def labelled_examples(table: DataFrame, names: Sequence[str], days: int, settings: SplitSettings, *kept: str) -> DataFrame:
+def labelled_examples(table: DataFrame, names: Sequence[str], days: int, settings: SplitSettings) -> DataFrame:
     """The feature table's rows with known sales, with their ``split``, ``label`` and the array ``features``."""
     return table.where("sales >= 0").selectExpr(
         "id",
         "date",
-        "d",
-        *kept,
         f"{split_name(days, settings)} AS split",
         "log1p(sales) AS label",
         f"{feature_vector(names)} AS features",

@@ -1,7 +1,6 @@
 """How accurate the released models are, series by series."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from shelfcast.operators.accuracy import overall_error, series_baseline, series_
 from shelfcast.operators.forecast import forecast_days, forecast_series
 from shelfcast.operators.scoring import ensemble_scores, score
 from shelfcast.operators.splits import split_name
-from shelfcast.plans.common import load_features, load_models, load_series
+from shelfcast.plans.common import load_series, models_and_features
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SEGMENT
@@ -101,7 +100,7 @@ def segment_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DE
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, origins: int = 3) -> DataFrame:
     """True accuracy over the whole horizon: forecast from several past dates, and score against what then sold."""
     inputs, horizon = Inputs(spark, data_dir), settings.forecast.horizon
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     timeline = features.timeline
     days = list(range(timeline.days - horizon, 0, -horizon)[:origins])
     dates = constant([timeline.date(day).isoformat() for day in days], "array<date>")
@@ -119,7 +118,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, settings: Settin
 def error_by_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per category, how the error grows as a forecast feeds on itself, beside the error of looking one day ahead."""
     inputs, horizon = Inputs(spark, data_dir), settings.forecast.horizon
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     origin = features.timeline.days - horizon
     actual = f"{between('history', origin + 1, origin + horizon)} AS actual"
     forecasts = forecast_series(features, models, settings.forecast, "cat_id", actual, origins=features.timeline.dates(origin, origin))
@@ -129,17 +128,16 @@ def error_by_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         F.expr("avg(nvl2(sales, forecast, NULL)) AS forecast_mean"),
         F.expr("sqrt(avg(pow(sales - forecast, 2))) AS recursive_rmse"),
     )
-    rows = features.with_series(models.route(features.series)).vectors(
-        features.timeline.last_dates(horizon), "cat_id", f"d - {origin} AS step", "sales", "array(model_id) AS model_ids"
-    )
+    routed = features.with_series(models.route(features.series)).with_columns("array(model_id) AS model_ids")
+    scored = score(routed, models, features.timeline.last_dates(horizon)).groupBy("cat_id", F.expr(f"d - {origin} AS step"))
     capped = f"least({to_units('scores[0]')}, double({settings.forecast.cap}))"
-    one_day = score(rows, models, features.names).groupBy("cat_id", "step").agg(F.expr(f"sqrt(avg(pow(sales - {capped}, 2))) AS one_day_rmse"))
+    one_day = scored.agg(F.expr(f"sqrt(avg(pow(sales - {capped}, 2))) AS one_day_rmse"))
     return recursive.join(one_day, ["cat_id", "step"])
 
 
 def _validation(inputs: Inputs, settings: Settings, periods: int = 1) -> tuple[DataFrame, DataFrame]:
     """The models' scores over the last validation periods, and the series' baselines."""
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     timeline, split = features.timeline, settings.split
     earlier = f"{sales_on(timeline, split.valid_days)} AS earlier"
     scores = ensemble_scores(features, models, timeline.last_dates(periods * split.valid_days), "id", "d", "sales", earlier)

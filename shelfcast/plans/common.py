@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import together
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.layout import spread
 from shelfcast.operators.models import ModelSet
@@ -29,7 +30,8 @@ def load_series(inputs: Inputs, first_day: int = 1) -> DataFrame:
 
 def load_priced_series(inputs: Inputs) -> DataFrame:
     """The packed series with their weekly prices."""
-    return with_prices(pack_sales(inputs.sales_wide), inputs.read("sell_prices"), inputs.timeline)
+    timeline, prices = together(inputs.spark, lambda: inputs.timeline, lambda: inputs.read("sell_prices"))
+    return with_prices(pack_sales(inputs.sales_wide), prices, timeline)
 
 
 def load_features(inputs: Inputs, settings: FeatureSettings) -> FeatureSet:
@@ -38,8 +40,18 @@ def load_features(inputs: Inputs, settings: FeatureSettings) -> FeatureSet:
 
 
 def load_models(inputs: Inputs) -> ModelSet:
-    """The released models that lie with the input tables. It is an error if the global one is missing."""
-    return ModelSet(inputs.read("saved_models"), inputs.read("model_nodes")).checked()
+    """The released models that lie with the input tables."""
+    return ModelSet(*together(inputs.spark, lambda: inputs.read("saved_models"), lambda: inputs.read("model_nodes")))
+
+
+def models_and_features(inputs: Inputs, settings: FeatureSettings) -> tuple[ModelSet, FeatureSet]:
+    """The released models, ready for scoring, and features fitted to the raw tables."""
+    return tuple(together(inputs.spark, lambda: load_models(inputs).loaded(), lambda: load_features(inputs, settings)))
+
+
+def models_and_store(inputs: Inputs, folder: str, settings: FeatureSettings) -> tuple[ModelSet, FeatureStore]:
+    """The released models, ready for scoring, and the ``stored_features``."""
+    return tuple(together(inputs.spark, lambda: load_models(inputs).loaded(), lambda: stored_features(inputs, folder, settings)))
 
 
 def stored_features(inputs: Inputs, folder: str, settings: FeatureSettings, rebuild: bool = False) -> FeatureStore:

@@ -19,7 +19,6 @@ from shelfcast.operators.layout import never_broadcast, spread
 from shelfcast.operators.models import ModelSet
 from shelfcast.operators.reconciliation import BOTTOM_LEVEL, LEVEL_NUMBER, fit_mix, mixed, nodes_as_series, proposals
 from shelfcast.operators.scoring import score
-from shelfcast.operators.splits import labelled_examples
 from shelfcast.operators.training import global_fit, unsegmented
 from shelfcast.plans.common import load_features, output_folder
 from shelfcast.settings import DEFAULTS, Settings
@@ -60,8 +59,7 @@ def tune_boosting_settings(
         for rate, leaves, power in product(learning_rates, max_leaves, powers)
     ]
     fits = [Fit(number, candidate, (end, end + period)) for number, (candidate, end) in enumerate(product(candidates, train_ends))]
-    table = features.table(features.timeline.dates(1, train_ends[-1] + period))
-    boosted = boost(labelled_examples(table, features.names, inputs.days, settings.split), features.names, fits, f"{folder}/progress/tuning")
+    boosted = boost(features, fits, f"{folder}/progress/tuning")
     errors = _fold_errors(features, boosted.cut(unsegmented(boosted)), fits, settings)
 
     tried = constant([asdict(fit.settings) for fit in fits], "array<struct<learning_rate: double, max_leaves: int, power: double>>")
@@ -91,10 +89,9 @@ def train_for_all_levels(spark: SparkSession, data_dir: str, out_dir: str | None
     if not split.train_end(timeline.days):
         raise ValueError(f"{timeline.days} days of history leave none for training")
     period, both_periods = split.valid_days, 2 * split.valid_days
-    nodes = features.with_series(checkpoint(spread(nodes_as_series(features.series), "id").sortWithinPartitions("level")))
-    examples = labelled_examples(nodes.table(None, f"{LEVEL_NUMBER} AS group"), nodes.names, timeline.days, split, "group")
+    nodes = features.with_series(checkpoint(spread(nodes_as_series(features.series), "id")))
     fits = [replace(global_fit(timeline.days, settings), model_id=number, group=number) for number in range(1, len(LEVELS) + 1)]
-    boosted = boost(examples, nodes.names, fits, f"{folder}/progress/levels")
+    boosted = boost(nodes, fits, f"{folder}/progress/levels", LEVEL_NUMBER)
     models = boosted.cut(unsegmented(boosted))
 
     proposed = with_revenue(features.series, timeline, split).join(never_broadcast(proposals(_level_predictions(nodes, models, both_periods))), "id")
@@ -119,9 +116,9 @@ def _fold_errors(features: FeatureSet, models: ModelSet, fits: Sequence[Fit], se
         f"({start} AS train_end, {end} AS valid_end, array({', '.join(f'{fit.model_id}L' for fit in fits if fit.period_ends[0] == start)}) AS model_ids)"
         for start, end in periods
     )
-    by_fold = features.with_series(features.series.selectExpr("*", f"inline(array({folds}))"))
+    by_fold = features.with_columns(f"inline(array({folds}))")
     dates = F.expr(f"sequence({features.timeline.date_sql('train_end + 1')}, {features.timeline.date_sql('valid_end')})")
-    scores = score(by_fold.vectors(dates, "id", "sales", "train_end", "model_ids"), models, features.names)
+    scores = score(by_fold, models, dates)
     paired = scores.selectExpr("*", "inline(arrays_zip(model_ids, scores)) AS (model_id, score)").selectExpr("*", f"{to_units('score')} AS predicted")
     baseline = series_baseline(by_fold.series, "train_end", settings.split, "train_end")
     return overall_error(series_errors(paired, baseline, ["train_end", "model_id"]), ["model_id"])
@@ -130,6 +127,6 @@ def _fold_errors(features: FeatureSet, models: ModelSet, fits: Sequence[Fit], se
 def _level_predictions(nodes: FeatureSet, models: ModelSet, days: int) -> DataFrame:
     """Every node with the array ``predicted``: its level's model on the last ``days``."""
     keys = ["id", *NODE, *SERIES_LABELS]
-    rows = nodes.vectors(nodes.timeline.last_dates(days), *keys, "d", f"array({LEVEL_NUMBER}) AS model_ids")
+    rows = score(nodes.with_columns(f"array({LEVEL_NUMBER}) AS model_ids"), models, nodes.timeline.last_dates(days))
     in_order = f"sort_array(collect_list((d, {to_units('scores[0]')} AS units))).units AS predicted"
-    return checkpoint(score(rows, models, nodes.names).groupBy(keys).agg(F.expr(in_order)))
+    return checkpoint(rows.groupBy(keys).agg(F.expr(in_order)))

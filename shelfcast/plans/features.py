@@ -14,7 +14,15 @@ from shelfcast.operators.features import GROUP_MEANS, features_of_next_day, labe
 from shelfcast.operators.panel import priced_panel
 from shelfcast.operators.series import unpack
 from shelfcast.operators.splits import labelled_examples
-from shelfcast.plans.common import load_features, load_models, load_priced_series, load_series, output_folder, stored_features
+from shelfcast.plans.common import (
+    load_features,
+    load_models,
+    load_priced_series,
+    load_series,
+    models_and_features,
+    output_folder,
+    stored_features,
+)
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SERIES_KEY, SERIES_LABELS, quoted
@@ -51,7 +59,7 @@ def serving_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def category_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the labels of the series and of the calendar, and store the codes for training and serving alike."""
     inputs = Inputs(spark, data_dir)
-    labels = stack_labels(inputs.sales_wide, SERIES_LABELS).distinct().union(calendar_labels(inputs.calendar, inputs.timeline))
+    labels = stack_labels(inputs.sales_wide, SERIES_LABELS).union(calendar_labels(inputs.calendar, inputs.timeline)).distinct()
     return Table(spark, f"{output_folder(spark, out_dir)}/dictionary").replace(Dictionary.number(labels).table).read()
 
 
@@ -139,13 +147,13 @@ def training_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """
     features = load_features(Inputs(spark, data_dir), settings.training_features)
     examples = labelled_examples(features.table(), features.names, features.timeline.days, settings.split)
-    return examples.drop("d").withMetadata("features", {"names": features.names})
+    return examples.withMetadata("features", {"names": features.names})
 
 
 def align_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' latest features in the order of every model that applies to it, with 0 for null or absent ones."""
     inputs = Inputs(spark, data_dir)
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     routed = features.with_series(models.route_all(features.series))
     values = f"array({', '.join(f'double({quoted(name)})' for name in features.columns)}) AS row_values"
     latest = routed.table(features.timeline.last_dates(1), "model_ids").selectExpr("id", "date", values, "explode(model_ids) AS model_id")

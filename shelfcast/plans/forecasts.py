@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import long_label
 from shelfcast.functions.history import ending_at, total
 from shelfcast.functions.scores import whole_units
-from shelfcast.operators.forecast import forecast_days, forecast_series, forecast_with_plans
-from shelfcast.operators.models import GLOBAL_MEMBER
+from shelfcast.operators.forecast import forecast_days, forecast_series
 from shelfcast.operators.panel import priced_panel
 from shelfcast.operators.reports import with_summary
-from shelfcast.plans.common import load_features, load_models, output_folder
+from shelfcast.plans.common import models_and_features, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SEGMENT
@@ -21,7 +20,7 @@ from shelfcast.sources.tables import Table
 
 def daily_forecast(inputs: Inputs, settings: Settings, *kept: str) -> DataFrame:
     """The batch forecast as one row per series and step, beside the series' columns ``kept``."""
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     return forecast_days(forecast_series(features, models, settings.forecast, *kept), features)
 
 
@@ -34,16 +33,17 @@ def batch_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def long_horizon_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every series with the global model for the longest horizon on offer, which may outrun the calendar."""
     inputs = Inputs(spark, data_dir)
-    models, features = load_models(inputs).only(GLOBAL_MEMBER), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     longest = replace(settings.forecast, horizon=settings.forecast.max_horizon)
-    return forecast_days(forecast_series(features, models, longest, "id"), features).select("id", "date", "step", "forecast")
+    pinned = features.with_columns(f"{models.global_model.model_id}L AS model_id")
+    return forecast_days(forecast_series(pinned, models, longest, "id"), features).select("id", "date", "step", "forecast")
 
 
 def forecast_with_known_future(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast with the coming events, benefit days and planned prices, which the batch forecast holds still."""
     inputs = Inputs(spark, data_dir)
-    models, features = load_models(inputs), load_features(inputs, settings.features)
-    forecasts = forecast_with_plans(features, models, settings.forecast, "id")
+    models, features = models_and_features(inputs, settings.features)
+    forecasts = forecast_series(features, models, settings.forecast, "id", follow_plans=True)
     return forecast_days(forecasts, features).select("id", "date", "step", "forecast", "units")
 
 
@@ -62,7 +62,7 @@ def forecast_step_stats(spark: SparkSession, data_dir: str, settings: Settings =
 def history_with_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish past sales and forecast units as one table without gaps. Running again replaces it."""
     inputs = Inputs(spark, data_dir)
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     labels = ["store_id", "item_id"]
     past = priced_panel(features.series, features.timeline).selectExpr(
         "id", "date", *labels, "'actual' AS kind", "int(NULL) AS step", "sales", "sell_price"
@@ -92,7 +92,7 @@ def segment_forecast_summary(spark: SparkSession, data_dir: str, settings: Setti
 def top_forecast_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 5) -> DataFrame:
     """The ``count`` items with the most forecast units in each store and category, beside their recent sales."""
     inputs = Inputs(spark, data_dir)
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     recent = f"{total(ending_at('history', 'd', settings.forecast.history_days))} AS recent_units"
     forecasts = forecast_series(features, models, settings.forecast, *SEGMENT, "item_id", recent)
     totals = forecasts.withColumn("total", F.expr(total(f"transform(forecast, units -> {whole_units('units')})")))

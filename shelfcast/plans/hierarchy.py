@@ -16,7 +16,7 @@ from shelfcast.operators.hierarchy import (
 )
 from shelfcast.operators.scoring import ensemble_scores
 from shelfcast.operators.series import sum_by_position
-from shelfcast.plans.common import load_features, load_models, load_priced_series, load_series
+from shelfcast.plans.common import load_priced_series, load_series, models_and_features
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SERIES_LABELS
@@ -50,7 +50,7 @@ def hierarchy_wrmsse(spark: SparkSession, data_dir: str, settings: Settings = DE
 def hierarchy_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum the batch forecast to every node, unrounded and in whole units, so that plans agree at all levels."""
     inputs = Inputs(spark, data_dir)
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     forecasts = forecast_series(features, models, settings.forecast, *SERIES_LABELS)
     rounded = forecasts.selectExpr("*", f"transform(forecast, units -> {whole_units('units')}) AS units")
     date = inputs.timeline.date_sql(f"position + {inputs.days + 1}")
@@ -58,7 +58,7 @@ def hierarchy_forecast(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _node_errors(inputs: Inputs, settings: Settings) -> DataFrame:
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     timeline, split = features.timeline, settings.split
     scores = ensemble_scores(features, models, timeline.last_dates(split.valid_days), "id", "d", "sales")
     predictions = scores.selectExpr("*", f"{blend(settings.forecast.local_weight)} AS predicted")

@@ -6,7 +6,7 @@ from shelfcast.operators.dictionary import Dictionary, stack_labels
 from shelfcast.operators.reports import REPORT_COLUMNS, answer_requests
 from shelfcast.operators.requests import REQUEST_LABELS, check_requests, describe_context
 from shelfcast.operators.series import pack_sales
-from shelfcast.plans.common import load_models, output_folder, stored_features
+from shelfcast.plans.common import models_and_store, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import materialize
@@ -34,7 +34,8 @@ def forecast_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     one line of JSON: the report, or the reason why there is none.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    models, features = load_models(inputs), stored_features(inputs, folder, settings.features).load()
+    models, store = models_and_store(inputs, folder, settings.features)
+    features = store.load()
     responses = answer_requests(inputs.read("forecast_requests"), features, models, settings.forecast)
     stored = Table(spark, f"{folder}/responses", file_format="json").replace(responses)
     return stored.read().select("request_id", "status", *REPORT_COLUMNS)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.scores import blend
 from shelfcast.operators.models import FIRST_MEMBER, SECOND_MEMBER
 from shelfcast.operators.scoring import ensemble_scores, global_scores, loss_by_round, score
-from shelfcast.plans.common import load_features, load_models, output_folder
+from shelfcast.operators.splits import split_days
+from shelfcast.plans.common import load_features, load_models, models_and_features, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SEGMENT
@@ -15,16 +16,15 @@ from shelfcast.stores.models import ModelStore
 
 def score_global_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The global model's score and predicted units for every series and day."""
-    inputs = Inputs(spark, data_dir)
-    models = load_models(inputs)
-    return global_scores(load_features(inputs, settings.features), models, None, "id", "date", "sales")
+    models, features = models_and_features(Inputs(spark, data_dir), settings.features)
+    return global_scores(features, models, None, "id", "date", "sales")
 
 
 def fitted_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Actual daily sales beside the global model's fitted ones, per store and department, for charts."""
-    inputs = Inputs(spark, data_dir)
-    models, group = load_models(inputs), [*SEGMENT, "dept_id", "date"]
-    return global_scores(load_features(inputs, settings.features), models, None, *group, "sales").groupBy(group).agg(
+    models, features = models_and_features(Inputs(spark, data_dir), settings.features)
+    group = [*SEGMENT, "dept_id", "date"]
+    return global_scores(features, models, None, *group, "sales").groupBy(group).agg(
         F.count("*").alias("series_count"),
         F.expr("count_if(sales IS NULL) AS unknown_count"),
         F.expr("coalesce(sum(sales), 0) AS actual"),
@@ -35,7 +35,7 @@ def fitted_history(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def blend_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict the last validation period by blending the global model with the mean of each segment's models."""
     inputs = Inputs(spark, data_dir)
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     scores = ensemble_scores(features, models, features.timeline.last_dates(settings.split.valid_days), "id", "date", "sales")
     return scores.selectExpr("*", f"{blend(settings.forecast.local_weight)} AS predicted")
 
@@ -58,8 +58,8 @@ def model_store_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
     ModelStore(spark, folder).save(load_models(inputs), features.dictionary)
 
     loaded = ModelStore(spark, folder).load()
-    latest = features.with_series(loaded.route_all(features.series)).vectors(features.timeline.last_dates(1), "model_ids")
-    scores = score(latest, loaded, features.names).selectExpr("inline(arrays_zip(model_ids, scores)) AS (model_id, score)")
+    latest = score(features.with_series(loaded.route_all(features.series)), loaded, features.timeline.last_dates(1))
+    scores = latest.selectExpr("inline(arrays_zip(model_ids, scores)) AS (model_id, score)")
     applied = scores.groupBy("model_id").agg(F.count("*").alias("series_count"), F.avg("score").alias("mean_score"))
     sizes = loaded.nodes.groupBy("model_id").agg(
         F.expr("count_if(node = 0) AS tree_count"), F.count("*").alias("node_count"), F.expr("count_if(feature_index < 0) AS leaf_count")
@@ -74,11 +74,13 @@ def validation_loss_curves(spark: SparkSession, data_dir: str, settings: Setting
     A segment's second model is judged on the second validation period, all others on the first.
     """
     inputs = Inputs(spark, data_dir)
-    models, features = load_models(inputs), load_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings.features)
     second = models.only(SECOND_MEMBER).models.selectExpr(*SEGMENT, "model_id AS second_model")
-    routed = features.with_series(models.route_all(features.series).join(second, SEGMENT, "left"))
-    in_second_period = f"d > {settings.split.valid1_end(features.timeline.days)}"
-    judged = f"filter(model_ids, model -> (model <=> second_model) = ({in_second_period})) AS model_ids"
-    rows = routed.vectors(features.timeline.last_dates(2 * settings.split.valid_days), judged, "log1p(sales) AS label")
-    losses = loss_by_round(rows.where("label >= 0 AND size(model_ids) > 0"), models, features.names, settings.boosting.power)
+    routed = models.route_all(features.series).join(second, SEGMENT, "left")
+    first_models, second_models = "filter(model_ids, model -> NOT model <=> second_model)", "array_compact(array(second_model))"
+    periods = routed.selectExpr(*features.series.columns, f"inline(array((false, {first_models}), (true, {second_models}))) AS (is_second, model_ids)")
+    days = split_days(features.timeline.days, settings.split)
+    first_dates, second_dates = (features.timeline.dates(days[name].start, days[name].stop - 1) for name in ("valid1", "valid2"))
+    dates = F.when(F.col("is_second"), second_dates).otherwise(first_dates)
+    losses = loss_by_round(features.with_series(periods.where("size(model_ids) > 0")), models, dates, settings.boosting.power)
     return losses.selectExpr("*", "row_number() OVER (PARTITION BY model_id ORDER BY loss, round) = 1 AS is_best")

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import together
 from shelfcast.functions.timeline import Timeline
 from shelfcast.sources import files
 from shelfcast.sources.schemas import REQUIRED_COLUMNS, column_types, day_columns, ddl
@@ -60,7 +61,8 @@ class Inputs:
     @cached_property
     def timeline(self) -> Timeline:
         """The dates and weeks of the day columns and of the calendar days after them."""
-        return Timeline.from_calendar(self.calendar, self.days)
+        axis, days = together(self.spark, lambda: Timeline.from_calendar(self.calendar), lambda: self.days)
+        return axis.with_history(days)
 
     def _paths(self, name: str) -> list[str]:
         path = f"{self.folder}/{name}.parquet"

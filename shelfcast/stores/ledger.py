@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import together
 from shelfcast.functions.timeline import Timeline
 from shelfcast.operators.feed import check_reports, winning_reports
 from shelfcast.sources.scratch import checkpoint
@@ -63,9 +64,13 @@ class Ledger:
     def add(self, feed: DataFrame, series: DataFrame, timeline: Timeline) -> None:
         """Check reports against the known series and calendar, and store those not seen before."""
         reports = checkpoint(check_reports(feed, series, timeline))
-        self.quarantine.append_new(reports.where("fault IS NOT NULL").select(*feed.columns, "fault"), "report_id")
+        faulty = reports.where("fault IS NOT NULL").select(*feed.columns, "fault")
         usable = reports.where("fault IS NULL").select(*feed.columns, "id", "cat_id")
-        self.accepted.append_new(by_week(usable), "report_id")
+        together(
+            feed.sparkSession,
+            lambda: self.quarantine.append_new(faulty, "report_id"),
+            lambda: self.accepted.append(by_week(self.accepted.unseen(usable, "report_id"))),
+        )
 
     def changes_for(self, table: Table) -> Changes:
         """What has been reported since ``table`` last caught up."""

@@ -4,6 +4,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from shelfcast.concurrency import together
 from shelfcast.operators.dictionary import Dictionary
 from shelfcast.operators.models import ModelSet
 from shelfcast.sources.tables import Table
@@ -27,15 +28,19 @@ class ModelStore:
 
     def save(self, models: ModelSet, dictionary: Dictionary, **properties: Any) -> "ModelStore":
         """Make ``models`` the latest release. It appears only once all its parts are written."""
-        nodes = self._nodes.replace(models.nodes.join(models.models, "model_id", "left_semi")).version()
-        self._models.replace(models.models, nodes=nodes, dictionary=self._dictionary.replace(dictionary.table).version(), **properties)
+        nodes, labels = together(
+            self._models.spark,
+            lambda: self._nodes.replace(models.nodes).version(),
+            lambda: self._dictionary.replace(dictionary.table).version(),
+        )
+        self._models.replace(models.models, nodes=nodes, dictionary=labels, **properties)
         return self
 
     def load(self, release: int | None = None, need_global: bool = True) -> ModelSet:
         """A release. It is an error if there is none or, with ``need_global``, if it lacks the global model."""
         models = self._models.read(version=release)
-        loaded = ModelSet(models, self._nodes.read(version=self._models.properties(release)["nodes"]))
-        return loaded.checked() if need_global else loaded
+        found = ModelSet(models, self._nodes.read(version=self._models.properties(release)["nodes"]))
+        return found.loaded() if need_global else found
 
     def dictionary(self, release: int | None = None) -> Dictionary:
         """The label codes of a release."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.reports import answer_requests
-from shelfcast.plans.common import load_models, output_folder, stored_features
+from shelfcast.plans.common import models_and_store, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Table
@@ -13,7 +13,8 @@ from shelfcast.streaming.runner import follow
 def stream_forecast_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Write one JSON response per request, however often it arrives, from models and features loaded at start-up."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    models, features = load_models(inputs), stored_features(inputs, folder, settings.features).load()
+    models, store = models_and_store(inputs, folder, settings.features)
+    features = store.load()
     # A request keeps its time of receipt when it is delivered again, so only that month can already hold it.
     responses = Table(spark, f"{folder}/live_requests/responses", "trunc(date(received_at), 'month')", "json")
 
