@@ -1,4 +1,6 @@
-"""Between Arrow list columns and NumPy arrays."""
+"""Between Arrow columns and NumPy arrays."""
+
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -22,3 +24,16 @@ def matrix(lists: pa.ListArray) -> np.ndarray:
 def to_lists(entries: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Cut ``entries`` into lists of the given sizes."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), entries)
+
+
+def to_bytes(*arrays: np.ndarray) -> bytes:
+    """Arrays as one compressed value. Moving bytes into and out of Python costs more than compressing them."""
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as stream:
+        pickle.dump(arrays, stream)
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(value: bytes) -> tuple[np.ndarray, ...]:
+    """The arrays that this run gave to ``to_bytes``."""
+    return pickle.loads(pa.CompressedInputStream(pa.BufferReader(value), "zstd").read())
