@@ -3,10 +3,11 @@
 # The parser stops after the first value and overlooks trailing text. So the body is parsed as the first entry of a
 # list, which it reaches the end of only if the body's own hash comes next.
 _WRAPPED = "try_parse_json(concat('[', body, ',\"', md5(body), '\"]'))"
+_IS_WHOLE = f"try_variant_get({_WRAPPED}, '$[1]', 'string') = md5(body)"
 
 # Columns that the other expressions build on: the parsed body, and the horizon as it was written.
 PARSED_BODY = {
-    "parsed": f"if(try_variant_get({_WRAPPED}, '$[1]', 'string') = md5(body), try_variant_get({_WRAPPED}, '$[0]'), NULL)",
+    "parsed": f"if({_IS_WHOLE}, try_variant_get({_WRAPPED}, '$[0]'), NULL)",
     "horizon_text": "from_json(body, 'horizon string').horizon",
 }
 
@@ -38,5 +39,5 @@ def date_field(field: str) -> str:
 
 def horizon_field() -> str:
     """The horizon as a double, however large, if it is an integer or a string of digits; else null."""
-    is_integer = rf"horizon_text RLIKE r'\A-?[0-9]+\z' AND NOT ({_kind('horizon')} = 'STRING' AND horizon_text LIKE '-%')"
-    return f"if({is_integer}, double(horizon_text), NULL)"
+    is_signed_text = f"{_kind('horizon')} = 'STRING' AND horizon_text LIKE '-%'"
+    return rf"if(horizon_text RLIKE r'\A-?[0-9]+\z' AND NOT ({is_signed_text}), double(horizon_text), NULL)"

@@ -82,7 +82,9 @@ class Forest(NamedTuple):
             margins[pairs] += leaf_values.sum(axis=1)
         return margins
 
-    def walk(self, features: np.ndarray, rows: np.ndarray, models: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def walk(
+        self, features: np.ndarray, rows: np.ndarray, models: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield some pairs' positions and the leaf value that each reaches in each tree, until all are done."""
         cells, line_length = features.ravel(), features.shape[1]
         counts = self.tree_counts[models]

@@ -29,7 +29,9 @@ def forecast_batch(
         rows = order[: np.count_nonzero(steps >= step)]
         days = origins[rows] + step
         shared = vectorizer.of_day(days)
-        moving = shared | vectorizer.of_prices(series, rows, days) if dated is None else {name: shared[name] for name in dated}
+        moving = shared | vectorizer.of_prices(series, rows, days) if dated is None else {
+            name: shared[name] for name in dated
+        }
         vectorizer.fill(features, moving | vectorizer.of_sales(sales, rows, days))
         with np.errstate(over="ignore"):
             units = np.expm1(np.exp(forest.margins(features, np.arange(len(rows)), model_ids[rows])))

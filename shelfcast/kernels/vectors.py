@@ -44,7 +44,9 @@ class Vectorizer:
         """All features of the pairs."""
         features = np.empty((len(self.names), len(rows)))
         fixed = dict(zip(self.fixed, matrix(series["fixed"]).T.take(rows, axis=1)))
-        self.fill(features, fixed | self.of_day(days) | self.of_prices(series, rows, days) | self.of_sales(sales, rows, days))
+        self.fill(
+            features, fixed | self.of_day(days) | self.of_prices(series, rows, days) | self.of_sales(sales, rows, days)
+        )
         return features
 
     def fill(self, features: np.ndarray, lines: dict[str, np.ndarray]) -> None:

@@ -8,50 +8,61 @@ from pyspark.sql import functions as F
 from shelfcast.functions.history import total
 from shelfcast.functions.literals import constant
 from shelfcast.functions.timeline import Timeline
-from shelfcast.operators.panel import daily_totals, priced_panel, with_calendar
-from shelfcast.sources.schemas import SEGMENT, benefit_columns, quoted
+from shelfcast.operators.panel import priced_panel, sum_by_day, with_calendar
+from shelfcast.sources.schemas import SEGMENT, SERIES_KEY, benefit_columns, quoted
 from shelfcast.sources.scratch import checkpoint, materialize
 
 
 def event_uplift(series: DataFrame, calendar: DataFrame, timeline: Timeline) -> DataFrame:
     """Mean sales on each event's days against those on days without an event, per state and category."""
     group = ["state_id", "cat_id"]
-    days = with_calendar(daily_totals(series, timeline, group), calendar, timeline)
-    events = days.withColumn("event_name", F.expr("explode_outer(array_distinct(array_compact(array(event_name_1, event_name_2))))"))
-    means = events.groupBy("event_name", *group).agg(
-        F.count("*").alias("event_days"), F.expr("try_divide(sum(units), sum(cells)) AS event_mean")
+    events = "array_distinct(array_compact(array(event_name_1, event_name_2)))"
+    plain_mean = "max(if(event_name IS NULL, event_mean, NULL)) OVER (PARTITION BY state_id, cat_id)"
+    return (
+        with_calendar(sum_by_day(series, timeline, group), calendar, timeline)
+        .selectExpr("*", f"explode_outer({events}) AS event_name")
+        .groupBy("event_name", *group)
+        .agg(F.expr("count(*) AS event_days"), F.expr("try_divide(sum(units), sum(cells)) AS event_mean"))
+        .selectExpr("*", f"{plain_mean} AS plain_mean")
+        .where("event_name IS NOT NULL")
+        .selectExpr("*", "try_divide(event_mean, plain_mean) AS uplift")
     )
-    plain = "max(if(event_name IS NULL, event_mean, NULL)) OVER (PARTITION BY state_id, cat_id) AS plain_mean"
-    return means.selectExpr("*", plain).where("event_name IS NOT NULL").selectExpr("*", "try_divide(event_mean, plain_mean) AS uplift")
 
 
 def benefit_day_uplift(series: DataFrame, calendar: DataFrame, timeline: Timeline) -> DataFrame:
     """Mean sales on the benefit days of a segment's own state against those on other days, per weekday."""
     flags = benefit_columns(calendar.columns)
-    own_flag = F.array_position(constant(flags, "array<string>"), F.expr("concat('snap_', lower(state_id))"))
-    days = with_calendar(daily_totals(series, timeline, ["state_id", *SEGMENT]), calendar, timeline)
-    flagged = days.withColumn("own_flag", own_flag).where("own_flag > 0")
-    pays = f"get(array({', '.join(['0', *map(quoted, flags)])}), int(own_flag)) <=> 1"
-    kinds = {"benefit": pays, "other": f"NOT ({pays})"}
-    sums = flagged.groupBy(*SEGMENT, "weekday").agg(
-        *(F.expr(f"sum(if({applies}, cells, 0)) AS {kind}_cells") for kind, applies in kinds.items()),
-        *(F.expr(f"try_divide(sum(if({applies}, units, 0)), sum(if({applies}, cells, 0))) AS {kind}_mean") for kind, applies in kinds.items()),
+    paying = F.array(*(F.expr(f"{quoted(flag)} <=> 1") for flag in flags)).cast("array<boolean>")
+    by_flag = F.map_from_arrays(constant(flags, "array<string>"), paying)
+    return (
+        with_calendar(sum_by_day(series, timeline, ["state_id", *SEGMENT]), calendar, timeline)
+        .withColumn("pays", F.try_element_at(by_flag, F.expr("concat('snap_', lower(state_id))")))
+        .where("pays IS NOT NULL")
+        .groupBy(*SEGMENT, "weekday")
+        .agg(
+            F.expr("sum(if(pays, cells, 0)) AS benefit_cells"),
+            F.expr("sum(if(pays, 0, cells)) AS other_cells"),
+            F.expr("try_divide(sum(if(pays, units, 0)), sum(if(pays, cells, 0))) AS benefit_mean"),
+            F.expr("try_divide(sum(if(pays, 0, units)), sum(if(pays, 0, cells))) AS other_mean"),
+        )
+        .selectExpr("*", "try_divide(benefit_mean, other_mean) AS uplift")
     )
-    return sums.selectExpr("*", "try_divide(benefit_mean, other_mean) AS uplift")
 
 
 def price_elasticity(series: DataFrame, timeline: Timeline) -> DataFrame:
     """Per item, the slope of ``ln(1 + sales)`` on ``ln(price)``, each series being measured against its own means."""
-    observed = "if(sales >= 0 AND sell_price > 0, sell_price, NULL) AS price"
-    per_series = priced_panel(series, timeline).selectExpr("store_id", "item_id", "sales", observed).groupBy("store_id", "item_id").agg(
-        F.count("price").alias("observations"),
+    days = priced_panel(series, timeline).selectExpr(
+        "*", "if(sales >= 0 AND sell_price > 0, sell_price, NULL) AS price"
+    )
+    per_series = days.groupBy(SERIES_KEY).agg(
+        F.expr("count(price) AS observations"),
         F.expr("min(price) < max(price) AS varies"),
         F.expr("covar_pop(log1p(sales), ln(price)) * count(price) AS xy"),
         F.expr("var_pop(ln(price)) * count(price) AS xx"),
     )
     return per_series.groupBy("item_id").agg(
-        F.sum("observations").alias("observations"),
-        F.count_if("varies").alias("varying_series"),
+        F.expr("sum(observations) AS observations"),
+        F.expr("count_if(varies) AS varying_series"),
         F.expr("try_divide(sum(xy) FILTER (WHERE varies), sum(xx) FILTER (WHERE varies)) AS elasticity"),
     )
 
@@ -59,14 +70,20 @@ def price_elasticity(series: DataFrame, timeline: Timeline) -> DataFrame:
 def relative_prices(series: DataFrame, timeline: Timeline) -> DataFrame:
     """Each known weekly price over the mean price of its department, and of its category, in that store and week."""
     group = [*SEGMENT, "dept_id", "wm_yr_wk"]
+    weekly = F.inline(F.arrays_zip(constant(timeline.weeks, "array<bigint>"), "prices")).alias("wm_yr_wk", "sell_price")
     packed = checkpoint(series.select("id", *SEGMENT, "dept_id", "prices"))
-    weekly = F.arrays_zip(constant(timeline.weeks, "array<bigint>").alias("wm_yr_wk"), F.col("prices").alias("sell_price"))
-    prices = packed.select("*", F.inline(weekly)).where("sell_price IS NOT NULL")
-    sums = prices.groupBy(group).agg(F.sum("sell_price").alias("total"), F.count("*").alias("listed"))
+    prices = packed.select("*", weekly).where("sell_price IS NOT NULL")
+    sums = prices.groupBy(group).agg(F.expr("sum(sell_price) AS total"), F.expr("count(*) AS listed"))
     in_category = "OVER (PARTITION BY store_id, cat_id, wm_yr_wk)"
-    means = sums.selectExpr(*group, "total / listed AS dept_mean", f"sum(total) {in_category} / sum(listed) {in_category} AS cat_mean")
+    means = sums.selectExpr(
+        *group, "total / listed AS dept_mean", f"sum(total) {in_category} / sum(listed) {in_category} AS cat_mean"
+    )
     return prices.join(materialize(means), group, "left").selectExpr(
-        "id", "wm_yr_wk", "sell_price", "try_divide(sell_price, dept_mean) AS dept_relative", "try_divide(sell_price, cat_mean) AS cat_relative"
+        "id",
+        "wm_yr_wk",
+        "sell_price",
+        "try_divide(sell_price, dept_mean) AS dept_relative",
+        "try_divide(sell_price, cat_mean) AS cat_relative",
     )
 
 
@@ -78,13 +95,16 @@ def sales_profile(series: DataFrame, cap: float, percentiles: Sequence[int] = (5
     """
     group = ["store_id", "dept_id"]
     counts = series.select(*group, F.explode("history").alias("sales")).groupBy(*group, "sales").count()
-    selling = "sum(if(sales > 0, count, 0)) OVER (PARTITION BY store_id, dept_id"
-    ranked = counts.selectExpr("*", f"{selling} ORDER BY sales) AS up_to", f"{selling}) AS selling")
+    ranked = counts.selectExpr(
+        "*",
+        "sum(if(sales > 0, count, 0)) OVER (PARTITION BY store_id, dept_id ORDER BY sales) AS up_to",
+        "sum(if(sales > 0, count, 0)) OVER (PARTITION BY store_id, dept_id) AS selling",
+    )
     return ranked.groupBy(group).agg(
         F.expr("sum(nvl2(sales, count, 0)) AS known_cells"),
         F.expr("sum(if(sales = 0, count, 0)) AS zero_cells"),
         F.expr(f"sum(if(sales > {cap}, count, 0)) AS over_cap_cells"),
-        F.max("sales").alias("max_sales"),
+        F.expr("max(sales) AS max_sales"),
         *(F.expr(f"min(sales) FILTER (WHERE sales > 0 AND 100 * up_to >= {p} * selling) AS p{p}") for p in percentiles),
     )
 
@@ -96,21 +116,28 @@ def weekly_assortment(series: DataFrame, timeline: Timeline, precision: int = 14
     standard error is 0.8%.
     """
     days = timeline.week_keys[: timeline.days]
-    spans = [{"wm_yr_wk": week, "first": days.index(week) + 1, "days": days.count(week)} for week in dict.fromkeys(days)]
-    weeks = series.select("*", F.inline(constant(spans, "array<struct<wm_yr_wk: bigint, first: int, days: int>>")))
-    stores = weeks.selectExpr("*", f"{total('slice(history, first, days)')} AS units").groupBy("wm_yr_wk", "state_id", "store_id").agg(
-        F.sum("units").alias("units"), F.expr(f"hll_sketch_agg(if(units > 0, xxhash64(item_id), NULL), {precision}) AS items")
-    )
-    places = stores.selectExpr("*", "stack(3, 'store', store_id, 'state', state_id, 'total', '*') AS (level, place)")
-    return places.groupBy("level", "place", "wm_yr_wk").agg(
-        F.sum("units").alias("units"), F.expr("hll_sketch_estimate(hll_union_agg(items)) AS selling_items")
+    spans = [{"wm_yr_wk": week, "first": days.index(week) + 1, "days": days.count(week)} for week in sorted(set(days))]
+    sketch = f"hll_sketch_agg(if(units > 0, xxhash64(item_id), NULL), {precision})"
+    return (
+        series.select("*", F.inline(constant(spans, "array<struct<wm_yr_wk: bigint, first: int, days: int>>")))
+        .selectExpr("*", f"{total('slice(history, first, days)')} AS units")
+        .groupBy("wm_yr_wk", "state_id", "store_id")
+        .agg(F.expr("sum(units) AS units"), F.expr(f"{sketch} AS items"))
+        .selectExpr("*", "stack(3, 'store', store_id, 'state', state_id, 'total', '*') AS (level, place)")
+        .groupBy("level", "place", "wm_yr_wk")
+        .agg(F.expr("sum(units) AS units"), F.expr("hll_sketch_estimate(hll_union_agg(items)) AS selling_items"))
     )
 
 
 def quantile_cuts(table: DataFrame, columns: Sequence[str], bins: int, rank_error: float) -> DataFrame:
     """For each column, the ``cut`` points ``k`` = 1, 2, ... that divide its known values into ``bins`` equal parts."""
     shares = f"array({', '.join(f'{k / bins}D' for k in range(1, bins))})"
-    summaries = table.unpivot([], list(columns), "feature", "value").where("value IS NOT NULL").groupBy("feature").agg(
-        F.count("*").alias("value_count"), F.expr(f"percentile_approx(value, {shares}, {round(1 / rank_error)}) AS cuts")
+    cuts = f"percentile_approx(value, {shares}, {round(1 / rank_error)})"
+    return (
+        table.unpivot([], list(columns), "feature", "value")
+        .where("value IS NOT NULL")
+        .groupBy("feature")
+        .agg(F.expr("count(*) AS value_count"), F.expr(f"{cuts} AS cuts"))
+        .selectExpr("*", "posexplode(cuts) AS (position, cut)")
+        .selectExpr("feature", "position + 1 AS k", "value_count", "cut")
     )
-    return summaries.selectExpr("*", "posexplode(cuts) AS (position, cut)").selectExpr("feature", "position + 1 AS k", "value_count", "cut")

@@ -69,11 +69,15 @@ class Dictionary:
         found, joined = {}, []
         for column, name in names.items():
             if len(self._head(column)) <= INLINE_LABELS:
-                values = constant({entry["label"]: entry[value] for entry in self._head(column)}, f"map<string, {kind}>")
+                values = constant(
+                    {entry["label"]: entry[value] for entry in self._head(column)}, f"map<string, {kind}>"
+                )
                 found[name] = F.try_element_at(values, F.expr(column))
             else:
                 key, result = f"{column}_label", f"{column}_value"
-                side = self.table.where(f"column_name = '{column}'").selectExpr(f"label AS {key}", f"{value} AS {result}")
+                side = self.table.where(f"column_name = '{column}'").selectExpr(
+                    f"label AS {key}", f"{value} AS {result}"
+                )
                 frame = frame.join(side, F.expr(f"{column} = {key}"), "left")
                 found[name] = F.expr(result)
                 joined += [key, result]
@@ -81,7 +85,7 @@ class Dictionary:
         return frame.withColumns({name: F.coalesce(column, otherwise) for name, column in found.items()}).drop(*joined)
 
     def encode(self, frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
-        """For each label column in ``names``, add its code under the name given for it. Null and unseen labels get -1."""
+        """Add each label column's code under the name that ``names`` gives it. Null and unseen labels get -1."""
         return self.look_up(frame, "code", names, UNKNOWN_CODE)
 
     def _head(self, column: str) -> list[dict]:

@@ -13,7 +13,7 @@ from shelfcast.functions.prices import FILLED_PRICES, mean_price, price_features
 from shelfcast.functions.timeline import Timeline
 from shelfcast.kernels.vectors import Vectorizer
 from shelfcast.operators.dictionary import CALENDAR_LABELS, Dictionary, calendar_labels, code_names, stack_labels
-from shelfcast.operators.layout import shuffle_partitions
+from shelfcast.operators.layout import own_stage, shuffle_partitions
 from shelfcast.operators.series import unpack
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.schemas import EVENT_COLUMNS, SEGMENT, SERIES_LABELS, benefit_columns, quoted
@@ -52,6 +52,11 @@ def features_of_next_day(series: DataFrame, timeline: Timeline, settings: Featur
     return series.withColumn("date", F.lit(timeline.date(timeline.days + 1))).selectExpr("id", "date", *features, *kept)
 
 
+def is_continuous(name: str) -> bool:
+    """Whether a feature measures a series' own sales or prices."""
+    return name.startswith(("lag_", "rmean_", "rstd_", "sell_price", "price_"))
+
+
 def feature_vector(columns: Sequence[str]) -> str:
     """SQL for ``columns`` as an array of doubles, with 0 for nulls."""
     return f"array({', '.join(f'coalesce(double({quoted(name)}), 0D)' for name in columns)})"
@@ -81,11 +86,20 @@ class FeatureSet:
     settings: FeatureSettings
 
     @classmethod
-    def fit(cls, series: DataFrame, calendar: DataFrame, timeline: Timeline, settings: FeatureSettings) -> "FeatureSet":
-        """Learn the label codes and the means from packed series with prices."""
+    def fit(
+        cls,
+        series: DataFrame,
+        calendar: DataFrame,
+        timeline: Timeline,
+        settings: FeatureSettings,
+        dictionary: Dictionary | None = None,
+    ) -> "FeatureSet":
+        """The features of packed series with prices. Codes and group means are learned, unless given."""
         series = checkpoint(series)
         last_day = max(timeline.days - settings.holdout_days, 0)
-        dictionary = Dictionary.number(label_means(series, SERIES_LABELS, last_day, calendar_labels(calendar, timeline)))
+        if dictionary is None:
+            labels = label_means(series, SERIES_LABELS, last_day, calendar_labels(calendar, timeline))
+            dictionary = Dictionary.number(labels)
         series = with_group_means(dictionary.encode(series, _CODES), dictionary).selectExpr(
             "*", f"{FILLED_PRICES} AS filled_prices", f"{mean_price(timeline, last_day)} AS mean_price"
         )
@@ -130,11 +144,15 @@ class FeatureSet:
 
     def table(self, dates: Column | None = None, *kept: str) -> DataFrame:
         """``id``, ``date``, ``sales``, the features and the series' columns ``kept``, on ``dates`` or all days."""
-        rows = unpack(self.series, self.timeline, dates).join(F.broadcast(self.calendar), "date", "left")
+        # Checking dates against the history also gives the unpacking a stage of its own. Fused with the features, it
+        # makes a loop so large that the JVM takes seconds to compile it.
+        history_end = F.expr(self.timeline.date_sql("size(history)"))
+        covered = F.filter(self.timeline.dates() if dates is None else dates, lambda date: date <= history_end)
+        rows = unpack(self.series, self.timeline, covered).join(F.broadcast(self.calendar), "date")
         from_sales = {name: F.expr(sql) for name, sql in sales_features(self.timeline, self.settings).items()}
         features = (f"{quoted(_CODES.get(name, name))} AS {quoted(name)}" for name in self.columns)
         computed = rows.withColumns(from_sales | price_features(self.timeline, self.settings))
-        return computed.selectExpr("id", "date", "sales", *features, *kept)
+        return own_stage(computed.selectExpr("id", "date", "sales", *features, *kept))
 
     def for_models(self, dates: Column | None = None) -> DataFrame:
         """The series as the ``vectorizer`` reads them, with the numbers of ``dates``, or of all days, as ``days``."""
@@ -149,7 +167,9 @@ class FeatureSet:
     def vectorizer(self, ahead: int = 0) -> Vectorizer:
         """Unpacks ``for_models`` inside a task. Its date features reach ``ahead`` days past the history."""
         timeline = self.timeline
-        beyond = self.calendar.sparkSession.range(len(timeline.week_keys) + 1, timeline.days + ahead + 1, numPartitions=1)
+        beyond = self.calendar.sparkSession.range(
+            len(timeline.week_keys) + 1, timeline.days + ahead + 1, numPartitions=1
+        )
         dated = beyond.selectExpr(f"{timeline.date_sql('int(id)')} AS date", *date_features())
         days = self.calendar.unionByName(dated, allowMissingColumns=True).toArrow().sort_by("date").drop_columns("date")
         by_day = {name: np.append(np.nan, days[name].to_numpy()) for name in days.column_names}

@@ -12,9 +12,10 @@ from shelfcast.sources.schemas import SEGMENT, SERIES_KEY
 def check_reports(feed: DataFrame, series: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per report, with its ``copies``, its series' ``id`` and ``cat_id``, and its ``fault`` if it has one."""
     reports = feed.groupBy(feed.columns).agg(F.count("*").alias("copies"))
+    on_calendar = f"date BETWEEN DATE'{timeline.first_date}' AND DATE'{timeline.calendar_end}'"
     fault = f"""
         CASE WHEN id IS NULL THEN 'unknown_series'
-             WHEN date IS NULL OR date NOT BETWEEN DATE'{timeline.first_date}' AND DATE'{timeline.calendar_end}' THEN 'bad_date'
+             WHEN date IS NULL OR NOT ({on_calendar}) THEN 'bad_date'
              WHEN sales IS NULL OR sales < 0 THEN 'bad_sales' END AS fault"""
     return reports.join(series.select("id", "cat_id", *SERIES_KEY), SERIES_KEY, "left").selectExpr("*", fault)
 
@@ -25,7 +26,9 @@ def winning_reports(usable: DataFrame) -> DataFrame:
     This is a maximum and not a ranking, so a day with very many reports is reduced before the shuffle.
     """
     keys = ["id", *SEGMENT, "date"]
-    latest = usable.groupBy(keys).agg(F.expr("max((reported_at, report_id, sales)) AS winner"), F.count("*").alias("versions"))
+    latest = usable.groupBy(keys).agg(
+        F.expr("max((reported_at, report_id, sales)) AS winner"), F.count("*").alias("versions")
+    )
     return latest.select(*keys, "winner.sales", "winner.report_id", "versions")
 
 

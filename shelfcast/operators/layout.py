@@ -25,6 +25,14 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def own_stage(frame: DataFrame) -> DataFrame:
+    """Keep the generated code of ``frame`` apart from that of what follows, without moving a row.
+
+    Fused, two wide projections pass the method size beyond which the JVM interprets code instead of compiling it.
+    """
+    return frame.coalesce(1 << 30)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Inner join to a ``lookup`` with one row per key, with each key's ``rows`` shared out over all tasks.
 

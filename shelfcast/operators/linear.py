@@ -3,33 +3,38 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.operators.features import is_continuous
 from shelfcast.operators.layout import cached
+from shelfcast.sources.schemas import quoted
 
-# Sales span five orders of magnitude and labels are logarithms, so features are put on that scale too.
-_SQUASHED = "transform(features, value -> signum(value) * log1p(abs(value)))"
 # Keeps scores finite and positive on rows far outside the training data.
 _MAX_MARGIN = 30
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One coefficient for each of the ordered ``features``."""
+    """One coefficient for each of the ordered ``features``, of which the continuous ones enter as logarithms."""
 
     features: list[str]
     coefficients: list[float]
     intercept: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, names: Sequence[str], power: float, penalty: float = 0.01) -> "LinearModel":
-        """Fit rows of ``label`` and ``features``. The L2 ``penalty`` settles features that repeat each other."""
-        learner = GeneralizedLinearRegression(family="tweedie", variancePower=power, linkPower=0.0, regParam=penalty, tol=0.01)
-        squashed = examples.selectExpr("label", f"{_SQUASHED} AS features")
-        with cached(squashed.withColumn("features", array_to_vector("features"))) as vectors:
-            fitted = learner.fit(vectors)
+    def fit(cls, table: DataFrame, names: Sequence[str], power: float, penalty: float = 0.01) -> "LinearModel":
+        """Fit the feature table's rows with known sales. The L2 ``penalty`` settles features that repeat each other."""
+        learner = GeneralizedLinearRegression(
+            family="tweedie", variancePower=power, linkPower=0.0, regParam=penalty, tol=0.01
+        )
+        vector = array_to_vector(F.expr(f"array({', '.join(map(_term, names))})"))
+        examples = table.where("sales >= 0").select(F.log1p("sales").alias("label"), vector.alias("features"))
+        with cached(examples):
+            fitted = learner.fit(examples)
         return cls(list(names), fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @classmethod
@@ -39,11 +44,16 @@ class LinearModel:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as one row, for storing."""
-        return spark.createDataFrame([asdict(self)], "features array<string>, coefficients array<double>, intercept double")
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by the model's ``score``."""
-        weights = f"array({', '.join(f'{weight!r}D' for weight in self.coefficients)})"
-        terms = f"zip_with({_SQUASHED}, {weights}, (value, weight) -> value * weight)"
-        margin = f"aggregate({terms}, {self.intercept!r}D, (so_far, term) -> so_far + term)"
-        return rows.selectExpr("*", f"exp(least(greatest({margin}, -{_MAX_MARGIN}), {_MAX_MARGIN})) AS score").drop("features")
+        return spark.createDataFrame(pa.Table.from_pylist([asdict(self)]))
+
+    def score(self, table: DataFrame) -> DataFrame:
+        """Add the model's ``score`` to rows of the feature table."""
+        terms = " + ".join(f"{weight!r}D * {_term(name)}" for name, weight in zip(self.features, self.coefficients))
+        margin = f"least(greatest({self.intercept!r}D + {terms}, -{_MAX_MARGIN}), {_MAX_MARGIN})"
+        return table.selectExpr("*", f"exp({margin}) AS score")
+
+
+def _term(name: str) -> str:
+    """Sales span five orders of magnitude and labels are logarithms, so such features are put on that scale too."""
+    value = f"coalesce(double({quoted(name)}), 0D)"
+    return f"signum({value}) * log1p(abs({value}))" if is_continuous(name) else value

@@ -43,7 +43,11 @@ class ModelSet:
 
     def loaded(self) -> "ModelSet":
         """This set, ready for scoring. It is an error if it lacks its global model."""
-        log.info("Global model %d; trees are %s", self.global_model.model_id, "broadcast" if self.shared_forest else "shuffled")
+        log.info(
+            "Global model %d; trees are %s",
+            self.global_model.model_id,
+            "broadcast" if self.shared_forest else "shuffled",
+        )
         return self
 
     def only(self, *members: int) -> "ModelSet":
@@ -60,7 +64,9 @@ class ModelSet:
         """Add ``local_ids``: the models of the row's segment in member order, which may be none."""
         members = self.models.where(f"member != {GLOBAL_MEMBER}").groupBy(SEGMENT)
         local = members.agg(F.expr("sort_array(collect_list(struct(member, model_id))).model_id AS local_ids"))
-        return series.join(local, SEGMENT, "left").selectExpr(*series.columns, "coalesce(local_ids, array()) AS local_ids")
+        return series.join(local, SEGMENT, "left").selectExpr(
+            *series.columns, "coalesce(local_ids, array()) AS local_ids"
+        )
 
     def route_all(self, series: DataFrame) -> DataFrame:
         """Add ``model_ids``: the global model, then the models of the row's segment."""

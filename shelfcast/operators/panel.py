@@ -9,6 +9,7 @@ from shelfcast.functions.prices import price_on, priced_days
 from shelfcast.functions.timeline import Timeline
 from shelfcast.operators.layout import spread
 from shelfcast.operators.series import sum_by_position, unpack
+from shelfcast.sources.schemas import SEGMENT
 
 
 def priced_panel(series: DataFrame, timeline: Timeline, dates: Column | None = None) -> DataFrame:
@@ -25,11 +26,13 @@ def with_calendar(rows: DataFrame, calendar: DataFrame, timeline: Timeline) -> D
 def missing_prices(series: DataFrame, timeline: Timeline) -> DataFrame:
     """One row that counts the panel and its days without a price, without unpacking them."""
     unpriced = f"{timeline.days} - {priced_days(timeline, timeline.days)}"
-    counts = series.selectExpr(f"count(*) * {timeline.days} AS panel_rows", f"coalesce(sum({unpriced}), 0) AS missing_prices")
+    counts = series.selectExpr(
+        f"count(*) * {timeline.days} AS panel_rows", f"coalesce(sum({unpriced}), 0) AS missing_prices"
+    )
     return counts.selectExpr("*", "try_divide(100D * missing_prices, panel_rows) AS missing_percent")
 
 
-def daily_totals(series: DataFrame, timeline: Timeline, keys: Sequence[str]) -> DataFrame:
+def sum_by_day(series: DataFrame, timeline: Timeline, keys: Sequence[str]) -> DataFrame:
     """Per group and ``date``, the ``units`` sold and the number of known ``cells``."""
     flagged = series.selectExpr(*keys, "history", "transform(history, sales -> nvl2(sales, 1, 0)) AS known")
     return sum_by_position(flagged, keys, ["history", "known"]).selectExpr(
@@ -37,6 +40,17 @@ def daily_totals(series: DataFrame, timeline: Timeline, keys: Sequence[str]) ->
     )
 
 
+def segment_extents(series: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per segment, its ``series_count`` and its first and last date with known sales; null if there is none."""
+    known_days = "transform(history, (sales, position) -> nvl2(sales, position + 1, NULL)) AS known"
+    segments = series.selectExpr(*SEGMENT, known_days).groupBy(SEGMENT)
+    return segments.agg(
+        F.expr("count(*) AS series_count"),
+        F.expr(f"{timeline.date_sql('min(array_min(known))')} AS first_date"),
+        F.expr(f"{timeline.date_sql('max(array_max(known))')} AS last_date"),
+    )
+
+
 def panel_from_lines(lines: DataFrame) -> DataFrame:
     """Sum lines of ``id``, ``date`` and ``quantity`` into a panel in which all series span the same days.
 

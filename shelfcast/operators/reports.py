@@ -33,14 +33,19 @@ def with_summary(frame: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, features: FeatureSet, models: ModelSet, settings: ForecastSettings) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, features: FeatureSet, models: ModelSet, settings: ForecastSettings
+) -> DataFrame:
     """One response per request: its ``status``, and either an ``error`` or the ``REPORT_COLUMNS``."""
     timeline = features.timeline
-    checked = materialize(check_requests(requests, features.series, features.dictionary, timeline, settings).drop("body"))
+    checked = materialize(
+        check_requests(requests, features.series, features.dictionary, timeline, settings).drop("body")
+    )
     dated = checked.selectExpr("*", SELECTION, f"{timeline.day_sql('start_date')} AS start")
     valid = dated.where("status = 'ok'").selectExpr("*", f"least(start - 1, {timeline.days}) AS origin")
 
-    answered = valid.join(never_broadcast(_answers(valid, features, models, settings)), ["selection", "origin"]).selectExpr(
+    answers = _answers(valid, features, models, settings)
+    answered = valid.join(never_broadcast(answers), ["selection", "origin"]).selectExpr(
         *checked.columns,
         f"filter(past, day -> day.d >= start - {settings.history_days}) AS shown",
         "slice(units, start - origin, horizon) AS forecast",
@@ -76,15 +81,21 @@ def _answers(valid: DataFrame, features: FeatureSet, models: ModelSet, settings:
         "selection", "key", "past", "explode(map_keys(steps_from)) AS origin"
     )
     up_to_origin = F.expr(f"filter(past, day -> day.d BETWEEN origin - {settings.history_days - 1} AND origin)")
-    return past.withColumn("past", up_to_origin).join(never_broadcast(_future(chosen, models, settings)), ["key", "origin"])
+    return past.withColumn("past", up_to_origin).join(
+        never_broadcast(_future(chosen, models, settings)), ["key", "origin"]
+    )
 
 
 def _past(chosen: FeatureSet, models: ModelSet, settings: ForecastSettings) -> DataFrame:
     """Daily actual and fitted sales per selection. Sums are complete on the days that lead up to its origins."""
     days = f"flatten(transform(origins, origin -> sequence(greatest(origin - {settings.history_days - 1}, 1), origin)))"
     dates = F.expr(f"transform(array_distinct({days}), d -> {chosen.timeline.date_sql('d')})")
-    fitted = global_scores(chosen, models, dates, "wanted.key AS keys", "d", "sales").withColumn("key", F.explode("keys"))
-    daily = fitted.groupBy("key", "d").agg(F.expr("coalesce(sum(sales), 0) AS actual"), F.sum("predicted").alias("fitted"))
+    fitted = global_scores(
+        chosen, models, dates, "wanted.key AS keys", "d", "sales"
+    ).withColumn("key", F.explode("keys"))
+    daily = fitted.groupBy("key", "d").agg(
+        F.expr("coalesce(sum(sales), 0) AS actual"), F.sum("predicted").alias("fitted")
+    )
     return daily.groupBy("key").agg(F.expr("sort_array(collect_list((d, actual, fitted))) AS past"))
 
 
@@ -93,7 +104,9 @@ def _future(chosen: FeatureSet, models: ModelSet, settings: ForecastSettings) ->
     farthest = ForecastSettings(horizon=settings.context_days + settings.max_horizon, cap=settings.cap)
     asks = "filter(transform(wanted, ask -> (ask.key AS key, ask.steps_from[d] AS steps)), ask -> ask.steps > 0)"
     origins = F.expr(f"transform(origins, origin -> {chosen.timeline.date_sql('origin')})")
-    forecasts = forecast_series(chosen, models, farthest, f"{asks} AS asks", origins=origins, steps=f"array_max({asks}.steps)")
+    forecasts = forecast_series(
+        chosen, models, farthest, f"{asks} AS asks", origins=origins, steps=f"array_max({asks}.steps)"
+    )
     units = forecasts.selectExpr("d AS origin", "forecast", "inline(asks)").selectExpr(
         "key", "origin", f"transform(slice(forecast, 1, steps), units -> {whole_units('units')}) AS units"
     )

@@ -27,7 +27,9 @@ _PAIRS = 20_000
 Kernel = Callable[[pa.RecordBatch, Forest], pa.RecordBatch]
 
 
-def apply_models(series: DataFrame, models: ModelSet, names: list[str], kernel: Kernel, schema: StructType | str) -> DataFrame:
+def apply_models(
+    series: DataFrame, models: ModelSet, names: list[str], kernel: Kernel, schema: StructType | str
+) -> DataFrame:
     """Call ``kernel`` on batches of ``series`` together with the trees of their models, over the features ``names``.
 
     Args:
@@ -45,7 +47,9 @@ def apply_models(series: DataFrame, models: ModelSet, names: list[str], kernel:
     return series.mapInArrow(apply, schema)
 
 
-def _apply_shuffled(series: DataFrame, nodes: DataFrame, names: list[str], kernel: Kernel, schema: StructType | str) -> DataFrame:
+def _apply_shuffled(
+    series: DataFrame, nodes: DataFrame, names: list[str], kernel: Kernel, schema: StructType | str
+) -> DataFrame:
     """Bring series and their own models together. Salting splits the series of a hot model over many tasks."""
     group = ["model_ids", "salt"]
     copies = materialize(series.groupBy("model_ids").agg(F.expr(f"ceil(count(*) / {SERIES_PER_MODEL_COPY}) AS copies")))
@@ -64,7 +68,9 @@ def _apply_shuffled(series: DataFrame, nodes: DataFrame, names: list[str], kerne
 
 
 def with_model_output(
-    series: DataFrame, models: ModelSet, names: list[str], name: str, kind: DataType, compute: Callable[[pa.RecordBatch, Forest], pa.Array]
+    series: DataFrame, models: ModelSet, names: list[str], name: str, kind: DataType, compute: Callable[
+        [pa.RecordBatch, Forest], pa.Array
+    ]
 ) -> DataFrame:
     """``apply_models`` for one new column, in place of those that only the feature vectors need."""
 
@@ -99,13 +105,13 @@ def score(features: FeatureSet, models: ModelSet, dates: Column | None) -> DataF
 
 
 def global_scores(features: FeatureSet, models: ModelSet, dates: Column | None, *kept: str) -> DataFrame:
-    """The global model's ``score`` and the units ``predicted`` by it, beside ``kept``: SQL over the series and the day."""
+    """The global model's ``score`` and ``predicted`` units, beside ``kept``: SQL over the series and the day."""
     scored = score(features.with_columns(f"array({models.global_model.model_id}L) AS model_ids"), models, dates)
     return scored.selectExpr(*kept, "scores[0] AS score", f"{to_units('scores[0]')} AS predicted")
 
 
 def ensemble_scores(features: FeatureSet, models: ModelSet, dates: Column, *kept: str) -> DataFrame:
-    """The segment's number of ``members``, the ``global_score`` and the members' mean ``local_score``, beside ``kept``."""
+    """Beside ``kept``, the segment's number of ``members``, their mean ``local_score`` and the ``global_score``."""
     local_total = total("slice(scores, 2, size(scores))", "0D")
     return score(features.with_series(models.route_all(features.series)), models, dates).selectExpr(
         *kept,
@@ -116,7 +122,7 @@ def ensemble_scores(features: FeatureSet, models: ModelSet, dates: Column, *kept
 
 
 def loss_by_round(features: FeatureSet, models: ModelSet, dates: Column, power: float) -> DataFrame:
-    """Mean Tweedie ``loss`` of each model cut after each of its trees, on the known sales of the series that name it."""
+    """Each model's mean Tweedie ``loss`` after each of its trees, on the known sales of the series that name it."""
     vectorizer = features.vectorizer()
 
     def kernel(series: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:

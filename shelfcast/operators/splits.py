@@ -52,9 +52,13 @@ def summarize_splits(series: DataFrame, timeline: Timeline, settings: SplitSetti
 def segment_status(series: DataFrame, days: int, settings: SplitSettings) -> DataFrame:
     """For every store and category, also those never sold together, its rows per split and whether it gets models."""
     sizes = series.groupBy(SEGMENT).agg(F.count("*").alias("series_count"))
-    categories = [row.cat_id for row in collect_at_most(series.select("cat_id").distinct(), MAX_CATEGORIES, "categories")]
+    categories = [
+        row.cat_id for row in collect_at_most(series.select("cat_id").distinct(), MAX_CATEGORIES, "categories")
+    ]
     pairs = sizes.select("store_id").distinct().withColumn("cat_id", F.explode(constant(categories, "array<string>")))
-    rows = (f"coalesce(series_count, 0) * {len(span)} AS {name}_rows" for name, span in split_days(days, settings).items())
+    rows = (
+        f"coalesce(series_count, 0) * {len(span)} AS {name}_rows" for name, span in split_days(days, settings).items()
+    )
     status = f"""
         CASE WHEN train_rows < {settings.min_segment_rows} THEN 'too_small'
              WHEN valid1_rows = 0 OR valid2_rows = 0 THEN 'empty_validation'

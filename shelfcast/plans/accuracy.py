@@ -35,8 +35,10 @@ def series_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return scorable.withColumn("weight", F.col("units") / units if units else F.lit(1 / max(series, 1)))
 
 
-def wrmsse_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, predictions: DataFrame | None = None) -> DataFrame:
-    """The weighted scaled error of ``predictions``: rows of ``id``, ``predicted`` and either ``date`` or day number ``d``.
+def wrmsse_score(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, predictions: DataFrame | None = None
+) -> DataFrame:
+    """The weighted scaled error of ``predictions``: rows of ``id``, ``predicted``, and ``date`` or day ``d``.
 
     By default it scores the baseline that repeats the previous period's sales over the last validation period.
     """
@@ -58,16 +60,23 @@ def series_rmsse(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The blend's weighted scaled error and its range of predictions. Lags are actual sales, so it looks one day ahead."""
+    """The blend's weighted scaled error and range of predictions. Lags are actual sales: it looks one day ahead."""
     scores, baseline = _validation(Inputs(spark, data_dir), settings)
     errors = series_errors(scores.withColumn("predicted", F.expr(blend(settings.forecast.local_weight))), baseline)
-    return overall_error(errors).select("wrmsse", "mean_rmsse", "scored", "skipped", "min_predicted", "max_predicted", "mean_predicted")
+    return overall_error(errors).select(
+        "wrmsse", "mean_rmsse", "scored", "skipped", "min_predicted", "max_predicted", "mean_predicted"
+    )
 
 
 def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show whether the blend beats the global model, the segment models and repeating the previous period."""
     scores, baseline = _validation(Inputs(spark, data_dir), settings)
-    methods = {"naive": "double(earlier)", "global": blend(0), "segment": blend(1), "blend": blend(settings.forecast.local_weight)}
+    methods = {
+        "naive": "double(earlier)",
+        "global": blend(0),
+        "segment": blend(1),
+        "blend": blend(settings.forecast.local_weight),
+    }
     errors = series_errors(_by_method(scores, methods), baseline, ["method"])
     return overall_error(errors, ["method"]).select("method", "wrmsse", "mean_rmsse", "scored", "rmse")
 
@@ -78,7 +87,11 @@ def blend_weight_search(
     """The weighted scaled error on both validation periods for each share of the segment models in the blend."""
     inputs, by = Inputs(spark, data_dir), ["split", "local_percent"]
     scores, baseline = _validation(inputs, settings, periods=2)
-    tried = scores.selectExpr("*", f"{split_name(inputs.days, settings.split)} AS split", f"explode(array({', '.join(map(str, percents))})) AS local_percent")
+    tried = scores.selectExpr(
+        "*",
+        f"{split_name(inputs.days, settings.split)} AS split",
+        f"explode(array({', '.join(map(str, percents))})) AS local_percent",
+    )
     errors = series_errors(tried.withColumn("predicted", F.expr(blend("local_percent / 100"))), baseline, by)
     return overall_error(errors, by).select(*by, "wrmsse", "scored")
 
@@ -97,39 +110,50 @@ def segment_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DE
     )
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, origins: int = 3) -> DataFrame:
+def rolling_origin_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, origins: int = 3
+) -> DataFrame:
     """True accuracy over the whole horizon: forecast from several past dates, and score against what then sold."""
     inputs, horizon = Inputs(spark, data_dir), settings.forecast.horizon
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     timeline = features.timeline
     days = list(range(timeline.days - horizon, 0, -horizon)[:origins])
     dates = constant([timeline.date(day).isoformat() for day in days], "array<date>")
     around = f"transform(sequence(d - {horizon}, d + {horizon - 1}), at -> get(history, at)) AS around"
     steps = forecast_days(forecast_series(features, models, settings.forecast, "id", around, origins=dates), features)
     paired = steps.withColumn("sales", F.expr(f"around[{horizon - 1} + step]"))
-    baseline = series_baseline(features.series.withColumn("d", F.explode(constant(days, "array<int>"))), "d", settings.split, "d")
+    baseline = series_baseline(
+        features.series.withColumn("d", F.explode(constant(days, "array<int>"))), "d", settings.split, "d"
+    )
     by = ["d", "method"]
     errors = series_errors(_by_method(paired, {"model": "forecast", "naive": "double(around[step - 1])"}), baseline, by)
     return overall_error(errors, by).groupBy(F.expr(f"{timeline.date_sql('d')} AS origin")).agg(
-        *(_of("model", name) for name in ("wrmsse", "mean_rmsse", "scored", "skipped")), _of("naive", "wrmsse").alias("naive_wrmsse")
+        *(
+            _of("model", name) for name in ("wrmsse", "mean_rmsse", "scored", "skipped")
+        ), _of("naive", "wrmsse").alias("naive_wrmsse")
     )
 
 
 def error_by_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per category, how the error grows as a forecast feeds on itself, beside the error of looking one day ahead."""
     inputs, horizon = Inputs(spark, data_dir), settings.forecast.horizon
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     origin = features.timeline.days - horizon
     actual = f"{between('history', origin + 1, origin + horizon)} AS actual"
-    forecasts = forecast_series(features, models, settings.forecast, "cat_id", actual, origins=features.timeline.dates(origin, origin))
-    recursive = forecast_days(forecasts, features).withColumn("sales", F.expr("actual[step - 1]")).groupBy("cat_id", "step").agg(
+    forecasts = forecast_series(
+        features, models, settings.forecast, "cat_id", actual, origins=features.timeline.dates(origin, origin)
+    )
+    steps = forecast_days(forecasts, features).selectExpr("*", "actual[step - 1] AS sales")
+    recursive = steps.groupBy("cat_id", "step").agg(
         F.count("sales").alias("cells"),
         F.avg("sales").alias("actual_mean"),
         F.expr("avg(nvl2(sales, forecast, NULL)) AS forecast_mean"),
         F.expr("sqrt(avg(pow(sales - forecast, 2))) AS recursive_rmse"),
     )
     routed = features.with_series(models.route(features.series)).with_columns("array(model_id) AS model_ids")
-    scored = score(routed, models, features.timeline.last_dates(horizon)).groupBy("cat_id", F.expr(f"d - {origin} AS step"))
+    scored = score(routed, models, features.timeline.last_dates(horizon)).groupBy(
+        "cat_id", F.expr(f"d - {origin} AS step")
+    )
     capped = f"least({to_units('scores[0]')}, double({settings.forecast.cap}))"
     one_day = scored.agg(F.expr(f"sqrt(avg(pow(sales - {capped}, 2))) AS one_day_rmse"))
     return recursive.join(one_day, ["cat_id", "step"])
@@ -137,10 +161,12 @@ def error_by_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def _validation(inputs: Inputs, settings: Settings, periods: int = 1) -> tuple[DataFrame, DataFrame]:
     """The models' scores over the last validation periods, and the series' baselines."""
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     timeline, split = features.timeline, settings.split
     earlier = f"{sales_on(timeline, split.valid_days)} AS earlier"
-    scores = ensemble_scores(features, models, timeline.last_dates(periods * split.valid_days), "id", "d", "sales", earlier)
+    scores = ensemble_scores(
+        features, models, timeline.last_dates(periods * split.valid_days), "id", "d", "sales", earlier
+    )
     return scores, series_baseline(features.series, split.train_end(timeline.days), split, *SEGMENT)
 
 

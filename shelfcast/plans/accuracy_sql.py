@@ -23,7 +23,8 @@ def _errors(paired: str, held_out: str = "56") -> str:
     """Per series and ``variant``, the errors of ``paired``: a query of these two, ``sales`` and ``guess``."""
     return f"""(
     SELECT *, CASE WHEN days > 0 AND known_days > 1 THEN coalesce(sqrt(mse / scale), 0) END AS rmsse
-    FROM (SELECT id, variant, count(sales - guess) AS days, avg(pow(sales - guess, 2)) AS mse FROM ({paired}) GROUP BY ALL)
+    FROM (SELECT id, variant, count(sales - guess) AS days, avg(pow(sales - guess, 2)) AS mse
+          FROM ({paired}) GROUP BY ALL)
     JOIN baselines USING (id) WHERE held_out = {held_out})"""
 
 

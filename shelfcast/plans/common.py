@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.concurrency import together
+from shelfcast.operators.dictionary import Dictionary
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.layout import spread
 from shelfcast.operators.models import ModelSet
 from shelfcast.operators.series import pack_sales, with_prices
-from shelfcast.settings import FeatureSettings
+from shelfcast.settings import FeatureSettings, Settings
 from shelfcast.sources.inputs import RAW_TABLES, Inputs
 from shelfcast.sources.scratch import new_folder
 from shelfcast.stores.features import FeatureStore
+from shelfcast.stores.models import ModelStore
 
 # Spark's default size of a file split.
 _SPLIT_BYTES = 128 << 20
@@ -34,29 +36,57 @@ def load_priced_series(inputs: Inputs) -> DataFrame:
     return with_prices(pack_sales(inputs.sales_wide), prices, timeline)
 
 
-def load_features(inputs: Inputs, settings: FeatureSettings) -> FeatureSet:
-    """Features fitted to the raw tables."""
-    return FeatureSet.fit(load_priced_series(inputs), inputs.calendar, inputs.timeline, settings)
+def load_features(inputs: Inputs, settings: FeatureSettings, dictionary: Dictionary | None = None) -> FeatureSet:
+    """The features of the raw tables, with the codes and group means of ``dictionary`` or else of their own."""
+    return FeatureSet.fit(load_priced_series(inputs), inputs.calendar, inputs.timeline, settings, dictionary)
 
 
-def load_models(inputs: Inputs) -> ModelSet:
-    """The released models that lie with the input tables."""
-    return ModelSet(*together(inputs.spark, lambda: inputs.read("saved_models"), lambda: inputs.read("model_nodes")))
-
+def stored_features(
+    inputs: Inputs, folder: str, settings: FeatureSettings, rebuild: bool = False, trained: ModelStore | None = None
+) -> FeatureStore:
+    """The feature store in ``folder``, built first unless it already holds these inputs with these settings.
 
-def models_and_features(inputs: Inputs, settings: FeatureSettings) -> tuple[ModelSet, FeatureSet]:
-    """The released models, ready for scoring, and features fitted to the raw tables."""
-    return tuple(together(inputs.spark, lambda: load_models(inputs).loaded(), lambda: load_features(inputs, settings)))
+    Args:
+        trained: Models whose codes and group means the features are to have.
+    """
+    store = FeatureStore(inputs.spark, folder)
+    source = [*inputs.fingerprint(*RAW_TABLES), *(trained.fingerprint() if trained else ())]
+    if rebuild or not store.holds(source, settings):
+        store.save(load_features(inputs, settings, trained and trained.dictionary()), source)
+    return store
 
 
-def models_and_store(inputs: Inputs, folder: str, settings: FeatureSettings) -> tuple[ModelSet, FeatureStore]:
-    """The released models, ready for scoring, and the ``stored_features``."""
-    return tuple(together(inputs.spark, lambda: load_models(inputs).loaded(), lambda: stored_features(inputs, folder, settings)))
+def load_models(inputs: Inputs, settings: Settings) -> ModelSet:
+    """The models to apply: the latest that were trained into ``settings.model_dir``, or else those with the inputs."""
+    if settings.model_dir:
+        return ModelStore(inputs.spark, settings.model_dir).load()
+    return ModelSet(*together(inputs.spark, lambda: inputs.read("saved_models"), lambda: inputs.read("model_nodes")))
 
 
-def stored_features(inputs: Inputs, folder: str, settings: FeatureSettings, rebuild: bool = False) -> FeatureStore:
-    """The feature store in ``folder``, built first unless it already holds these inputs with these settings."""
-    store, source = FeatureStore(inputs.spark, folder), inputs.fingerprint(*RAW_TABLES)
-    if rebuild or not store.holds(source, settings):
-        store.save(load_features(inputs, settings), source)
-    return store
+def models_and_features(inputs: Inputs, settings: Settings) -> tuple[ModelSet, FeatureSet]:
+    """The models, ready for scoring, and the features of the raw tables as these models know them."""
+    trained, known = _as_trained(inputs, settings)
+    models, features = together(
+        inputs.spark,
+        lambda: load_models(inputs, settings).loaded(),
+        lambda: load_features(inputs, known, trained and trained.dictionary()),
+    )
+    return models, features
+
+
+def models_and_store(inputs: Inputs, folder: str, settings: Settings) -> tuple[ModelSet, FeatureStore]:
+    """As ``models_and_features``, with the features kept in ``folder``."""
+    trained, known = _as_trained(inputs, settings)
+    models, store = together(
+        inputs.spark,
+        lambda: load_models(inputs, settings).loaded(),
+        lambda: stored_features(inputs, folder, known, trained=trained),
+    )
+    return models, store
+
+
+def _as_trained(inputs: Inputs, settings: Settings) -> tuple[ModelStore | None, FeatureSettings]:
+    if not settings.model_dir:
+        return None, settings.features
+    trained = ModelStore(inputs.spark, settings.model_dir)
+    return trained, trained.feature_settings()

@@ -27,7 +27,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Profile daily sales per store and department, to see how intermittent they are and whether the forecast cap fits."""
+    """Profile daily sales per store and department: how intermittent they are, and whether the forecast cap fits."""
     return demand.sales_profile(load_series(Inputs(spark, data_dir)), settings.forecast.cap)
 
 

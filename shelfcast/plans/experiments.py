@@ -58,13 +58,20 @@ def tune_boosting_settings(
         replace(settings.boosting, learning_rate=float(rate), max_leaves=leaves, power=power)
         for rate, leaves, power in product(learning_rates, max_leaves, powers)
     ]
-    fits = [Fit(number, candidate, (end, end + period)) for number, (candidate, end) in enumerate(product(candidates, train_ends))]
+    fits = [
+        Fit(number, candidate, (end, end + period))
+        for number, (candidate, end) in enumerate(product(candidates, train_ends))
+    ]
     boosted = boost(features, fits, f"{folder}/progress/tuning")
     errors = _fold_errors(features, boosted.cut(unsegmented(boosted)), fits, settings)
 
-    tried = constant([asdict(fit.settings) for fit in fits], "array<struct<learning_rate: double, max_leaves: int, power: double>>")
+    tried = constant(
+        [asdict(fit.settings) for fit in fits], "array<struct<learning_rate: double, max_leaves: int, power: double>>"
+    )
     by_candidate = errors.withColumn("tried", F.get(tried, F.expr("int(model_id)"))).groupBy("tried").agg(
-        F.min("model_id").alias("model_id"), F.expr("sort_array(collect_list((model_id, wrmsse))).wrmsse AS fold_wrmsse"), F.avg("wrmsse").alias("wrmsse")
+        F.min("model_id").alias("model_id"), F.expr(
+            "sort_array(collect_list((model_id, wrmsse))).wrmsse AS fold_wrmsse"
+        ), F.avg("wrmsse").alias("wrmsse")
     )
     results = checkpoint(by_candidate)
     best = results.sort(F.asc_nulls_last("wrmsse"), "model_id").first().model_id
@@ -73,7 +80,9 @@ def tune_boosting_settings(
     return Table(spark, f"{folder}/tuned_settings").replace(report, best=asdict(fits[best].settings)).read()
 
 
-def train_for_all_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def train_for_all_levels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train one model per level of the hierarchy, and reconcile their predictions so that all levels are served.
 
     Models of single series drift together when they are summed, which the models of the upper levels correct. The
@@ -90,36 +99,55 @@ def train_for_all_levels(spark: SparkSession, data_dir: str, out_dir: str | None
         raise ValueError(f"{timeline.days} days of history leave none for training")
     period, both_periods = split.valid_days, 2 * split.valid_days
     nodes = features.with_series(checkpoint(spread(nodes_as_series(features.series), "id")))
-    fits = [replace(global_fit(timeline.days, settings), model_id=number, group=number) for number in range(1, len(LEVELS) + 1)]
+    fits = [
+        replace(global_fit(timeline.days, settings), model_id=number, group=number)
+        for number in range(1, len(LEVELS) + 1)
+    ]
     boosted = boost(nodes, fits, f"{folder}/progress/levels", LEVEL_NUMBER)
     models = boosted.cut(unsegmented(boosted))
 
-    proposed = with_revenue(features.series, timeline, split).join(never_broadcast(proposals(_level_predictions(nodes, models, both_periods))), "id")
+    proposed = with_revenue(features.series, timeline, split).join(
+        never_broadcast(proposals(_level_predictions(nodes, models, both_periods))), "id"
+    )
     # As in every error of the hierarchy, a day of unknown sales counts as 0 sold and 0 predicted.
-    where_known = f"transform(predicted, (units, at) -> nvl2(history[{timeline.days - both_periods} + at % {both_periods}], units, 0D))"
+    sales = f"history[{timeline.days - both_periods} + at % {both_periods}]"
+    where_known = f"transform(predicted, (units, at) -> nvl2({sales}, units, 0D))"
     summed = checkpoint(node_series(proposed.withColumn("predicted", F.expr(where_known)), timeline.days))
     mix = fit_mix(summed, split.train_end(timeline.days), period, both_periods)
-    methods = {"bottom_up": mixed({BOTTOM_LEVEL: 1.0}, both_periods, period), "reconciled": mixed(mix, both_periods, period)}
+    methods = {
+        "bottom_up": mixed({BOTTOM_LEVEL: 1.0}, both_periods, period),
+        "reconciled": mixed(mix, both_periods, period),
+    }
 
-    ModelStore(spark, f"{folder}/levels").save(models, features.dictionary, levels=list(LEVELS), mix=mix)
+    ModelStore(spark, f"{folder}/levels").save(models, features, levels=list(LEVELS), mix=mix)
     days = summed.selectExpr(*NODE, f"posexplode({methods['reconciled']}) AS (position, predicted)")
     date = timeline.date_sql(f"position + {timeline.days - period + 1}")
     Table(spark, f"{folder}/levels/predictions").replace(days.selectExpr(*NODE, f"{date} AS date", "predicted"))
     errors = level_errors(node_errors(summed, timeline.days, split, methods), methods)
-    return errors.withColumn("mix_weight", F.try_element_at(constant(mix | {"all": sum(mix.values())}, "map<string, double>"), "level"))
+    return errors.withColumn(
+        "mix_weight", F.try_element_at(constant(mix | {"all": sum(mix.values())}, "map<string, double>"), "level")
+    )
 
 
 def _fold_errors(features: FeatureSet, models: ModelSet, fits: Sequence[Fit], settings: Settings) -> DataFrame:
     """Each model's ``wrmsse`` on its own validation period."""
-    periods = sorted({fit.period_ends for fit in fits})
-    folds = ", ".join(
-        f"({start} AS train_end, {end} AS valid_end, array({', '.join(f'{fit.model_id}L' for fit in fits if fit.period_ends[0] == start)}) AS model_ids)"
-        for start, end in periods
+    folds = [
+        {
+            "train_end": start,
+            "valid_end": end,
+            "model_ids": [fit.model_id for fit in fits if start == fit.period_ends[0]],
+        }
+        for start, end in sorted({fit.period_ends for fit in fits})
+    ]
+    fold = F.inline(constant(folds, "array<struct<train_end: int, valid_end: int, model_ids: array<bigint>>>"))
+    by_fold = features.with_series(features.series.select("*", fold))
+    dates = F.expr(
+        f"sequence({features.timeline.date_sql('train_end + 1')}, {features.timeline.date_sql('valid_end')})"
     )
-    by_fold = features.with_columns(f"inline(array({folds}))")
-    dates = F.expr(f"sequence({features.timeline.date_sql('train_end + 1')}, {features.timeline.date_sql('valid_end')})")
     scores = score(by_fold, models, dates)
-    paired = scores.selectExpr("*", "inline(arrays_zip(model_ids, scores)) AS (model_id, score)").selectExpr("*", f"{to_units('score')} AS predicted")
+    paired = scores.selectExpr(
+        "*", "inline(arrays_zip(model_ids, scores)) AS (model_id, score)"
+    ).selectExpr("*", f"{to_units('score')} AS predicted")
     baseline = series_baseline(by_fold.series, "train_end", settings.split, "train_end")
     return overall_error(series_errors(paired, baseline, ["train_end", "model_id"]), ["model_id"])
 

@@ -10,16 +10,23 @@ from shelfcast.functions.dates import date_features, long_label
 from shelfcast.functions.literals import constant
 from shelfcast.operators.demand import quantile_cuts, relative_prices
 from shelfcast.operators.dictionary import Dictionary, calendar_labels, code_names, stack_labels
-from shelfcast.operators.features import GROUP_MEANS, features_of_next_day, label_means, narrow_types, with_group_means
+from shelfcast.operators.features import (
+    GROUP_MEANS,
+    features_of_next_day,
+    is_continuous,
+    label_means,
+    narrow_types,
+    with_group_means,
+)
 from shelfcast.operators.panel import priced_panel
 from shelfcast.operators.series import unpack
 from shelfcast.operators.splits import labelled_examples
 from shelfcast.plans.common import (
     load_features,
-    load_models,
     load_priced_series,
     load_series,
     models_and_features,
+    models_and_store,
     output_folder,
     stored_features,
 )
@@ -46,20 +53,25 @@ def build_feature_table(
     return store.table()
 
 
-def serving_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def serving_snapshot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored feature table as serving wants it: only the global model's columns, narrowed to 32 bits.
 
     The codes of stores, categories and items are in the same store, as ``FeatureStore.load().dictionary``.
     """
-    needed = {*SERVING_COLUMNS, *load_models(Inputs(spark, data_dir)).global_model.features}
-    table = build_feature_table(spark, data_dir, out_dir, settings, rebuild=False)
+    models, store = models_and_store(Inputs(spark, data_dir), output_folder(spark, out_dir), settings)
+    store.unpack()
+    table, needed = store.table(), {*SERVING_COLUMNS, *models.global_model.features}
     return narrow_types(table.select(*(quoted(name) for name in table.columns if name in needed)))
 
 
 def category_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the labels of the series and of the calendar, and store the codes for training and serving alike."""
     inputs = Inputs(spark, data_dir)
-    labels = stack_labels(inputs.sales_wide, SERIES_LABELS).union(calendar_labels(inputs.calendar, inputs.timeline)).distinct()
+    labels = stack_labels(inputs.sales_wide, SERIES_LABELS).union(
+        calendar_labels(inputs.calendar, inputs.timeline)
+    ).distinct()
     return Table(spark, f"{output_folder(spark, out_dir)}/dictionary").replace(Dictionary.number(labels).table).read()
 
 
@@ -87,7 +99,9 @@ def rolling_features(spark: SparkSession, data_dir: str, settings: Settings = DE
     """The moving mean and deviation of each series' sales, over the windows and at the gap of the feature settings."""
     inputs = Inputs(spark, data_dir)
     rolling = history.rolling_features(inputs.timeline, settings.features.windows, settings.features.gap)
-    return unpack(load_series(inputs), inputs.timeline).selectExpr("id", "date", *(f"{sql} AS {name}" for name, sql in rolling.items()))
+    return unpack(load_series(inputs), inputs.timeline).selectExpr(
+        "id", "date", *(f"{sql} AS {name}" for name, sql in rolling.items())
+    )
 
 
 def price_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,7 +149,9 @@ def price_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     timeline = inputs.timeline
     past = f"slice(prices, 1, {len(set(timeline.week_keys[: timeline.days]))})"
-    series = load_priced_series(inputs).selectExpr("*", f"array_min({past}) AS min_price", f"array_max({past}) AS max_price")
+    series = load_priced_series(inputs).selectExpr(
+        "*", f"array_min({past}) AS min_price", f"array_max({past}) AS max_price"
+    )
     scaled = "try_divide(sell_price - min_price, max_price - min_price) AS price_scaled"
     return priced_panel(series, timeline).selectExpr("id", "date", "sell_price", "min_price", "max_price", scaled)
 
@@ -150,15 +166,25 @@ def training_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return examples.withMetadata("features", {"names": features.names})
 
 
+def latest_row(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each series' feature row on the last day, from which its forecast starts. No earlier row is computed."""
+    features = load_features(Inputs(spark, data_dir), settings.features)
+    return features.table(features.timeline.last_dates(1))
+
+
 def align_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' latest features in the order of every model that applies to it, with 0 for null or absent ones."""
     inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     routed = features.with_series(models.route_all(features.series))
     values = f"array({', '.join(f'double({quoted(name)})' for name in features.columns)}) AS row_values"
-    latest = routed.table(features.timeline.last_dates(1), "model_ids").selectExpr("id", "date", values, "explode(model_ids) AS model_id")
+    latest = routed.table(features.timeline.last_dates(1), "model_ids").selectExpr(
+        "id", "date", values, "explode(model_ids) AS model_id"
+    )
     known = constant({name: position for position, name in enumerate(features.columns)}, "map<string, int>")
-    layouts = models.models.select("model_id", F.transform("features", lambda name: F.try_element_at(known, name)).alias("positions"))
+    layouts = models.models.select(
+        "model_id", F.transform("features", lambda name: F.try_element_at(known, name)).alias("positions")
+    )
     return latest.join(layouts, "model_id", "left").selectExpr(
         "id",
         "model_id",
@@ -181,12 +207,20 @@ def horizon_frame(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     inputs = Inputs(spark, data_dir)
     timeline = inputs.timeline
     coming = priced_panel(load_priced_series(inputs), timeline, timeline.next_dates(settings.forecast.horizon))
-    return coming.selectExpr("id", "date", f"d - {timeline.days} AS step", *date_features(), f"{long_label('date')} AS date_label", "sell_price")
+    return coming.selectExpr(
+        "id",
+        "date",
+        f"d - {timeline.days} AS step",
+        *date_features(),
+        f"{long_label('date')} AS date_label",
+        "sell_price",
+    )
 
 
-def approx_feature_bins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, bins: int = 255) -> DataFrame:
+def approx_feature_bins(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, bins: int = 255
+) -> DataFrame:
     """Cut points that divide each sales and price feature's training values into ``bins`` about equal parts."""
     features = load_features(Inputs(spark, data_dir), settings.features)
     training = features.table(features.timeline.dates(1, settings.split.train_end(features.timeline.days)))
-    continuous = [name for name in features.columns if name.startswith(("lag_", "rmean_", "rstd_", "sell_price", "price_"))]
-    return quantile_cuts(training, continuous, bins, rank_error=0.0005)
+    return quantile_cuts(training, list(filter(is_continuous, features.columns)), bins, rank_error=0.0005)

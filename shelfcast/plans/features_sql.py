@@ -69,7 +69,7 @@ def _group_means(holdout: int) -> str:
 
 
 def feature_rows(rows: str = "panel", holdout: int = 0) -> str:
-    """``features`` for the days in ``rows``, with codes and means from the exported panel less its last ``holdout`` days."""
+    """``features`` of ``rows``. Codes come from the export, and means from all but its last ``holdout`` days."""
     computed = DATE_PARTS | {name: f"coalesce({code_of(name, f'r.{name}')}, -1)" for name in _CODED} | {"d": "n"}
     return f"""{CODES},
 windowed AS (
@@ -97,7 +97,9 @@ FEATURE_LIST = f"[{', '.join(FEATURE_NAMES)}]::DOUBLE[]"
 
 FEATURE_TABLE = f"WITH {FEATURES} FROM features"
 
-_DOUBLES = [name for name in FEATURE_NAMES if name.startswith(("sin", "cos", "lag", "r", "price", "sell")) or "avg" in name]
+_DOUBLES = [
+    name for name in FEATURE_NAMES if name.startswith(("sin", "cos", "lag", "r", "price", "sell")) or "avg" in name
+]
 NARROW_FEATURES = f"""
 WITH {FEATURES}
 SELECT * REPLACE (try_cast(wm_yr_wk AS INT) AS wm_yr_wk, {", ".join(f"{name}::FLOAT AS {name}" for name in _DOUBLES)})
@@ -145,6 +147,8 @@ SELECT id, date, {SPLIT} AS split, ln(1 + sales::DOUBLE) AS label,
        [{", ".join(f"coalesce({name}, 0)" for name in sorted(FEATURE_NAMES))}]::DOUBLE[] AS features
 FROM (SELECT *, last_n - d AS age FROM features, extent) WHERE sales >= 0"""
 
+LATEST_FEATURES = f"WITH {FEATURES} FROM features QUALIFY row_number() OVER (PARTITION BY id ORDER BY date DESC) = 1"
+
 ALIGNED_FEATURES = f"""
 WITH {FEATURES},
 latest AS (SELECT id, date, map({FEATURE_NAMES}, {FEATURE_LIST}) AS known FROM features, extent WHERE d = last_n)

@@ -20,7 +20,8 @@ winners AS (
 MERGED = f"""{PANEL}, {WINNERS},
 grid AS (
     SELECT COLUMNS('id$'), c.*, substr(d, 3)::INT AS n
-    FROM sales_wide, day_calendar c WHERE date <= (SELECT greatest(last_date, (SELECT max(date) FROM winners)) FROM extent)),
+    FROM sales_wide, day_calendar c
+    WHERE date <= (SELECT greatest(last_date, (SELECT max(date) FROM winners)) FROM extent)),
 merged AS (
     SELECT grid.*, sell_price, coalesce(w.sales, if(age IS NULL, 0, c.sales)) AS sales, report_id,
            if(report_id IS NULL, if(age IS NULL, 'filled', 'kept'), if(age IS NULL, 'inserted', 'updated')) AS action

@@ -20,29 +20,41 @@ from shelfcast.sources.tables import Table
 
 def daily_forecast(inputs: Inputs, settings: Settings, *kept: str) -> DataFrame:
     """The batch forecast as one row per series and step, beside the series' columns ``kept``."""
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     return forecast_days(forecast_series(features, models, settings.forecast, *kept), features)
 
 
-def batch_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def batch_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Forecast every series with its segment's first model, or else the global one, and store all in one table."""
-    rows = daily_forecast(Inputs(spark, data_dir), settings, "id").select("id", "date", "step", "model_id", "forecast", "units")
+    rows = daily_forecast(Inputs(spark, data_dir), settings, "id").select(
+        "id", "date", "step", "model_id", "forecast", "units"
+    )
     return Table(spark, f"{output_folder(spark, out_dir)}/forecast").replace(rows).read()
 
 
+def forecast_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 5) -> DataFrame:
+    """The first ``count`` rows of the whole batch forecast, by segment, date and series, for a quick look."""
+    rows = daily_forecast(Inputs(spark, data_dir), settings, *SEGMENT, "id")
+    return rows.select(*SEGMENT, "date", "id", "forecast", "units").sort(*SEGMENT, "date", "id").limit(count)
+
+
 def long_horizon_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every series with the global model for the longest horizon on offer, which may outrun the calendar."""
     inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     longest = replace(settings.forecast, horizon=settings.forecast.max_horizon)
     pinned = features.with_columns(f"{models.global_model.model_id}L AS model_id")
-    return forecast_days(forecast_series(pinned, models, longest, "id"), features).select("id", "date", "step", "forecast")
+    return forecast_days(
+        forecast_series(pinned, models, longest, "id"), features
+    ).select("id", "date", "step", "forecast")
 
 
 def forecast_with_known_future(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast with the coming events, benefit days and planned prices, which the batch forecast holds still."""
     inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     forecasts = forecast_series(features, models, settings.forecast, "id", follow_plans=True)
     return forecast_days(forecasts, features).select("id", "date", "step", "forecast", "units")
 
@@ -59,10 +71,12 @@ def forecast_step_stats(spark: SparkSession, data_dir: str, settings: Settings =
     ).fillna(0, "step")
 
 
-def history_with_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def history_with_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish past sales and forecast units as one table without gaps. Running again replaces it."""
     inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     labels = ["store_id", "item_id"]
     past = priced_panel(features.series, features.timeline).selectExpr(
         "id", "date", *labels, "'actual' AS kind", "int(NULL) AS step", "sales", "sell_price"
@@ -85,14 +99,20 @@ def segment_forecast_summary(spark: SparkSession, data_dir: str, settings: Setti
         F.expr("sort_array(collect_list((date, units))).units AS forecast"),
     )
     return with_summary(segments).selectExpr(
-        *SEGMENT, "series_count", "total", "daily_avg", "peak", "peak_day AS peak_date", f"{long_label('peak_day')} AS peak_label"
+        *SEGMENT,
+        "series_count",
+        "total",
+        "daily_avg",
+        "peak",
+        "peak_day AS peak_date",
+        f"{long_label('peak_day')} AS peak_label",
     )
 
 
 def top_forecast_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 5) -> DataFrame:
     """The ``count`` items with the most forecast units in each store and category, beside their recent sales."""
     inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     recent = f"{total(ending_at('history', 'd', settings.forecast.history_days))} AS recent_units"
     forecasts = forecast_series(features, models, settings.forecast, *SEGMENT, "item_id", recent)
     totals = forecasts.withColumn("total", F.expr(total(f"transform(forecast, units -> {whole_units('units')})")))

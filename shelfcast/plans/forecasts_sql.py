@@ -40,6 +40,10 @@ FORECASTS = f"RECURSIVE {FEATURES}, {TREES}, {recursion(_FROM_THE_END)}"
 
 BATCH_FORECAST = f"WITH {FORECASTS} SELECT * EXCLUDE (origin) FROM forecasts"
 
+FIRST_FORECASTS = f"""
+WITH {FORECASTS}
+SELECT store_id, cat_id, date, id, forecast, units FROM forecasts JOIN sales_wide USING (id) ORDER BY ALL LIMIT 5"""
+
 LONG_FORECAST = f"""
 WITH RECURSIVE {FEATURES}, {TREES},
 {recursion("SELECT id, model_id, last_n AS origin, 90 AS horizon FROM applies, extent WHERE member = 0")}
@@ -58,7 +62,8 @@ SELECT id, date, step, forecast, units FROM forecasts"""
 STEP_STATS = f"""
 WITH {FORECASTS}
 SELECT coalesce(step, 0) AS step, count(*) AS row_count, min(forecast) AS min_forecast, max(forecast) AS max_forecast,
-       avg(forecast) AS mean_forecast, count(*) FILTER (forecast = 50) AS capped, count(*) FILTER (units = 0) AS zero_units
+       avg(forecast) AS mean_forecast, count(*) FILTER (forecast = 50) AS capped,
+       count(*) FILTER (units = 0) AS zero_units
 FROM forecasts GROUP BY ROLLUP (forecasts.step)"""
 
 HISTORY_AND_FORECAST = f"""
@@ -79,7 +84,8 @@ FROM daily GROUP BY store_id, cat_id"""
 
 TOP_ITEMS = f"""
 WITH {FORECASTS}
-SELECT store_id, cat_id, row_number() OVER (PARTITION BY store_id, cat_id ORDER BY total DESC, item_id)::INT AS position,
+SELECT store_id, cat_id,
+       row_number() OVER (PARTITION BY store_id, cat_id ORDER BY total DESC, item_id)::INT AS position,
        item_id, total, recent_units
 FROM sales_wide
 JOIN (SELECT id, sum(units)::BIGINT AS total FROM forecasts GROUP BY id) USING (id)

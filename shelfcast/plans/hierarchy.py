@@ -27,7 +27,10 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     series = load_series(inputs).selectExpr("*", "transform(history, sales -> int(sales IS NULL)) AS unknown")
     return sum_by_position(with_nodes(series), NODE, ["history", "unknown"]).selectExpr(
-        *NODE, f"{inputs.timeline.date_sql('position + 1')} AS date", "bigint(history) AS sales", "bigint(unknown) AS unknown_cells"
+        *NODE,
+        f"{inputs.timeline.date_sql('position + 1')} AS date",
+        "bigint(history) AS sales",
+        "bigint(unknown) AS unknown_cells",
     )
 
 
@@ -39,7 +42,9 @@ def hierarchy_weights(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def hierarchy_node_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The scaled error of every node on the last validation period, when blended predictions are summed up to it."""
-    return _node_errors(Inputs(spark, data_dir), settings).selectExpr(*NODE, "blend_mse AS mse", "scale", "blend_rmsse AS rmsse")
+    return _node_errors(Inputs(spark, data_dir), settings).selectExpr(
+        *NODE, "blend_mse AS mse", "scale", "blend_rmsse AS rmsse"
+    )
 
 
 def hierarchy_wrmsse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,15 +55,17 @@ def hierarchy_wrmsse(spark: SparkSession, data_dir: str, settings: Settings = DE
 def hierarchy_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum the batch forecast to every node, unrounded and in whole units, so that plans agree at all levels."""
     inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     forecasts = forecast_series(features, models, settings.forecast, *SERIES_LABELS)
     rounded = forecasts.selectExpr("*", f"transform(forecast, units -> {whole_units('units')}) AS units")
     date = inputs.timeline.date_sql(f"position + {inputs.days + 1}")
-    return sum_by_position(with_nodes(rounded), NODE, ["forecast", "units"]).selectExpr(*NODE, f"{date} AS date", "forecast", "bigint(units) AS units")
+    return sum_by_position(with_nodes(rounded), NODE, ["forecast", "units"]).selectExpr(
+        *NODE, f"{date} AS date", "forecast", "bigint(units) AS units"
+    )
 
 
 def _node_errors(inputs: Inputs, settings: Settings) -> DataFrame:
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     timeline, split = features.timeline, settings.split
     scores = ensemble_scores(features, models, timeline.last_dates(split.valid_days), "id", "d", "sales")
     predictions = scores.selectExpr("*", f"{blend(settings.forecast.local_weight)} AS predicted")

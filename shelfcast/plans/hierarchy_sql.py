@@ -9,7 +9,8 @@ members AS (
     SELECT id, coalesce(nullif(concat_ws('_', place_level, product_level), ''), 'total') AS level, place, product
     FROM sales_wide,
          (VALUES (NULL, '*'), ('state', state_id), ('store', store_id)) places(place_level, place),
-         (VALUES (NULL, '*'), ('cat', cat_id), ('dept', dept_id), ('item', item_id)) products(product_level, product))"""
+         (VALUES (NULL, '*'), ('cat', cat_id), ('dept', dept_id), ('item', item_id))
+             products(product_level, product))"""
 
 _WEIGHTS = """
 weights AS (
@@ -45,7 +46,8 @@ NODE_ERRORS = f"WITH {blended()}, {_MEMBERS}, {_ERRORS} SELECT * EXCLUDE (naive_
 LEVEL_ERRORS = f"""
 WITH {blended()}, {_MEMBERS}, {_ERRORS}, {_WEIGHTS},
 levels AS (
-    SELECT level, count(*) AS nodes, 12 * sum(rmsse * weight) AS blend_wrmsse, 12 * sum(naive_rmsse * weight) AS naive_wrmsse
+    SELECT level, count(*) AS nodes, 12 * sum(rmsse * weight) AS blend_wrmsse,
+           12 * sum(naive_rmsse * weight) AS naive_wrmsse
     FROM errors JOIN weights USING (level, place, product) GROUP BY level)
 FROM levels UNION ALL SELECT 'all', sum(nodes)::BIGINT, avg(blend_wrmsse), avg(naive_wrmsse) FROM levels"""
 

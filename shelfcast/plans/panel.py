@@ -5,7 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.models import FIRST_MEMBER
-from shelfcast.operators.panel import missing_prices, panel_from_lines, priced_panel, with_calendar
+from shelfcast.operators.panel import (
+    missing_prices,
+    panel_from_lines,
+    priced_panel,
+    segment_extents,
+    sum_by_day,
+    with_calendar,
+)
 from shelfcast.operators.series import pack_sales, unpack, with_prices
 from shelfcast.operators.splits import segment_status, split_name, summarize_splits
 from shelfcast.plans.common import load_priced_series, load_series, output_folder
@@ -34,7 +41,21 @@ def missing_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_prices(load_priced_series(inputs), inputs.timeline)
 
 
-def temporal_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def panel_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and category, its series and the span of its known sales, which shows who stopped reporting."""
+    inputs = Inputs(spark, data_dir)
+    return segment_extents(load_series(inputs), inputs.timeline)
+
+
+def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store and category's units sold per day, with the number of its series whose sales are known."""
+    inputs = Inputs(spark, data_dir)
+    return sum_by_day(load_series(inputs), inputs.timeline, SEGMENT)
+
+
+def temporal_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store daily sales as a training set and two validation sets, each a partition that can be read alone."""
     inputs = Inputs(spark, data_dir)
     split = f"{split_name(inputs.days, settings.split)} AS split"

@@ -23,6 +23,17 @@ SELECT count(*) AS panel_rows, count(*) - count(sell_price) AS missing_prices,
        100 * missing_prices / nullif(panel_rows, 0) AS missing_percent
 FROM panel"""
 
+SEGMENT_EXTENTS = f"""
+WITH {CELLS}
+SELECT store_id, cat_id, count(DISTINCT id) AS series_count, min(date) FILTER (sales IS NOT NULL) AS first_date,
+       max(date) FILTER (sales IS NOT NULL) AS last_date
+FROM cells GROUP BY ALL"""
+
+DAILY_TOTALS = f"""
+WITH {CELLS}
+SELECT store_id, cat_id, date, coalesce(sum(sales), 0)::BIGINT AS units, count(sales) AS cells
+FROM cells GROUP BY ALL"""
+
 SPLIT_ROWS = f"WITH {CELLS} SELECT id, date, sales, {SPLIT} AS split FROM cells"
 
 SPLIT_SUMMARY = f"""

@@ -13,7 +13,9 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Table
 
 
-def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def validate_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Parse each request and resolve its labels to codes. Rejected ones are stored with their body and a message."""
     checked = _checked(Inputs(spark, data_dir), settings)
     rejected = checked.where("status != 'ok'").select("request_id", "received_at", "body", "status", "error")
@@ -24,17 +26,21 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 def request_context(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each valid request, how many series it selects and what they sold in the days before its start."""
     inputs = Inputs(spark, data_dir)
-    return describe_context(_checked(inputs, settings), pack_sales(inputs.sales_wide), inputs.timeline, settings.forecast)
+    return describe_context(
+        _checked(inputs, settings), pack_sales(inputs.sales_wide), inputs.timeline, settings.forecast
+    )
 
 
-def forecast_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Answer every request with recent sales, fitted values, the forecast, and its total, daily average and peak.
 
     Works from the stored features, building them only if ``out_dir`` has none that fit. Each response is written as
     one line of JSON: the report, or the reason why there is none.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    models, store = models_and_store(inputs, folder, settings.features)
+    models, store = models_and_store(inputs, folder, settings)
     features = store.load()
     responses = answer_requests(inputs.read("forecast_requests"), features, models, settings.forecast)
     stored = Table(spark, f"{folder}/responses", file_format="json").replace(responses)
@@ -43,4 +49,8 @@ def forecast_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _checked(inputs: Inputs, settings: Settings) -> DataFrame:
     dictionary = Dictionary.number(stack_labels(inputs.sales_wide, REQUEST_LABELS).distinct())
-    return materialize(check_requests(inputs.read("forecast_requests"), inputs.sales_wide, dictionary, inputs.timeline, settings.forecast))
+    return materialize(
+        check_requests(
+            inputs.read("forecast_requests"), inputs.sales_wide, dictionary, inputs.timeline, settings.forecast
+        )
+    )

@@ -7,7 +7,7 @@ from shelfcast.functions.scores import blend
 from shelfcast.operators.models import FIRST_MEMBER, SECOND_MEMBER
 from shelfcast.operators.scoring import ensemble_scores, global_scores, loss_by_round, score
 from shelfcast.operators.splits import split_days
-from shelfcast.plans.common import load_features, load_models, models_and_features, output_folder
+from shelfcast.plans.common import load_models, models_and_features, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SEGMENT
@@ -16,13 +16,13 @@ from shelfcast.stores.models import ModelStore
 
 def score_global_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The global model's score and predicted units for every series and day."""
-    models, features = models_and_features(Inputs(spark, data_dir), settings.features)
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
     return global_scores(features, models, None, "id", "date", "sales")
 
 
 def fitted_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Actual daily sales beside the global model's fitted ones, per store and department, for charts."""
-    models, features = models_and_features(Inputs(spark, data_dir), settings.features)
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
     group = [*SEGMENT, "dept_id", "date"]
     return global_scores(features, models, None, *group, "sales").groupBy(group).agg(
         F.count("*").alias("series_count"),
@@ -35,34 +35,43 @@ def fitted_history(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def blend_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict the last validation period by blending the global model with the mean of each segment's models."""
     inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings.features)
-    scores = ensemble_scores(features, models, features.timeline.last_dates(settings.split.valid_days), "id", "date", "sales")
+    models, features = models_and_features(inputs, settings)
+    scores = ensemble_scores(
+        features, models, features.timeline.last_dates(settings.split.valid_days), "id", "date", "sales"
+    )
     return scores.selectExpr("*", f"{blend(settings.forecast.local_weight)} AS predicted")
 
 
-def route_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which model forecasts each segment: its own or the global one. Models without series are ``unused``."""
     inputs = Inputs(spark, data_dir)
-    models = load_models(inputs)
+    models = load_models(inputs, settings)
     listed = inputs.sales_wide.select(*SEGMENT, "id")
     modelled = models.only(FIRST_MEMBER).models.select(SEGMENT).dropna()
-    segments = listed.unionByName(modelled, allowMissingColumns=True).groupBy(SEGMENT).agg(F.count("id").alias("series_count"))
-    route = f"CASE WHEN series_count = 0 THEN 'unused' WHEN model_id = {models.global_model.model_id} THEN 'global' ELSE 'segment' END"
+    segments = listed.unionByName(modelled, allowMissingColumns=True).groupBy(SEGMENT).agg(
+        F.count("id").alias("series_count")
+    )
+    is_global = f"model_id = {models.global_model.model_id}"
+    route = f"CASE WHEN series_count = 0 THEN 'unused' WHEN {is_global} THEN 'global' ELSE 'segment' END"
     return models.route(segments).selectExpr("*", f"{route} AS route")
 
 
-def model_store_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """Release the given models to a model store, load them back, and describe each by its size and mean latest score."""
+def model_store_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Save the given models to a store, load them back, and describe each by its size and mean latest score."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    features = load_features(inputs, settings.features)
-    ModelStore(spark, folder).save(load_models(inputs), features.dictionary)
+    models, features = models_and_features(inputs, settings)
+    ModelStore(spark, folder).save(models, features)
 
     loaded = ModelStore(spark, folder).load()
     latest = score(features.with_series(loaded.route_all(features.series)), loaded, features.timeline.last_dates(1))
     scores = latest.selectExpr("inline(arrays_zip(model_ids, scores)) AS (model_id, score)")
     applied = scores.groupBy("model_id").agg(F.count("*").alias("series_count"), F.avg("score").alias("mean_score"))
     sizes = loaded.nodes.groupBy("model_id").agg(
-        F.expr("count_if(node = 0) AS tree_count"), F.count("*").alias("node_count"), F.expr("count_if(feature_index < 0) AS leaf_count")
+        F.expr("count_if(node = 0) AS tree_count"), F.count("*").alias("node_count"), F.expr(
+            "count_if(feature_index < 0) AS leaf_count"
+        )
     )
     described = loaded.models.drop("base_score").join(sizes, "model_id", "left").join(applied, "model_id", "left")
     return described.fillna(0, ["tree_count", "node_count", "leaf_count", "series_count"])
@@ -74,13 +83,21 @@ def validation_loss_curves(spark: SparkSession, data_dir: str, settings: Setting
     A segment's second model is judged on the second validation period, all others on the first.
     """
     inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings.features)
+    models, features = models_and_features(inputs, settings)
     second = models.only(SECOND_MEMBER).models.selectExpr(*SEGMENT, "model_id AS second_model")
     routed = models.route_all(features.series).join(second, SEGMENT, "left")
-    first_models, second_models = "filter(model_ids, model -> NOT model <=> second_model)", "array_compact(array(second_model))"
-    periods = routed.selectExpr(*features.series.columns, f"inline(array((false, {first_models}), (true, {second_models}))) AS (is_second, model_ids)")
+    first_models = "filter(model_ids, model -> NOT model <=> second_model)"
+    second_models = "array_compact(array(second_model))"
+    periods = routed.selectExpr(
+        *features.series.columns,
+        f"inline(array((false, {first_models}), (true, {second_models}))) AS (is_second, model_ids)",
+    )
     days = split_days(features.timeline.days, settings.split)
-    first_dates, second_dates = (features.timeline.dates(days[name].start, days[name].stop - 1) for name in ("valid1", "valid2"))
+    first_dates, second_dates = (
+        features.timeline.dates(days[name].start, days[name].stop - 1) for name in ("valid1", "valid2")
+    )
     dates = F.when(F.col("is_second"), second_dates).otherwise(first_dates)
-    losses = loss_by_round(features.with_series(periods.where("size(model_ids) > 0")), models, dates, settings.boosting.power)
+    losses = loss_by_round(
+        features.with_series(periods.where("size(model_ids) > 0")), models, dates, settings.boosting.power
+    )
     return losses.selectExpr("*", "row_number() OVER (PARTITION BY model_id ORDER BY loss, round) = 1 AS is_best")

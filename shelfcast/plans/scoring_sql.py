@@ -22,7 +22,7 @@ SCORE = "exp(any_value(base_score) + sum(leaf_value))"
 
 
 def leaves(rows: str) -> str:
-    """A subquery with the leaf that each of ``rows``, a query with ``model_id`` and the list ``x``, reaches in each tree."""
+    """A subquery with the leaf of each tree for ``rows``: a query with ``model_id`` and the feature list ``x``."""
     walk = " ".join(
         f"LEFT JOIN steps s{level + 1} ON s{level + 1}.address ="
         f" if(coalesce(x[s{level}.feature], 0) <= s{level}.threshold, s{level}.go_left, s{level}.go_right)"
@@ -41,7 +41,8 @@ def _rows(condition: str, models: str = "applies") -> str:
 
 def scores(condition: str, models: str = "applies") -> str:
     """A subquery with the ``score`` of the feature rows and ``models`` that meet ``condition``."""
-    return f"(SELECT id, date, sales, age, model_id, {SCORE} AS score FROM {leaves(_rows(condition, models))} GROUP BY ALL)"
+    reached = leaves(_rows(condition, models))
+    return f"(SELECT id, date, sales, age, model_id, {SCORE} AS score FROM {reached} GROUP BY ALL)"
 
 
 def blended(days: int = 28) -> str:
@@ -54,7 +55,9 @@ blended AS MATERIALIZED (
     FROM {scores(f"age < {days}")} JOIN saved_models USING (model_id) GROUP BY id, date, sales, age)"""
 
 
-GLOBAL_SCORES = f"WITH {FEATURES}, {TREES} SELECT id, date, sales, score, exp(score) - 1 AS predicted FROM {scores('member = 0')}"
+GLOBAL_SCORES = f"""
+WITH {FEATURES}, {TREES}
+SELECT id, date, sales, score, exp(score) - 1 AS predicted FROM {scores("member = 0")}"""
 
 FITTED_TOTALS = f"""
 SELECT store_id, cat_id, dept_id, date, count(*) AS series_count, count(*) - count(sales) AS unknown_count,

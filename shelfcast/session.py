@@ -13,6 +13,8 @@ def start_session(master: str | None = None, config: Mapping[str, str] | None =
             "spark.sql.session.timeZone": "UTC",
             # Long training runs checkpoint often; Spark drops each checkpoint once nothing needs it.
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # With many lags or long windows, a fused stage would be too large for the JVM to compile.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             **(config or {}),
         }
     )

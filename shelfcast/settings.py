@@ -33,6 +33,11 @@ class FeatureSettings:
         _require(all(days >= 2 for days in self.windows), "a window must cover at least 2 days")
         _require(self.holdout_days >= 0, "holdout_days must not be negative")
 
+    @classmethod
+    def from_json(cls, stored: dict) -> "FeatureSettings":
+        """The settings that were stored as JSON, in which their tuples became lists."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()})
+
     @property
     def lookback(self) -> int:
         """Days of earlier sales that one day's features depend on."""
@@ -156,13 +161,20 @@ class StreamSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a job can be told. ``Settings(boosting=BoostingSettings())`` trains at full length."""
+    """Everything that a job can be told.
+
+    Attributes:
+        boosting: Quick by default; ``BoostingSettings()`` trains at full length.
+        model_dir: The ``out_dir`` of a training job. Its latest models are then applied, with the feature settings
+            and label codes that they were trained on, instead of the models among the input tables.
+    """
 
     features: FeatureSettings = FeatureSettings()
     split: SplitSettings = SplitSettings()
     forecast: ForecastSettings = ForecastSettings()
     boosting: BoostingSettings = QUICK_BOOSTING
     stream: StreamSettings = StreamSettings()
+    model_dir: str = ""
 
     @property
     def training_features(self) -> FeatureSettings:

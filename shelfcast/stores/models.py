@@ -1,12 +1,15 @@
-"""Stored tree models, with the ordered feature names and label codes that they were trained on."""
+"""Stored tree models, with the ordered feature names, feature settings and label codes that they were trained on."""
 
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from shelfcast.concurrency import together
 from shelfcast.operators.dictionary import Dictionary
+from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.models import ModelSet
+from shelfcast.settings import FeatureSettings
 from shelfcast.sources.tables import Table
 
 
@@ -22,26 +25,40 @@ class ModelStore:
         """Number of the latest release; 0 if there is none."""
         return self._models.version()
 
+    def fingerprint(self) -> list[str]:
+        """Tells the latest release from every other, in any store."""
+        return self._models.folders()
+
     def holds(self, **properties: Any) -> bool:
         """Whether the latest release was saved with these properties."""
         return self._models.has(**properties)
 
-    def save(self, models: ModelSet, dictionary: Dictionary, **properties: Any) -> "ModelStore":
-        """Make ``models`` the latest release. It appears only once all its parts are written."""
-        nodes, labels = together(
+    def save(self, models: ModelSet, features: FeatureSet, **properties: Any) -> "ModelStore":
+        """Make ``models``, which apply to ``features``, the latest release. It appears once all parts are written."""
+        nodes, dictionary = together(
             self._models.spark,
             lambda: self._nodes.replace(models.nodes).version(),
-            lambda: self._dictionary.replace(dictionary.table).version(),
+            lambda: self._dictionary.replace(features.dictionary.table).version(),
         )
-        self._models.replace(models.models, nodes=nodes, dictionary=labels, **properties)
+        settings = asdict(features.settings)
+        self._models.replace(models.models, nodes=nodes, dictionary=dictionary, features=settings, **properties)
         return self
 
     def load(self, release: int | None = None, need_global: bool = True) -> ModelSet:
         """A release. It is an error if there is none or, with ``need_global``, if it lacks the global model."""
-        models = self._models.read(version=release)
-        found = ModelSet(models, self._nodes.read(version=self._models.properties(release)["nodes"]))
+        nodes = self._nodes.read(version=self._parts(release)["nodes"])
+        found = ModelSet(self._models.read(version=release), nodes)
         return found.loaded() if need_global else found
 
     def dictionary(self, release: int | None = None) -> Dictionary:
-        """The label codes of a release."""
-        return Dictionary(self._dictionary.read(version=self._models.properties(release)["dictionary"]))
+        """The label codes and group means of a release."""
+        return Dictionary(self._dictionary.read(version=self._parts(release)["dictionary"]))
+
+    def feature_settings(self, release: int | None = None) -> FeatureSettings:
+        """The settings of the features that a release was trained on."""
+        return FeatureSettings.from_json(self._parts(release)["features"])
+
+    def _parts(self, release: int | None) -> dict[str, Any]:
+        if not self.release():
+            raise FileNotFoundError(f"no global model or other models are saved at {self._models.path}; train first")
+        return self._models.properties(release)

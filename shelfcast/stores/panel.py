@@ -19,11 +19,13 @@ class PanelStore:
     def start(self, series: DataFrame, timeline: Timeline, source: list) -> None:
         """Store the exported sales, unless the panel already stems from the export that ``source`` identifies."""
         if not self.table.has(source=source):
-            cells = unpack(series, timeline).selectExpr("id", "date", "sales", "bigint(NULL) AS report_id", "'kept' AS action")
+            cells = unpack(series, timeline).selectExpr(
+                "id", "date", "sales", "bigint(NULL) AS report_id", "'kept' AS action"
+            )
             self.table.replace(cells, source=source, days=timeline.days)
 
     def merge(self, ledger: Ledger, series: DataFrame, exported: Timeline) -> None:
-        """Upsert what the ledger has gained, rewriting only the months concerned. New days are filled for all series."""
+        """Upsert what the ledger has gained, rewriting only the months concerned. All series get the new days."""
         changes = ledger.changes_for(self.table)
         if not changes.weeks:
             return

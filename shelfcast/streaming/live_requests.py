@@ -10,10 +10,12 @@ from shelfcast.sources.tables import Table
 from shelfcast.streaming.runner import follow
 
 
-def stream_forecast_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_forecast_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write one JSON response per request, however often it arrives, from models and features loaded at start-up."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    models, store = models_and_store(inputs, folder, settings.features)
+    models, store = models_and_store(inputs, folder, settings)
     features = store.load()
     # A request keeps its time of receipt when it is delivered again, so only that month can already hold it.
     responses = Table(spark, f"{folder}/live_requests/responses", "trunc(date(received_at), 'month')", "json")
@@ -22,4 +24,6 @@ def stream_forecast_reports(spark: SparkSession, data_dir: str, out_dir: str | N
         responses.append(answer_requests(responses.unseen(batch, "request_id"), features, models, settings.forecast))
 
     follow(inputs, "forecast_requests", f"{folder}/live_requests", settings.stream, handle)
-    return responses.read().select("request_id", "status", "start_date", "horizon", "forecast", "total", "daily_avg", "peak", "peak_date")
+    return responses.read().select(
+        "request_id", "status", "start_date", "horizon", "forecast", "total", "daily_avg", "peak", "peak_date"
+    )

@@ -14,7 +14,7 @@ from shelfcast.functions.history import sales_on
 from shelfcast.operators.features import features_of_next_day
 from shelfcast.operators.feed import apply_reports
 from shelfcast.operators.layout import cached, never_broadcast, spread
-from shelfcast.operators.panel import daily_totals
+from shelfcast.operators.panel import sum_by_day
 from shelfcast.operators.series import pack_sales
 from shelfcast.plans.common import output_folder
 from shelfcast.plans.forecasts import daily_forecast
@@ -29,7 +29,9 @@ from shelfcast.streaming.runner import follow
 _SEGMENT_DAY = [*SEGMENT, "date"]
 
 
-def stream_sales_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_sales_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep the current figure for every series and day that has been reported, with its number of versions."""
     folder = f"{output_folder(spark, out_dir)}/live_sales"
     table = Table(spark, f"{folder}/current", BY_WEEK)
@@ -40,25 +42,33 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     return _maintain(Inputs(spark, data_dir), folder, settings, table, update)
 
 
-def stream_segment_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the daily sales total of each store and category, revised as figures replace the exported or earlier ones."""
+def stream_segment_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep each store and category's daily sales total, revised as figures replace the exported or earlier ones."""
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/live_totals"
     table = Table(spark, f"{folder}/totals", BY_WEEK)
     with cached(spread(pack_sales(inputs.sales_wide), "id")) as series:
-        exported = materialize(daily_totals(series, inputs.timeline, SEGMENT).drop("cells"))
+        exported = materialize(sum_by_day(series, inputs.timeline, SEGMENT).drop("cells"))
 
         def update(changes: Changes) -> None:
             replacing = changes.winners.join(never_broadcast(series.select("id", "history")), "id")
             revisions = replacing.groupBy(_SEGMENT_DAY).agg(
-                F.count("*").alias("reported_series"), F.expr(f"sum(sales - coalesce({sales_on(inputs.timeline)}, 0)) AS revision")
+                F.count("*").alias("reported_series"), F.expr(
+                    f"sum(sales - coalesce({sales_on(inputs.timeline)}, 0)) AS revision"
+                )
+            )
+            totals = revisions.join(exported, _SEGMENT_DAY, "left").selectExpr(
+                *_SEGMENT_DAY, "reported_series", "coalesce(units, 0) + revision AS units"
             )
-            totals = revisions.join(exported, _SEGMENT_DAY, "left").selectExpr(*_SEGMENT_DAY, "reported_series", "coalesce(units, 0) + revision AS units")
             table.replace_partitions(by_week(totals), **changes.mark)
 
         return _maintain(inputs, folder, settings, table, update)
 
 
-def stream_next_step_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_next_step_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep each series' lags and rolling values for the day after the last one that any store has reported.
 
     The stored rows carry just the recent sales that these features look back on.
@@ -67,13 +77,17 @@ def stream_next_step_features(spark: SparkSession, data_dir: str, out_dir: str |
     table, lookback = Table(spark, f"{folder}/features"), settings.features.lookback
 
     def store(series: DataFrame, last_date: dt.date, **mark: int) -> None:
-        rows = features_of_next_day(series, inputs.timeline.until(last_date).tail(lookback), settings.features, "history")
+        rows = features_of_next_day(
+            series, inputs.timeline.until(last_date).tail(lookback), settings.features, "history"
+        )
         table.replace(rows, last_date=last_date.isoformat(), **start, **mark)
 
     def update(changes: Changes) -> None:
         before = inputs.timeline.until(dt.date.fromisoformat(table.properties()["last_date"]))
         after = before.until(changes.last_date)
-        series = apply_reports(table.read().select("id", "history"), changes.winners, before.tail(lookback), after.tail(lookback))
+        series = apply_reports(
+            table.read().select("id", "history"), changes.winners, before.tail(lookback), after.tail(lookback)
+        )
         store(series, after.last_date, **changes.mark)
 
     start = {"source": inputs.fingerprint("sales_wide"), "settings": repr(settings.features)}
@@ -82,7 +96,9 @@ def stream_next_step_features(spark: SparkSession, data_dir: str, out_dir: str |
     return _maintain(inputs, folder, settings, table, update).drop("history")
 
 
-def stream_forecast_error(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_forecast_error(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track the stored forecast against reported sales, per store, category and day. No report counts as no sale.
 
     The errors start as if nothing had sold. Each report then corrects its own series' share, so that the series
@@ -92,7 +108,11 @@ def stream_forecast_error(spark: SparkSession, data_dir: str, out_dir: str | Non
     table, forecast = Table(spark, f"{folder}/errors", BY_WEEK), Table(spark, f"{folder}/forecast", BY_WEEK)
     if not forecast.version():
         forecast.replace(by_week(daily_forecast(inputs, settings, "id", *SEGMENT).select("id", *_SEGMENT_DAY, "units")))
-    unsold = materialize(forecast.read().groupBy(_SEGMENT_DAY).agg(F.sum("units").alias("forecast_units"), F.expr("sum(pow(units, 2)) AS squares")))
+    unsold = materialize(
+        forecast.read().groupBy(_SEGMENT_DAY).agg(
+            F.sum("units").alias("forecast_units"), F.expr("sum(pow(units, 2)) AS squares")
+        )
+    )
 
     def update(changes: Changes) -> None:
         paired = changes.winners.join(forecast.read(changes.weeks).drop(*SEGMENT), ["id", "date"])
@@ -103,14 +123,21 @@ def stream_forecast_error(spark: SparkSession, data_dir: str, out_dir: str | Non
             F.expr("sum(pow(sales - units, 2) - pow(units, 2)) AS squared"),
         )
         errors = corrections.join(unsold, _SEGMENT_DAY).selectExpr(
-            *_SEGMENT_DAY, "reported_series", "actual_units", "forecast_units", "forecast_units + absolute AS abs_error", "squares + squared AS squared_error"
+            *_SEGMENT_DAY,
+            "reported_series",
+            "actual_units",
+            "forecast_units",
+            "forecast_units + absolute AS abs_error",
+            "squares + squared AS squared_error",
         )
         table.replace_partitions(by_week(errors), **changes.mark)
 
     return _maintain(inputs, folder, settings, table, update)
 
 
-def _maintain(inputs: Inputs, folder: str, settings: Settings, table: Table, update: Callable[[Changes], None]) -> DataFrame:
+def _maintain(
+    inputs: Inputs, folder: str, settings: Settings, table: Table, update: Callable[[Changes], None]
+) -> DataFrame:
     """Follow the feed, calling ``update`` whenever ``table`` is behind, and return the table once the stream ends."""
     ledger = Ledger(inputs.spark, folder)
 

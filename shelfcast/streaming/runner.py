@@ -8,14 +8,18 @@ from shelfcast.settings import StreamSettings
 from shelfcast.sources.inputs import Inputs
 
 
-def follow(inputs: Inputs, table: str, folder: str, settings: StreamSettings, handle: Callable[[DataFrame], None]) -> None:
+def follow(
+    inputs: Inputs, table: str, folder: str, settings: StreamSettings, handle: Callable[[DataFrame], None]
+) -> None:
     """Pass the files of ``table`` to ``handle`` as they arrive, continuing after those that ``folder`` records as done.
 
     After a stop Spark delivers the last batch again, so ``handle`` must change nothing the second time. It is
     called at least once, if only without rows, so that its tables exist afterwards.
     """
     source = inputs.stream(table, settings.files_per_batch)
-    writer = source.writeStream.foreachBatch(lambda batch, _: handle(batch)).option("checkpointLocation", f"{folder}/offsets")
+    writer = source.writeStream.foreachBatch(lambda batch, _: handle(batch)).option(
+        "checkpointLocation", f"{folder}/offsets"
+    )
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     query = writer.trigger(**trigger).start()
     try:

@@ -23,7 +23,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [
+        field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     if exact:
         actual, expected = (rows.sort_by([(name, "ascending") for name in exact]) for rows in (actual, expected))
     for name in actual.column_names:
@@ -31,7 +33,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 
 def _layout(rows: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in rows.schema]
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in rows.schema
+    ]
 
 
 def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None:
