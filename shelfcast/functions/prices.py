@@ -15,6 +15,11 @@ FILLED_PRICES = (
 )
 
 
+def no_prices(timeline: Timeline) -> str:
+    """SQL for the ``prices`` of a series that has none."""
+    return f"array_repeat(double(NULL), {len(timeline.weeks)})"
+
+
 def price_on(timeline: Timeline, days_back: int = 0, prices: str = "prices") -> Column:
     """Price ``days_back`` before the row's ``date``."""
     return F.get(prices, timeline.week_position(days_back))

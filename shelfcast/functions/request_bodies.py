@@ -1,14 +1,17 @@
 """SQL that reads a forecast request's JSON ``body`` strictly, where Spark's readers would be lenient."""
 
+# The parser refuses numbers of over 1,000 digits, though they are valid JSON. Cut to 900, they are still out of range.
+_BODY = r"regexp_replace(body, r'([:,\[]\s*+-?[1-9][0-9]{899})[0-9]+', '$1')"
+
 # The parser stops after the first value and overlooks trailing text. So the body is parsed as the first entry of a
 # list, which it reaches the end of only if the body's own hash comes next.
-_WRAPPED = "try_parse_json(concat('[', body, ',\"', md5(body), '\"]'))"
+_WRAPPED = f"try_parse_json(concat('[', {_BODY}, ',\"', md5(body), '\"]'))"
 _IS_WHOLE = f"try_variant_get({_WRAPPED}, '$[1]', 'string') = md5(body)"
 
 # Columns that the other expressions build on: the parsed body, and the horizon as it was written.
 PARSED_BODY = {
     "parsed": f"if({_IS_WHOLE}, try_variant_get({_WRAPPED}, '$[0]'), NULL)",
-    "horizon_text": "from_json(body, 'horizon string').horizon",
+    "horizon_text": f"from_json({_BODY}, 'horizon string').horizon",
 }
 
 

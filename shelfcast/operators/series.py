@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.history import sales_on
+from shelfcast.functions.prices import no_prices
 from shelfcast.functions.timeline import Timeline
 from shelfcast.operators.layout import never_broadcast, spread
 from shelfcast.sources.schemas import SERIES_KEY, SERIES_LABELS, day_columns
@@ -30,8 +31,7 @@ def with_prices(series: DataFrame, sell_prices: DataFrame, timeline: Timeline) -
     weeks = ", ".join(f"max(sell_price) FILTER (WHERE wm_yr_wk = {week}L)" for week in timeline.weeks)
     packed = sell_prices.groupBy(SERIES_KEY).agg(F.expr(f"array({weeks}) AS prices"))
     joined = spread(series, *SERIES_KEY).join(never_broadcast(packed), SERIES_KEY, "left")
-    unpriced = f"array_repeat(double(NULL), {len(timeline.weeks)})"
-    return joined.selectExpr(*series.columns, f"coalesce(prices, {unpriced}) AS prices")
+    return joined.selectExpr(*series.columns, f"coalesce(prices, {no_prices(timeline)}) AS prices")
 
 
 def unpack(series: DataFrame, timeline: Timeline, dates: Column | None = None) -> DataFrame:

@@ -98,7 +98,7 @@ def train_for_all_levels(
     if not split.train_end(timeline.days):
         raise ValueError(f"{timeline.days} days of history leave none for training")
     period, both_periods = split.valid_days, 2 * split.valid_days
-    nodes = features.with_series(checkpoint(spread(nodes_as_series(features.series), "id")))
+    nodes = features.with_series(checkpoint(spread(nodes_as_series(features.series, timeline), "id")))
     fits = [
         replace(global_fit(timeline.days, settings), model_id=number, group=number)
         for number in range(1, len(LEVELS) + 1)

@@ -1,5 +1,7 @@
 """Compares results with DuckDB and with each other, whatever the order of their rows."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,10 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=1e-9, equal_nan=False, err_msg=name)
     else:
         np.testing.assert_array_equal(got, wanted, err_msg=name)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()

@@ -37,3 +37,24 @@ def data_root() -> Path:
 def shop_dir(tmp_path_factory) -> str:
     """The tables of ``tests.shop``. Tests that change tables write their own copy."""
     return shop.write(tmp_path_factory.mktemp("shop"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    changed = []
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def unmerged_partitions(configure):
+    """Keeps tiny shuffles in several partitions, as large ones would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
