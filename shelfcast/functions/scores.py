@@ -1,15 +1,22 @@
 """SQL that turns model scores, which estimate ``ln(1 + sales)``, into units and summaries."""
 
+from shelfcast.functions.history import total
+
 
 def to_units(score: str) -> str:
     """Units that a score stands for: never negative, and null for a null score."""
     return f"if({score} < 0, 0D, expm1({score}))"
 
 
-def blend(local_weight: float | str) -> str:
-    """Units from ``global_score`` and ``local_score``, mixed as scores. Without a local score the global one counts."""
+def local_score(scores: str = "scores") -> str:
+    """Mean of an array of scores without the first, which is the global model's; null if there are no others."""
+    return f"try_divide({total(f'slice({scores}, 2, size({scores}))', '0D')}, size({scores}) - 1)"
+
+
+def blend(local_weight: float | str, of_global: str = "global_score", of_local: str = "local_score") -> str:
+    """Units from a global and a local score, mixed as scores. Without a local score the global one counts."""
     weight = f"double({local_weight})"
-    return to_units(f"coalesce({weight} * local_score + (1 - {weight}) * global_score, global_score)")
+    return to_units(f"coalesce({weight} * {of_local} + (1 - {weight}) * {of_global}, {of_global})")
 
 
 def whole_units(forecast: str) -> str:
@@ -17,6 +24,6 @@ def whole_units(forecast: str) -> str:
     return f"int(if({forecast} < 0, 0D, rint({forecast})))"
 
 
-def daily_average(total: str, days: int | str) -> str:
-    """``total / days`` to one decimal. Decimal division lets exact halves go to the even digit."""
-    return f"double(bround(cast({total} AS decimal(20, 0)) / cast({days} AS decimal(10, 0)), 1))"
+def daily_average(units: str, days: int | str) -> str:
+    """``units / days`` to one decimal. Decimal division lets exact halves go to the even digit."""
+    return f"double(bround(cast({units} AS decimal(20, 0)) / cast({days} AS decimal(10, 0)), 1))"

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 # Pairs of a row and a tree that walk together; few enough for their arrays to stay in the CPU cache.
-_WALKERS = 16_384
+_WALKERS = 10_000
 
 
 class Forest(NamedTuple):

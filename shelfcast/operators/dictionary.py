@@ -52,12 +52,12 @@ class Dictionary:
     @classmethod
     def number(cls, labels: DataFrame) -> "Dictionary":
         """Give distinct labels their 0-based rank within their column, in code point order."""
-        ordered = checkpoint(labels).orderBy("column_name", "label")
+        labels = checkpoint(labels)
+        if labels.count() > ONE_TASK_LABELS:
+            return cls(_number_across_partitions(labels))
         rank = "row_number() OVER (PARTITION BY column_name ORDER BY label) - 1 AS code"
-        first = ordered.limit(ONE_TASK_LABELS + 1).selectExpr("*", rank).toArrow()
-        if len(first) > ONE_TASK_LABELS:
-            return cls(_number_across_partitions(ordered))
-        return cls(labels.sparkSession.createDataFrame(first).coalesce(1), first.to_pylist())
+        numbered = labels.coalesce(1).selectExpr("*", rank).toArrow()
+        return cls(labels.sparkSession.createDataFrame(numbered).coalesce(1), numbered.to_pylist())
 
     def first_labels(self, column: str) -> list[str]:
         """A column's labels in code order: all of them, or one more than ``INLINE_LABELS``."""
@@ -102,16 +102,16 @@ def _heads(entries: Iterable[dict]) -> dict[str, list[dict]]:
     return heads
 
 
-def _number_across_partitions(ordered: DataFrame) -> DataFrame:
+def _number_across_partitions(labels: DataFrame) -> DataFrame:
     """Let each partition of the sorted labels count on from the number of labels before it."""
-    stored = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    stored = materialize(labels.sort("column_name", "label").withColumn("serial", F.monotonically_increasing_id()))
     partition = f"int(shiftright(serial, {_ROW_BITS}))"
     in_partition, in_column = Counter(), Counter()
-    for index, column, labels in sorted(stored.groupBy(F.expr(partition), "column_name").count().collect()):
-        in_partition[index] += labels
-        in_column[column] += labels
+    for index, column, count in sorted(stored.groupBy(F.expr(partition), "column_name").count().collect()):
+        in_partition[index] += count
+        in_column[column] += count
     before_partition = list(accumulate((in_partition[index] for index in range(max(in_partition))), initial=0))
     before_column = dict(zip(in_column, accumulate(in_column.values(), initial=0)))
     rank = F.get(constant(before_partition, "array<bigint>"), F.expr(partition)) + F.expr(f"serial % {1 << _ROW_BITS}")
     code = rank - F.try_element_at(constant(before_column, "map<string, bigint>"), "column_name")
-    return stored.select(*ordered.columns, code.cast("int").alias("code"))
+    return stored.select(*labels.columns, code.cast("int").alias("code"))

@@ -35,6 +35,12 @@ def winning_reports(usable: DataFrame) -> DataFrame:
 def apply_reports(series: DataFrame, winners: DataFrame, before: Timeline, after: Timeline) -> DataFrame:
     """Move each ``history`` from one axis to another, with reported figures in place. Other new days sold nothing."""
     reported = winners.groupBy("id").agg(F.expr("map_from_entries(collect_list((date, sales))) AS reported"))
-    joined = spread(series, "id").join(never_broadcast(reported), "id", "left").withColumn("dates", after.dates())
+    # Most reports are about new days, so the days before a series' first report are copied in one piece.
+    first_change = f"least(array_min(map_keys(reported)), DATE'{before.date(before.days + 1)}')"
+    unchanged = f"greatest({after.day_sql(first_change)} - 1, 0) AS unchanged"
+    joined = spread(series, "id").join(never_broadcast(reported), "id", "left")
+    copied = f"slice(history, {before.day(after.first_date)}, unchanged)"
     figure = f"coalesce(reported[date], if(date > DATE'{before.last_date}', 0, {sales_on(before)}))"
-    return joined.withColumn("history", F.expr(f"transform(dates, date -> {figure})")).select(series.columns)
+    history = F.expr(f"concat({copied}, transform(slice(dates, unchanged + 1, size(dates)), date -> {figure}))")
+    dated = joined.select("*", after.dates().alias("dates"), F.expr(unchanged))
+    return dated.withColumn("history", history).select(series.columns)

@@ -5,10 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from shelfcast.session import is_local
+
 
 def shuffle_partitions(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions. One machine gains nothing from more than it has cores."""
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -19,7 +19,7 @@ from shelfcast.operators.requests import SELECTION, check_requests, selected_ser
 from shelfcast.operators.scoring import global_scores
 from shelfcast.operators.series import sum_arrays
 from shelfcast.settings import ForecastSettings
-from shelfcast.sources.scratch import checkpoint, materialize
+from shelfcast.sources.scratch import checkpoint
 
 REPORT_COLUMNS = ["dates", "history", "predicted", "forecast", "total", "daily_avg", "peak", "peak_date"]
 
@@ -38,7 +38,7 @@ def answer_requests(
 ) -> DataFrame:
     """One response per request: its ``status``, and either an ``error`` or the ``REPORT_COLUMNS``."""
     timeline = features.timeline
-    checked = materialize(
+    checked = checkpoint(
         check_requests(requests, features.series, features.dictionary, timeline, settings).drop("body")
     )
     dated = checked.selectExpr("*", SELECTION, f"{timeline.day_sql('start_date')} AS start")
@@ -68,7 +68,7 @@ def _answers(valid: DataFrame, features: FeatureSet, models: ModelSet, settings:
     reach = valid.groupBy("selection", "origin").agg(
         F.expr("max(start + horizon - 1 - origin) AS steps"), F.min("request_id").alias("key")
     )
-    selections = materialize(
+    selections = checkpoint(
         reach.groupBy("selection").agg(
             F.min("key").alias("key"), F.expr("map_from_entries(collect_list((origin, steps))) AS steps_from")
         )

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
-from shelfcast.functions.history import sales_on, total
-from shelfcast.functions.scores import to_units
+from shelfcast.functions.history import sales_on
+from shelfcast.functions.scores import local_score, to_units
 from shelfcast.kernels.arrow import lengths, to_lists, values
 from shelfcast.kernels.forest import Forest
 from shelfcast.kernels.tweedie import tweedie_loss
@@ -112,12 +112,11 @@ def global_scores(features: FeatureSet, models: ModelSet, dates: Column | None,
 
 def ensemble_scores(features: FeatureSet, models: ModelSet, dates: Column, *kept: str) -> DataFrame:
     """Beside ``kept``, the segment's number of ``members``, their mean ``local_score`` and the ``global_score``."""
-    local_total = total("slice(scores, 2, size(scores))", "0D")
     return score(features.with_series(models.route_all(features.series)), models, dates).selectExpr(
         *kept,
         "size(scores) - 1 AS members",
         "scores[0] AS global_score",
-        f"try_divide({local_total}, size(scores) - 1) AS local_score",
+        f"{local_score()} AS local_score",
     )
 
 

@@ -14,10 +14,18 @@ from shelfcast.kernels.blocks import Fit
 from shelfcast.operators.accuracy import overall_error, series_baseline, series_errors
 from shelfcast.operators.boosting import boost
 from shelfcast.operators.features import FeatureSet
-from shelfcast.operators.hierarchy import LEVELS, NODE, level_errors, node_errors, node_series, with_revenue
+from shelfcast.operators.hierarchy import (
+    BOTTOM_LEVEL,
+    LEVELS,
+    NODE,
+    level_errors,
+    node_errors,
+    node_series,
+    with_revenue,
+)
 from shelfcast.operators.layout import never_broadcast, spread
 from shelfcast.operators.models import ModelSet
-from shelfcast.operators.reconciliation import BOTTOM_LEVEL, LEVEL_NUMBER, fit_mix, mixed, nodes_as_series, proposals
+from shelfcast.operators.reconciliation import LEVEL_NUMBER, fit_mix, mixed, nodes_as_series, proposals
 from shelfcast.operators.scoring import score
 from shelfcast.operators.training import global_fit, unsegmented
 from shelfcast.plans.common import load_features, output_folder

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.scores import blend, whole_units
+from shelfcast.functions.scores import blend, local_score, whole_units
 from shelfcast.operators.forecast import forecast_series
 from shelfcast.operators.hierarchy import (
     NODE,
     level_errors,
     node_errors,
+    node_sales,
     node_series,
     node_weights,
     with_nodes,
-    with_prediction_arrays,
     with_revenue,
 )
-from shelfcast.operators.scoring import ensemble_scores
+from shelfcast.operators.scoring import packed_scores
 from shelfcast.operators.series import sum_by_position
 from shelfcast.plans.common import load_priced_series, load_series, models_and_features
 from shelfcast.settings import DEFAULTS, Settings
@@ -25,13 +25,7 @@ from shelfcast.sources.schemas import SERIES_LABELS
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales of every node, with the number of its series whose sales that day are unknown."""
     inputs = Inputs(spark, data_dir)
-    series = load_series(inputs).selectExpr("*", "transform(history, sales -> int(sales IS NULL)) AS unknown")
-    return sum_by_position(with_nodes(series), NODE, ["history", "unknown"]).selectExpr(
-        *NODE,
-        f"{inputs.timeline.date_sql('position + 1')} AS date",
-        "bigint(history) AS sales",
-        "bigint(unknown) AS unknown_cells",
-    )
+    return node_sales(load_series(inputs), inputs.timeline)
 
 
 def hierarchy_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,9 +61,10 @@ def hierarchy_forecast(spark: SparkSession, data_dir: str, settings: Settings =
 def _node_errors(inputs: Inputs, settings: Settings) -> DataFrame:
     models, features = models_and_features(inputs, settings)
     timeline, split = features.timeline, settings.split
-    scores = ensemble_scores(features, models, timeline.last_dates(split.valid_days), "id", "d", "sales")
-    predictions = scores.selectExpr("*", f"{blend(settings.forecast.local_weight)} AS predicted")
-    series = with_prediction_arrays(with_revenue(features.series, timeline, split), predictions)
+    routed = features.with_series(models.route_all(with_revenue(features.series, timeline, split)))
+    units = blend(settings.forecast.local_weight, "of_day[0]", local_score("of_day"))
+    predicted = f"zip_with(days, scores, (d, of_day) -> nvl2(history[d - 1], {units}, 0D)) AS predicted"
+    series = packed_scores(routed, models, timeline.last_dates(split.valid_days)).selectExpr("*", predicted)
     scored_days = f"sequence({split.valid1_end(timeline.days) + 1}, {timeline.days})"
     naive = f"transform({scored_days}, d -> coalesce(get(history, d - {split.valid_days + 1}), 0D))"
     return node_errors(node_series(series, timeline.days), timeline.days, split, {"blend": "predicted", "naive": naive})

@@ -19,3 +19,8 @@ def start_session(master: str | None = None, config: Mapping[str, str] | None =
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without executors elsewhere."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -80,6 +80,15 @@ def test_a_stopped_training_continues_from_its_saved_rounds(features, plain, tmp
     assert grown == [3, 1]
 
 
+def test_losing_every_cached_partition_changes_nothing(spark, features, plain, tmp_path, monkeypatch):
+    def grow_after_a_loss(*given):
+        spark.catalog.clearCache()
+        return tree_growth.grow_trees(*given)
+
+    monkeypatch.setattr(boosting, "grow_trees", grow_after_a_loss)
+    assert trees_of(boost(features, FITS, tmp_path, "cat_code")) == trees_of(plain)
+
+
 def test_the_second_validation_period_has_no_influence(spark, plain, tmp_path):
     sales = {key: [*cells[:VALID_END], *[500] * 28] for key, cells in shop.histories().items()}
     changed = load_features(
