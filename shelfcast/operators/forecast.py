@@ -50,9 +50,10 @@ def forecast_series(
 
     routed = features.series if "model_id" in features.series.columns else models.route(features.series)
     starts = features.with_series(unpack(routed, timeline, timeline.last_dates(1) if origins is None else origins))
-    rows = starts.with_columns(
-        "array(model_id) AS model_ids", f"int({steps or settings.horizon}) AS steps"
-    ).for_models(F.array("date"))
+    rows = (
+        starts.with_columns("array(model_id) AS model_ids", f"int({steps or settings.horizon}) AS steps")
+        .for_models(F.array("date"))
+    )
     forecasts = with_model_output(rows, models, features.names, "forecast", ArrayType(DoubleType()), compute)
     return forecasts.selectExpr(*kept, "d", "model_id", "forecast")
 

@@ -90,9 +90,10 @@ def _past(chosen: FeatureSet, models: ModelSet, settings: ForecastSettings) -> D
     """Daily actual and fitted sales per selection. Sums are complete on the days that lead up to its origins."""
     days = f"flatten(transform(origins, origin -> sequence(greatest(origin - {settings.history_days - 1}, 1), origin)))"
     dates = F.expr(f"transform(array_distinct({days}), d -> {chosen.timeline.date_sql('d')})")
-    fitted = global_scores(
-        chosen, models, dates, "wanted.key AS keys", "d", "sales"
-    ).withColumn("key", F.explode("keys"))
+    fitted = (
+        global_scores(chosen, models, dates, "wanted.key AS keys", "d", "sales")
+        .withColumn("key", F.explode("keys"))
+    )
     daily = fitted.groupBy("key", "d").agg(
         F.expr("coalesce(sum(sales), 0) AS actual"), F.sum("predicted").alias("fitted")
     )

@@ -15,9 +15,9 @@ from shelfcast.kernels.forest import Forest
 from shelfcast.kernels.tweedie import tweedie_loss
 from shelfcast.kernels.vectors import day_pairs, slices
 from shelfcast.operators.features import VECTOR_INPUTS, FeatureSet
-from shelfcast.operators.layout import spread
+from shelfcast.operators.layout import never_broadcast, spread
 from shelfcast.operators.models import ModelSet
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import checkpoint, materialize
 
 # Series that share one copy of their models when these are too large to broadcast.
 SERIES_PER_MODEL_COPY = 20_000
@@ -68,9 +68,12 @@ def _apply_shuffled(
 
 
 def with_model_output(
-    series: DataFrame, models: ModelSet, names: list[str], name: str, kind: DataType, compute: Callable[
-        [pa.RecordBatch, Forest], pa.Array
-    ]
+    series: DataFrame,
+    models: ModelSet,
+    names: list[str],
+    name: str,
+    kind: DataType,
+    compute: Callable[[pa.RecordBatch, Forest], pa.Array],
 ) -> DataFrame:
     """``apply_models`` for one new column, in place of those that only the feature vectors need."""
 
@@ -104,9 +107,25 @@ def score(features: FeatureSet, models: ModelSet, dates: Column | None) -> DataF
     return rows.selectExpr("*", f"{features.timeline.date_sql('d')} AS date", f"{sales_on(features.timeline)} AS sales")
 
 
+def by_model(scored: DataFrame) -> DataFrame:
+    """Repeat the rows of ``score`` for each ``model_id``, with its ``score``."""
+    return scored.selectExpr("*", "inline(arrays_zip(model_ids, scores)) AS (model_id, score)")
+
+
+def with_margins(features: FeatureSet, models: ModelSet) -> FeatureSet:
+    """Give each series the global model's ``margins``, the logarithms of its scores, on every day."""
+    scored = packed_scores(_for_global_model(features, models), models, None)
+    margins = scored.selectExpr("id", "transform(scores, of_day -> ln(of_day[0])) AS margins")
+    return features.with_series(checkpoint(spread(features.series, "id").join(never_broadcast(margins), "id")))
+
+
+def _for_global_model(features: FeatureSet, models: ModelSet) -> FeatureSet:
+    return features.with_columns(f"array({models.global_model.model_id}L) AS model_ids")
+
+
 def global_scores(features: FeatureSet, models: ModelSet, dates: Column | None, *kept: str) -> DataFrame:
     """The global model's ``score`` and ``predicted`` units, beside ``kept``: SQL over the series and the day."""
-    scored = score(features.with_columns(f"array({models.global_model.model_id}L) AS model_ids"), models, dates)
+    scored = score(_for_global_model(features, models), models, dates)
     return scored.selectExpr(*kept, "scores[0] AS score", f"{to_units('scores[0]')} AS predicted")
 
 

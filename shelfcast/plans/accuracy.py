@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.history import between, ending_at, known_count, sales_on
 from shelfcast.functions.literals import constant
 from shelfcast.functions.scores import blend, to_units
-from shelfcast.operators.accuracy import overall_error, series_baseline, series_errors, wrmsse
+from shelfcast.operators.accuracy import attach_actuals, overall_error, series_baseline, series_errors, wrmsse
 from shelfcast.operators.forecast import forecast_days, forecast_series
 from shelfcast.operators.scoring import ensemble_scores, score
 from shelfcast.operators.splits import split_name
@@ -43,13 +43,14 @@ def wrmsse_score(
     By default it scores the baseline that repeats the previous period's sales over the last validation period.
     """
     inputs, split = Inputs(spark, data_dir), settings.split
-    series = checkpoint(load_series(inputs))
+    series = load_series(inputs)
     if predictions is None:
-        days = series.selectExpr("*", f"explode(sequence({split.valid1_end(inputs.days) + 1}, {inputs.days})) AS d")
-        predictions = days.selectExpr("id", "d", f"get(history, d - {split.valid_days + 1}) AS predicted")
-    elif "d" not in predictions.columns:
-        predictions = predictions.selectExpr("id", f"{inputs.timeline.day_sql()} AS d", "predicted")
-    return wrmsse(predictions, series, split.train_end(inputs.days), split)
+        days = series.selectExpr("*", f"explode(sequence({split.valid1_end(inputs.days)}, {inputs.days - 1})) AS at")
+        paired = days.selectExpr("id", "history[at] AS sales", f"get(history, at - {split.valid_days}) AS predicted")
+    else:
+        day = "d" if "d" in predictions.columns else f"{inputs.timeline.day_sql()} AS d"
+        paired = attach_actuals(predictions.selectExpr("id", day, "predicted"), series)
+    return wrmsse(paired, series, split.train_end(inputs.days), split)
 
 
 def series_rmsse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -127,10 +128,13 @@ def rolling_origin_backtest(
     )
     by = ["d", "method"]
     errors = series_errors(_by_method(paired, {"model": "forecast", "naive": "double(around[step - 1])"}), baseline, by)
-    return overall_error(errors, by).groupBy(F.expr(f"{timeline.date_sql('d')} AS origin")).agg(
-        *(
-            _of("model", name) for name in ("wrmsse", "mean_rmsse", "scored", "skipped")
-        ), _of("naive", "wrmsse").alias("naive_wrmsse")
+    return (
+        overall_error(errors, by)
+        .groupBy(F.expr(f"{timeline.date_sql('d')} AS origin"))
+        .agg(
+            *(_of("model", name) for name in ("wrmsse", "mean_rmsse", "scored", "skipped")),
+            _of("naive", "wrmsse").alias("naive_wrmsse"),
+        )
     )
 
 

@@ -76,10 +76,14 @@ def tune_boosting_settings(
     tried = constant(
         [asdict(fit.settings) for fit in fits], "array<struct<learning_rate: double, max_leaves: int, power: double>>"
     )
-    by_candidate = errors.withColumn("tried", F.get(tried, F.expr("int(model_id)"))).groupBy("tried").agg(
-        F.min("model_id").alias("model_id"), F.expr(
-            "sort_array(collect_list((model_id, wrmsse))).wrmsse AS fold_wrmsse"
-        ), F.avg("wrmsse").alias("wrmsse")
+    by_candidate = (
+        errors.withColumn("tried", F.get(tried, F.expr("int(model_id)")))
+        .groupBy("tried")
+        .agg(
+            F.min("model_id").alias("model_id"),
+            F.expr("sort_array(collect_list((model_id, wrmsse))).wrmsse AS fold_wrmsse"),
+            F.avg("wrmsse").alias("wrmsse"),
+        )
     )
     results = checkpoint(by_candidate)
     best = results.sort(F.asc_nulls_last("wrmsse"), "model_id").first().model_id
@@ -153,9 +157,10 @@ def _fold_errors(features: FeatureSet, models: ModelSet, fits: Sequence[Fit], se
         f"sequence({features.timeline.date_sql('train_end + 1')}, {features.timeline.date_sql('valid_end')})"
     )
     scores = score(by_fold, models, dates)
-    paired = scores.selectExpr(
-        "*", "inline(arrays_zip(model_ids, scores)) AS (model_id, score)"
-    ).selectExpr("*", f"{to_units('score')} AS predicted")
+    paired = (
+        scores.selectExpr("*", "inline(arrays_zip(model_ids, scores)) AS (model_id, score)")
+        .selectExpr("*", f"{to_units('score')} AS predicted")
+    )
     baseline = series_baseline(by_fold.series, "train_end", settings.split, "train_end")
     return overall_error(series_errors(paired, baseline, ["train_end", "model_id"]), ["model_id"])
 

@@ -10,14 +10,7 @@ from shelfcast.functions.dates import date_features, long_label
 from shelfcast.functions.literals import constant
 from shelfcast.operators.demand import quantile_cuts, relative_prices
 from shelfcast.operators.dictionary import Dictionary, calendar_labels, code_names, stack_labels
-from shelfcast.operators.features import (
-    GROUP_MEANS,
-    features_of_next_day,
-    is_continuous,
-    label_means,
-    narrow_types,
-    with_group_means,
-)
+from shelfcast.operators.features import GROUP_MEANS, features_of_next_day, is_continuous, label_means, with_group_means
 from shelfcast.operators.panel import priced_panel
 from shelfcast.operators.series import unpack
 from shelfcast.operators.splits import labelled_examples
@@ -37,8 +30,6 @@ from shelfcast.sources.tables import Table
 
 # The models' lags, and three weeks back.
 REPORTED_LAGS = (1, 2, 3, 7, 14, 21, 28, 56, 112)
-# What serving needs besides the global model's features.
-SERVING_COLUMNS = ("id", "date", "sales", "store_id", "cat_id", "item_id")
 
 
 def build_feature_table(
@@ -58,20 +49,22 @@ def serving_snapshot(
 ) -> DataFrame:
     """The stored feature table as serving wants it: only the global model's columns, narrowed to 32 bits.
 
-    The codes of stores, categories and items are in the same store, as ``FeatureStore.load().dictionary``.
+    The table is built first if ``out_dir`` has none that fits. A server that must not build calls
+    ``FeatureStore.snapshot`` itself, which also gives it the store, category and item codes.
     """
     models, store = models_and_store(Inputs(spark, data_dir), output_folder(spark, out_dir), settings)
     store.unpack()
-    table, needed = store.table(), {*SERVING_COLUMNS, *models.global_model.features}
-    return narrow_types(table.select(*(quoted(name) for name in table.columns if name in needed)))
+    return store.snapshot(models).rows
 
 
 def category_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the labels of the series and of the calendar, and store the codes for training and serving alike."""
     inputs = Inputs(spark, data_dir)
-    labels = stack_labels(inputs.sales_wide, SERIES_LABELS).union(
-        calendar_labels(inputs.calendar, inputs.timeline)
-    ).distinct()
+    labels = (
+        stack_labels(inputs.sales_wide, SERIES_LABELS)
+        .union(calendar_labels(inputs.calendar, inputs.timeline))
+        .distinct()
+    )
     return Table(spark, f"{output_folder(spark, out_dir)}/dictionary").replace(Dictionary.number(labels).table).read()
 
 
@@ -119,14 +112,18 @@ def price_features(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         f"{prices.mean_price(timeline, settings.split.train_end(timeline.days))} AS training_price",
     )
     features = prices.price_features(timeline, settings.features)
-    return unpack(series, timeline).withColumns(features).select(
-        "id",
-        "date",
-        "sell_price",
-        "price_norm",
-        F.try_divide("sell_price", "training_price").alias("price_norm_train"),
-        *(name for name in features if name.startswith("price_change_")),
-        prices.price_change(timeline, 7).alias("unfilled_change_7"),
+    return (
+        unpack(series, timeline)
+        .withColumns(features)
+        .select(
+            "id",
+            "date",
+            "sell_price",
+            "price_norm",
+            F.try_divide("sell_price", "training_price").alias("price_norm_train"),
+            *(name for name in features if name.startswith("price_change_")),
+            prices.price_change(timeline, 7).alias("unfilled_change_7"),
+        )
     )
 
 
@@ -174,8 +171,7 @@ def latest_row(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def align_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' latest features in the order of every model that applies to it, with 0 for null or absent ones."""
-    inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings)
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
     routed = features.with_series(models.route_all(features.series))
     values = f"array({', '.join(f'double({quoted(name)})' for name in features.columns)}) AS row_values"
     latest = routed.table(features.timeline.last_dates(1), "model_ids").selectExpr(

@@ -42,41 +42,44 @@ def forecast_preview(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def long_horizon_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every series with the global model for the longest horizon on offer, which may outrun the calendar."""
-    inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings)
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
     longest = replace(settings.forecast, horizon=settings.forecast.max_horizon)
     pinned = features.with_columns(f"{models.global_model.model_id}L AS model_id")
-    return forecast_days(
-        forecast_series(pinned, models, longest, "id"), features
-    ).select("id", "date", "step", "forecast")
+    return (
+        forecast_days(forecast_series(pinned, models, longest, "id"), features)
+        .select("id", "date", "step", "forecast")
+    )
 
 
 def forecast_with_known_future(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast with the coming events, benefit days and planned prices, which the batch forecast holds still."""
-    inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings)
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
     forecasts = forecast_series(features, models, settings.forecast, "id", follow_plans=True)
     return forecast_days(forecasts, features).select("id", "date", "step", "forecast", "units")
 
 
 def forecast_step_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Watch the forecast for drift or explosion: its range, mean and capped series per step, and overall as step 0."""
-    return daily_forecast(Inputs(spark, data_dir), settings).rollup("step").agg(
-        F.count("*").alias("row_count"),
-        F.min("forecast").alias("min_forecast"),
-        F.max("forecast").alias("max_forecast"),
-        F.avg("forecast").alias("mean_forecast"),
-        F.expr(f"count_if(forecast >= {settings.forecast.cap}) AS capped"),
-        F.expr("count_if(units = 0) AS zero_units"),
-    ).fillna(0, "step")
+    return (
+        daily_forecast(Inputs(spark, data_dir), settings)
+        .rollup("step")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("forecast").alias("min_forecast"),
+            F.max("forecast").alias("max_forecast"),
+            F.avg("forecast").alias("mean_forecast"),
+            F.expr(f"count_if(forecast >= {settings.forecast.cap}) AS capped"),
+            F.expr("count_if(units = 0) AS zero_units"),
+        )
+        .fillna(0, "step")
+    )
 
 
 def history_with_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish past sales and forecast units as one table without gaps. Running again replaces it."""
-    inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings)
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
     labels = ["store_id", "item_id"]
     past = priced_panel(features.series, features.timeline).selectExpr(
         "id", "date", *labels, "'actual' AS kind", "int(NULL) AS step", "sales", "sell_price"
@@ -90,8 +93,10 @@ def history_with_forecast(
 
 def segment_forecast_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each store and category's forecast total, daily average and peak day, from its series' whole units."""
-    daily = daily_forecast(Inputs(spark, data_dir), settings, *SEGMENT).groupBy(*SEGMENT, "date").agg(
-        F.count("*").alias("series_count"), F.sum("units").alias("units")
+    daily = (
+        daily_forecast(Inputs(spark, data_dir), settings, *SEGMENT)
+        .groupBy(*SEGMENT, "date")
+        .agg(F.count("*").alias("series_count"), F.sum("units").alias("units"))
     )
     segments = daily.groupBy(SEGMENT).agg(
         F.max("series_count").alias("series_count"),
@@ -111,8 +116,7 @@ def segment_forecast_summary(spark: SparkSession, data_dir: str, settings: Setti
 
 def top_forecast_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 5) -> DataFrame:
     """The ``count`` items with the most forecast units in each store and category, beside their recent sales."""
-    inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings)
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
     recent = f"{total(ending_at('history', 'd', settings.forecast.history_days))} AS recent_units"
     forecasts = forecast_series(features, models, settings.forecast, *SEGMENT, "item_id", recent)
     totals = forecasts.withColumn("total", F.expr(total(f"transform(forecast, units -> {whole_units('units')})")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.dictionary import Dictionary, stack_labels
+from shelfcast.operators.models import ModelSet
 from shelfcast.operators.reports import REPORT_COLUMNS, answer_requests
 from shelfcast.operators.requests import REQUEST_LABELS, check_requests, describe_context
 from shelfcast.operators.series import pack_sales
@@ -11,6 +12,7 @@ from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Table
+from shelfcast.stores.features import FeatureStore
 
 
 def validate_requests(
@@ -36,15 +38,23 @@ def forecast_report(
 ) -> DataFrame:
     """Answer every request with recent sales, fitted values, the forecast, and its total, daily average and peak.
 
-    Works from the stored features, building them only if ``out_dir`` has none that fit. Each response is written as
-    one line of JSON: the report, or the reason why there is none.
+    The features are built and stored first, unless ``out_dir`` has some that fit.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    models, store = models_and_store(inputs, folder, settings)
-    features = store.load()
-    responses = answer_requests(inputs.read("forecast_requests"), features, models, settings.forecast)
-    stored = Table(spark, f"{folder}/responses", file_format="json").replace(responses)
-    return stored.read().select("request_id", "status", *REPORT_COLUMNS)
+    models, _ = models_and_store(inputs, folder, settings)
+    return respond(inputs.read("forecast_requests"), models, folder, settings).select(
+        "request_id", "status", *REPORT_COLUMNS
+    )
+
+
+def respond(requests: DataFrame, models: ModelSet, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Answer any table of requests from the features stored in ``folder``. It is an error if there are none.
+
+    Each response is written there as one line of JSON: the report, or the reason why there is none.
+    """
+    spark = requests.sparkSession
+    responses = answer_requests(requests, FeatureStore(spark, folder).load(), models, settings.forecast)
+    return Table(spark, f"{folder}/responses", file_format="json").replace(responses).read()
 
 
 def _checked(inputs: Inputs, settings: Settings) -> DataFrame:

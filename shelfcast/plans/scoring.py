@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.scores import blend
 from shelfcast.operators.models import FIRST_MEMBER, SECOND_MEMBER
-from shelfcast.operators.scoring import ensemble_scores, global_scores, loss_by_round, score
+from shelfcast.operators.scoring import by_model, ensemble_scores, global_scores, loss_by_round, score
 from shelfcast.operators.splits import split_days
 from shelfcast.plans.common import load_models, models_and_features, output_folder
 from shelfcast.settings import DEFAULTS, Settings
@@ -24,18 +24,21 @@ def fitted_history(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Actual daily sales beside the global model's fitted ones, per store and department, for charts."""
     models, features = models_and_features(Inputs(spark, data_dir), settings)
     group = [*SEGMENT, "dept_id", "date"]
-    return global_scores(features, models, None, *group, "sales").groupBy(group).agg(
-        F.count("*").alias("series_count"),
-        F.expr("count_if(sales IS NULL) AS unknown_count"),
-        F.expr("coalesce(sum(sales), 0) AS actual"),
-        F.sum("predicted").alias("fitted"),
+    return (
+        global_scores(features, models, None, *group, "sales")
+        .groupBy(group)
+        .agg(
+            F.count("*").alias("series_count"),
+            F.expr("count_if(sales IS NULL) AS unknown_count"),
+            F.expr("coalesce(sum(sales), 0) AS actual"),
+            F.sum("predicted").alias("fitted"),
+        )
     )
 
 
 def blend_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict the last validation period by blending the global model with the mean of each segment's models."""
-    inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings)
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
     scores = ensemble_scores(
         features, models, features.timeline.last_dates(settings.split.valid_days), "id", "date", "sales"
     )
@@ -48,8 +51,10 @@ def route_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     models = load_models(inputs, settings)
     listed = inputs.sales_wide.select(*SEGMENT, "id")
     modelled = models.only(FIRST_MEMBER).models.select(SEGMENT).dropna()
-    segments = listed.unionByName(modelled, allowMissingColumns=True).groupBy(SEGMENT).agg(
-        F.count("id").alias("series_count")
+    segments = (
+        listed.unionByName(modelled, allowMissingColumns=True)
+        .groupBy(SEGMENT)
+        .agg(F.count("id").alias("series_count"))
     )
     is_global = f"model_id = {models.global_model.model_id}"
     route = f"CASE WHEN series_count = 0 THEN 'unused' WHEN {is_global} THEN 'global' ELSE 'segment' END"
@@ -66,12 +71,15 @@ def model_store_round_trip(
 
     loaded = ModelStore(spark, folder).load()
     latest = score(features.with_series(loaded.route_all(features.series)), loaded, features.timeline.last_dates(1))
-    scores = latest.selectExpr("inline(arrays_zip(model_ids, scores)) AS (model_id, score)")
-    applied = scores.groupBy("model_id").agg(F.count("*").alias("series_count"), F.avg("score").alias("mean_score"))
+    applied = (
+        by_model(latest)
+        .groupBy("model_id")
+        .agg(F.expr("count(*) AS series_count"), F.expr("avg(score) AS mean_score"))
+    )
     sizes = loaded.nodes.groupBy("model_id").agg(
-        F.expr("count_if(node = 0) AS tree_count"), F.count("*").alias("node_count"), F.expr(
-            "count_if(feature_index < 0) AS leaf_count"
-        )
+        F.expr("count_if(node = 0) AS tree_count"),
+        F.expr("count(*) AS node_count"),
+        F.expr("count_if(feature_index < 0) AS leaf_count"),
     )
     described = loaded.models.drop("base_score").join(sizes, "model_id", "left").join(applied, "model_id", "left")
     return described.fillna(0, ["tree_count", "node_count", "leaf_count", "series_count"])
@@ -82,8 +90,7 @@ def validation_loss_curves(spark: SparkSession, data_dir: str, settings: Setting
 
     A segment's second model is judged on the second validation period, all others on the first.
     """
-    inputs = Inputs(spark, data_dir)
-    models, features = models_and_features(inputs, settings)
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
     second = models.only(SECOND_MEMBER).models.selectExpr(*SEGMENT, "model_id AS second_model")
     routed = models.route_all(features.series).join(second, SEGMENT, "left")
     first_models = "filter(model_ids, model -> NOT model <=> second_model)"

@@ -21,7 +21,8 @@ def stream_forecast_reports(
     responses = Table(spark, f"{folder}/live_requests/responses", "trunc(date(received_at), 'month')", "json")
 
     def handle(batch: DataFrame) -> None:
-        responses.append(answer_requests(responses.unseen(batch, "request_id"), features, models, settings.forecast))
+        unanswered = responses.unseen(batch.distinct(), "request_id")
+        responses.append(answer_requests(unanswered, features, models, settings.forecast))
 
     follow(inputs, "forecast_requests", f"{folder}/live_requests", settings.stream, handle)
     return responses.read().select(

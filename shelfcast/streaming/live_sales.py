@@ -54,9 +54,8 @@ def stream_segment_totals(
         def update(changes: Changes) -> None:
             replacing = changes.winners.join(never_broadcast(series.select("id", "history")), "id")
             revisions = replacing.groupBy(_SEGMENT_DAY).agg(
-                F.count("*").alias("reported_series"), F.expr(
-                    f"sum(sales - coalesce({sales_on(inputs.timeline)}, 0)) AS revision"
-                )
+                F.count("*").alias("reported_series"),
+                F.expr(f"sum(sales - coalesce({sales_on(inputs.timeline)}, 0)) AS revision"),
             )
             totals = revisions.join(exported, _SEGMENT_DAY, "left").selectExpr(
                 *_SEGMENT_DAY, "reported_series", "coalesce(units, 0) + revision AS units"
@@ -75,12 +74,13 @@ def stream_next_step_features(
     """
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/live_features"
     table, lookback = Table(spark, f"{folder}/features"), settings.features.lookback
+    made_from = {"source": inputs.fingerprint("sales_wide"), "settings": repr(settings.features)}
 
     def store(series: DataFrame, last_date: dt.date, **mark: int) -> None:
         rows = features_of_next_day(
             series, inputs.timeline.until(last_date).tail(lookback), settings.features, "history"
         )
-        table.replace(rows, last_date=last_date.isoformat(), **start, **mark)
+        table.replace(rows, last_date=last_date.isoformat(), **made_from, **mark)
 
     def update(changes: Changes) -> None:
         before = inputs.timeline.until(dt.date.fromisoformat(table.properties()["last_date"]))
@@ -90,8 +90,7 @@ def stream_next_step_features(
         )
         store(series, after.last_date, **changes.mark)
 
-    start = {"source": inputs.fingerprint("sales_wide"), "settings": repr(settings.features)}
-    if not table.has(**start):
+    if not table.has(**made_from):
         store(pack_sales(inputs.sales_wide, max(inputs.days - lookback, 0) + 1), inputs.timeline.last_date)
     return _maintain(inputs, folder, settings, table, update).drop("history")
 
@@ -108,11 +107,8 @@ def stream_forecast_error(
     table, forecast = Table(spark, f"{folder}/errors", BY_WEEK), Table(spark, f"{folder}/forecast", BY_WEEK)
     if not forecast.version():
         forecast.replace(by_week(daily_forecast(inputs, settings, "id", *SEGMENT).select("id", *_SEGMENT_DAY, "units")))
-    unsold = materialize(
-        forecast.read().groupBy(_SEGMENT_DAY).agg(
-            F.sum("units").alias("forecast_units"), F.expr("sum(pow(units, 2)) AS squares")
-        )
-    )
+    by_day = forecast.read().groupBy(_SEGMENT_DAY)
+    unsold = materialize(by_day.agg(F.expr("sum(units) AS forecast_units"), F.expr("sum(pow(units, 2)) AS squares")))
 
     def update(changes: Changes) -> None:
         paired = changes.winners.join(forecast.read(changes.weeks).drop(*SEGMENT), ["id", "date"])

@@ -1,5 +1,6 @@
 """Runs a handler on each micro-batch of an input table."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,17 @@ def follow(
     After a stop Spark delivers the last batch again, so ``handle`` must change nothing the second time. It is
     called at least once, if only without rows, so that its tables exist afterwards.
     """
-    source = inputs.stream(table, settings.files_per_batch)
-    writer = source.writeStream.foreachBatch(lambda batch, _: handle(batch)).option(
-        "checkpointLocation", f"{folder}/offsets"
-    )
+    source, handled = inputs.stream(table, settings.files_per_batch), threading.Event()
+
+    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        handle(batch)
+        handled.set()
+
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    query = source.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=f"{folder}/offsets")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not any(progress.numInputRows for progress in query.recentProgress):
+    if not handled.is_set():
         handle(inputs.spark.createDataFrame([], source.schema))

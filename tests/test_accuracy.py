@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from shelfcast.operators.accuracy import wrmsse
+from shelfcast.operators.accuracy import attach_actuals, wrmsse
 from shelfcast.operators.hierarchy import with_node_scale
 from shelfcast.plans.accuracy import wrmsse_score
 from shelfcast.plans.panel import temporal_split
@@ -14,7 +14,7 @@ from shelfcast.settings import SplitSettings
 def score(spark, histories, predictions, train_end):
     series = spark.createDataFrame(list(histories.items()), "id string, history array<int>")
     predicted = spark.createDataFrame(predictions, "id string, d int, predicted int")
-    return wrmsse(predicted, series, train_end, SplitSettings()).first()
+    return wrmsse(attach_actuals(predicted, series), series, train_end, SplitSettings()).first()
 
 
 def test_a_flat_series_keeps_its_weight_and_a_short_or_unpredicted_one_is_skipped(spark):

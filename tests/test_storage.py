@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfcast.plans.common import models_and_features, stored_features
+from shelfcast.plans.common import load_models, models_and_features, stored_features
 from shelfcast.plans.features import build_feature_table, serving_snapshot
 from shelfcast.plans.panel import temporal_split
+from shelfcast.plans.requests import respond
 from shelfcast.settings import DEFAULTS, FeatureSettings
 from shelfcast.sources import files
 from shelfcast.sources.inputs import Inputs
@@ -83,6 +84,17 @@ def test_features_are_rebuilt_only_when_they_must_be(spark, tmp_path):
     assert FeatureStore(spark, out).unpack() and "lag_21" in FeatureStore(spark, out).table().columns
 
 
+def test_serving_needs_stored_features_and_gets_their_codes(spark, shop_dir, tmp_path):
+    inputs = Inputs(spark, shop_dir)
+    models, store = load_models(inputs, DEFAULTS), FeatureStore(spark, tmp_path)
+    with pytest.raises(FileNotFoundError, match="no complete feature table"):
+        store.snapshot(models)
+    with pytest.raises(FileNotFoundError, match="no features are stored"):
+        respond(inputs.read("forecast_requests"), models, tmp_path)
+    build_feature_table(spark, shop_dir, tmp_path)
+    assert dict(store.snapshot(models).dictionaries["cat_id"].collect()) == {"FOOD": 0, "HOME": 1}
+
+
 def test_a_missing_global_model_is_a_clear_error(spark, shop_dir, tmp_path):
     store = ModelStore(spark, tmp_path)
     with pytest.raises(FileNotFoundError, match="no global model"):

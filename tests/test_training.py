@@ -82,9 +82,8 @@ def test_training_stops_once_patience_runs_out(spark, chain, labels, mean_label,
 
 def test_sales_that_are_all_zero_give_finite_positive_scores(spark, tmp_path):
     folder = shop.write(tmp_path, sales_wide=shop.sales_table({("S_2", "tea"): [0] * shop.DAYS}))
-    assert training.train_global_model(
-        spark, folder, settings=boosting(max_rounds=1)
-    ).toPandas().score.between(1e-9, 1e-3).all()
+    rows = training.train_global_model(spark, folder, settings=boosting(max_rounds=1)).toPandas()
+    assert rows.score.between(1e-9, 1e-3).all()
 
 
 def test_linear_model_beats_a_constant(spark, chain, mean_label, tmp_path):
@@ -95,9 +94,11 @@ def test_linear_model_beats_a_constant(spark, chain, mean_label, tmp_path):
 
 
 def test_update_adds_trees_and_keeps_the_earlier_release(spark, chain, tmp_path):
-    rows = training.update_global_model(
-        spark, chain, tmp_path, boosting(max_rounds=2)
-    ).where("split = 'valid1'").toPandas()
+    rows = (
+        training.update_global_model(spark, chain, tmp_path, boosting(max_rounds=2))
+        .where("split = 'valid1'")
+        .toPandas()
+    )
     assert tweedie(rows.label, rows.new_score) < tweedie(rows.label, rows.old_score)
     earlier, updated = (ModelStore(spark, tmp_path).load(release).nodes for release in (1, 2))
     assert_same(earlier, run_sql(chain, "FROM model_nodes"))
@@ -127,9 +128,11 @@ def test_full_run_resumes_scores_and_leaves_models_to_serve(spark, chain, mean_l
 
 def test_tuning_keeps_the_settings_with_the_lowest_error(spark, chain, tmp_path):
     grid = {"learning_rates": (0.01, 0.6), "max_leaves": (16,), "powers": (1.1, 1.5)}
-    rows = experiments.tune_boosting_settings(
-        spark, chain, tmp_path, boosting(max_rounds=2), **grid
-    ).sort("wrmsse").collect()
+    rows = (
+        experiments.tune_boosting_settings(spark, chain, tmp_path, boosting(max_rounds=2), **grid)
+        .sort("wrmsse")
+        .collect()
+    )
     assert [(row.learning_rate, row.is_best) for row in rows] == [
         (0.6, True),
         (0.6, False),
@@ -144,7 +147,10 @@ def test_reconciled_levels_add_up_and_beat_bottom_up_sums(spark, data_root, tmp_
     errors = experiments.train_for_all_levels(spark, str(data_root / "sf0.01"), tmp_path).toPandas().set_index("level")
     assert set(errors.index) == {*LEVELS, "all"} and (errors.mix_weight >= 0).all()
     assert errors.reconciled_wrmsse["all"] < errors.bottom_up_wrmsse["all"]
-    totals = Table(spark, f"{tmp_path}/levels/predictions").read().toPandas().pivot_table(
-        "predicted", "date", "level", "sum"
+    totals = (
+        Table(spark, f"{tmp_path}/levels/predictions")
+        .read()
+        .toPandas()
+        .pivot_table("predicted", "date", "level", "sum")
     )
     np.testing.assert_allclose(totals, np.repeat(totals[["total"]], len(LEVELS), axis=1))
