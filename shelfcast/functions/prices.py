@@ -9,11 +9,6 @@ from shelfcast.functions.history import total
 from shelfcast.functions.timeline import Timeline
 from shelfcast.settings import FeatureSettings
 
-# Each week's price, or else the latest one before it.
-FILLED_PRICES = (
-    "transform(prices, (price, week) -> coalesce(price, try_element_at(array_compact(slice(prices, 1, week)), -1)))"
-)
-
 
 def no_prices(timeline: Timeline) -> str:
     """SQL for the ``prices`` of a series that has none."""

@@ -1,21 +1,25 @@
 """Forecasts a batch of series day by day, each day feeding the next."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.kernels.arrow import to_lists, values
-from shelfcast.kernels.forest import Forest
+from shelfcast.kernels.arrow import to_lists
 from shelfcast.kernels.vectors import Vectorizer, day_pairs
 
 
 def forecast_batch(
-    series: pa.RecordBatch, forest: Forest, vectorizer: Vectorizer, cap: float, dated: Collection[str] | None
+    series: pa.RecordBatch,
+    score: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    vectorizer: Vectorizer,
+    cap: float,
+    dated: Collection[str] | None,
 ) -> pa.ListArray:
     """For each row, the forecasts of its ``steps`` days after its origin, the one entry in its ``days``.
 
     Args:
+        score: Given a feature matrix and the rows that its first entries belong to, returns these entries' scores.
         dated: The shared features that move with the forecast, all other calendar and price features staying as at
             the origin. With none given, all of them move.
     """
@@ -23,7 +27,7 @@ def forecast_batch(
     sales = vectorizer.sales(series, steps.max())
     # With the longest forecasts first, those still running are always the first few.
     order = np.argsort(-steps, kind="stable")
-    features, model_ids = vectorizer.vectors(series, sales, order, origins[order]), values(series["model_ids"])
+    features = vectorizer.vectors(series, sales, order, origins[order])
 
     for step in range(1, steps.max() + 1):
         rows = order[: np.count_nonzero(steps >= step)]
@@ -34,9 +38,9 @@ def forecast_batch(
         }
         vectorizer.fill(features, moving | vectorizer.of_sales(sales, rows, days))
         with np.errstate(over="ignore"):
-            units = np.expm1(np.exp(forest.margins(features, np.arange(len(rows)), model_ids[rows])))
+            units = np.expm1(score(features, rows))
         # This also overwrites what really sold after an origin in the past, before any later step can see it.
-        sales.ravel()[vectorizer.cells(sales, rows, days)] = np.minimum(units, cap)
+        sales.ravel()[vectorizer.cells(sales, rows, days)] = units.clip(0, cap)
 
     rows, offsets = np.nonzero(np.arange(steps.max()) < steps[:, None])
     return to_lists(sales.ravel()[vectorizer.cells(sales, rows, origins[rows] + offsets + 1)], steps)

@@ -4,7 +4,7 @@ A series is a few kilobytes packed and some fifty times that as daily rows. So i
 is unpacked next to the trees. The values are those of the feature table, with 0 for nulls.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,10 +97,11 @@ def day_pairs(series: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(series)), lengths(series["days"])), values(series["days"]).astype(np.intp)
 
 
-def slices(series: pa.RecordBatch, pairs: int) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``pairs`` series-days each, which bounds the size of their matrices."""
-    step = max(pairs // max(lengths(series["days"]).max(initial=0), 1), 1)
-    return (series.slice(start, step) for start in range(0, len(series), step))
+def slices(batches: Iterable[pa.RecordBatch], pairs: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Batches of series in slices of about ``pairs`` series-days each, which bounds the size of their matrices."""
+    for series in batches:
+        step = max(pairs // lengths(series["days"]).max(initial=1), 1)
+        yield from (series.slice(start, step) for start in range(0, len(series), step))
 
 
 def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DATE_FEATURES, date_features
 from shelfcast.functions.history import between, known_count, lag_features, rolling_features, total
-from shelfcast.functions.prices import FILLED_PRICES, mean_price, price_features
+from shelfcast.functions.prices import mean_price, price_features
 from shelfcast.functions.timeline import Timeline
 from shelfcast.kernels.vectors import Vectorizer
 from shelfcast.operators.dictionary import CALENDAR_LABELS, Dictionary, calendar_labels, code_names, stack_labels
 from shelfcast.operators.layout import own_stage, shuffle_partitions
-from shelfcast.operators.series import unpack
+from shelfcast.operators.series import unpack, with_filled_prices
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.schemas import EVENT_COLUMNS, SEGMENT, SERIES_LABELS, benefit_columns, quoted
 from shelfcast.sources.scratch import checkpoint
@@ -100,9 +100,8 @@ class FeatureSet:
         if dictionary is None:
             labels = label_means(series, SERIES_LABELS, last_day, calendar_labels(calendar, timeline))
             dictionary = Dictionary.number(labels)
-        series = with_group_means(dictionary.encode(series, _CODES), dictionary).selectExpr(
-            "*", f"{FILLED_PRICES} AS filled_prices", f"{mean_price(timeline, last_day)} AS mean_price"
-        )
+        series = with_filled_prices(with_group_means(dictionary.encode(series, _CODES), dictionary))
+        series = series.selectExpr("*", f"{mean_price(timeline, last_day)} AS mean_price")
         calendar = dictionary.encode(calendar.drop("d"), {name: name for name in CALENDAR_LABELS})
         calendar = calendar.withColumns({name: F.expr(sql) for name, sql in DATE_FEATURES.items()})
         return cls(series, calendar, dictionary, timeline, settings)

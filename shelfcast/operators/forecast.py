@@ -4,6 +4,7 @@ Each day needs the one before it, which no window can express. But series do not
 pass over one row per series makes all steps, whatever the horizon.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from shelfcast.functions.dates import DATE_FEATURES
 from shelfcast.functions.scores import whole_units
+from shelfcast.kernels.arrow import values
 from shelfcast.kernels.forest import Forest
 from shelfcast.kernels.recursion import forecast_batch
 from shelfcast.operators.features import FeatureSet
@@ -46,7 +48,10 @@ def forecast_series(
     vectorizer, dated = features.vectorizer(settings.horizon), None if follow_plans else list(DATE_FEATURES)
 
     def compute(series: pa.RecordBatch, forest: Forest) -> pa.Array:
-        return forecast_batch(series, forest, vectorizer, cap, dated)
+        def score(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            return np.exp(forest.margins(vectors, np.arange(len(rows)), values(series["model_ids"])[rows]))
+
+        return forecast_batch(series, score, vectorizer, cap, dated)
 
     routed = features.series if "model_id" in features.series.columns else models.route(features.series)
     starts = features.with_series(unpack(routed, timeline, timeline.last_dates(1) if origins is None else origins))

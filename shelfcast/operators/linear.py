@@ -1,17 +1,18 @@
 """A linear Tweedie model with a log link, fitted by MLlib."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfcast.operators.features import is_continuous
+from shelfcast.kernels.arrow import to_lists
+from shelfcast.kernels.vectors import slices
+from shelfcast.operators.features import FeatureSet, is_continuous
 from shelfcast.operators.layout import cached
-from shelfcast.sources.schemas import quoted
 
 # Keeps scores finite and positive on rows far outside the training data.
 _MAX_MARGIN = 30
@@ -19,23 +20,30 @@ _MAX_MARGIN = 30
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One coefficient for each of the ordered ``features``, of which the continuous ones enter as logarithms."""
+    """A ``Predictor`` with one coefficient for each of the ordered ``features``."""
 
     features: list[str]
     coefficients: list[float]
     intercept: float
 
     @classmethod
-    def fit(cls, table: DataFrame, names: Sequence[str], power: float, penalty: float = 0.01) -> "LinearModel":
-        """Fit the feature table's rows with known sales. The L2 ``penalty`` settles features that repeat each other."""
+    def fit(cls, features: FeatureSet, dates: Column, power: float, penalty: float = 0.01) -> "LinearModel":
+        """Fit the known sales on ``dates``. The L2 ``penalty`` settles features that repeat each other."""
+        vectorizer = features.vectorizer()
+
+        def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for series in slices(batches):
+                _, label, lines = vectorizer.labelled(series)
+                terms = _squash(lines.T, vectorizer.names)
+                yield pa.record_batch({"label": label, "terms": to_lists(terms.ravel(), np.full(*terms.shape))})
+
+        rows = features.for_models(dates).mapInArrow(examples, "label double, terms array<double>")
         learner = GeneralizedLinearRegression(
             family="tweedie", variancePower=power, linkPower=0.0, regParam=penalty, tol=0.01
         )
-        vector = array_to_vector(F.expr(f"array({', '.join(map(_term, names))})"))
-        examples = table.where("sales >= 0").select(F.log1p("sales").alias("label"), vector.alias("features"))
-        with cached(examples):
-            fitted = learner.fit(examples)
-        return cls(list(names), fitted.coefficients.toArray().tolist(), fitted.intercept)
+        with cached(rows.select("label", array_to_vector("terms").alias("features"))) as vectors:
+            fitted = learner.fit(vectors)
+        return cls(features.names, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> "LinearModel":
@@ -46,14 +54,14 @@ class LinearModel:
         """The model as one row, for storing."""
         return spark.createDataFrame(pa.Table.from_pylist([asdict(self)]))
 
-    def score(self, table: DataFrame) -> DataFrame:
-        """Add the model's ``score`` to rows of the feature table."""
-        terms = " + ".join(f"{weight!r}D * {_term(name)}" for name, weight in zip(self.features, self.coefficients))
-        margin = f"least(greatest({self.intercept!r}D + {terms}, -{_MAX_MARGIN}), {_MAX_MARGIN})"
-        return table.selectExpr("*", f"exp({margin}) AS score")
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        """The score of each row of feature values."""
+        margins = (_squash(rows, self.features) * self.coefficients).sum(axis=1) + self.intercept
+        return np.exp(margins.clip(-_MAX_MARGIN, _MAX_MARGIN))
 
 
-def _term(name: str) -> str:
+def _squash(rows: np.ndarray, names: list[str]) -> np.ndarray:
     """Sales span five orders of magnitude and labels are logarithms, so such features are put on that scale too."""
-    value = f"coalesce(double({quoted(name)}), 0D)"
-    return f"signum({value}) * log1p(abs({value}))" if is_continuous(name) else value
+    terms, wide = rows.copy(), list(map(is_continuous, names))
+    terms[:, wide] = np.copysign(np.log1p(np.abs(rows[:, wide])), rows[:, wide])
+    return terms

@@ -21,8 +21,6 @@ from shelfcast.sources.scratch import checkpoint, materialize
 
 # Series that share one copy of their models when these are too large to broadcast.
 SERIES_PER_MODEL_COPY = 20_000
-# Series-days whose features are in memory at once.
-_PAIRS = 20_000
 
 Kernel = Callable[[pa.RecordBatch, Forest], pa.RecordBatch]
 
@@ -42,7 +40,7 @@ def apply_models(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = Forest(*shared.value).over(names)
-        return (kernel(part, forest) for batch in batches for part in slices(batch, _PAIRS))
+        return (kernel(part, forest) for part in slices(batches))
 
     return series.mapInArrow(apply, schema)
 
@@ -61,7 +59,7 @@ def _apply_shuffled(
         if not len(rows):
             return pa.table({})
         forest = Forest.from_nodes(their_nodes.drop_columns(group)).over(names)
-        parts = (part for batch in rows.drop_columns("salt").to_batches() for part in slices(batch, _PAIRS))
+        parts = slices(rows.drop_columns("salt").to_batches())
         return pa.Table.from_batches([kernel(part, forest) for part in parts])
 
     return spread(salted, *group).groupBy(group).cogroup(copied.groupBy(group)).applyInArrow(apply, schema)

@@ -5,12 +5,14 @@ the daily panel, hundreds of times longer, is never shuffled or sorted. The cale
 a series is a unique key, so no store, item or category can overload a task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.history import sales_on
+from shelfcast.functions.literals import constant
 from shelfcast.functions.prices import no_prices
 from shelfcast.functions.timeline import Timeline
 from shelfcast.operators.layout import never_broadcast, spread
@@ -18,6 +20,8 @@ from shelfcast.sources.schemas import SERIES_KEY, SERIES_LABELS, day_columns
 
 # Array entries that are summed under one grouping key.
 _CHUNK = 16
+# A pivot tests every row against each of its columns, so a longer calendar is pivoted in runs of this many weeks.
+_WEEKS_PER_PIVOT = 80
 
 
 def pack_sales(sales_wide: DataFrame, first_day: int = 1) -> DataFrame:
@@ -26,14 +30,43 @@ def pack_sales(sales_wide: DataFrame, first_day: int = 1) -> DataFrame:
     return sales_wide.selectExpr("id", *SERIES_LABELS, f"array({', '.join(days)}) AS history")
 
 
+def pack_prices(sell_prices: DataFrame, weeks: list[int]) -> DataFrame:
+    """Per store and item, the array ``prices`` for ``weeks``. Repeated rows collapse before the shuffle."""
+    width = min(len(weeks), _WEEKS_PER_PIVOT)
+    position = F.array_position(constant(weeks, "array<bigint>"), F.col("wm_yr_wk")) - 1
+    placed = sell_prices.withColumn("position", position).selectExpr("*", f"position % {width} AS slot")
+    pivot = F.expr(
+        f"array({', '.join(f'max(sell_price) FILTER (WHERE slot = {slot})' for slot in range(width))}) AS prices"
+    )
+    if width == len(weeks):
+        return placed.groupBy(SERIES_KEY).agg(pivot)
+    runs = (
+        f"coalesce(by_run[{run}], array_repeat(double(NULL), {width}))" for run in range(math.ceil(len(weeks) / width))
+    )
+    return (
+        placed.groupBy(*SERIES_KEY, F.expr(f"position DIV {width} AS run"))
+        .agg(pivot)
+        .groupBy(SERIES_KEY)
+        .agg(F.expr("map_from_entries(collect_list((run, prices))) AS by_run"))
+        .selectExpr(*SERIES_KEY, f"slice(concat({', '.join(runs)}), 1, {len(weeks)}) AS prices")
+    )
+
+
 def with_prices(series: DataFrame, sell_prices: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add ``prices``, with one entry per calendar week. Repeated price rows collapse before the shuffle."""
-    weeks = ", ".join(f"max(sell_price) FILTER (WHERE wm_yr_wk = {week}L)" for week in timeline.weeks)
-    packed = sell_prices.groupBy(SERIES_KEY).agg(F.expr(f"array({weeks}) AS prices"))
+    """Add ``prices``, with one entry per calendar week."""
+    packed = pack_prices(sell_prices, timeline.weeks)
     joined = spread(series, *SERIES_KEY).join(never_broadcast(packed), SERIES_KEY, "left")
     return joined.selectExpr(*series.columns, f"coalesce(prices, {no_prices(timeline)}) AS prices")
 
 
+def with_filled_prices(series: DataFrame) -> DataFrame:
+    """Add ``filled_prices``, in which each price also stands for the weeks without one that follow it."""
+    starts = "filter(sequence(0, size(prices) - 1), week -> week = 0 OR prices[week] IS NOT NULL) AS starts"
+    length = "coalesce(get(starts, run + 1), size(prices)) - week"
+    runs = f"transform(starts, (week, run) -> array_repeat(prices[week], {length}))"
+    return series.selectExpr("*", starts).selectExpr(*series.columns, f"flatten({runs}) AS filled_prices")
+
+
 def unpack(series: DataFrame, timeline: Timeline, dates: Column | None = None) -> DataFrame:
     """One row per series and ``date``, with its day number ``d`` and its ``sales``.
 

@@ -12,7 +12,7 @@ from shelfcast.operators.demand import quantile_cuts, relative_prices
 from shelfcast.operators.dictionary import Dictionary, calendar_labels, code_names, stack_labels
 from shelfcast.operators.features import GROUP_MEANS, features_of_next_day, is_continuous, label_means, with_group_means
 from shelfcast.operators.panel import priced_panel
-from shelfcast.operators.series import unpack
+from shelfcast.operators.series import unpack, with_filled_prices
 from shelfcast.operators.splits import labelled_examples
 from shelfcast.plans.common import (
     load_features,
@@ -105,9 +105,8 @@ def price_features(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     inputs = Inputs(spark, data_dir)
     timeline = inputs.timeline
-    series = load_priced_series(inputs).selectExpr(
+    series = with_filled_prices(load_priced_series(inputs)).selectExpr(
         "*",
-        f"{prices.FILLED_PRICES} AS filled_prices",
         f"{prices.mean_price(timeline, timeline.days)} AS mean_price",
         f"{prices.mean_price(timeline, settings.split.train_end(timeline.days))} AS training_price",
     )

@@ -15,6 +15,8 @@ def start_session(master: str | None = None, config: Mapping[str, str] | None =
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # With many lags or long windows, a fused stage would be too large for the JVM to compile.
             "spark.sql.codegen.hugeMethodLimit": "8000",
+            # One job generates about as many classes as Spark keeps by default, and the next needs most of them again.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(config or {}),
         }
     )

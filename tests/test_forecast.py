@@ -1,13 +1,18 @@
 """Scoring, blending and forecasting, on models small enough to follow by hand."""
 
 import math
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from shelfcast.functions.scores import blend, daily_average, to_units, whole_units
 from shelfcast.operators import models as model_sets, scoring as scorer
+from shelfcast.operators.predictors import forecast_with
 from shelfcast.plans import forecasts, forecasts_sql, scoring, scoring_sql
-from shelfcast.settings import ForecastSettings, Settings
+from shelfcast.plans.common import load_features
+from shelfcast.settings import FeatureSettings, ForecastSettings, Settings
+from shelfcast.sources.inputs import Inputs
 from tests import shop
 from tests.compare import assert_same, plan_of, run_sql
 
@@ -33,6 +38,14 @@ def test_each_forecast_feeds_the_next_and_is_capped(spark, tmp_path):
     assert [(round(row.forecast, 9), row.units) for row in rows.collect()] == [(10.4, 10), (20, 20), (1, 1), (10.4, 10)]
 
 
+def test_any_predictor_can_forecast(spark, tmp_path):
+    predictor = SimpleNamespace(features=["lag_2", "unknown", "lag_1"], predict=lambda rows: np.log1p(rows @ [1, 9, 2]))
+    features = load_features(Inputs(spark, with_one_model(tmp_path, [])), FeatureSettings())
+    assert forecast_with(
+        features, predictor, ForecastSettings(horizon=4)
+    ).first().forecast == pytest.approx([10, 24, 50, 50])
+
+
 def test_a_model_without_trees_scores_its_base(spark, tmp_path):
     rows = scoring.score_global_model(spark, with_one_model(tmp_path, [], margin_of(3))).collect()
     assert [row.predicted for row in rows] == pytest.approx([3, 3])

@@ -1,13 +1,14 @@
 """The training jobs learn something that holds on days they have not seen."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
 
 from shelfcast.operators.hierarchy import LEVELS
 from shelfcast.operators.linear import LinearModel
-from shelfcast.plans import experiments, features_sql, forecasts, full_run, panel_sql, training
+from shelfcast.plans import features_sql, forecasts, full_run, levels, panel_sql, training, tuning
 from shelfcast.plans.accuracy import wrmsse_score
 from shelfcast.settings import DEFAULTS, QUICK_BOOSTING, Settings
 from shelfcast.sources.tables import Table
@@ -127,9 +128,9 @@ def test_full_run_resumes_scores_and_leaves_models_to_serve(spark, chain, mean_l
 
 
 def test_tuning_keeps_the_settings_with_the_lowest_error(spark, chain, tmp_path):
-    grid = {"learning_rates": (0.01, 0.6), "max_leaves": (16,), "powers": (1.1, 1.5)}
+    grid = product([0.01, 0.6], [16], [1.1, 1.5])
     rows = (
-        experiments.tune_boosting_settings(spark, chain, tmp_path, boosting(max_rounds=2), **grid)
+        tuning.tune_boosting_settings(spark, chain, tmp_path, boosting(max_rounds=2), grid)
         .sort("wrmsse")
         .collect()
     )
@@ -144,7 +145,7 @@ def test_tuning_keeps_the_settings_with_the_lowest_error(spark, chain, tmp_path)
 
 
 def test_reconciled_levels_add_up_and_beat_bottom_up_sums(spark, data_root, tmp_path):
-    errors = experiments.train_for_all_levels(spark, str(data_root / "sf0.01"), tmp_path).toPandas().set_index("level")
+    errors = levels.train_for_all_levels(spark, str(data_root / "sf0.01"), tmp_path).toPandas().set_index("level")
     assert set(errors.index) == {*LEVELS, "all"} and (errors.mix_weight >= 0).all()
     assert errors.reconciled_wrmsse["all"] < errors.bottom_up_wrmsse["all"]
     totals = (
