@@ -24,10 +24,10 @@ _CHUNK = 16
 _WEEKS_PER_PIVOT = 80
 
 
-def pack_sales(sales_wide: DataFrame, first_day: int = 1) -> DataFrame:
-    """``id``, the labels, and the day columns from ``first_day`` on as the array ``history``."""
-    days = day_columns(sales_wide.columns)[first_day - 1 :]
-    return sales_wide.selectExpr("id", *SERIES_LABELS, f"array({', '.join(days)}) AS history")
+def pack_sales(sales_wide: DataFrame, first_day: int = 1, last_day: int | None = None) -> DataFrame:
+    """``id``, the labels, and the day columns between two day numbers as the array ``history``."""
+    days = day_columns(sales_wide.columns)[first_day - 1 : last_day]
+    return sales_wide.selectExpr("id", *SERIES_LABELS, f"cast(array({', '.join(days)}) AS array<int>) AS history")
 
 
 def pack_prices(sell_prices: DataFrame, weeks: list[int]) -> DataFrame:

@@ -23,9 +23,9 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else new_folder(spark)
 
 
-def load_series(inputs: Inputs, first_day: int = 1) -> DataFrame:
+def load_series(inputs: Inputs, first_day: int = 1, last_day: int | None = None) -> DataFrame:
     """The packed series. They are shuffled only if the export is too small to give every core a split."""
-    series = pack_sales(inputs.sales_wide, first_day)
+    series = pack_sales(inputs.sales_wide, first_day, last_day)
     splits = inputs.size("sales_wide") // _SPLIT_BYTES
     return series if splits >= inputs.spark.sparkContext.defaultParallelism else spread(series, "id")
 

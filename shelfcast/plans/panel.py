@@ -1,9 +1,11 @@
 """The daily panel and its splits."""
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import together
 from shelfcast.operators.models import FIRST_MEMBER
 from shelfcast.operators.panel import (
     missing_prices,
@@ -14,7 +16,7 @@ from shelfcast.operators.panel import (
     with_calendar,
 )
 from shelfcast.operators.series import pack_sales, unpack, with_prices
-from shelfcast.operators.splits import segment_status, split_name, summarize_splits
+from shelfcast.operators.splits import segment_status, split_days, summarize_splits
 from shelfcast.plans.common import load_priced_series, load_series, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
@@ -56,11 +58,21 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store daily sales as a training set and two validation sets, each a partition that can be read alone."""
-    inputs = Inputs(spark, data_dir)
-    split = f"{split_name(inputs.days, settings.split)} AS split"
-    rows = unpack(load_series(inputs), inputs.timeline).selectExpr("id", "date", "sales", split)
-    return Table(spark, f"{output_folder(spark, out_dir)}/splits", partition_by="split").replace(rows).read()
+    """Store daily sales as a training set and two validation sets, each a table of its own under ``splits``.
+
+    Each set is made from just its own day columns, so no rows have to be sorted into sets.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    timeline = inputs.timeline
+
+    def store(name: str, days: range) -> DataFrame:
+        series = load_series(inputs, days.start, days.stop - 1)
+        rows = unpack(series, timeline.with_history(days.stop - 1).tail(len(days)))
+        table = Table(spark, f"{folder}/splits/{name}")
+        return table.replace(rows.selectExpr("id", "date", "sales", f"'{name}' AS split")).read()
+
+    splits = split_days(timeline.days, settings.split)
+    return reduce(DataFrame.union, together(spark, *(partial(store, name, days) for name, days in splits.items())))
 
 
 def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -58,6 +58,10 @@ class Table:
         written = (f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data"))
         return [folder for folder in written if not any(used.startswith(folder) for used in current)]
 
+    def partitions(self, version: int | None = None) -> list[str]:
+        """Sorted names of the partitions with rows, now or at an earlier version."""
+        return sorted(self._state(version or self.version())["folders"])
+
     def changed_since(self, version: int) -> list[str]:
         """Sorted partitions that were written after ``version``."""
         before, now = self._state(version)["folders"], self._state(self.version())["folders"]

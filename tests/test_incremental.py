@@ -32,7 +32,7 @@ def faulty(folder):
     ("job", "table", "sql"),
     [
         (feed.merge_sales_feed, "panel", feed_sql.MERGED_PANEL),
-        (feed.refresh_feature_table, "features/rows", feed_sql.REFRESHED_FEATURES),
+        (feed.refresh_feature_table, "features/refreshed_rows", feed_sql.REFRESHED_FEATURES),
     ],
     ids=["panel", "features"],
 )
@@ -40,7 +40,8 @@ def test_stored_tables_take_reports_in_batches(spark, tmp_path, job, table, sql)
     folder, out = shop.write(tmp_path / "in", sales_feed=None), tmp_path / "out"
     stored = Table(spark, f"{out}/{table}")
     shop.deliver(folder, "sales_feed", FIRST)
-    earlier = job(spark, folder, out).toArrow()
+    assert_same(job(spark, folder, out), run_sql(folder, sql))
+    earlier = stored.read().toArrow()
 
     shop.deliver(folder, "sales_feed", SECOND)
     with stopped_before_commit(table):

@@ -60,7 +60,7 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
 
 def test_each_split_can_be_read_alone(spark, shop_dir, tmp_path):
     temporal_split(spark, shop_dir, tmp_path)
-    valid1 = Table(spark, f"{tmp_path}/splits").read(["valid1"])
+    valid1 = Table(spark, f"{tmp_path}/splits/valid1").read()
     assert valid1.count() == 28 * len(shop.SERIES) and all("valid1" in path for path in valid1.inputFiles())
 
 
