@@ -1 +1,4 @@
-"""NumPy steps that run inside tasks, on one Arrow batch at a time."""
+"""NumPy steps that run inside tasks, on one Arrow batch at a time.
+
+They are pickled into each job with everything that they refer to, so they import nothing that touches Spark.
+"""

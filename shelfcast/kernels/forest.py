@@ -74,9 +74,17 @@ class Forest(NamedTuple):
         threshold = np.where(column < 0, np.where(self.threshold >= 0, np.inf, -np.inf), self.threshold)
         return self._replace(names=names, column=np.maximum(column, 0), threshold=threshold)
 
+    def positions(self, model_ids: np.ndarray) -> np.ndarray:
+        """Where these models lie in the arrays that have one entry per model."""
+        models = np.searchsorted(self.model_ids, model_ids)
+        unknown = model_ids[self.model_ids.take(models, mode="clip") != model_ids]
+        if len(unknown):
+            raise ValueError(f"there is no model {unknown[0]}")
+        return models
+
     def margins(self, features: np.ndarray, rows: np.ndarray, model_ids: np.ndarray) -> np.ndarray:
         """Base score plus the leaf values reached, for each pair of a row and a model. ``features`` has a line each."""
-        models = np.searchsorted(self.model_ids, model_ids)
+        models = self.positions(model_ids)
         margins = self.base_scores[models]
         for pairs, leaf_values in self.walk(features, rows, models):
             margins[pairs] += leaf_values.sum(axis=1)

@@ -1,67 +1,51 @@
-"""A linear Tweedie model with a log link, fitted by MLlib."""
+"""A linear Tweedie model, fitted by MLlib."""
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 
 from shelfcast.kernels.arrow import to_lists
+from shelfcast.kernels.linear import LinearModel, squash
 from shelfcast.kernels.vectors import slices
 from shelfcast.operators.features import FeatureSet, is_continuous
 from shelfcast.operators.layout import cached
+from shelfcast.sources.tables import Table
 
-# Keeps scores finite and positive on rows far outside the training data.
-_MAX_MARGIN = 30
 
+def fit_linear(features: FeatureSet, dates: Column, power: float, penalty: float = 0.01) -> LinearModel:
+    """Fit the known sales on ``dates``. The L2 ``penalty`` settles features that repeat each other.
 
-@dataclass(frozen=True)
-class LinearModel:
-    """A ``Predictor`` with one coefficient for each of the ordered ``features``."""
+    Sales span five orders of magnitude and labels are logarithms, so continuous features are put on that scale too.
+    """
+    vectorizer, logarithmic = features.vectorizer(), list(map(is_continuous, features.names))
 
-    features: list[str]
-    coefficients: list[float]
-    intercept: float
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for series in slices(batches):
+            _, label, lines = vectorizer.labelled(series)
+            terms = squash(lines.T, logarithmic)
+            yield pa.record_batch({"label": label, "terms": to_lists(terms.ravel(), np.full(*terms.shape))})
 
-    @classmethod
-    def fit(cls, features: FeatureSet, dates: Column, power: float, penalty: float = 0.01) -> "LinearModel":
-        """Fit the known sales on ``dates``. The L2 ``penalty`` settles features that repeat each other."""
-        vectorizer = features.vectorizer()
+    rows = features.for_models(dates).mapInArrow(examples, "label double, terms array<double>")
+    learner = GeneralizedLinearRegression(
+        family="tweedie", variancePower=power, linkPower=0.0, regParam=penalty, tol=0.01
+    )
+    with cached(rows.select("label", array_to_vector("terms").alias("features"))) as vectors:
+        if not vectors.count():
+            raise ValueError("there are no known sales on the training days")
+        fitted = learner.fit(vectors)
+    return LinearModel(features.names, logarithmic, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
-        def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for series in slices(batches):
-                _, label, lines = vectorizer.labelled(series)
-                terms = _squash(lines.T, vectorizer.names)
-                yield pa.record_batch({"label": label, "terms": to_lists(terms.ravel(), np.full(*terms.shape))})
 
-        rows = features.for_models(dates).mapInArrow(examples, "label double, terms array<double>")
-        learner = GeneralizedLinearRegression(
-            family="tweedie", variancePower=power, linkPower=0.0, regParam=penalty, tol=0.01
-        )
-        with cached(rows.select("label", array_to_vector("terms").alias("features"))) as vectors:
-            fitted = learner.fit(vectors)
-        return cls(features.names, fitted.coefficients.toArray().tolist(), fitted.intercept)
+def save_linear(model: LinearModel, table: Table) -> None:
+    """Store the model, with its ordered feature names, as the table's one row."""
+    table.replace(table.spark.createDataFrame(pa.Table.from_pylist([asdict(model)])))
 
-    @classmethod
-    def from_frame(cls, frame: DataFrame) -> "LinearModel":
-        """The model that ``to_frame`` described."""
-        return cls(**frame.first().asDict())
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The model as one row, for storing."""
-        return spark.createDataFrame(pa.Table.from_pylist([asdict(self)]))
-
-    def predict(self, rows: np.ndarray) -> np.ndarray:
-        """The score of each row of feature values."""
-        margins = (_squash(rows, self.features) * self.coefficients).sum(axis=1) + self.intercept
-        return np.exp(margins.clip(-_MAX_MARGIN, _MAX_MARGIN))
-
-
-def _squash(rows: np.ndarray, names: list[str]) -> np.ndarray:
-    """Sales span five orders of magnitude and labels are logarithms, so such features are put on that scale too."""
-    terms, wide = rows.copy(), list(map(is_continuous, names))
-    terms[:, wide] = np.copysign(np.log1p(np.abs(rows[:, wide])), rows[:, wide])
-    return terms
+def load_linear(table: Table) -> LinearModel:
+    """The model that ``save_linear`` stored."""
+    return LinearModel(**table.read().first().asDict())

@@ -145,7 +145,7 @@ def loss_by_round(features: FeatureSet, models: ModelSet, dates: Column, power:
         known, labels, vectors = vectorizer.labelled(series)
         model_ids = series["model_ids"].take(day_pairs(series)[0][known])
         entries = np.repeat(np.arange(len(labels)), lengths(model_ids))
-        chosen = np.searchsorted(forest.model_ids, values(model_ids))
+        chosen = forest.positions(values(model_ids))
         losses = np.zeros(forest.tree_counts.sum())
         for pairs, leaf_values in forest.walk(vectors, entries, chosen):
             margins = forest.base_scores[chosen[pairs], None] + leaf_values.cumsum(axis=1)

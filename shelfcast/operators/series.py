@@ -1,8 +1,8 @@
 """Packed series: one row per series, with its days and weeks in arrays.
 
 Everything that needs a shuffle happens on these rows. Only then are they unpacked into one row per day, so
-the daily panel, hundreds of times longer, is never shuffled or sorted. The calendar bounds the arrays, and
-a series is a unique key, so no store, item or category can overload a task.
+features need no shuffle or sort of the daily panel, which is hundreds of times longer. The calendar bounds the
+arrays, and a series is a unique key, so no store, item or category can overload a task.
 """
 
 import math

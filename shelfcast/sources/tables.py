@@ -7,6 +7,7 @@ and a job may read the table that it replaces. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 
+# Most folders per partition, which keeps frequent small appends from slowing every read.
+MAX_FOLDERS = 64
+
 _PARTITION = "part"
 
 
@@ -36,8 +40,11 @@ class Table:
 
     def version(self) -> int:
         """Number of changes so far; 0 if the table does not exist."""
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        # Commits are numbered without gaps. A stream makes many thousands, so they are searched and not listed.
+        beyond = 1
+        while not self._is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_unused) - 1
 
     def properties(self, version: int | None = None) -> dict[str, Any]:
         """What the writers recorded about the rows, now or at an earlier version."""
@@ -91,11 +98,14 @@ class Table:
         return self._commit(version, frame, state["folders"] | self._write(frame), state["properties"] | properties)
 
     def append(self, frame: DataFrame, **properties: Any) -> "Table":
-        """Add the rows of ``frame``."""
+        """Add the rows of ``frame``. A partition that has come to lie in many folders is rewritten as one."""
         version = self.version()
         state = self._state(version)
-        grown = {name: state["folders"].get(name, []) + added for name, added in self._write(frame).items()}
-        return self._commit(version, frame, state["folders"] | grown, state["properties"] | properties)
+        kept = {name: folders for name, folders in state["folders"].items() if len(folders) < MAX_FOLDERS}
+        if crowded := state["folders"].keys() - kept.keys():
+            frame = frame.unionByName(self.read(crowded, version))
+        grown = {name: kept.get(name, []) + added for name, added in self._write(frame).items()}
+        return self._commit(version, frame, kept | grown, state["properties"] | properties)
 
     def unseen(self, frame: DataFrame, key: str) -> DataFrame:
         """The rows of ``frame`` whose ``key`` is not in their partition yet."""
@@ -135,6 +145,9 @@ class Table:
         files.publish_text(self.spark, self._commit_file(after + 1), json.dumps(state))
         return self
 
+    def _is_unused(self, version: int) -> bool:
+        return not files.exists(self.spark, self._commit_file(version))
+
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 

@@ -1,5 +1,6 @@
 """The session and the data that the tests share."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -11,15 +12,15 @@ from tests import shop
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
-        },
-    )
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster that lacks it.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = start_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -27,7 +28,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample chain at several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ["TEST_DATA_DIR"]).absolute()
 
 
 @pytest.fixture(scope="session")

@@ -40,6 +40,15 @@ def test_rows_are_appended_once(spark, tmp_path):
     assert ids(table.read()) == list(range(5))
 
 
+def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.tables.MAX_FOLDERS", 3)
+    table = Table(spark, str(tmp_path), "id > 0")
+    for number in range(9):
+        assert table.version() == number
+        assert len(table.append(spark.range(number, number + 1)).folders()) <= 4
+    assert ids(table.read()) == list(range(9))
+
+
 def test_an_interrupted_write_is_never_read(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/plan")
     with stopped_before_commit("plan"):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shelfcast.operators.hierarchy import LEVELS
-from shelfcast.operators.linear import LinearModel
+from shelfcast.operators.linear import load_linear
 from shelfcast.plans import features_sql, forecasts, full_run, levels, panel_sql, training, tuning
 from shelfcast.plans.accuracy import wrmsse_score
 from shelfcast.settings import DEFAULTS, QUICK_BOOSTING, Settings
@@ -87,10 +87,18 @@ def test_sales_that_are_all_zero_give_finite_positive_scores(spark, tmp_path):
     assert rows.score.between(1e-9, 1e-3).all()
 
 
+@pytest.mark.parametrize("job", [training.train_global_model, training.train_tweedie_regression])
+def test_without_known_sales_no_model_is_released(spark, tmp_path, job):
+    folder = shop.write(tmp_path / "in", sales_wide=shop.sales_table({("S_2", "tea"): [None] * shop.DAYS}))
+    with pytest.raises(ValueError, match="no known sales"):
+        job(spark, folder, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_linear_model_beats_a_constant(spark, chain, mean_label, tmp_path):
     rows = training.train_tweedie_regression(spark, chain, tmp_path).where("split = 'valid2'").toPandas()
     assert tweedie(rows.label, rows.score) <= 0.99 * tweedie(rows.label, mean_label)
-    saved = LinearModel.from_frame(Table(spark, f"{tmp_path}/linear_model").read())
+    saved = load_linear(Table(spark, f"{tmp_path}/linear_model"))
     assert saved.features == sorted(features_sql.FEATURE_NAMES) and len(saved.coefficients) == 48
 
 
