@@ -62,11 +62,15 @@ class ModelSet:
 
     def route_local(self, series: DataFrame) -> DataFrame:
         """Add ``local_ids``: the models of the row's segment in member order, which may be none."""
-        members = self.models.where(f"member != {GLOBAL_MEMBER}").groupBy(SEGMENT)
-        local = members.agg(F.expr("sort_array(collect_list(struct(member, model_id))).model_id AS local_ids"))
-        return series.join(local, SEGMENT, "left").selectExpr(
-            *series.columns, "coalesce(local_ids, array()) AS local_ids"
+        # Spark splits a hot key only if no aggregation shares the join's shuffle, hence the key of its own.
+        local = (
+            self.models.where(f"member != {GLOBAL_MEMBER}")
+            .groupBy(F.struct(*SEGMENT).alias("segment"))
+            .agg(F.expr("sort_array(collect_list(struct(member, model_id))).model_id AS local_ids"))
+            .select("segment.*", "local_ids")
         )
+        joined = series.join(local, SEGMENT, "left")
+        return joined.selectExpr(*series.columns, "coalesce(local_ids, array()) AS local_ids")
 
     def route_all(self, series: DataFrame) -> DataFrame:
         """Add ``model_ids``: the global model, then the models of the row's segment."""

@@ -18,7 +18,7 @@ def priced_panel(series: DataFrame, timeline: Timeline, dates: Column | None = N
 
 
 def with_calendar(rows: DataFrame, calendar: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the calendar's columns by ``date``. Its ``d``, the day's name, replaces the day number."""
+    """Add the columns of the calendar whose size ``timeline`` has checked. Its ``d`` replaces the day number."""
     bounded = calendar.where(f"date BETWEEN DATE'{timeline.first_date}' AND DATE'{timeline.calendar_end}'")
     return rows.drop("d").join(F.broadcast(bounded), "date", "left")
 

@@ -7,11 +7,19 @@ import pytest
 
 from shelfcast.operators.feed import check_reports
 from shelfcast.operators.layout import salted_join
+from shelfcast.operators.reports import answer_requests
+from shelfcast.operators.requests import check_requests, describe_context, selected_series, series_selections
 from shelfcast.operators.series import sum_arrays
 from shelfcast.plans import accuracy, features, forecasts, hierarchy, panel
+from shelfcast.plans.common import load_models, models_and_features
+from shelfcast.settings import DEFAULTS
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.scratch import checkpoint
+from tests import shop
 from tests.compare import plan_of
 
+HOT = 10_000
+
 
 @pytest.mark.parametrize(
     "job", [panel.build_daily_panel, features.rolling_features, features.price_features, features.training_matrix]
@@ -57,22 +65,50 @@ def test_a_salted_join_shares_a_hot_key_out(spark, unmerged_partitions):
     assert found.task.value_counts().max() < 2000
 
 
-def test_reports_of_a_hot_series_are_split_over_tasks(spark, shop_dir, configure):
+@pytest.fixture
+def nothing_is_small(configure):
+    """Makes Spark treat test tables as it would huge ones: no broadcasts, and a few kilobytes count as skew."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+def was_split(frame, rows: int) -> bool:
+    assert len(frame.toArrow()) == rows
+    return "skew=true" in plan_of(frame)
+
+
+def test_reports_of_a_hot_series_are_split_over_tasks(spark, shop_dir, nothing_is_small):
     inputs = Inputs(spark, shop_dir)
-    feed = spark.range(30_000).selectExpr(
-        "id AS report_id",
-        "'S_2' AS store_id",
-        "if(id % 5 = 0, string(id), 'tea') AS item_id",
-        "DATE'2016-01-01' AS date",
-        "1 AS sales",
+    feed = checkpoint(
+        spark.range(HOT).selectExpr(
+            "id AS report_id", "'S_2' AS store_id", "'tea' AS item_id", "DATE'2016-01-01' AS date", "1 AS sales"
+        )
+    )
+    assert was_split(check_reports(feed, inputs.sales_wide, inputs.timeline), HOT)
+
+
+def test_series_of_a_hot_segment_are_split_over_tasks(spark, shop_dir, nothing_is_small):
+    models = load_models(Inputs(spark, shop_dir), DEFAULTS)
+    labels = ("'S_2' AS store_id", "'FOOD' AS cat_id", "'DRINK' AS dept_id", "string(id) AS item_id")
+    series = checkpoint(spark.range(HOT).selectExpr("string(id) AS id", *labels))
+    assert was_split(models.route(series), HOT) and was_split(models.route_all(series), HOT)
+    whole_segment = series_selections(series).where("coalesce(selection.dept_id, selection.item_id) IS NULL")
+    assert was_split(selected_series(series, checkpoint(whole_segment.groupBy("selection").count())), HOT)
+
+
+def test_requests_with_a_hot_body_are_split_over_tasks(spark, shop_dir, nothing_is_small):
+    models, packed = models_and_features(Inputs(spark, shop_dir), DEFAULTS)
+    requests = checkpoint(
+        spark.range(HOT).selectExpr("id AS request_id", "now() AS received_at", f"'{shop.body()}' AS body")
     )
-    checked = check_reports(feed, inputs.sales_wide, inputs.timeline)
-    assert len(checked.toArrow()) == 30_000 and "skew=true" in plan_of(checked)
+    checked = check_requests(requests, packed.series, packed.dictionary, packed.timeline, DEFAULTS.forecast)
+    assert was_split(checked, HOT)
+    assert was_split(describe_context(checkpoint(checked), packed.series, packed.timeline, DEFAULTS.forecast), HOT)
+    assert was_split(answer_requests(requests, packed, models, DEFAULTS.forecast), HOT)
