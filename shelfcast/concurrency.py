@@ -8,8 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """The results of ``actions``, in order. Small reads and writes leave most cores idle when they take turns."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        return tuple(action.result() for action in running)

@@ -1,8 +1,9 @@
 """Sets of tree models, and which of them applies to which series."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
@@ -22,37 +23,26 @@ MAX_BROADCAST_NODES = 2_000_000
 
 
 @dataclass(frozen=True)
-class ModelSet:
-    """A global model and the models of some segments, a segment being one store and category.
+class ModelIndex:
+    """Which models there are: a global one, and those of some segments, a segment being one store and category.
 
     Attributes:
         models: One row per model, as in ``saved_models``.
-        nodes: One row per tree node, as in ``model_nodes``.
     """
 
     models: DataFrame
-    nodes: DataFrame
 
     @cached_property
     def global_model(self) -> Row:
-        """``model_id`` and ``features`` of the global model."""
+        """``model_id`` and ``features`` of the global model. It is an error if there is none."""
         found = self.only(GLOBAL_MEMBER).models.select("model_id", "features").take(2)
         if len(found) != 1:
             raise ValueError("the global model is missing" if not found else "there is more than one global model")
         return found[0]
 
-    def loaded(self) -> "ModelSet":
-        """This set, ready for scoring. It is an error if it lacks its global model."""
-        log.info(
-            "Global model %d; trees are %s",
-            self.global_model.model_id,
-            "broadcast" if self.shared_forest else "shuffled",
-        )
-        return self
-
-    def only(self, *members: int) -> "ModelSet":
+    def only(self, *members: int) -> Self:
         """The models with these member numbers."""
-        return ModelSet(self.models.where(f"member IN ({', '.join(map(str, members))})"), self.nodes)
+        return replace(self, models=self.models.where(f"member IN ({', '.join(map(str, members))})"))
 
     def route(self, series: DataFrame) -> DataFrame:
         """Add ``model_id``: the first model of the row's segment, or else the global model."""
@@ -77,6 +67,23 @@ class ModelSet:
         model_ids = f"concat(array({self.global_model.model_id}L), local_ids) AS model_ids"
         return self.route_local(series).selectExpr(*series.columns, model_ids)
 
+
+@dataclass(frozen=True)
+class ModelSet(ModelIndex):
+    """Models with their trees.
+
+    Attributes:
+        nodes: One row per tree node, as in ``model_nodes``.
+    """
+
+    nodes: DataFrame
+
+    def loaded(self) -> Self:
+        """This set, ready for scoring. It is an error if it lacks its global model."""
+        model_id = self.global_model.model_id
+        log.info("Global model %d; trees are %s", model_id, "broadcast" if self.shared_forest else "shuffled")
+        return self
+
     @property
     def named_nodes(self) -> DataFrame:
         """The nodes with the name of their ``feature``. A model without trees gets a leaf that adds nothing."""

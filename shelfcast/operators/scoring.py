@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from shelfcast.functions.history import sales_on
+from shelfcast.functions.literals import constant
 from shelfcast.functions.scores import local_score, to_units
 from shelfcast.kernels.arrow import lengths, to_lists, values
 from shelfcast.kernels.forest import Forest
@@ -16,7 +17,8 @@ from shelfcast.kernels.tweedie import tweedie_loss
 from shelfcast.kernels.vectors import day_pairs, slices
 from shelfcast.operators.features import VECTOR_INPUTS, FeatureSet
 from shelfcast.operators.layout import never_broadcast, spread
-from shelfcast.operators.models import ModelSet
+from shelfcast.operators.models import ModelIndex, ModelSet
+from shelfcast.sources.schemas import quoted
 from shelfcast.sources.scratch import checkpoint, materialize
 
 # Series that share one copy of their models when these are too large to broadcast.
@@ -160,3 +162,24 @@ def loss_by_round(features: FeatureSet, models: ModelSet, dates: Column, power:
     schema = "model_id bigint, round int, rows bigint, loss double"
     sums = apply_models(features.for_models(dates), models, features.names, kernel, schema).groupBy("model_id", "round")
     return sums.agg(F.expr("sum(rows) AS row_count"), F.expr("sum(loss) / sum(rows) AS loss"))
+
+
+def model_inputs(features: FeatureSet, models: ModelIndex, dates: Column) -> DataFrame:
+    """Per series, date and model that applies, its ``feature_values``, and how many are 0 for being null or absent."""
+    values = f"array({', '.join(f'double({quoted(name)})' for name in features.columns)}) AS row_values"
+    known = constant({name: position for position, name in enumerate(features.columns)}, "map<string, int>")
+    positions = F.transform("features", lambda name: F.try_element_at(known, name))
+    return (
+        features.with_series(models.route_all(features.series))
+        .table(dates, "model_ids")
+        .selectExpr("id", "date", values, "explode(model_ids) AS model_id")
+        .join(models.models.select("model_id", positions.alias("positions")), "model_id", "left")
+        .selectExpr(
+            "id",
+            "model_id",
+            "date",
+            "transform(positions, at -> coalesce(get(row_values, at), 0D)) AS feature_values",
+            "size(filter(positions, at -> at IS NOT NULL AND get(row_values, at) IS NULL)) AS null_count",
+            "size(filter(positions, at -> at IS NULL)) AS absent_count",
+        )
+    )

@@ -6,7 +6,7 @@ from shelfcast.concurrency import together
 from shelfcast.operators.dictionary import Dictionary
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.layout import spread
-from shelfcast.operators.models import ModelSet
+from shelfcast.operators.models import ModelIndex, ModelSet
 from shelfcast.operators.series import pack_sales, with_prices
 from shelfcast.settings import FeatureSettings, Settings
 from shelfcast.sources.inputs import RAW_TABLES, Inputs
@@ -60,33 +60,40 @@ def load_models(inputs: Inputs, settings: Settings) -> ModelSet:
     """The models to apply: the latest that were trained into ``settings.model_dir``, or else those with the inputs."""
     if settings.model_dir:
         return ModelStore(inputs.spark, settings.model_dir).load()
-    return ModelSet(*together(inputs.spark, lambda: inputs.read("saved_models"), lambda: inputs.read("model_nodes")))
+    tables = together(inputs.spark, lambda: inputs.read("saved_models"), lambda: inputs.read("model_nodes"))
+    return ModelSet(*tables).loaded()
 
 
-def models_and_features(inputs: Inputs, settings: Settings) -> tuple[ModelSet, FeatureSet]:
-    """The models, ready for scoring, and the features of the raw tables as these models know them."""
-    trained, known = _as_trained(inputs, settings)
-    models, features = together(
-        inputs.spark,
-        lambda: load_models(inputs, settings).loaded(),
-        lambda: load_features(inputs, known, trained and trained.dictionary()),
-    )
-    return models, features
+def load_model_index(inputs: Inputs, settings: Settings) -> ModelIndex:
+    """As ``load_models``, for jobs that need no trees."""
+    if settings.model_dir:
+        return ModelStore(inputs.spark, settings.model_dir).load(need_global=False)
+    return ModelIndex(inputs.read("saved_models"))
 
 
-def models_and_store(inputs: Inputs, folder: str, settings: Settings) -> tuple[ModelSet, FeatureStore]:
-    """As ``models_and_features``, with the features kept in ``folder``."""
-    trained, known = _as_trained(inputs, settings)
-    models, store = together(
-        inputs.spark,
-        lambda: load_models(inputs, settings).loaded(),
-        lambda: stored_features(inputs, folder, known, trained=trained),
-    )
-    return models, store
+def serving_features(inputs: Inputs, settings: Settings) -> FeatureSet:
+    """The features of the raw tables as the models to apply know them."""
+    if not settings.model_dir:
+        return load_features(inputs, settings.features)
+    trained = ModelStore(inputs.spark, settings.model_dir)
+    return load_features(inputs, trained.feature_settings(), trained.dictionary())
 
 
-def _as_trained(inputs: Inputs, settings: Settings) -> tuple[ModelStore | None, FeatureSettings]:
+def serving_store(inputs: Inputs, folder: str, settings: Settings) -> FeatureStore:
+    """The ``serving_features``, kept in ``folder``."""
     if not settings.model_dir:
-        return None, settings.features
+        return stored_features(inputs, folder, settings.features)
     trained = ModelStore(inputs.spark, settings.model_dir)
-    return trained, trained.feature_settings()
+    return stored_features(inputs, folder, trained.feature_settings(), trained=trained)
+
+
+def models_and_features(inputs: Inputs, settings: Settings) -> tuple[ModelSet, FeatureSet]:
+    """``load_models`` and ``serving_features``, side by side."""
+    return together(inputs.spark, lambda: load_models(inputs, settings), lambda: serving_features(inputs, settings))
+
+
+def models_and_store(inputs: Inputs, folder: str, settings: Settings) -> tuple[ModelSet, FeatureStore]:
+    """``load_models`` and ``serving_store``, side by side."""
+    return together(
+        inputs.spark, lambda: load_models(inputs, settings), lambda: serving_store(inputs, folder, settings)
+    )

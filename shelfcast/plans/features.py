@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import history, prices
 from shelfcast.functions.dates import date_features, long_label
-from shelfcast.functions.literals import constant
 from shelfcast.operators.demand import quantile_cuts, relative_prices
 from shelfcast.operators.dictionary import Dictionary, calendar_labels, code_names, stack_labels
 from shelfcast.operators.features import GROUP_MEANS, features_of_next_day, is_continuous, label_means, with_group_means
 from shelfcast.operators.panel import priced_panel
+from shelfcast.operators.scoring import model_inputs
 from shelfcast.operators.series import unpack, with_filled_prices
 from shelfcast.operators.splits import labelled_examples
 from shelfcast.plans.common import (
     load_features,
+    load_model_index,
     load_priced_series,
     load_series,
-    models_and_features,
-    models_and_store,
     output_folder,
+    serving_features,
+    serving_store,
     stored_features,
 )
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.schemas import SERIES_KEY, SERIES_LABELS, quoted
+from shelfcast.sources.schemas import SERIES_KEY, SERIES_LABELS
 from shelfcast.sources.tables import Table
 
 # The models' lags, and three weeks back.
@@ -52,7 +53,8 @@ def serving_snapshot(
     The table is built first if ``out_dir`` has none that fits. A server that must not build calls
     ``FeatureStore.snapshot`` itself, which also gives it the store, category and item codes.
     """
-    models, store = models_and_store(Inputs(spark, data_dir), output_folder(spark, out_dir), settings)
+    inputs = Inputs(spark, data_dir)
+    models, store = load_model_index(inputs, settings), serving_store(inputs, output_folder(spark, out_dir), settings)
     store.unpack()
     return store.snapshot(models).rows
 
@@ -170,24 +172,9 @@ def latest_row(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def align_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' latest features in the order of every model that applies to it, with 0 for null or absent ones."""
-    models, features = models_and_features(Inputs(spark, data_dir), settings)
-    routed = features.with_series(models.route_all(features.series))
-    values = f"array({', '.join(f'double({quoted(name)})' for name in features.columns)}) AS row_values"
-    latest = routed.table(features.timeline.last_dates(1), "model_ids").selectExpr(
-        "id", "date", values, "explode(model_ids) AS model_id"
-    )
-    known = constant({name: position for position, name in enumerate(features.columns)}, "map<string, int>")
-    layouts = models.models.select(
-        "model_id", F.transform("features", lambda name: F.try_element_at(known, name)).alias("positions")
-    )
-    return latest.join(layouts, "model_id", "left").selectExpr(
-        "id",
-        "model_id",
-        "date",
-        "transform(positions, at -> coalesce(get(row_values, at), 0D)) AS feature_values",
-        "size(filter(positions, at -> at IS NOT NULL AND get(row_values, at) IS NULL)) AS null_count",
-        "size(filter(positions, at -> at IS NULL)) AS absent_count",
-    )
+    inputs = Inputs(spark, data_dir)
+    models, features = load_model_index(inputs, settings), serving_features(inputs, settings)
+    return model_inputs(features, models, features.timeline.last_dates(1))
 
 
 def next_step_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

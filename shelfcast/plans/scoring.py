@@ -7,7 +7,7 @@ from shelfcast.functions.scores import blend
 from shelfcast.operators.models import FIRST_MEMBER, SECOND_MEMBER
 from shelfcast.operators.scoring import by_model, ensemble_scores, global_scores, loss_by_round, score
 from shelfcast.operators.splits import split_days
-from shelfcast.plans.common import load_models, models_and_features, output_folder
+from shelfcast.plans.common import load_model_index, models_and_features, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SEGMENT
@@ -48,7 +48,7 @@ def blend_predictions(spark: SparkSession, data_dir: str, settings: Settings = D
 def route_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which model forecasts each segment: its own or the global one. Models without series are ``unused``."""
     inputs = Inputs(spark, data_dir)
-    models = load_models(inputs, settings)
+    models = load_model_index(inputs, settings)
     listed = inputs.sales_wide.select(*SEGMENT, "id")
     modelled = models.only(FIRST_MEMBER).models.select(SEGMENT).dropna()
     segments = (
