@@ -6,6 +6,8 @@ import numpy as np
 
 # Keeps scores finite and positive on rows far outside the training data.
 _MAX_MARGIN = 30
+# Added before the outer logarithm, so that a day without sales stays finite.
+_SMALL_LABEL = 0.1
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class LinearModel:
 
 
 def squash(rows: np.ndarray, columns: list[bool]) -> np.ndarray:
-    """``rows`` with signed logarithms in the marked columns."""
+    """Put the marked columns on the scale of margins, which are logarithms of labels that are logarithms of sales."""
     terms = rows.copy()
-    terms[:, columns] = np.copysign(np.log1p(np.abs(rows[:, columns])), rows[:, columns])
+    terms[:, columns] = np.copysign(np.log1p(np.log1p(np.abs(rows[:, columns])) / _SMALL_LABEL), rows[:, columns])
     return terms

@@ -16,18 +16,20 @@ from shelfcast.operators.features import FeatureSet, is_continuous
 from shelfcast.operators.layout import cached
 from shelfcast.sources.tables import Table
 
+# Features that count time. A line through them runs on past the training days, so they get no weight; the seasons
+# still enter through their sines and cosines.
+_COUNTERS = ("d", "wm_yr_wk", "year", "month", "weekofyear")
 
-def fit_linear(features: FeatureSet, dates: Column, power: float, penalty: float = 0.01) -> LinearModel:
-    """Fit the known sales on ``dates``. The L2 ``penalty`` settles features that repeat each other.
 
-    Sales span five orders of magnitude and labels are logarithms, so continuous features are put on that scale too.
-    """
+def fit_linear(features: FeatureSet, dates: Column, power: float, penalty: float = 0.01) -> LinearModel:
+    """Fit the known sales on ``dates``. The L2 ``penalty`` settles features that repeat each other."""
     vectorizer, logarithmic = features.vectorizer(), list(map(is_continuous, features.names))
+    is_fitted = [name not in _COUNTERS for name in features.names]
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for series in slices(batches):
             _, label, lines = vectorizer.labelled(series)
-            terms = squash(lines.T, logarithmic)
+            terms = squash(lines.T, logarithmic)[:, is_fitted]
             yield pa.record_batch({"label": label, "terms": to_lists(terms.ravel(), np.full(*terms.shape))})
 
     rows = features.for_models(dates).mapInArrow(examples, "label double, terms array<double>")
@@ -38,7 +40,9 @@ def fit_linear(features: FeatureSet, dates: Column, power: float, penalty: float
         if not vectors.count():
             raise ValueError("there are no known sales on the training days")
         fitted = learner.fit(vectors)
-    return LinearModel(features.names, logarithmic, fitted.coefficients.toArray().tolist(), fitted.intercept)
+    coefficients = np.zeros(len(is_fitted))
+    coefficients[is_fitted] = fitted.coefficients.toArray()
+    return LinearModel(features.names, logarithmic, coefficients.tolist(), fitted.intercept)
 
 
 def save_linear(model: LinearModel, table: Table) -> None:

@@ -56,9 +56,11 @@ def test_saved_trees_score_as_they_did_in_training(features, plain):
     assert [row.loss for row in scored.collect()] == pytest.approx([row.losses[1] for row in tracked.collect()])
 
 
-def test_histograms_waves_and_other_partitions_give_the_same_trees(features, plain, tmp_path, monkeypatch):
+@pytest.mark.parametrize("spare_bytes", [1, 1 << 30])
+def test_histograms_waves_and_other_partitions_give_the_same_trees(features, plain, tmp_path, monkeypatch, spare_bytes):
     monkeypatch.setattr(tree_growth, "MAX_TASK_ROWS", 500)
-    monkeypatch.setattr(tree_growth, "_HELD_BYTES", 1)
+    monkeypatch.setattr(tree_growth, "MAX_KEPT_BYTES", spare_bytes)
+    monkeypatch.setattr("shelfcast.kernels.passes.MAX_HELD_BYTES", spare_bytes)
     monkeypatch.setattr(boosting, "MODELS_PER_WAVE", 2)
     divided = boost(features.with_series(features.series.repartition(3)), FITS, tmp_path, "cat_code")
     assert trees_of(divided) == trees_of(plain)
