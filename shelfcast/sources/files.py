@@ -57,3 +57,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"another writer has already created {path}")
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """Scheme, authority and absolute path of the place that ``path`` means to Spark."""
+    system, location = _locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
