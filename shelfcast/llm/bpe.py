@@ -29,7 +29,7 @@ from shelfcast.llm.batches import (
     to_binary,
     to_lists,
 )
-from shelfcast.llm.documents import settle, whole_text
+from shelfcast.llm.documents import settle_in_buckets, whole_text
 from shelfcast.llm.vocabulary import Vocabulary, split_words
 from shelfcast.operators.layout import never_broadcast, shuffle_partitions
 
@@ -55,14 +55,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     """
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_file)
     buckets = shuffle_partitions(docs)
-    outlined = settle(
-        docs.select(F.col("doc_id").cast("long"), split_words(whole_text()).alias("words"))
-        .mapInArrow(
-            lambda batches: (_outline(block, buckets) for block in blocks(batches, "words", WORDS_PER_BLOCK)),
-            "doc_ids array<long>, outline binary, words array<struct<bucket: long, parcel: binary>>",
-        )
-        .withColumn("block", F.monotonically_increasing_id())
+    outlines = docs.select(F.col("doc_id").cast("long"), split_words(whole_text()).alias("words")).mapInArrow(
+        lambda batches: (_outline(block, buckets) for block in blocks(batches, "words", WORDS_PER_BLOCK)),
+        "doc_ids array<long>, outline binary, words array<struct<bucket: long, parcel: binary>>",
     )
+    outlined = settle_in_buckets(outlines.withColumn("block", F.monotonically_increasing_id()), buckets, "block")
     looked_up = (
         outlined.select("block", F.inline("words"))
         .repartitionById(buckets, F.col("bucket").cast("int"))

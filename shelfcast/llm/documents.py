@@ -1,11 +1,12 @@
 """Column expressions and small transformations that the corpus operators share."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.sources.scratch import materialize, releasing_shuffles
+from shelfcast.sources.scratch import materialize, new_folder, releasing_shuffles
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{WHITE_SPACE}]+"
@@ -49,6 +50,17 @@ def settle(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def settle_in_buckets(frame: DataFrame, buckets: int, key: str) -> DataFrame:
+    """Write ``frame`` to the shared folder in buckets by ``key``, so that a join on that key reads it in place."""
+    spark, name = frame.sparkSession, f"shelfcast_{uuid.uuid4().hex}"
+    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=new_folder(spark))
+    try:
+        return spark.table(name)
+    finally:
+        # Only the name goes. The files stay, and the DataFrame already knows their buckets.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def first_rows(rows: DataFrame, group: str, *order: str) -> DataFrame:
     """The first ``whole_row`` of each ``group`` by ``order``, unwrapped. A hash of the row decides ties.
 
