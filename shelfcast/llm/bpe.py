@@ -29,13 +29,15 @@ from shelfcast.llm.batches import (
     to_binary,
     to_lists,
 )
-from shelfcast.llm.documents import settle_in_buckets, whole_text
+from shelfcast.llm.documents import let, settle_in_buckets, whole_text
 from shelfcast.llm.vocabulary import Vocabulary, split_words
 from shelfcast.operators.layout import never_broadcast, shuffle_partitions
 
 WORDS_PER_BLOCK = 2_000_000
 _WORDS_PER_OUTPUT_BATCH = 200_000
 _PACKED_BYTES_PER_LOOKUP = 1 << 20
+# Ids that share a row while they are joined to their pieces. A row costs far more than a lookup does.
+_IDS_PER_ROW = 8
 
 # Words per document, the entry of the block's word list at each position, and each entry's bucket.
 _OUTLINE = Parcel(np.int32, np.int32, np.int32)
@@ -83,16 +85,21 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
     spark = encoded.sparkSession
     known = Vocabulary(spark, tokenizer_file).pieces()
     pieces = spark.createDataFrame(pa.table({"id": pa.array(known, pa.int32()), "piece": list(known.values())}))
-    ids = F.coalesce("ids", F.array().cast("array<int>"))
     others = F.struct("*").withField("text", F.lit(None).cast("string")).dropFields("ids")
-    header = F.struct(F.greatest(F.size(ids), F.lit(1)).alias("rows"), others.alias("row"))
+    rows = F.greatest(F.ceil(F.array_size("ids") / _IDS_PER_ROW), F.lit(1)).cast("int")
+    firsts = F.sequence(F.lit(1), rows * _IDS_PER_ROW, F.lit(_IDS_PER_ROW))
+    in_rows = let(F.col("ids"), lambda ids: F.transform(firsts, lambda first: F.slice(ids, first, _IDS_PER_ROW)))
     tokens = (
-        encoded.select(header.alias("header"), ids.alias("ids"))
-        .select("header", F.posexplode_outer("ids").alias("position", "id"))
-        .select(F.when(F.zeroifnull("position") == 0, F.col("header")).alias("header"), "id")
+        encoded.select(F.struct(rows.alias("rows"), others.alias("row")).alias("header"), in_rows.alias("ids"))
+        .select("header", F.posexplode_outer("ids").alias("position", "ids"))
+        .select(F.when(F.col("position") == 0, F.col("header")).alias("header"), "ids")
     )
     # A broadcast join leaves each document's tokens together and in order, so they need no shuffle to be regrouped.
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").select("header", "piece")
+    for at in range(_IDS_PER_ROW):
+        table = F.broadcast(pieces.toDF(f"id_{at}", f"piece_{at}"))
+        tokens = tokens.join(table, F.get("ids", at) == F.col(f"id_{at}"), "left")
+    piece = F.concat(*(F.coalesce(f"piece_{at}", F.lit(b"")) for at in range(_IDS_PER_ROW)))
+    spelled = tokens.select("header", piece.alias("piece"))
     schema = StructType([tokens.schema["header"].dataType["row"], StructField("text", StringType())]).toNullable()
     decoded = spelled.mapInArrow(_concatenate_pieces, schema)
     return decoded.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
