@@ -16,16 +16,21 @@ class LinearModel:
 
     Attributes:
         logarithmic: Which features enter through ``squash``.
+        lowest, highest: Each term's range in training. Terms are held within it, or those that count time would
+            carry the training days' trend on without end.
     """
 
     features: list[str]
     logarithmic: list[bool]
     coefficients: list[float]
     intercept: float
+    lowest: list[float]
+    highest: list[float]
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The score of each row of feature values."""
-        margins = (squash(rows, self.logarithmic) * self.coefficients).sum(axis=1) + self.intercept
+        terms = squash(rows, self.logarithmic).clip(self.lowest, self.highest)
+        margins = (terms * self.coefficients).sum(axis=1) + self.intercept
         return np.exp(margins.clip(-_MAX_MARGIN, _MAX_MARGIN))
 
 

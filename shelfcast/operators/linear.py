@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 
 from shelfcast.kernels.arrow import to_lists
@@ -16,33 +17,26 @@ from shelfcast.operators.features import FeatureSet, is_continuous
 from shelfcast.operators.layout import cached
 from shelfcast.sources.tables import Table
 
-# Features that count time. A line through them runs on past the training days, so they get no weight; the seasons
-# still enter through their sines and cosines.
-_COUNTERS = ("d", "wm_yr_wk", "year", "month", "weekofyear")
-
 
 def fit_linear(features: FeatureSet, dates: Column, power: float, penalty: float = 0.01) -> LinearModel:
     """Fit the known sales on ``dates``. The L2 ``penalty`` settles features that repeat each other."""
     vectorizer, logarithmic = features.vectorizer(), list(map(is_continuous, features.names))
-    is_fitted = [name not in _COUNTERS for name in features.names]
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for series in slices(batches):
             _, label, lines = vectorizer.labelled(series)
-            terms = squash(lines.T, logarithmic)[:, is_fitted]
+            terms = squash(lines.T, logarithmic)
             yield pa.record_batch({"label": label, "terms": to_lists(terms.ravel(), np.full(*terms.shape))})
 
     rows = features.for_models(dates).mapInArrow(examples, "label double, terms array<double>")
-    learner = GeneralizedLinearRegression(
-        family="tweedie", variancePower=power, linkPower=0.0, regParam=penalty, tol=0.01
-    )
+    learner = GeneralizedLinearRegression(family="tweedie", variancePower=power, linkPower=0.0, regParam=penalty)
     with cached(rows.select("label", array_to_vector("terms").alias("features"))) as vectors:
         if not vectors.count():
             raise ValueError("there are no known sales on the training days")
         fitted = learner.fit(vectors)
-    coefficients = np.zeros(len(is_fitted))
-    coefficients[is_fitted] = fitted.coefficients.toArray()
-    return LinearModel(features.names, logarithmic, coefficients.tolist(), fitted.intercept)
+        lowest, highest = vectors.select(Summarizer.metrics("min", "max").summary(vectors["features"])).first()[0]
+    coefficients = fitted.coefficients.toArray().tolist()
+    return LinearModel(features.names, logarithmic, coefficients, fitted.intercept, lowest.tolist(), highest.tolist())
 
 
 def save_linear(model: LinearModel, table: Table) -> None:
