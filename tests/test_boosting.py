@@ -67,8 +67,7 @@ def test_histograms_waves_and_other_partitions_give_the_same_trees(features, pla
 
 
 def test_a_stopped_training_continues_from_its_saved_rounds(features, plain, tmp_path, monkeypatch):
-    monkeypatch.setattr(boosting, "SAVE_EVERY", 2)
-    with stopped_before_commit("wave_0", after=1):
+    with stopped_before_commit("wave_0", after=3):
         boost(features, FITS, tmp_path, "cat_code")
     grown = []
     monkeypatch.setattr(
