@@ -1,18 +1,69 @@
-"""SQL that reads a forecast request's JSON ``body`` strictly, where Spark's readers would be lenient."""
+"""Reads a forecast request's JSON ``body`` strictly, where Spark's readers would be lenient."""
 
-# The parser refuses numbers of over 1,000 digits, though they are valid JSON. Cut to 900, they are still out of range.
-_BODY = r"regexp_replace(body, r'([:,\[]\s*+-?[1-9][0-9]{899})[0-9]+', '$1')"
+import json
+from typing import NamedTuple, NoReturn
 
-# The parser stops after the first value and overlooks trailing text. So the body is parsed as the first entry of a
-# list, which it reaches the end of only if the body's own hash comes next.
-_WRAPPED = f"try_parse_json(concat('[', {_BODY}, ',\"', md5(body), '\"]'))"
-_IS_WHOLE = f"try_variant_get({_WRAPPED}, '$[1]', 'string') = md5(body)"
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Columns that the other expressions build on: the parsed body, and the horizon as it was written.
-PARSED_BODY = {
-    "parsed": f"if({_IS_WHOLE}, try_variant_get({_WRAPPED}, '$[0]'), NULL)",
-    "horizon_text": f"from_json({_BODY}, 'horizon string').horizon",
-}
+FIELDS = ("store", "cat", "dept", "item", "date", "horizon")
+
+
+def with_parsed_body(requests: DataFrame) -> DataFrame:
+    """Add the columns that the other expressions build on: ``parsed``, and ``horizon_text`` as it was written.
+
+    Spark's parser also refuses some valid JSON: repeated keys, deep nesting, very long names and numbers. Other fields
+    than ``FIELDS`` must not matter, so the few bodies that it refuses are stripped of those and parsed again.
+    """
+    first_try = requests.withColumn("parsed", F.expr(_parse("body")))
+    refused = F.when(F.col("parsed").isNull(), F.col("body"))
+    stripped = first_try.withColumn("stripped", F.arrow_udf(_without_other_fields, "string")(refused))
+    return stripped.selectExpr(
+        *requests.columns,
+        f"coalesce(parsed, {_parse('stripped')}) AS parsed",
+        f"from_json({_with_short_integers('coalesce(stripped, body)')}, 'horizon string').horizon AS horizon_text",
+    )
+
+
+def _with_short_integers(body: str) -> str:
+    """The parser refuses integers of over 1,000 digits. Cut to 900, they are still out of any range."""
+    return rf"regexp_replace({body}, r'([:,\[]\s*+-?[1-9][0-9]{{899}})[0-9]+', '$1')"
+
+
+def _parse(body: str) -> str:
+    """The parser overlooks text after the first value, so the body is put in a list, where its hash must follow it."""
+    wrapped = f"try_parse_json(concat('[', {_with_short_integers(body)}, ',\"', md5({body}), '\"]'))"
+    return f"if(try_variant_get({wrapped}, '$[1]', 'string') = md5({body}), try_variant_get({wrapped}, '$[0]'), NULL)"
+
+
+class _Number(NamedTuple):
+    text: str
+
+
+def _without_other_fields(bodies: pa.Array) -> pa.Array:
+    """Each JSON object with only its ``FIELDS``, nested values emptied; null for anything that is not an object."""
+
+    def refuse(constant: str) -> NoReturn:
+        raise ValueError(f"{constant} is not JSON")
+
+    def written(value: object) -> str:
+        if isinstance(value, _Number):
+            return value.text
+        return "[]" if isinstance(value, list | tuple) else json.dumps(value)
+
+    def strip(body: str) -> str | None:
+        try:
+            found = json.loads(
+                body, object_pairs_hook=tuple, parse_int=_Number, parse_float=_Number, parse_constant=refuse
+            )
+        except (ValueError, RecursionError):
+            return None
+        if type(found) is not tuple:
+            return None
+        return "{" + ",".join(f'"{name}":{written(value)}' for name, value in found if name in FIELDS) + "}"
+
+    return pa.array([strip(body) if body else None for body in bodies.to_pylist()], pa.string())
 
 
 def _kind(field: str) -> str:

@@ -40,7 +40,7 @@ def wrmsse_score(
 ) -> DataFrame:
     """The weighted scaled error of ``predictions``: rows of ``id``, ``predicted``, and ``date`` or day ``d``.
 
-    By default it scores the baseline that repeats the previous period's sales over the last validation period.
+    Only the last validation period is scored. By default the predictions repeat the previous period's sales.
     """
     inputs, split = Inputs(spark, data_dir), settings.split
     series = load_series(inputs)
@@ -49,7 +49,8 @@ def wrmsse_score(
         paired = days.selectExpr("id", "history[at] AS sales", f"get(history, at - {split.valid_days}) AS predicted")
     else:
         day = "d" if "d" in predictions.columns else f"{inputs.timeline.day_sql()} AS d"
-        paired = attach_actuals(predictions.selectExpr("id", day, "predicted"), series)
+        given = predictions.selectExpr("id", day, "predicted")
+        paired = attach_actuals(given.where(F.col("d").between(split.valid1_end(inputs.days) + 1, inputs.days)), series)
     return wrmsse(paired, series, split.train_end(inputs.days), split)
 
 
