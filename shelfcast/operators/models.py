@@ -84,6 +84,11 @@ class ModelSet(ModelIndex):
         log.info("Global model %d; trees are %s", model_id, "broadcast" if self.shared_forest else "shuffled")
         return self
 
+    def union(self, other: "ModelSet") -> "ModelSet":
+        """The models of both sets, whose ids must differ, each with its own trees."""
+        own, others = (part.nodes.join(part.models, "model_id", "left_semi") for part in (self, other))
+        return ModelSet(self.models.unionByName(other.models), own.unionByName(others))
+
     @property
     def named_nodes(self) -> DataFrame:
         """The nodes with the name of their ``feature``. A model without trees gets a leaf that adds nothing."""
@@ -99,7 +104,6 @@ class ModelSet(ModelIndex):
     @cached_property
     def shared_forest(self) -> Broadcast | None:
         """The fields of the models' ``Forest``, broadcast once; nothing if the models are too large for that."""
-        nodes = self.named_nodes.limit(MAX_BROADCAST_NODES + 1).toArrow()
-        if len(nodes) > MAX_BROADCAST_NODES:
+        if self.named_nodes.count() > MAX_BROADCAST_NODES:
             return None
-        return self.models.sparkSession.sparkContext.broadcast(tuple(Forest.from_nodes(nodes)))
+        return self.models.sparkSession.sparkContext.broadcast(tuple(Forest.from_nodes(self.named_nodes.toArrow())))

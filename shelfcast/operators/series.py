@@ -30,11 +30,16 @@ def pack_sales(sales_wide: DataFrame, first_day: int = 1, last_day: int | None =
     return sales_wide.selectExpr("id", *SERIES_LABELS, f"cast(array({', '.join(days)}) AS array<int>) AS history")
 
 
+def in_weeks(sell_prices: DataFrame, weeks: Sequence[int]) -> DataFrame:
+    """The prices from the first to the last of ``weeks``, by a filter that reaches the scan."""
+    return sell_prices.where(F.col("wm_yr_wk").between(min(weeks, default=1), max(weeks, default=0)))
+
+
 def pack_prices(sell_prices: DataFrame, weeks: list[int]) -> DataFrame:
     """Per store and item, the array ``prices`` for ``weeks``. Repeated rows collapse before the shuffle."""
     width = min(len(weeks), _WEEKS_PER_PIVOT)
     position = F.array_position(constant(weeks, "array<bigint>"), F.col("wm_yr_wk")) - 1
-    placed = sell_prices.withColumn("position", position).selectExpr("*", f"position % {width} AS slot")
+    placed = in_weeks(sell_prices, weeks).withColumn("position", position).withColumn("slot", F.col("position") % width)
     pivot = F.expr(
         f"array({', '.join(f'max(sell_price) FILTER (WHERE slot = {slot})' for slot in range(width))}) AS prices"
     )

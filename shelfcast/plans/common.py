@@ -6,8 +6,8 @@ from shelfcast.concurrency import together
 from shelfcast.operators.dictionary import Dictionary
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.layout import spread
-from shelfcast.operators.models import ModelIndex, ModelSet
-from shelfcast.operators.series import pack_sales, with_prices
+from shelfcast.operators.models import GLOBAL_MEMBER, ModelIndex, ModelSet
+from shelfcast.operators.series import in_weeks, pack_sales, with_prices
 from shelfcast.settings import FeatureSettings, Settings
 from shelfcast.sources.inputs import RAW_TABLES, Inputs
 from shelfcast.sources.scratch import new_folder
@@ -30,10 +30,11 @@ def load_series(inputs: Inputs, first_day: int = 1, last_day: int | None = None)
     return series if splits >= inputs.spark.sparkContext.defaultParallelism else spread(series, "id")
 
 
-def load_priced_series(inputs: Inputs) -> DataFrame:
-    """The packed series with their weekly prices."""
+def load_priced_series(inputs: Inputs, first_day: int = 1, last_day: int | None = None) -> DataFrame:
+    """The packed series with their weekly prices. Only the weeks between two day numbers are read; others are null."""
     timeline, prices = together(inputs.spark, lambda: inputs.timeline, lambda: inputs.read("sell_prices"))
-    return with_prices(pack_sales(inputs.sales_wide), prices, timeline)
+    wanted = in_weeks(prices, timeline.week_keys[max(first_day - 1, 0) : last_day])
+    return with_prices(pack_sales(inputs.sales_wide), wanted, timeline)
 
 
 def load_features(inputs: Inputs, settings: FeatureSettings, dictionary: Dictionary | None = None) -> FeatureSet:
@@ -58,10 +59,7 @@ def stored_features(
 
 def load_models(inputs: Inputs, settings: Settings) -> ModelSet:
     """The models to apply: the latest that were trained into ``settings.model_dir``, or else those with the inputs."""
-    if settings.model_dir:
-        return ModelStore(inputs.spark, settings.model_dir).load()
-    tables = together(inputs.spark, lambda: inputs.read("saved_models"), lambda: inputs.read("model_nodes"))
-    return ModelSet(*tables).loaded()
+    return _released_models(inputs, settings).loaded()
 
 
 def load_model_index(inputs: Inputs, settings: Settings) -> ModelIndex:
@@ -92,8 +90,23 @@ def models_and_features(inputs: Inputs, settings: Settings) -> tuple[ModelSet, F
     return together(inputs.spark, lambda: load_models(inputs, settings), lambda: serving_features(inputs, settings))
 
 
+def global_model_and_features(inputs: Inputs, settings: Settings) -> tuple[ModelSet, FeatureSet]:
+    """As ``models_and_features``, for jobs that need no segment's trees."""
+    return together(
+        inputs.spark,
+        lambda: _released_models(inputs, settings).only(GLOBAL_MEMBER).loaded(),
+        lambda: serving_features(inputs, settings),
+    )
+
+
 def models_and_store(inputs: Inputs, folder: str, settings: Settings) -> tuple[ModelSet, FeatureStore]:
     """``load_models`` and ``serving_store``, side by side."""
     return together(
         inputs.spark, lambda: load_models(inputs, settings), lambda: serving_store(inputs, folder, settings)
     )
+
+
+def _released_models(inputs: Inputs, settings: Settings) -> ModelSet:
+    if settings.model_dir:
+        return ModelStore(inputs.spark, settings.model_dir).load(need_global=False)
+    return ModelSet(*together(inputs.spark, lambda: inputs.read("saved_models"), lambda: inputs.read("model_nodes")))

@@ -188,7 +188,8 @@ def horizon_frame(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """The days to forecast for every series, with their date features, chart labels and planned prices."""
     inputs = Inputs(spark, data_dir)
     timeline = inputs.timeline
-    coming = priced_panel(load_priced_series(inputs), timeline, timeline.next_dates(settings.forecast.horizon))
+    series = load_priced_series(inputs, timeline.days + 1, timeline.days + settings.forecast.horizon)
+    coming = priced_panel(series, timeline, timeline.next_dates(settings.forecast.horizon))
     return coming.selectExpr(
         "id",
         "date",

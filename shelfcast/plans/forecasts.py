@@ -11,7 +11,7 @@ from shelfcast.functions.scores import whole_units
 from shelfcast.operators.forecast import forecast_days, forecast_series
 from shelfcast.operators.panel import priced_panel
 from shelfcast.operators.reports import with_summary
-from shelfcast.plans.common import models_and_features, output_folder
+from shelfcast.plans.common import global_model_and_features, models_and_features, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SEGMENT
@@ -34,15 +34,23 @@ def batch_forecast(
     return Table(spark, f"{output_folder(spark, out_dir)}/forecast").replace(rows).read()
 
 
-def forecast_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 5) -> DataFrame:
-    """The first ``count`` rows of the whole batch forecast, by segment, date and series, for a quick look."""
-    rows = daily_forecast(Inputs(spark, data_dir), settings, *SEGMENT, "id")
+def forecast_preview(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS, count: int = 5
+) -> DataFrame:
+    """The first ``count`` rows of the stored batch forecast, by segment, date and series, for a quick look.
+
+    If ``out_dir`` holds no forecast yet, one is made and stored there first.
+    """
+    folder = output_folder(spark, out_dir)
+    stored = Table(spark, f"{folder}/forecast")
+    forecast = stored.read() if stored.version() else batch_forecast(spark, data_dir, folder, settings)
+    rows = forecast.join(Inputs(spark, data_dir).sales_wide.select("id", *SEGMENT), "id")
     return rows.select(*SEGMENT, "date", "id", "forecast", "units").sort(*SEGMENT, "date", "id").limit(count)
 
 
 def long_horizon_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every series with the global model for the longest horizon on offer, which may outrun the calendar."""
-    models, features = models_and_features(Inputs(spark, data_dir), settings)
+    models, features = global_model_and_features(Inputs(spark, data_dir), settings)
     longest = replace(settings.forecast, horizon=settings.forecast.max_horizon)
     pinned = features.with_columns(f"{models.global_model.model_id}L AS model_id")
     return (

@@ -31,7 +31,9 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weigh every node by its revenue in the last training days. All weights together sum to 1."""
     inputs = Inputs(spark, data_dir)
-    return node_weights(with_revenue(load_priced_series(inputs), inputs.timeline, settings.split))
+    train_end = settings.split.train_end(inputs.days)
+    series = load_priced_series(inputs, train_end - settings.split.weight_days + 1, train_end)
+    return node_weights(with_revenue(series, inputs.timeline, settings.split))
 
 
 def hierarchy_node_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

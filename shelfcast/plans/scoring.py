@@ -7,7 +7,7 @@ from shelfcast.functions.scores import blend
 from shelfcast.operators.models import FIRST_MEMBER, SECOND_MEMBER
 from shelfcast.operators.scoring import by_model, ensemble_scores, global_scores, loss_by_round, score
 from shelfcast.operators.splits import split_days
-from shelfcast.plans.common import load_model_index, models_and_features, output_folder
+from shelfcast.plans.common import global_model_and_features, load_model_index, models_and_features, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SEGMENT
@@ -16,13 +16,13 @@ from shelfcast.stores.models import ModelStore
 
 def score_global_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The global model's score and predicted units for every series and day."""
-    models, features = models_and_features(Inputs(spark, data_dir), settings)
+    models, features = global_model_and_features(Inputs(spark, data_dir), settings)
     return global_scores(features, models, None, "id", "date", "sales")
 
 
 def fitted_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Actual daily sales beside the global model's fitted ones, per store and department, for charts."""
-    models, features = models_and_features(Inputs(spark, data_dir), settings)
+    models, features = global_model_and_features(Inputs(spark, data_dir), settings)
     group = [*SEGMENT, "dept_id", "date"]
     return (
         global_scores(features, models, None, *group, "sales")
