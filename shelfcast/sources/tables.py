@@ -81,11 +81,7 @@ class Table:
             raise FileNotFoundError(f"no complete table is stored at {self.path}")
         state = self._state(version)
         wanted = state["folders"] if partitions is None else sorted({str(name) for name in partitions})
-        paths = self._paths(state["folders"].get(name, []) for name in wanted)
-        schema = StructType.fromJson(state["schema"])
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(paths, self.file_format, schema, **self.options)
+        return self._load(self._paths(state["folders"].get(name, []) for name in wanted), state)
 
     def replace(self, frame: DataFrame, **properties: Any) -> "Table":
         """Make ``frame`` the whole table."""
@@ -98,12 +94,13 @@ class Table:
         return self._commit(version, frame, state["folders"] | self._write(frame), state["properties"] | properties)
 
     def append(self, frame: DataFrame, **properties: Any) -> "Table":
-        """Add the rows of ``frame``. A partition that has come to lie in many folders is rewritten as one."""
+        """Add the rows of ``frame``. A partition that has come to lie in many folders has its small ones merged."""
         version = self.version()
         state = self._state(version)
-        kept = {name: folders for name, folders in state["folders"].items() if len(folders) < MAX_FOLDERS}
-        if crowded := state["folders"].keys() - kept.keys():
-            frame = frame.unionByName(self.read(crowded, version))
+        merged = [folder for folders in state["folders"].values() for folder in self._to_merge(folders)]
+        kept = {name: [one for one in own if one not in merged] for name, own in state["folders"].items()}
+        if merged:
+            frame = frame.unionByName(self._load(self._paths([merged]), state))
         grown = {name: kept.get(name, []) + added for name, added in self._write(frame).items()}
         return self._commit(version, frame, kept | grown, state["properties"] | properties)
 
@@ -118,6 +115,19 @@ class Table:
         """Add the unseen rows of ``frame``, so that a repeated call adds nothing."""
         return self.append(self.unseen(frame, key))
 
+    def _load(self, paths: list[str], state: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.load(paths, self.file_format, schema, **self.options)
+
+    def _to_merge(self, folders: list[str]) -> list[str]:
+        """The smaller half of a crowded partition's folders, so that its large ones are seldom written again."""
+        if len(folders) < MAX_FOLDERS:
+            return []
+        by_size = sorted(folders, key=lambda folder: files.size(self.spark, f"{self.path}/{folder}"))
+        return by_size[: len(folders) // 2 + 1]
+
     def _partitions_of(self, frame: DataFrame) -> list[str]:
         return [row[0] for row in frame.selectExpr(f"string({self.partition_by})").distinct().collect()]
 
