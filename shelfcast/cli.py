@@ -12,8 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from shelfcast import plans, streaming
+from shelfcast.plans.tuning import with_tuned_boosting
 from shelfcast.session import start_session
-from shelfcast.settings import DEFAULTS, BoostingSettings
+from shelfcast.settings import DEFAULTS
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -50,7 +51,8 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser.add_argument("--data", help="folder of the input tables")
     parser.add_argument("--out", help="folder for what the job stores, and continues from when run again")
     parser.add_argument("--result", help="new folder for the returned rows as Parquet; by default a few are shown")
-    parser.add_argument("--full-training", action="store_true", help="up to 3,000 small boosting steps, not 5 large")
+    parser.add_argument("--tuned", help="the --out of tune_boosting_settings, whose best settings are then used")
+    parser.add_argument("--csv", action="append", default=[], metavar="TABLE=PATH", help="where a CSV source lies")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="e.g. forecast.horizon=14")
     return parser
 
@@ -67,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if not options.data:
         parser.error("a job needs --data")
 
-    settings = replace(DEFAULTS, boosting=BoostingSettings()) if options.full_training else DEFAULTS
+    settings = with_tuned_boosting(start_session(), options.tuned) if options.tuned else DEFAULTS
     for assignment in options.set:
         path, _, text = assignment.partition("=")
         try:
@@ -75,7 +77,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except ValueError as error:
             parser.error(f"--set {assignment}: {error}")
     job = jobs[options.job]
-    given = {"out_dir": options.out, "settings": None if settings is DEFAULTS else settings}
+    paths = dict(assignment.partition("=")[::2] for assignment in options.csv)
+    given = {"out_dir": options.out, "paths": paths, "settings": None if settings is DEFAULTS else settings}
     given = {name: value for name, value in given.items() if value}
     for name in given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{options.job} takes no {name}")

@@ -105,7 +105,7 @@ class BoostingSettings:
         learning_rate: Share of each tree's Newton step that is taken.
         max_rounds: Most trees.
         patience: Trees without a lower validation loss after which fitting stops.
-        max_leaves: Most leaves per tree. Trees grow by level, so a power of two is used in full.
+        max_leaves: Most leaves per tree. Trees grow by level, so it must be a power of two.
         min_leaf_rows: Fewest training rows in a leaf.
         row_fraction: Share of the rows that each tree is fitted to.
         feature_fraction: Share of the features that each tree may split on.
@@ -131,6 +131,7 @@ class BoostingSettings:
         _require(self.learning_rate > 0, "learning_rate must be positive")
         _require(min(self.max_rounds, self.patience, self.min_leaf_rows) >= 1, "counts must be at least 1")
         _require(2 <= self.max_leaves <= 4096, "max_leaves must lie between 2 and 4096")
+        _require(self.max_leaves.bit_count() == 1, "max_leaves must be a power of two")
         _require(0 < self.row_fraction <= 1 and 0 < self.feature_fraction <= 1, "fractions must lie in (0, 1]")
         _require(min(self.l1, self.l2, self.seed) >= 0, "penalties and seed must not be negative")
         _require(1 < self.power < 2, "power must lie strictly between 1 and 2")
@@ -164,7 +165,6 @@ class Settings:
     """Everything that a job can be told.
 
     Attributes:
-        boosting: Quick by default; ``BoostingSettings()`` trains at full length.
         model_dir: The ``out_dir`` of a training job. Its latest models are then applied, with the feature settings
             and label codes that they were trained on, instead of the models among the input tables.
     """
@@ -172,7 +172,7 @@ class Settings:
     features: FeatureSettings = FeatureSettings()
     split: SplitSettings = SplitSettings()
     forecast: ForecastSettings = ForecastSettings()
-    boosting: BoostingSettings = QUICK_BOOSTING
+    boosting: BoostingSettings = BoostingSettings()
     stream: StreamSettings = StreamSettings()
     model_dir: str = ""
 

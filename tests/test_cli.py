@@ -17,6 +17,10 @@ def test_a_job_runs_with_changed_settings(spark, shop_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/rows").columns == ["id", "date", "rmean_3", "rstd_3"]
 
 
+def test_training_is_at_full_length_by_default():
+    assert (DEFAULTS.boosting.learning_rate, DEFAULTS.boosting.max_rounds) == (0.01, 3000)
+
+
 def test_settings_keep_their_types():
     assert with_setting(DEFAULTS, "features.fill_prices", "False").features.fill_prices is False
     assert with_setting(DEFAULTS, "forecast.cap", "80").forecast.cap == 80.0
@@ -28,6 +32,8 @@ def test_settings_keep_their_types():
     [
         ["--set", "features.gap=0"],
         ["--set", "boosting.power=2"],
+        ["--set", "boosting.max_leaves=1000"],
+        ["--csv", "sales_wide=elsewhere.csv"],
         ["--set", "features=1"],
         ["--set", "x=1"],
         ["--out", "x"],

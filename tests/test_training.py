@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast.operators.hierarchy import LEVELS
 from shelfcast.operators.linear import load_linear
-from shelfcast.plans import features_sql, forecasts, full_run, levels, panel_sql, training, tuning
+from shelfcast.plans import features_sql, forecasts, panel_sql, training, trials, tuning
 from shelfcast.plans.accuracy import wrmsse_score
 from shelfcast.settings import DEFAULTS, QUICK_BOOSTING, Settings
 from shelfcast.sources.tables import Table
@@ -49,7 +49,7 @@ def mean_label(labels):
 
 
 def test_global_model_halves_the_error_of_a_constant(spark, chain, labels, mean_label, tmp_path):
-    rows = training.train_global_model(spark, chain, tmp_path).toPandas()
+    rows = trials.trial_global_model(spark, chain, tmp_path).toPandas()
     held_out = rows[rows.split == "valid2"]
     assert len(rows) == (labels.split != "train").sum()
     assert error_ratio(held_out.label, held_out.score, mean_label) <= 0.5
@@ -57,7 +57,7 @@ def test_global_model_halves_the_error_of_a_constant(spark, chain, labels, mean_
 
 
 def test_segment_models_beat_their_segments_means(spark, chain, labels):
-    rows = training.train_segment_models(spark, chain).toPandas()
+    rows = trials.trial_segment_models(spark, chain).toPandas()
     means = labels[labels.split == "train"].groupby(["store_id", "cat_id"]).label.mean().rename("constant")
     eligible = run_sql(chain, ELIGIBLE).to_pandas()
     assert set(zip(rows.store_id, rows.cat_id)) == set(zip(eligible.store_id, eligible.cat_id))
@@ -66,6 +66,20 @@ def test_segment_models_beat_their_segments_means(spark, chain, labels):
         assert error_ratio(member.label, member.score, member.constant) <= 0.6
 
 
+def test_models_of_both_training_jobs_are_served_together_in_either_order(spark, chain, tmp_path):
+    settings, store = boosting(max_rounds=1, max_leaves=2), ModelStore(spark, tmp_path)
+    training.train_segment_models(spark, chain, tmp_path, settings)
+    assert store.release() == 0
+    for release, job in enumerate([training.train_global_model, training.train_segment_models], start=1):
+        job(spark, chain, tmp_path, settings)
+        assert {row.member for row in store.load(release).models.collect()} == {0, 1, 2}
+    served = forecasts.batch_forecast(spark, chain, tmp_path, replace(DEFAULTS, model_dir=str(tmp_path)))
+    modelled = run_sql(chain, f"SELECT id FROM sales_wide JOIN ({ELIGIBLE}) USING (store_id, cat_id)")
+    assert_same(served.where("model_id != 0 AND step = 1").select("id"), modelled)
+    preview = forecasts.forecast_preview(spark, chain, tmp_path).select("id", "date", "forecast")
+    assert preview.intersect(served.select(preview.columns)).count() == 5
+
+
 def test_training_stops_once_patience_runs_out(spark, chain, labels, mean_label, tmp_path):
     settings = boosting(max_rounds=40, patience=2, min_leaf_rows=2, learning_rate=0.7)
     curve = training.train_with_early_stopping(spark, chain, tmp_path, settings).sort("round").toPandas()
@@ -100,6 +114,7 @@ def test_linear_model_beats_a_constant(spark, chain, mean_label, tmp_path):
     assert tweedie(rows.label, rows.score) <= 0.99 * tweedie(rows.label, mean_label)
     saved = load_linear(Table(spark, f"{tmp_path}/linear_model"))
     assert saved.features == sorted(features_sql.FEATURE_NAMES) and len(saved.coefficients) == 48
+    assert all(weight or low == high for weight, low, high in zip(saved.coefficients, saved.lowest, saved.highest))
 
 
 def test_update_adds_trees_and_keeps_the_earlier_release(spark, chain, tmp_path):
@@ -116,8 +131,8 @@ def test_update_adds_trees_and_keeps_the_earlier_release(spark, chain, tmp_path)
 
 def test_full_run_resumes_scores_and_leaves_models_to_serve(spark, chain, mean_label, tmp_path):
     with stopped_before_commit("forecast"):
-        full_run.train_forecast_evaluate(spark, chain, tmp_path)
-    result = full_run.train_forecast_evaluate(spark, chain, tmp_path)
+        trials.trial_full_run(spark, chain, tmp_path)
+    result = trials.trial_full_run(spark, chain, tmp_path)
     stages = ("features/series", "models/saved_models", "validation", "forecast")
     assert [Table(spark, f"{tmp_path}/{stage}").version() for stage in stages] == [1, 1, 1, 1]
 
@@ -149,17 +164,24 @@ def test_tuning_keeps_the_settings_with_the_lowest_error(spark, chain, tmp_path)
         (0.01, False),
     ]
     assert all(len(row.fold_wrmsse) == 2 and row.wrmsse == pytest.approx(np.mean(row.fold_wrmsse)) for row in rows)
-    assert Table(spark, f"{tmp_path}/tuned_settings").properties()["best"]["power"] == rows[0].power
+    winner = boosting(max_rounds=2, learning_rate=0.6, max_leaves=16, power=rows[0].power)
+    assert tuning.with_tuned_boosting(spark, tmp_path) == winner
+
+
+def test_the_default_search_is_a_whole_grid_that_includes_the_current_settings():
+    grid = tuning.grid_around(DEFAULTS.boosting)
+    assert (0.01, 1024, 1.1) in grid
+    assert len(grid) == 8 and set(grid) == set(product(*map(set, zip(*grid))))
 
 
 def test_reconciled_levels_add_up_and_beat_bottom_up_sums(spark, data_root, tmp_path):
-    errors = levels.train_for_all_levels(spark, str(data_root / "sf0.01"), tmp_path).toPandas().set_index("level")
+    errors = trials.trial_all_levels(spark, str(data_root / "sf0.01"), tmp_path).toPandas().set_index("level")
     assert set(errors.index) == {*LEVELS, "all"} and (errors.mix_weight >= 0).all()
     assert errors.reconciled_wrmsse["all"] < errors.bottom_up_wrmsse["all"]
-    totals = (
-        Table(spark, f"{tmp_path}/levels/predictions")
-        .read()
-        .toPandas()
-        .pivot_table("predicted", "date", "level", "sum")
-    )
-    np.testing.assert_allclose(totals, np.repeat(totals[["total"]], len(LEVELS), axis=1))
+    assert errors.rescaled_wrmsse["all"] < errors.bottom_up_wrmsse["all"]
+    for table, column in (("predictions", "predicted"), ("forecast", "forecast")):
+        rows = Table(spark, f"{tmp_path}/levels/{table}").read().toPandas()
+        totals = rows.pivot_table(column, "date", "level", "sum")
+        assert len(totals) == 28 and (totals.total > 0).all()
+        np.testing.assert_allclose(totals, np.repeat(totals[["total"]], len(LEVELS), axis=1))
+    assert ModelStore(spark, f"{tmp_path}/levels").load().models.count() == len(LEVELS)
