@@ -1,13 +1,32 @@
 """What tasks need to work through Arrow batches in bounded memory, and to shuffle arrays compactly."""
 
+import ctypes
+import functools
 import itertools
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def releasing_memory[Batch](task: Callable[[Iterator[Batch]], Iterator[Batch]]) -> Callable:
+    """Have the worker hand back what ``task`` freed once it ends.
+
+    Allocators keep freed memory, and Spark keeps idle workers, so each would else hold on to its largest task's peak.
+    """
+
+    @functools.wraps(task)
+    def run(batches: Iterator[Batch]) -> Iterator[Batch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+            c_library.malloc_trim(0)
+
+    return run
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs whose ``sizes`` add up to ``limit``, give or take one item."""
     if len(sizes):

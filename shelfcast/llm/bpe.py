@@ -25,12 +25,13 @@ from shelfcast.llm.batches import (
     lengths_of,
     members,
     offsets_of,
+    releasing_memory,
     runs,
     to_binary,
     to_lists,
 )
-from shelfcast.llm.documents import let, settle_in_buckets, whole_text
-from shelfcast.llm.vocabulary import Vocabulary, split_words
+from shelfcast.llm.documents import let, settle_in_buckets, small_batches, whole_text
+from shelfcast.llm.vocabulary import Vocabulary, WordEncoder, split_words
 from shelfcast.operators.layout import never_broadcast, shuffle_partitions
 
 WORDS_PER_BLOCK = 2_000_000
@@ -57,15 +58,24 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     """
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_file)
     buckets = shuffle_partitions(docs)
+
+    @releasing_memory
+    def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_outline(block, buckets) for block in blocks(batches, "words", WORDS_PER_BLOCK))
+
+    @releasing_memory
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _look_up(batches, vocabulary.new_encoder())
+
     outlines = docs.select(F.col("doc_id").cast("long"), split_words(whole_text()).alias("words")).mapInArrow(
-        lambda batches: (_outline(block, buckets) for block in blocks(batches, "words", WORDS_PER_BLOCK)),
-        "doc_ids array<long>, outline binary, words array<struct<bucket: long, parcel: binary>>",
+        outline, "doc_ids array<long>, outline binary, words array<struct<bucket: long, parcel: binary>>"
     )
-    outlined = settle_in_buckets(outlines.withColumn("block", F.monotonically_increasing_id()), buckets, "block")
+    with small_batches(docs.sparkSession):
+        outlined = settle_in_buckets(outlines.withColumn("block", F.monotonically_increasing_id()), buckets, "block")
     looked_up = (
         outlined.select("block", F.inline("words"))
         .repartitionById(buckets, F.col("bucket").cast("int"))
-        .mapInArrow(lambda batches: _look_up(batches, vocabulary), "block long, bucket long, parcel binary")
+        .mapInArrow(look_up, "block long, bucket long, parcel binary")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "parcel")))["parcel"].alias("parcels"))
     )
@@ -125,10 +135,8 @@ def _outline(block: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     )
 
 
-def _look_up(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _look_up(batches: Iterable[pa.RecordBatch], table: WordEncoder) -> Iterator[pa.RecordBatch]:
     """Replace each parcel of one bucket's words by a parcel of their ids."""
-    table = vocabulary.encoder()
-    table.forget()
     for asked in blocks(batches, "parcel", _PACKED_BYTES_PER_LOOKUP):
         lists = [to_binary(*_WORDS.unpack(parcel)) for parcel in asked["parcel"].to_pylist()]
         answers = to_lists([len(words) for words in lists], table.encode(pa.concat_arrays(lists)))
@@ -136,6 +144,7 @@ def _look_up(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
         yield asked.drop_columns("parcel").append_column("parcel", pa.array(parcels))
 
 
+@releasing_memory
 def _fill_outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_ids, outline, parcels in zip(batch["doc_ids"], batch["outline"], batch["parcels"]):
@@ -150,6 +159,7 @@ def _fill_outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch({"doc_id": doc_ids.values[rows], "ids": ids, "id_bytes": as_bytes})
 
 
+@releasing_memory
 def _concatenate_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join consecutive pieces into texts. A document's first piece has its header, which says how many it has."""
     unfinished, begun, missing = [], [], 0

@@ -1,7 +1,8 @@
 """Column expressions and small transformations that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python 16 MB at a time within the block. Executors keep the buffers of their largest batches."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "16m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and free the shuffles that led to it."""
     with releasing_shuffles(frame.sparkSession):

@@ -16,9 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import starts_run
+from shelfcast.llm.batches import releasing_memory, starts_run
 from shelfcast.llm.components import connected_components, unite
-from shelfcast.llm.documents import document_key, first_rows, settle, whole_row, whole_text
+from shelfcast.llm.documents import document_key, first_rows, settle, small_batches, whole_row, whole_text
 from shelfcast.operators.layout import salted_join
 
 BITS = 64
@@ -82,6 +82,7 @@ def link_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSett
     Each task reduces the links that it finds to a forest, so a dense group costs one edge per member and cell.
     """
 
+    @releasing_memory
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, values in _whole_cells(batches):
             roots = np.arange(len(values))
@@ -126,8 +127,9 @@ def _tries(cells: np.ndarray, values: np.ndarray) -> tuple[list[np.ndarray], np.
     for shift in reversed(range(BITS)):
         bit = values >> shift & 1
         opens_node |= starts_run(bit)
-        table = np.full((node[-1] + 1, 2), -1, np.int32)
-        table[node, bit] = node = np.cumsum(opens_node) - 1
+        parent, node = node, np.cumsum(opens_node) - 1
+        table = np.full((parent[-1] + 1, 2), -1, np.int32)
+        table[parent, bit] = node
         children.append(table)
     return children, np.flatnonzero(opens_node)
 
@@ -175,13 +177,15 @@ def _cut(cells: DataFrame, blocks: int, width: int) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
+    @releasing_memory
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = (fingerprint(text.as_py(), settings.shingle_words, settings.seed) for text in batch["text"])
             yield pa.record_batch({"key": batch["key"], "fingerprint": np.fromiter(values, np.uint64).view(np.int64)})
 
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
-    return settle(texts.mapInArrow(compute, texts.select("key").schema.add("fingerprint", "long")))
+    with small_batches(docs.sparkSession):
+        return settle(texts.mapInArrow(compute, texts.select("key").schema.add("fingerprint", "long")))
 
 
 def _classes(prints: DataFrame, settings: SimHashSettings) -> DataFrame:

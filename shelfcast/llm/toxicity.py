@@ -7,6 +7,7 @@ scores (counterfactual logit pairing; Garg et al., 2019).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import lengths_of, runs
+from shelfcast.llm.batches import lengths_of, releasing_memory, runs
 from shelfcast.llm.documents import settle, whole_text
 
 # Neutral names of groups, by kind: religion, origin and colour, sexuality, gender, age and disability.
@@ -68,9 +69,11 @@ class ToxicityModel:
         """The probability that ``text``, which is not null, is toxic."""
 
         @F.arrow_udf("double")
-        def probability(words: pa.Array) -> pa.Array:
-            sums = [self._summed_weights(words[rows]) for rows in runs(lengths_of(words), _WORDS_AT_ONCE)]
-            return pa.array(_sigmoid(self.bias + _damping(lengths_of(words)) * np.concatenate(sums)))
+        @releasing_memory
+        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for words in batches:
+                sums = [self._summed_weights(words[rows]) for rows in runs(lengths_of(words), _WORDS_AT_ONCE)]
+                yield pa.array(_sigmoid(self.bias + _damping(lengths_of(words)) * np.concatenate(sums)))
 
         return probability(_distinct_words(text))
 

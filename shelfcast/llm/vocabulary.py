@@ -43,10 +43,6 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.forget()
-
-    def forget(self) -> None:
-        """Make room for other words."""
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -74,11 +70,15 @@ class Vocabulary:
         _require_separable_words(json.loads(definition))
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
+    def new_encoder(self) -> WordEncoder:
+        """An encoder that knows no word yet."""
+        return WordEncoder(self._shared.value["definition"])
+
     def encoder(self) -> WordEncoder:
         """The Python worker's encoder. It is kept with the broadcast, and so serves all tasks of a stage."""
         held = self._shared.value
         if "encoder" not in held:
-            held["encoder"] = WordEncoder(held["definition"])
+            held["encoder"] = self.new_encoder()
         return held["encoder"]
 
     def pieces(self) -> dict[int, bytes]:
