@@ -1,6 +1,7 @@
 """The day axis that all series share."""
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -105,6 +106,10 @@ class Timeline:
             return F.expr("cast(array() AS array<date>)")
         return F.expr(f"sequence(DATE'{self.date(first_day)}', DATE'{self.date(last_day)}')")
 
+    def dates_of(self, days: Iterable[int]) -> Column:
+        """Array of the dates of some day numbers."""
+        return constant([self.date(day).isoformat() for day in days], "array<date>")
+
     def last_dates(self, count: int) -> Column:
         """Array of the last ``count`` dates of the history."""
         return self.dates(self.days - count + 1)

@@ -95,17 +95,46 @@ class Forest(NamedTuple):
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield some pairs' positions and the leaf value that each reaches in each tree, until all are done."""
         cells, line_length = features.ravel(), features.shape[1]
+        for pairs, node, depth in self._starts(models):
+            row = np.repeat(rows[pairs], len(node) // len(pairs))
+            for _ in range(depth):
+                cell = self.column[node]
+                cell *= line_length
+                cell += row
+                goes_right = cells[cell] > self.threshold[node]
+                node = self.left[node]
+                node += goes_right
+            yield pairs, self.leaf_value[node].reshape(len(pairs), -1)
+
+    def changes_without(self, features: np.ndarray, rows: np.ndarray, models: np.ndarray) -> np.ndarray:
+        """By pair and feature, how the margin changes when that feature alone is 0.
+
+        A tree is walked again only for the features that would turn the row off its path, at most one per level.
+        """
+        changes = np.zeros((len(rows), len(features)))
+        for pairs, roots, depth in self._starts(models):
+            pair = np.repeat(pairs, len(roots) // len(pairs))
+            node, row, turns = roots, rows[pair], np.zeros((len(roots), len(features)), dtype=bool)
+            for _ in range(depth):
+                column, threshold = self.column[node], self.threshold[node]
+                goes_right = features[column, row] > threshold
+                turned = np.flatnonzero(goes_right != (threshold < 0))
+                turns[turned, column[turned]] = True
+                node = self.left[node] + goes_right
+            walker, missing = np.nonzero(turns)
+            other, row = roots[walker], row[walker]
+            for _ in range(depth):
+                column = self.column[other]
+                value = np.where(column == missing, 0, features[column, row])
+                other = self.left[other] + (value > self.threshold[other])
+            np.add.at(changes, (pair[walker], missing), self.leaf_value[other] - self.leaf_value[node[walker]])
+        return changes
+
+    def _starts(self, models: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Yield the positions of some pairs with equally many trees, the roots of each in turn, and their depth."""
         counts = self.tree_counts[models]
         for count in np.unique(counts):
             alike = np.flatnonzero(counts == count)
             for pairs in np.array_split(alike, min(len(alike), len(alike) * count // _WALKERS + 1)):
-                node = (self.first_tree[models[pairs], None] + np.arange(count)).ravel()
-                row = np.repeat(rows[pairs], count)
-                for _ in range(self.depths[models[pairs]].max()):
-                    cell = self.column[node]
-                    cell *= line_length
-                    cell += row
-                    goes_right = cells[cell] > self.threshold[node]
-                    node = self.left[node]
-                    node += goes_right
-                yield pairs, self.leaf_value[node].reshape(-1, count)
+                roots = self.first_tree[models[pairs], None] + np.arange(count)
+                yield pairs, roots.ravel(), self.depths[models[pairs]].max()

@@ -13,21 +13,21 @@ def forecast_batch(
     series: pa.RecordBatch,
     score: Callable[[np.ndarray, np.ndarray], np.ndarray],
     vectorizer: Vectorizer,
-    cap: float,
     dated: Collection[str] | None,
 ) -> pa.ListArray:
-    """For each row, the forecasts of its ``steps`` days after its origin, the one entry in its ``days``.
+    """For each row of ``forecast_starts``, the forecasts of the ``steps`` days after its origin, up to its ``cap``.
 
     Args:
         score: Given a feature matrix and the rows that its first entries belong to, returns these entries' scores.
         dated: The shared features that move with the forecast, all other calendar and price features staying as at
             the origin. With none given, all of them move.
     """
-    (_, origins), steps = day_pairs(series), series["steps"].to_numpy()
+    (_, origins), steps, caps = day_pairs(series), series["steps"].to_numpy(), series["cap"].to_numpy()
     sales = vectorizer.sales(series, steps.max())
+    ahead = sales[:, sales.shape[1] - steps.max() :]
     # With the longest forecasts first, those still running are always the first few.
     order = np.argsort(-steps, kind="stable")
-    features = vectorizer.vectors(series, sales, order, origins[order])
+    features = vectorizer.without_sales(series, order, origins[order])
 
     for step in range(1, steps.max() + 1):
         rows = order[: np.count_nonzero(steps >= step)]
@@ -36,11 +36,9 @@ def forecast_batch(
         moving = shared | vectorizer.of_prices(series, rows, days) if dated is None else {
             name: shared[name] for name in dated
         }
-        vectorizer.fill(features, moving | vectorizer.of_sales(sales, rows, days))
+        in_history = np.full(len(rows), vectorizer.settings.lookback + step)
+        vectorizer.fill(features, moving | vectorizer.of_sales(sales, rows, in_history))
         with np.errstate(over="ignore"):
-            units = np.expm1(score(features, rows))
-        # This also overwrites what really sold after an origin in the past, before any later step can see it.
-        sales.ravel()[vectorizer.cells(sales, rows, days)] = units.clip(0, cap)
+            ahead[rows, step - 1] = np.expm1(score(features, rows)).clip(0, caps[rows])
 
-    rows, offsets = np.nonzero(np.arange(steps.max()) < steps[:, None])
-    return to_lists(sales.ravel()[vectorizer.cells(sales, rows, origins[rows] + offsets + 1)], steps)
+    return to_lists(ahead[np.arange(steps.max()) < steps[:, None]], steps)

@@ -42,11 +42,15 @@ class Vectorizer:
 
     def vectors(self, series: pa.RecordBatch, sales: np.ndarray, rows: np.ndarray, days: np.ndarray) -> np.ndarray:
         """All features of the pairs."""
+        features = self.without_sales(series, rows, days)
+        self.fill(features, self.of_sales(sales, rows, days))
+        return features
+
+    def without_sales(self, series: pa.RecordBatch, rows: np.ndarray, days: np.ndarray) -> np.ndarray:
+        """As ``vectors``, with the lines ``of_sales`` left to be filled."""
         features = np.empty((len(self.names), len(rows)))
         fixed = dict(zip(self.fixed, matrix(series["fixed"]).T.take(rows, axis=1)))
-        self.fill(
-            features, fixed | self.of_day(days) | self.of_prices(series, rows, days) | self.of_sales(sales, rows, days)
-        )
+        self.fill(features, fixed | self.of_day(days) | self.of_prices(series, rows, days))
         return features
 
     def fill(self, features: np.ndarray, lines: dict[str, np.ndarray]) -> None:
@@ -67,6 +71,8 @@ class Vectorizer:
         for lag in self.settings.price_lags:
             then = np.where(days > lag, compared[rows, self.weeks[np.maximum(days - lag, 1)]], np.nan)
             lines[f"price_change_{lag}"] = _ratio(now, then) - 1
+        for name, array in self.settings.weekly.items():
+            lines[name] = matrix(series[array])[rows, self.weeks[days]]
         return lines
 
     def of_sales(self, sales: np.ndarray, rows: np.ndarray, days: np.ndarray) -> dict[str, np.ndarray]:

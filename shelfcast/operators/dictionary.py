@@ -63,6 +63,13 @@ class Dictionary:
         """A column's labels in code order: all of them, or one more than ``INLINE_LABELS``."""
         return [entry["label"] for entry in self._head(column)]
 
+    def code(self, column: str, label: str) -> int:
+        """The code of one label, which must match exactly. An unknown label is an error."""
+        found = self.table.where((F.col("column_name") == column) & (F.col("label") == label)).first()
+        if found is None:
+            raise ValueError(f"unknown {column} {label!r}; known ones include {self.first_labels(column)[:5]}")
+        return found.code
+
     def look_up(self, frame: DataFrame, value: str, names: Mapping[str, str], default: int | None = None) -> DataFrame:
         """For each label column in ``names``, add the dictionary's ``value`` under the name given for it."""
         kind = self.table.schema[value].dataType.simpleString()

@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DATE_FEATURES, date_features
 from shelfcast.functions.history import between, known_count, lag_features, rolling_features, total
-from shelfcast.functions.prices import mean_price, price_features
+from shelfcast.functions.prices import mean_price, price_features, price_on
 from shelfcast.functions.timeline import Timeline
 from shelfcast.kernels.vectors import Vectorizer
 from shelfcast.operators.dictionary import CALENDAR_LABELS, Dictionary, calendar_labels, code_names, stack_labels
-from shelfcast.operators.layout import own_stage, shuffle_partitions
+from shelfcast.operators.layout import own_stage, shuffle_partitions, spread
+from shelfcast.operators.price_context import with_relative_prices, with_scaled_prices
 from shelfcast.operators.series import unpack, with_filled_prices
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.schemas import EVENT_COLUMNS, SEGMENT, SERIES_LABELS, benefit_columns, quoted
 from shelfcast.sources.scratch import checkpoint
 
 GROUP_MEANS = {"store_id": "store_avg", "dept_id": "dept_avg", "cat_id": "cat_avg"}
-# The columns of ``FeatureSet.for_models`` that serve only to build feature vectors.
-VECTOR_INPUTS = ["prices", "filled_prices", "mean_price", "fixed"]
 
 _CODES = code_names("item_id", "store_id", "dept_id", "cat_id", "state_id")
 
@@ -54,7 +53,7 @@ def features_of_next_day(series: DataFrame, timeline: Timeline, settings: Featur
 
 def is_continuous(name: str) -> bool:
     """Whether a feature measures a series' own sales or prices."""
-    return name.startswith(("lag_", "rmean_", "rstd_", "sell_price", "price_"))
+    return name.startswith(("lag_", "rmean_", "rstd_", "sell_price", "price_")) or name.endswith("_relative")
 
 
 def feature_vector(columns: Sequence[str]) -> str:
@@ -100,6 +99,8 @@ class FeatureSet:
         if dictionary is None:
             labels = label_means(series, SERIES_LABELS, last_day, calendar_labels(calendar, timeline))
             dictionary = Dictionary.number(labels)
+        if settings.compare_prices:
+            series = checkpoint(with_scaled_prices(spread(with_relative_prices(series), "id"), timeline, last_day))
         series = with_filled_prices(with_group_means(dictionary.encode(series, _CODES), dictionary))
         series = series.selectExpr("*", f"{mean_price(timeline, last_day)} AS mean_price")
         calendar = dictionary.encode(calendar.drop("d"), {name: name for name in CALENDAR_LABELS})
@@ -120,6 +121,7 @@ class FeatureSet:
             "price_norm",
             *(f"price_change_{lag}" for lag in self.settings.price_lags),
             *GROUP_MEANS.values(),
+            *self.settings.weekly,
         ]
 
     @property
@@ -127,6 +129,11 @@ class FeatureSet:
         """Feature names in the order of the feature vectors."""
         return sorted(self.columns)
 
+    @property
+    def vector_inputs(self) -> list[str]:
+        """The columns of ``for_models`` that serve only to build feature vectors."""
+        return ["prices", "filled_prices", "mean_price", "fixed", *self.settings.weekly.values()]
+
     def with_series(self, series: DataFrame) -> "FeatureSet":
         """The same features over series that were filtered, rearranged or joined."""
         return replace(self, series=series)
@@ -150,7 +157,8 @@ class FeatureSet:
         rows = unpack(self.series, self.timeline, covered).join(F.broadcast(self.calendar), "date")
         from_sales = {name: F.expr(sql) for name, sql in sales_features(self.timeline, self.settings).items()}
         features = (f"{quoted(_CODES.get(name, name))} AS {quoted(name)}" for name in self.columns)
-        computed = rows.withColumns(from_sales | price_features(self.timeline, self.settings))
+        weekly = {name: price_on(self.timeline, 0, array) for name, array in self.settings.weekly.items()}
+        computed = rows.withColumns(from_sales | price_features(self.timeline, self.settings) | weekly)
         return own_stage(computed.selectExpr("id", "date", "sales", *features, *kept))
 
     def for_models(self, dates: Column | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from shelfcast.functions.dates import DATE_FEATURES
 from shelfcast.functions.scores import whole_units
+from shelfcast.functions.timeline import Timeline
 from shelfcast.kernels.arrow import values
 from shelfcast.kernels.forest import Forest
 from shelfcast.kernels.recursion import forecast_batch
@@ -29,6 +30,7 @@ def forecast_series(
     *kept: str,
     origins: Column | None = None,
     steps: str | None = None,
+    cap: str | None = None,
     follow_plans: bool = False,
 ) -> DataFrame:
     """One row per series and origin, with ``kept``, the origin's day ``d``, ``model_id`` and the array ``forecast``.
@@ -40,9 +42,10 @@ def forecast_series(
         kept: SQL over the series and its origin.
         origins: Array of the last known dates to start from. By default the end of the history.
         steps: SQL for how many days of the horizon a row needs. By default all.
+        cap: SQL for a row's most units per day. By default the cap of the settings.
         follow_plans: Take calendar and price features from the coming days, instead of keeping those of the origin.
     """
-    timeline, cap = features.timeline, settings.cap
+    timeline = features.timeline
     if follow_plans and timeline.date(timeline.days + settings.horizon) > timeline.calendar_end:
         raise ValueError(f"the calendar ends on {timeline.calendar_end}, within the {settings.horizon}-day horizon")
     vectorizer, dated = features.vectorizer(settings.horizon), None if follow_plans else list(DATE_FEATURES)
@@ -51,16 +54,38 @@ def forecast_series(
         def score(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
             return np.exp(forest.margins(vectors, np.arange(len(rows)), values(series["model_ids"])[rows]))
 
-        return forecast_batch(series, score, vectorizer, cap, dated)
+        return forecast_batch(series, score, vectorizer, dated)
 
     routed = features.series if "model_id" in features.series.columns else models.route(features.series)
-    starts = features.with_series(unpack(routed, timeline, timeline.last_dates(1) if origins is None else origins))
-    rows = (
-        starts.with_columns("array(model_id) AS model_ids", f"int({steps or settings.horizon}) AS steps")
-        .for_models(F.array("date"))
+    at_origins = unpack(routed, timeline, timeline.last_dates(1) if origins is None else origins).selectExpr(
+        "*", "array(model_id) AS model_ids", f"struct({', '.join([*kept, 'd', 'model_id'])}) AS kept"
     )
-    forecasts = with_model_output(rows, models, features.names, "forecast", ArrayType(DoubleType()), compute)
-    return forecasts.selectExpr(*kept, "d", "model_id", "forecast")
+    starts = forecast_starts(
+        features.with_series(at_origins), steps or settings.horizon, cap or settings.cap, "model_ids", "kept"
+    )
+    forecasts = with_model_output(
+        starts, models, features.names, ["kept"], "forecast", ArrayType(DoubleType()), compute
+    )
+    return forecasts.select("kept.*", "forecast")
+
+
+def forecast_starts(features: FeatureSet, steps: int | str, cap: float | str, *kept: str) -> DataFrame:
+    """What a forecast needs of series at an origin ``date`` and ``d``. Of ``history``, that is only its last days."""
+    lookback = features.settings.lookback
+    return features.for_models(F.array("date")).selectExpr(
+        "id",
+        "days",
+        *features.vector_inputs,
+        f"slice(concat(array_repeat(int(NULL), {lookback}), history), d + 1, {lookback}) AS history",
+        f"int({steps}) AS steps",
+        f"double({cap}) AS cap" if isinstance(cap, str) else f"double('{cap}') AS cap",
+        *kept,
+    )
+
+
+def past_origins(timeline: Timeline, horizon: int, count: int) -> list[int]:
+    """Up to ``count`` days, latest first, whose horizons follow each other up to the end of the history."""
+    return list(range(timeline.days - horizon, 0, -horizon)[:count])
 
 
 def forecast_days(forecasts: DataFrame, features: FeatureSet) -> DataFrame:

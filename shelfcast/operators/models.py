@@ -89,6 +89,11 @@ class ModelSet(ModelIndex):
         own, others = (part.nodes.join(part.models, "model_id", "left_semi") for part in (self, other))
         return ModelSet(self.models.unionByName(other.models), own.unionByName(others))
 
+    def renumbered(self, model_id: int) -> "ModelSet":
+        """The global model alone under another id, so that it can be scored beside that of another release."""
+        is_global, new_id = F.col("model_id") == self.global_model.model_id, F.lit(model_id).cast("bigint")
+        return ModelSet(*(part.where(is_global).withColumn("model_id", new_id) for part in (self.models, self.nodes)))
+
     @property
     def named_nodes(self) -> DataFrame:
         """The nodes with the name of their ``feature``. A model without trees gets a leaf that adds nothing."""

@@ -12,6 +12,8 @@ from shelfcast.kernels.arrow import lengths, to_lists
 from shelfcast.kernels.recursion import forecast_batch
 from shelfcast.kernels.vectors import day_pairs, slices
 from shelfcast.operators.features import FeatureSet
+from shelfcast.operators.forecast import forecast_starts
+from shelfcast.operators.series import unpack
 from shelfcast.settings import ForecastSettings
 
 
@@ -44,9 +46,10 @@ def forecast_with(features: FeatureSet, predictor: Predictor, settings: Forecast
     vectorizer, score = features.vectorizer(settings.horizon), _aligned(predictor, features.names)
 
     def compute(series: pa.RecordBatch) -> pa.Array:
-        return forecast_batch(series, lambda vectors, _: score(vectors), vectorizer, settings.cap, DATE_FEATURES)
+        return forecast_batch(series, lambda vectors, _: score(vectors), vectorizer, DATE_FEATURES)
 
-    starts = features.with_columns(f"{settings.horizon} AS steps").for_models(features.timeline.last_dates(1))
+    at_end = unpack(features.series, features.timeline, features.timeline.last_dates(1))
+    starts = forecast_starts(features.with_series(at_end), settings.horizon, settings.cap)
     return _apply(starts, compute).selectExpr("id", "days[0] AS d", "result AS forecast")
 
 

@@ -15,7 +15,7 @@ from shelfcast.kernels.arrow import lengths, to_lists, values
 from shelfcast.kernels.forest import Forest
 from shelfcast.kernels.tweedie import tweedie_loss
 from shelfcast.kernels.vectors import day_pairs, slices
-from shelfcast.operators.features import VECTOR_INPUTS, FeatureSet
+from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.layout import never_broadcast, spread
 from shelfcast.operators.models import ModelIndex, ModelSet
 from shelfcast.sources.schemas import quoted
@@ -71,17 +71,18 @@ def with_model_output(
     series: DataFrame,
     models: ModelSet,
     names: list[str],
+    kept: list[str],
     name: str,
     kind: DataType,
     compute: Callable[[pa.RecordBatch, Forest], pa.Array],
 ) -> DataFrame:
-    """``apply_models`` for one new column, in place of those that only the feature vectors need."""
+    """``apply_models`` for one new column. Of the others, only those ``kept`` come back from Python."""
 
     def kernel(batch: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
-        return batch.drop_columns(VECTOR_INPUTS).append_column(name, compute(batch, forest))
+        return batch.select(kept).append_column(name, compute(batch, forest))
 
-    kept = [field for field in series.schema if field.name not in VECTOR_INPUTS]
-    return apply_models(series, models, names, kernel, StructType([*kept, StructField(name, kind)]))
+    schema = StructType([*(series.schema[column] for column in kept), StructField(name, kind)])
+    return apply_models(series, models, names, kernel, schema)
 
 
 def packed_scores(features: FeatureSet, models: ModelSet, dates: Column | None) -> DataFrame:
@@ -95,8 +96,9 @@ def packed_scores(features: FeatureSet, models: ModelSet, dates: Column | None)
         margins = forest.margins(vectors, np.repeat(np.arange(len(rows)), lengths(model_ids)), values(model_ids))
         return to_lists(to_lists(np.exp(margins), lengths(model_ids)), lengths(series["days"]))
 
-    kind = ArrayType(ArrayType(DoubleType()))
-    return with_model_output(features.for_models(dates), models, features.names, "scores", kind, compute)
+    rows, kind = features.for_models(dates), ArrayType(ArrayType(DoubleType()))
+    kept = [name for name in rows.columns if name not in features.vector_inputs]
+    return with_model_output(rows, models, features.names, kept, "scores", kind, compute)
 
 
 def score(features: FeatureSet, models: ModelSet, dates: Column | None) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfcast.functions.history import between, ending_at, known_count, sales_o
 from shelfcast.functions.literals import constant
 from shelfcast.functions.scores import blend, to_units
 from shelfcast.operators.accuracy import attach_actuals, overall_error, series_baseline, series_errors, wrmsse
-from shelfcast.operators.forecast import forecast_days, forecast_series
+from shelfcast.operators.forecast import forecast_days, forecast_series, past_origins
 from shelfcast.operators.scoring import ensemble_scores, score
 from shelfcast.operators.splits import split_name
 from shelfcast.plans.common import load_series, models_and_features
@@ -119,8 +119,8 @@ def rolling_origin_backtest(
     inputs, horizon = Inputs(spark, data_dir), settings.forecast.horizon
     models, features = models_and_features(inputs, settings)
     timeline = features.timeline
-    days = list(range(timeline.days - horizon, 0, -horizon)[:origins])
-    dates = constant([timeline.date(day).isoformat() for day in days], "array<date>")
+    days = past_origins(timeline, horizon, origins)
+    dates = timeline.dates_of(days)
     around = f"transform(sequence(d - {horizon}, d + {horizon - 1}), at -> get(history, at)) AS around"
     steps = forecast_days(forecast_series(features, models, settings.forecast, "id", around, origins=dates), features)
     paired = steps.withColumn("sales", F.expr(f"around[{horizon - 1} + step]"))

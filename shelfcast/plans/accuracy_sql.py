@@ -96,3 +96,8 @@ SELECT cat_id, step, count(sales) AS cells, avg(sales) AS actual_mean,
        avg(forecast) FILTER (sales IS NOT NULL) AS forecast_mean, sqrt(avg(pow(sales - forecast, 2))) AS recursive_rmse,
        sqrt(avg(pow(sales - least(exp(score) - 1, 50), 2))) AS one_day_rmse
 FROM forecasts JOIN {scores("age < 28", "routes")} USING (id, date) JOIN sales_wide USING (id) GROUP BY cat_id, step"""
+
+PAST_FORECAST_ERRORS = f"""
+WITH RECURSIVE {FEATURES}, {TREES}, {recursion(_ORIGINS.format("28, 56, 84"))}
+SELECT w.dept_id, step, ln(1 + sales::DOUBLE) - ln(1 + forecast) AS error
+FROM forecasts JOIN features USING (id, date) JOIN sales_wide w USING (id) WHERE sales >= 0"""

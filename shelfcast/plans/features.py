@@ -1,5 +1,6 @@
 """The feature table, whole and by group of features."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from shelfcast.plans.common import (
 )
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.schemas import SERIES_KEY, SERIES_LABELS
+from shelfcast.sources.schemas import SEGMENT, SERIES_KEY, SERIES_LABELS
 from shelfcast.sources.tables import Table
 
 # The models' lags, and three weeks back.
@@ -45,6 +46,42 @@ def build_feature_table(
     return store.table()
 
 
+def read_segment_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    store: str | None = None,
+    cat: str | None = None,
+    item: str | None = None,
+    start: dt.date | str | None = None,
+) -> DataFrame:
+    """One request's context: the stored feature rows of a store and category, on the days before ``start``.
+
+    The table of all series is built first if ``out_dir`` has none that fits. Then only the segment's folder is read.
+    Labels must match exactly. An unknown label, or a selection without rows, is an error.
+
+    Args:
+        store: With ``cat``, the segment. By default that with the most series, or the first of several such.
+        item: The one item wanted. By default all.
+        start: The first day to forecast. By default the day after the history.
+    """
+    if (store is None) != (cat is None):
+        raise ValueError("name both a store and a category, or neither")
+    inputs = Inputs(spark, data_dir)
+    stored = stored_features(inputs, output_folder(spark, out_dir), settings.features)
+    stored.unpack()
+    if store is None:
+        store, cat = _largest_segment(inputs.sales_wide)
+    start = inputs.timeline.date(inputs.days + 1) if start is None else dt.date.fromisoformat(str(start))
+    days = settings.forecast.context_days
+    is_context = F.col("date").between(start - dt.timedelta(days), start - dt.timedelta(1))
+    rows = stored.selection(store, cat, item).where(is_context)
+    if rows.isEmpty():
+        raise ValueError(f"store {store!r}, category {cat!r}, item {item!r}: no rows in the {days} days before {start}")
+    return rows
+
+
 def serving_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -207,3 +244,10 @@ def approx_feature_bins(
     features = load_features(Inputs(spark, data_dir), settings.features)
     training = features.table(features.timeline.dates(1, settings.split.train_end(features.timeline.days)))
     return quantile_cuts(training, list(filter(is_continuous, features.columns)), bins, rank_error=0.0005)
+
+
+def _largest_segment(series: DataFrame) -> tuple[str, str]:
+    largest = series.groupBy(SEGMENT).count().sort(F.desc("count"), *SEGMENT).first()
+    if largest is None:
+        raise ValueError("there are no series to select from")
+    return largest.store_id, largest.cat_id

@@ -97,6 +97,12 @@ FEATURE_LIST = f"[{', '.join(FEATURE_NAMES)}]::DOUBLE[]"
 
 FEATURE_TABLE = f"WITH {FEATURES} FROM features"
 
+LARGEST_SEGMENT_CONTEXT = f"""
+WITH {FEATURES},
+largest AS (SELECT store_id, cat_id FROM sales_wide GROUP BY ALL ORDER BY count(*) DESC, store_id, cat_id LIMIT 1)
+SELECT f.* FROM features f, extent
+WHERE d > last_n - 120 AND id IN (SELECT id FROM sales_wide JOIN largest USING (store_id, cat_id))"""
+
 _DOUBLES = [
     name for name in FEATURE_NAMES if name.startswith(("sin", "cos", "lag", "r", "price", "sell")) or "avg" in name
 ]
@@ -141,6 +147,14 @@ SELECT id, date, sell_price, min(sell_price) OVER (PARTITION BY id) AS min_price
        (sell_price - min_price) / nullif(max_price - min_price, 0) AS price_scaled
 FROM panel"""
 
+COMPARED_PRICES = f"""
+WITH {PANEL},
+ranges AS (
+    SELECT id, min(sell_price) AS lowest, max(sell_price) AS highest
+    FROM panel, extent WHERE n <= last_n - 56 GROUP BY id)
+SELECT id, date, dept_relative, cat_relative, (panel.sell_price - lowest) / nullif(highest - lowest, 0) AS price_scaled
+FROM panel LEFT JOIN ranges USING (id) LEFT JOIN ({RELATIVE_PRICES}) USING (id, wm_yr_wk)"""
+
 TRAINING_MATRIX = f"""
 WITH {PANEL}, {feature_rows(holdout=56)}
 SELECT id, date, {SPLIT} AS split, ln(1 + sales::DOUBLE) AS label,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import long_label
 from shelfcast.functions.history import ending_at, total
 from shelfcast.functions.scores import whole_units
-from shelfcast.operators.forecast import forecast_days, forecast_series
+from shelfcast.operators.forecast import forecast_days, forecast_series, past_origins
+from shelfcast.operators.intervals import error_ranges, with_bounds
 from shelfcast.operators.panel import priced_panel
 from shelfcast.operators.reports import with_summary
 from shelfcast.plans.common import global_model_and_features, models_and_features, output_folder
@@ -48,6 +49,25 @@ def forecast_preview(
     return rows.select(*SEGMENT, "date", "id", "forecast", "units").sort(*SEGMENT, "date", "id").limit(count)
 
 
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, coverage: float = 0.8, origins: int = 3
+) -> DataFrame:
+    """The batch forecast with a range that should hold the share ``coverage`` of daily sales, for planning stock.
+
+    All series are also forecast from several past ``origins``. Their errors, pooled by department and step over all
+    stores, give the width of the range. Bounds are never negative, and are neither capped nor rounded.
+    """
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
+    timeline, horizon, pool = features.timeline, settings.forecast.horizon, ["dept_id", "step"]
+    starts, actual = timeline.dates_of(past_origins(timeline, horizon, origins)), f"slice(history, d + 1, {horizon})"
+    past = forecast_series(features, models, settings.forecast, "dept_id", f"{actual} AS actual", origins=starts)
+    ranges = error_ranges(forecast_days(past, features).selectExpr("*", "actual[step - 1] AS sales"), pool, coverage)
+    coming = forecast_days(forecast_series(features, models, settings.forecast, "id", "dept_id"), features)
+    return with_bounds(coming, ranges, pool).select(
+        "id", "date", "step", "forecast", "error_count", "low_error", "high_error", "lower_bound", "upper_bound"
+    )
+
+
 def long_horizon_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every series with the global model for the longest horizon on offer, which may outrun the calendar."""
     models, features = global_model_and_features(Inputs(spark, data_dir), settings)

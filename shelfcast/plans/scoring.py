@@ -1,10 +1,12 @@
 """Applying the released models to past days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.scores import blend
-from shelfcast.operators.models import FIRST_MEMBER, SECOND_MEMBER
+from shelfcast.operators.features import FeatureSet
+from shelfcast.operators.importance import feature_effects
+from shelfcast.operators.models import FIRST_MEMBER, SECOND_MEMBER, ModelIndex
 from shelfcast.operators.scoring import by_model, ensemble_scores, global_scores, loss_by_round, score
 from shelfcast.operators.splits import split_days
 from shelfcast.plans.common import global_model_and_features, load_model_index, models_and_features, output_folder
@@ -91,6 +93,25 @@ def validation_loss_curves(spark: SparkSession, data_dir: str, settings: Setting
     A segment's second model is judged on the second validation period, all others on the first.
     """
     models, features = models_and_features(Inputs(spark, data_dir), settings)
+    judged, dates = _validation_rows(features, models, settings)
+    losses = loss_by_round(judged, models, dates, settings.boosting.power)
+    return losses.selectExpr("*", "row_number() OVER (PARTITION BY model_id ORDER BY loss, round) = 1 AS is_best")
+
+
+def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which features each released model relies on, and what it would cost if one of them went missing.
+
+    One row per model and listed feature: its ``splits``, the model's validation ``loss`` with and without it, and
+    the ``mean_shift`` of the predicted units. A missing feature is 0, and nothing is fitted again. Models are judged
+    on the same rows as in ``validation_loss_curves``.
+    """
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
+    judged, dates = _validation_rows(features, models, settings)
+    return feature_effects(judged, models, dates, settings.boosting.power)
+
+
+def _validation_rows(features: FeatureSet, models: ModelIndex, settings: Settings) -> tuple[FeatureSet, Column]:
+    """The series, once for each validation period with the ``model_ids`` judged on it, and that period's dates."""
     second = models.only(SECOND_MEMBER).models.selectExpr(*SEGMENT, "model_id AS second_model")
     routed = models.route_all(features.series).join(second, SEGMENT, "left")
     first_models = "filter(model_ids, model -> NOT model <=> second_model)"
@@ -104,7 +125,4 @@ def validation_loss_curves(spark: SparkSession, data_dir: str, settings: Setting
         features.timeline.dates(days[name].start, days[name].stop - 1) for name in ("valid1", "valid2")
     )
     dates = F.when(F.col("is_second"), second_dates).otherwise(first_dates)
-    losses = loss_by_round(
-        features.with_series(periods.where("size(model_ids) > 0")), models, dates, settings.boosting.power
-    )
-    return losses.selectExpr("*", "row_number() OVER (PARTITION BY model_id ORDER BY loss, round) = 1 AS is_best")
+    return features.with_series(periods.where("size(model_ids) > 0")), dates

@@ -85,12 +85,37 @@ JOIN (SELECT model_id, count(DISTINCT tree) AS tree_count, count(*) AS node_coun
 LEFT JOIN (SELECT model_id, count(*) AS scored, avg(score) AS mean_score
            FROM {scores("age = 0")} GROUP BY model_id) USING (model_id)"""
 
+_VALIDATION_ROWS = _rows("sales >= 0 AND if(member = 2, age < 28, age BETWEEN 28 AND 55)")
 LOSS_CURVES = f"""
 WITH {FEATURES}, {TREES},
 staged AS (
     SELECT model_id, tree, ln(1 + sales::DOUBLE) AS y,
            exp(base_score + sum(leaf_value) OVER (PARTITION BY model_id, id, date ORDER BY tree)) AS m
-    FROM {leaves(_rows("sales >= 0 AND if(member = 2, age < 28, age BETWEEN 28 AND 55)"))})
+    FROM {leaves(_VALIDATION_ROWS)})
 SELECT model_id, tree AS round, count(*) AS row_count, avg(y * pow(m, -0.1) / 0.1 + pow(m, 0.9) / 0.9) AS loss,
        row_number() OVER (PARTITION BY model_id ORDER BY loss, tree) = 1 AS is_best
 FROM staged GROUP BY model_id, tree"""
+
+# Every validation row once as it is, and once without each feature that its model lists.
+_WITHOUT_EACH = f"""
+    SELECT model_id, id, date, sales, missing,
+           list_transform(x, lambda value, place: if(place = zeroed, 0, value)) AS x
+    FROM ({_VALIDATION_ROWS})
+    JOIN (SELECT *, list_position({FEATURE_NAMES}, missing) AS zeroed
+          FROM (SELECT model_id, unnest(list_append(m.features, NULL)) AS missing FROM saved_models m))
+    USING (model_id)"""
+FEATURE_EFFECTS = f"""
+WITH {FEATURES}, {TREES},
+varied AS MATERIALIZED (
+    SELECT *, exp(m) - 1 AS units, ln(1 + sales::DOUBLE) * pow(m, -0.1) / 0.1 + pow(m, 0.9) / 0.9 AS loss
+    FROM (SELECT model_id, id, date, sales, missing, {SCORE} AS m FROM {leaves(_WITHOUT_EACH)} GROUP BY ALL)),
+tested AS (
+    SELECT model_id, m.features[feature_index + 1] AS feature, count(*) AS nodes
+    FROM model_nodes JOIN saved_models m USING (model_id) WHERE feature_index >= 0 GROUP BY ALL),
+effects AS (
+    SELECT model_id, v.missing AS feature, count(*) AS row_count, avg(whole.loss) AS loss, avg(v.loss) AS loss_without,
+           avg(abs(v.units - whole.units)) AS mean_shift
+    FROM varied v JOIN varied whole USING (model_id, id, date)
+    WHERE v.missing IS NOT NULL AND whole.missing IS NULL GROUP BY model_id, v.missing)
+SELECT model_id, feature, coalesce(nodes, 0) AS splits, row_count, loss, loss_without, mean_shift
+FROM effects LEFT JOIN tested USING (model_id, feature)"""

@@ -18,7 +18,9 @@ class FeatureSettings:
         gap: Days from the end of a rolling window to the day that it describes.
         price_lags: Days back of each ``price_change_k``.
         fill_prices: Whether price changes bridge weeks without a price.
-        holdout_days: Last days that the group means and the mean price leave out.
+        compare_prices: Whether to add ``dept_relative`` and ``cat_relative``, the price over that of the store's
+            department and category, and ``price_scaled``, its place between the series' lowest and highest price.
+        holdout_days: Last days that the group means and the mean, lowest and highest price leave out.
     """
 
     lags: tuple[int, ...] = (1, 2, 3, 7, 14, 28, 56, 112)
@@ -26,6 +28,7 @@ class FeatureSettings:
     gap: int = 7
     price_lags: tuple[int, ...] = (1, 7, 28)
     fill_prices: bool = True
+    compare_prices: bool = False
     holdout_days: int = 0
 
     def __post_init__(self) -> None:
@@ -38,6 +41,12 @@ class FeatureSettings:
         """The settings that were stored as JSON, in which their tuples became lists."""
         return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()})
 
+    @property
+    def weekly(self) -> dict[str, str]:
+        """The optional features that change only by week, each with the array in which a packed series holds it."""
+        names = ("dept_relative", "cat_relative", "price_scaled") if self.compare_prices else ()
+        return {name: f"weekly_{name}" for name in names}
+
     @property
     def lookback(self) -> int:
         """Days of earlier sales that one day's features depend on."""

@@ -3,12 +3,11 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import is_local
+from shelfcast.session import is_local, session_setting
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -53,15 +52,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of each write in the block when it ends, not at some later garbage collection.
 
     A job of several large steps then needs the disk of its largest step, and not that of all steps together.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return session_setting(spark, _SHUFFLE_CLEANUP, "true")

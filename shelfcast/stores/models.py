@@ -46,19 +46,20 @@ class ModelStore:
 
     def load(self, release: int | None = None, need_global: bool = True) -> ModelSet:
         """A release. It is an error if there is none or, with ``need_global``, if it lacks the global model."""
-        nodes = self._nodes.read(version=self._parts(release)["nodes"])
+        nodes = self._nodes.read(version=self.properties(release)["nodes"])
         found = ModelSet(self._models.read(version=release), nodes)
         return found.loaded() if need_global else found
 
     def dictionary(self, release: int | None = None) -> Dictionary:
         """The label codes and group means of a release."""
-        return Dictionary(self._dictionary.read(version=self._parts(release)["dictionary"]))
+        return Dictionary(self._dictionary.read(version=self.properties(release)["dictionary"]))
 
     def feature_settings(self, release: int | None = None) -> FeatureSettings:
         """The settings of the features that a release was trained on."""
-        return FeatureSettings.from_json(self._parts(release)["features"])
+        return FeatureSettings.from_json(self.properties(release)["features"])
 
-    def _parts(self, release: int | None) -> dict[str, Any]:
+    def properties(self, release: int | None = None) -> dict[str, Any]:
+        """What was saved with a release. It is an error if there is none."""
         if not self.release():
             raise FileNotFoundError(f"no global model or other models are saved at {self._models.path}; train first")
         return self._models.properties(release)

@@ -1,6 +1,7 @@
 """Jobs read, and write again, no more than they need."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -48,6 +49,21 @@ def test_a_request_reads_only_the_stored_series_of_its_segment(spark, shop_dir,
         assert "EqualTo(store_id,S_2)" in pushed and "EqualTo(cat_id,FOOD)" in pushed
 
 
+def test_a_selection_of_feature_rows_reads_only_the_files_of_its_segment(spark, shop_dir, tmp_path):
+    fetch = partial(features.read_segment_features, spark, shop_dir, tmp_path)
+    rows = fetch(store="s_2 ", cat="HOME", item="soap\r\nbar", start=str(shop.date_of(31)))
+    assert sorted(rows.select("id", "d").collect()) == [("soap\r\nbar@s_2 ", day) for day in range(1, 31)]
+    in_files = spark.read.parquet(*rows.inputFiles())
+    assert in_files.select("store_id", "cat_id").distinct().count() == 1 and in_files.count() == 3 * shop.DAYS
+
+    with pytest.raises(ValueError, match="unknown store_id 's_2'"):
+        fetch(store="s_2", cat="HOME")
+    for empty in ({"store": "*", "cat": "HOME"}, {"start": shop.FIRST_DATE}):
+        with pytest.raises(ValueError, match="no rows in the 120 days"):
+            fetch(**empty)
+    assert Table(spark, f"{tmp_path}/features/rows").version() == 1
+
+
 @pytest.mark.parametrize(("label", "is_split"), [('12", boxed', True), ("two\nlines", False)])
 def test_a_csv_file_is_split_unless_a_value_has_a_line_break(spark, tmp_path, configure, label, is_split):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})

@@ -8,9 +8,10 @@ import pytest
 
 from shelfcast.operators.hierarchy import LEVELS
 from shelfcast.operators.linear import load_linear
-from shelfcast.plans import features_sql, forecasts, panel_sql, training, trials, tuning
+from shelfcast.plans import features_sql, forecasts, levels, panel_sql, releases, scoring, training, trials, tuning
 from shelfcast.plans.accuracy import wrmsse_score
-from shelfcast.settings import DEFAULTS, QUICK_BOOSTING, Settings
+from shelfcast.settings import DEFAULTS, QUICK_BOOSTING, ForecastSettings, Settings
+from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Table
 from shelfcast.stores.models import ModelStore
 from tests import shop
@@ -48,6 +49,14 @@ def mean_label(labels):
     return labels[labels.split == "train"].label.mean()
 
 
+@pytest.fixture(scope="module")
+def four_weeks_earlier(chain):
+    """The known sales of the last 28 days, dated as the days to forecast."""
+    columns = "id, store_id AS place, item_id AS product, date + 28 AS date, ln(1 + sales) AS label"
+    sql = f"WITH {panel_sql.CELLS} SELECT {columns} FROM cells, extent WHERE n > last_n - 28 AND sales >= 0"
+    return run_sql(chain, sql).to_pandas()
+
+
 def test_global_model_halves_the_error_of_a_constant(spark, chain, labels, mean_label, tmp_path):
     rows = trials.trial_global_model(spark, chain, tmp_path).toPandas()
     held_out = rows[rows.split == "valid2"]
@@ -80,6 +89,71 @@ def test_models_of_both_training_jobs_are_served_together_in_either_order(spark,
     assert preview.intersect(served.select(preview.columns)).count() == 5
 
 
+def test_a_published_release_forecasts_by_segment(spark, chain, mean_label, four_weeks_earlier, tmp_path):
+    served = Settings(model_dir=str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no global model"):
+        releases.routed_forecast(Inputs(spark, chain), served)
+    result = trials.trial_release(spark, chain, tmp_path)
+    assert_same(result.drop("route", "global_forecast"), forecasts.batch_forecast(spark, chain, settings=served))
+
+    rows = result.toPandas()
+    modelled = run_sql(chain, f"SELECT id FROM sales_wide JOIN ({ELIGIBLE}) USING (store_id, cat_id)")
+    assert set(rows[rows.route == "segment"].id) == set(modelled["id"].to_pylist())
+    differs = rows.forecast != rows.global_forecast
+    assert not differs[rows.route == "global"].any() and differs[rows.route == "segment"].mean() > 0.9
+    paired = rows.merge(four_weeks_earlier)
+    assert error_ratio(paired.label, np.log1p(paired.forecast), mean_label) <= 0.6
+    with pytest.raises(ValueError, match="the global model is missing"):
+        releases.routed_forecast(Inputs(spark, chain), Settings(model_dir=f"{tmp_path}/segment_only"))
+
+
+def test_models_with_and_without_the_optional_prices_are_scored_alike(spark, chain, labels, mean_label, tmp_path):
+    result = trials.trial_price_features(spark, chain, tmp_path)
+    rows = result.toPandas()
+    assert len(rows) == (labels.split != "train").sum() and (rows.score != rows.plain_score).any()
+    held_out = rows[rows.split == "valid2"]
+    for score, error in (("score", "wrmsse"), ("plain_score", "plain_wrmsse")):
+        assert error_ratio(held_out.label, held_out[score], mean_label) <= 0.5
+        scored = wrmsse_score(spark, chain, predictions=result.selectExpr("id", "date", f"expm1({score}) AS predicted"))
+        assert rows[error].unique() == pytest.approx([scored.first().wrmsse])
+
+    validated = f"SELECT id, date FROM ({features_sql.TRAINING_MATRIX}) WHERE split != 'train'"
+    prices = run_sql(chain, f"FROM ({features_sql.COMPARED_PRICES}) JOIN ({validated}) USING (id, date)")
+    assert_same(result.select(prices.column_names), prices)
+    assert len(ModelStore(spark, tmp_path).load(need_global=False).global_model.features) == 51
+    again = scoring.score_global_model(spark, chain, Settings(model_dir=str(tmp_path))).select("id", "date", "score")
+    assert_same(again.join(result, ["id", "date"], "left_semi"), result.select(again.columns))
+
+
+def test_a_reconciled_forecast_adds_up_and_reuses_saved_models(spark, chain, mean_label, four_weeks_earlier, tmp_path):
+    rows = trials.trial_reconciled_forecast(spark, chain, tmp_path).toPandas()
+    assert np.isfinite(rows[["base", "forecast"]]).all(axis=None) and (rows[["base", "forecast"]] >= 0).all(axis=None)
+    bottom = rows[rows.level == "store_item"]
+    paired = bottom.merge(four_weeks_earlier)
+    assert error_ratio(paired.label, np.log1p(paired.forecast), mean_label) <= 0.6
+    assert (bottom.forecast / bottom.base).std() > 1e-3
+    series = run_sql(chain, "SELECT COLUMNS('_id$'), store_id AS place, item_id AS product FROM sales_wide").to_pandas()
+    members = bottom.merge(series)
+    for level, keys in LEVELS.items():
+        places, products = (members.get(key, "*") for key in keys)
+        summed = members.assign(place=places, product=products).groupby(["place", "product", "step"]).forecast.sum()
+        np.testing.assert_allclose(rows[rows.level == level].sort_values([*summed.index.names]).forecast, summed)
+
+    saved = Settings(forecast=ForecastSettings(horizon=7, cap=0.5), model_dir=f"{tmp_path}/levels")
+    again = levels.reconciled_forecast(spark, chain, tmp_path, saved).toPandas()
+    both = again.merge(rows, on=["level", "place", "product", "step"])
+    is_upper = both.level != "store_item"
+    assert len(again) == len(rows) / 4 and both.base_x[~is_upper].max() == 0.5
+    np.testing.assert_allclose(both.base_x[is_upper], both.base_y[is_upper])
+
+    models = Table(spark, f"{tmp_path}/levels/models/saved_models")
+    assert models.version() == 1
+    for mix, message in ((models.properties()["mix"], r"lack the levels \['total'\]"), (None, "no reconciliation")):
+        models.replace_partitions(models.read().where("model_id > 1"), mix=mix)
+        with pytest.raises(ValueError, match=message):
+            levels.reconciled_forecast(spark, chain, tmp_path, saved)
+
+
 def test_training_stops_once_patience_runs_out(spark, chain, labels, mean_label, tmp_path):
     settings = boosting(max_rounds=40, patience=2, min_leaf_rows=2, learning_rate=0.7)
     curve = training.train_with_early_stopping(spark, chain, tmp_path, settings).sort("round").toPandas()
@@ -179,6 +253,7 @@ def test_reconciled_levels_add_up_and_beat_bottom_up_sums(spark, data_root, tmp_
     assert set(errors.index) == {*LEVELS, "all"} and (errors.mix_weight >= 0).all()
     assert errors.reconciled_wrmsse["all"] < errors.bottom_up_wrmsse["all"]
     assert errors.rescaled_wrmsse["all"] < errors.bottom_up_wrmsse["all"]
+    levels.reconciled_forecast(spark, str(data_root / "sf0.01"), tmp_path, Settings(model_dir=f"{tmp_path}/levels"))
     for table, column in (("predictions", "predicted"), ("forecast", "forecast")):
         rows = Table(spark, f"{tmp_path}/levels/{table}").read().toPandas()
         totals = rows.pivot_table(column, "date", "level", "sum")
