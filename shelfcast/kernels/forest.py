@@ -13,8 +13,8 @@ _WALKERS = 10_000
 class Forest(NamedTuple):
     """The trees of several models in flat arrays.
 
-    Nodes are numbered level by level, so tree ``t`` starts at node ``t`` and a right child follows its left
-    sibling. A leaf is its own left child and has an infinite threshold, so a walk stays on it. ``column`` is the
+    Nodes are numbered level by level, so a model's roots run on from its ``first_tree`` and a right child follows its
+    left sibling. A leaf is its own left child and has an infinite threshold, so a walk stays on it. ``column`` is the
     position of a node's feature among ``names``.
     """
 
@@ -74,6 +74,14 @@ class Forest(NamedTuple):
         threshold = np.where(column < 0, np.where(self.threshold >= 0, np.inf, -np.inf), self.threshold)
         return self._replace(names=names, column=np.maximum(column, 0), threshold=threshold)
 
+    def joined(self, other: "Forest") -> "Forest":
+        """The models of two forests ``over`` the same features. The other's nodes are numbered after this one's."""
+        moved = other._replace(first_tree=other.first_tree + len(self.left), left=other.left + len(self.left))
+        both = Forest(self.names, *map(np.concatenate, zip(self[1:], moved[1:])))
+        order = np.argsort(both.model_ids)
+        of_models = ("model_ids", "base_scores", "first_tree", "tree_counts", "depths")
+        return both._replace(**{name: getattr(both, name)[order] for name in of_models})
+
     def positions(self, model_ids: np.ndarray) -> np.ndarray:
         """Where these models lie in the arrays that have one entry per model."""
         models = np.searchsorted(self.model_ids, model_ids)

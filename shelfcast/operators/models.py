@@ -18,8 +18,8 @@ GLOBAL_MEMBER = 0
 FIRST_MEMBER = 1
 SECOND_MEMBER = 2
 
-# Models with more nodes than this, about 64 MB of arrays, are shuffled to their rows instead of broadcast.
-MAX_BROADCAST_NODES = 2_000_000
+# Most nodes that are broadcast: 200 MB at 32 bytes each, which holds one model of 3,000 trees with 1,024 leaves.
+MAX_BROADCAST_NODES = 6_250_000
 
 
 @dataclass(frozen=True)
@@ -112,3 +112,8 @@ class ModelSet(ModelIndex):
         if self.named_nodes.count() > MAX_BROADCAST_NODES:
             return None
         return self.models.sparkSession.sparkContext.broadcast(tuple(Forest.from_nodes(self.named_nodes.toArrow())))
+
+    @cached_property
+    def shared_global_forest(self) -> Broadcast | None:
+        """The ``shared_forest`` of the global model alone, which every series may need."""
+        return self.only(GLOBAL_MEMBER).shared_forest

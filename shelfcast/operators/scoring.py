@@ -1,6 +1,8 @@
 """Applies tree models to packed series."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from shelfcast.kernels.tweedie import tweedie_loss
 from shelfcast.kernels.vectors import day_pairs, slices
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.layout import never_broadcast, spread
-from shelfcast.operators.models import ModelIndex, ModelSet
+from shelfcast.operators.models import GLOBAL_MEMBER, ModelIndex, ModelSet
 from shelfcast.sources.schemas import quoted
 from shelfcast.sources.scratch import checkpoint, materialize
 
@@ -38,7 +40,7 @@ def apply_models(
     """
     shared = models.shared_forest
     if shared is None:
-        return _apply_shuffled(series, models.named_nodes, names, kernel, schema)
+        return _apply_shuffled(series, models, names, kernel, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = Forest(*shared.value).over(names)
@@ -48,10 +50,15 @@ def apply_models(
 
 
 def _apply_shuffled(
-    series: DataFrame, nodes: DataFrame, names: list[str], kernel: Kernel, schema: StructType | str
+    series: DataFrame, models: ModelSet, names: list[str], kernel: Kernel, schema: StructType | str
 ) -> DataFrame:
-    """Bring series and their own models together. Salting splits the series of a hot model over many tasks."""
-    group = ["model_ids", "salt"]
+    """Bring series and their own models together. Salting splits the series of a hot model over many tasks.
+
+    The global model is still broadcast if it fits alone, since every group would otherwise get a copy of it.
+    """
+    group, shared = ["model_ids", "salt"], models.shared_global_forest
+    local = replace(models, models=models.models.where(f"member != {GLOBAL_MEMBER}"))
+    nodes = (local if shared else models).named_nodes
     copies = materialize(series.groupBy("model_ids").agg(F.expr(f"ceil(count(*) / {SERIES_PER_MODEL_COPY}) AS copies")))
     salted = series.join(copies, "model_ids", "left").selectExpr(*series.columns, "pmod(xxhash64(id), copies) AS salt")
     needed = nodes.join(copies.withColumn("model_id", F.explode("model_ids")), "model_id")
@@ -60,7 +67,10 @@ def _apply_shuffled(
     def apply(rows: pa.Table, their_nodes: pa.Table) -> pa.Table:
         if not len(rows):
             return pa.table({})
-        forest = Forest.from_nodes(their_nodes.drop_columns(group)).over(names)
+        forests = [Forest(*shared.value)] if shared else []
+        if len(their_nodes):
+            forests.append(Forest.from_nodes(their_nodes.drop_columns(group)))
+        forest = reduce(Forest.joined, (part.over(names) for part in forests))
         parts = slices(rows.drop_columns("salt").to_batches())
         return pa.Table.from_batches([kernel(part, forest) for part in parts])
 
@@ -150,14 +160,14 @@ def loss_by_round(features: FeatureSet, models: ModelSet, dates: Column, power:
         model_ids = series["model_ids"].take(day_pairs(series)[0][known])
         entries = np.repeat(np.arange(len(labels)), lengths(model_ids))
         chosen = forest.positions(values(model_ids))
-        losses = np.zeros(forest.tree_counts.sum())
+        losses, first_loss = np.zeros(forest.tree_counts.sum()), forest.tree_counts.cumsum() - forest.tree_counts
         for pairs, leaf_values in forest.walk(vectors, entries, chosen):
             margins = forest.base_scores[chosen[pairs], None] + leaf_values.cumsum(axis=1)
-            trees = forest.first_tree[chosen[pairs], None] + np.arange(margins.shape[1])
+            trees = first_loss[chosen[pairs], None] + np.arange(margins.shape[1])
             np.add.at(losses, trees.ravel(), tweedie_loss(labels[entries[pairs], None], margins, power).ravel())
         model = np.repeat(np.arange(len(forest.model_ids)), forest.tree_counts)
         counts = np.bincount(chosen, minlength=len(forest.model_ids))[model]
-        trees_used = (np.arange(len(model)) - forest.first_tree[model] + 1).astype(np.int32)
+        trees_used = (np.arange(len(model)) - first_loss[model] + 1).astype(np.int32)
         sums = {"model_id": forest.model_ids[model], "round": trees_used, "rows": counts, "loss": losses}
         return pa.record_batch(sums).filter(counts > 0)
 

@@ -1,6 +1,7 @@
 """Scoring, blending and forecasting, on models small enough to follow by hand."""
 
 import math
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -91,3 +92,13 @@ def test_models_too_large_to_broadcast_give_the_same_results(spark, shop_dir, mo
     result = job(spark, shop_dir)
     assert "FlatMapCoGroupsInArrow" in plan_of(result)
     assert_same(result, run_sql(shop_dir, sql))
+
+
+def test_a_global_model_that_fits_alone_is_not_copied_per_segment(spark, shop_dir, monkeypatch):
+    (of_all, *_), nodes = shop.models()
+    monkeypatch.setattr(model_sets, "MAX_BROADCAST_NODES", sum(node[0] == of_all[0] for node in nodes))
+    result = forecasts.forecast_step_stats(spark, shop_dir)
+    assert re.search(r"FlatMapCoGroupsInArrow.*NOT \(member#\d+ = 0\)", plan_of(result), re.DOTALL)
+    assert_same(result, run_sql(shop_dir, forecasts_sql.STEP_STATS))
+    assert_same(scoring.validation_loss_curves(spark, shop_dir), run_sql(shop_dir, scoring_sql.LOSS_CURVES))
+    assert_same(scoring.feature_importance(spark, shop_dir), run_sql(shop_dir, scoring_sql.FEATURE_EFFECTS))
