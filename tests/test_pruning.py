@@ -47,6 +47,7 @@ def test_a_request_reads_only_the_stored_series_of_its_segment(spark, shop_dir,
     assert selected.count() == 1
     for pushed in pushed_filters(selected, "features/series"):
         assert "EqualTo(store_id,S_2)" in pushed and "EqualTo(cat_id,FOOD)" in pushed
+        assert "GreaterThanOrEqual(item_id,tea)" in pushed and "LessThanOrEqual(item_id,tea)" in pushed
 
 
 def test_a_selection_of_feature_rows_reads_only_the_files_of_its_segment(spark, shop_dir, tmp_path):
