@@ -9,12 +9,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import plans, streaming
 from shelfcast.plans.tuning import with_tuned_boosting
 from shelfcast.session import start_session
 from shelfcast.settings import DEFAULTS
+from shelfcast.sources import files
+
+# Input per shuffle partition: the Parquet of some 30,000 series with a year of sales and prices.
+PARTITION_BYTES = 16 << 20
+# Beyond this many partitions, keeping track of a shuffle costs Spark more than larger tasks would.
+MAX_PARTITIONS = 200_000
+
+_SELECTION = ("store", "cat", "item", "start")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,6 +53,13 @@ def with_setting(settings: Any, path: str, text: str) -> Any:
     return replace(settings, **{name: value})
 
 
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Give the session as many shuffle partitions as the data folder's size calls for, unless it was told a number."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None and files.exists(spark, data_dir):
+        needed = min(files.size(spark, data_dir) // PARTITION_BYTES, MAX_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(needed, spark.sparkContext.defaultParallelism))
+
+
 def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shelfcast", description="Daily sales forecasting on Spark.")
     parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB", help="leave out to list the jobs")
@@ -54,6 +69,8 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser.add_argument("--tuned", help="the --out of tune_boosting_settings, whose best settings are then used")
     parser.add_argument("--csv", action="append", default=[], metavar="TABLE=PATH", help="where a CSV source lies")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="e.g. forecast.horizon=14")
+    for name in _SELECTION:
+        parser.add_argument(f"--{name}", help="part of the selection that read_segment_features fetches")
     return parser
 
 
@@ -79,13 +96,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs[options.job]
     paths = dict(assignment.partition("=")[::2] for assignment in options.csv)
     given = {"out_dir": options.out, "paths": paths, "settings": None if settings is DEFAULTS else settings}
+    given |= {name: getattr(options, name) for name in _SELECTION}
     given = {name: value for name, value in given.items() if value}
     for name in given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{options.job} takes no {name}")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    result = job(start_session(), options.data, **given)
+    spark = start_session()
+    size_shuffles(spark, options.data)
+    result = job(spark, options.data, **given)
     if options.result:
         result.write.parquet(options.result)
     else:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfcast.cli import main, with_setting
+from shelfcast.cli import main, size_shuffles, with_setting
 from shelfcast.settings import DEFAULTS
 
 
@@ -17,6 +17,23 @@ def test_a_job_runs_with_changed_settings(spark, shop_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/rows").columns == ["id", "date", "rmean_3", "rstd_3"]
 
 
+def test_a_selection_is_fetched_by_its_labels(spark, shop_dir, tmp_path):
+    selection = ["--store", "S_2", "--cat", "FOOD", "--item", "Tea", "--start", "2015-10-08"]
+    main(["read_segment_features", "--data", shop_dir, "--result", f"{tmp_path}/rows", *selection])
+    assert [row.id for row in spark.read.parquet(f"{tmp_path}/rows").collect()] == ["Tea@S_2"] * 2
+
+
+def test_shuffles_follow_the_size_of_the_input_unless_their_number_is_given(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.cli.PARTITION_BYTES", 10)
+    (tmp_path / "sales_wide.csv").write_bytes(bytes(50_000))
+    session, name = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get(name) == "8"
+    session.conf.unset(name)
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get(name) == "5000"
+
+
 def test_training_is_at_full_length_by_default():
     assert (DEFAULTS.boosting.learning_rate, DEFAULTS.boosting.max_rounds) == (0.01, 3000)
 
@@ -37,6 +54,7 @@ def test_settings_keep_their_types():
         ["--set", "features=1"],
         ["--set", "x=1"],
         ["--out", "x"],
+        ["--store", "S_2"],
     ],
 )
 def test_impossible_requests_are_refused_before_spark_starts(arguments):
