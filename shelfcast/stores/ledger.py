@@ -24,11 +24,13 @@ class Changes:
     Attributes:
         weeks: Their Mondays.
         reports: All usable reports for their days, old and new.
+        since: The ledger version that the table reflects. Reports with a later ``batch`` are new to it.
         mark: Properties to commit with the update, which record that the table has caught up.
     """
 
     weeks: list[dt.date]
     reports: DataFrame
+    since: int
     mark: dict[str, int]
 
     @property
@@ -36,6 +38,17 @@ class Changes:
         """The current figure for each series and day of these weeks that has one."""
         return winning_reports(self.reports)
 
+    @property
+    def revisions(self) -> DataFrame:
+        """The ``winners`` of only those series and days that have a new report."""
+        if not self.since:
+            return self.winners
+        return winning_reports(self.reports.join(self._new("id", "date"), ["id", "date"], "left_semi"))
+
+    def concerned(self, series: DataFrame) -> DataFrame:
+        """Those of ``series`` that have a new report."""
+        return series.join(self._new("id"), "id", "left_semi").select(series.columns)
+
     @cached_property
     def last_date(self) -> dt.date:
         """The latest day that these reports are about."""
@@ -48,6 +61,9 @@ class Changes:
             days.update(range(max(after.day(monday), 1), min(after.day(monday) + 6 + reach, after.days) + 1))
         return sorted({after.date(day).replace(day=1) for day in days})
 
+    def _new(self, *keys: str) -> DataFrame:
+        return self.reports.where(f"batch > {self.since}").select(*keys).distinct()
+
 
 class Ledger:
     """Usable reports by week, and a quarantine for the others.
@@ -65,7 +81,8 @@ class Ledger:
         """Check reports against the known series and calendar, and store those not seen before."""
         reports = checkpoint(check_reports(feed, series, timeline))
         faulty = reports.where("fault IS NOT NULL").select(*feed.columns, "fault")
-        usable = reports.where("fault IS NULL").select(*feed.columns, "id", "cat_id")
+        batch = F.lit(self.accepted.version() + 1).alias("batch")
+        usable = reports.where("fault IS NULL").select(*feed.columns, "id", "cat_id", batch)
         together(
             feed.sparkSession,
             lambda: self.quarantine.append_new(faulty, "report_id"),
@@ -74,9 +91,10 @@ class Ledger:
 
     def changes_for(self, table: Table) -> Changes:
         """What has been reported since ``table`` last caught up."""
-        weeks = self.accepted.changed_since(table.properties().get("ledger_version", 0))
+        since = table.properties().get("ledger_version", 0)
+        weeks = self.accepted.changed_since(since)
         mondays = [dt.date.fromisoformat(week) for week in weeks]
-        return Changes(mondays, self.accepted.read(weeks), {"ledger_version": self.accepted.version()})
+        return Changes(mondays, self.accepted.read(weeks), since, {"ledger_version": self.accepted.version()})
 
 
 def by_week(frame: DataFrame) -> DataFrame:

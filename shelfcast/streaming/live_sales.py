@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.history import sales_on
+from shelfcast.functions.timeline import Timeline
 from shelfcast.operators.features import features_of_next_day
 from shelfcast.operators.feed import apply_reports
 from shelfcast.operators.layout import cached, never_broadcast, spread
@@ -24,6 +25,7 @@ from shelfcast.sources.schemas import SEGMENT
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Table
 from shelfcast.stores.ledger import BY_WEEK, Changes, Ledger, by_week
+from shelfcast.stores.series import SeriesTable
 from shelfcast.streaming.runner import follow
 
 _SEGMENT_DAY = [*SEGMENT, "date"]
@@ -70,28 +72,31 @@ def stream_next_step_features(
 ) -> DataFrame:
     """Keep each series' lags and rolling values for the day after the last one that any store has reported.
 
-    The stored rows carry just the recent sales that these features look back on.
+    The stored rows carry just the recent sales that these features look back on. Until the last day advances, a batch
+    writes only the series that it reports on.
     """
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/live_features"
-    table, lookback = Table(spark, f"{folder}/features"), settings.features.lookback
+    table, lookback = SeriesTable(spark, f"{folder}/features"), settings.features.lookback
     made_from = {"source": inputs.fingerprint("sales_wide"), "settings": repr(settings.features)}
 
-    def store(series: DataFrame, last_date: dt.date, **mark: int) -> None:
-        rows = features_of_next_day(
-            series, inputs.timeline.until(last_date).tail(lookback), settings.features, "history"
-        )
-        table.replace(rows, last_date=last_date.isoformat(), **made_from, **mark)
+    def with_features(series: DataFrame, timeline: Timeline) -> DataFrame:
+        return features_of_next_day(series, timeline.tail(lookback), settings.features, "history")
+
+    def store(series: DataFrame, timeline: Timeline, **mark: int) -> None:
+        table.replace(with_features(series, timeline), last_date=timeline.last_date.isoformat(), **made_from, **mark)
 
     def update(changes: Changes) -> None:
         before = inputs.timeline.until(dt.date.fromisoformat(table.properties()["last_date"]))
-        after = before.until(changes.last_date)
-        series = apply_reports(
-            table.read().select("id", "history"), changes.winners, before.tail(lookback), after.tail(lookback)
-        )
-        store(series, after.last_date, **changes.mark)
+        after, series = before.until(changes.last_date), table.read().select("id", "history")
+        axes = before.tail(lookback), after.tail(lookback)
+        if after == before:
+            revised = apply_reports(changes.concerned(series), changes.revisions, *axes)
+            table.revise(with_features(revised, after), **changes.mark)
+        else:
+            store(apply_reports(series, changes.revisions, *axes), after, **changes.mark)
 
     if not table.has(**made_from):
-        store(pack_sales(inputs.sales_wide, max(inputs.days - lookback, 0) + 1), inputs.timeline.last_date)
+        store(pack_sales(inputs.sales_wide, max(inputs.days - lookback, 0) + 1), inputs.timeline)
     return _maintain(inputs, folder, settings, table, update).drop("history")
 
 

@@ -60,6 +60,32 @@ def test_a_merge_rewrites_only_the_months_concerned(spark, tmp_path):
     assert Table(spark, f"{tmp_path}/panel").changed_since(1) == ["2015-11-01"]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (feed.refresh_forecast, "features/series", feed_sql.REFRESHED_FORECAST),
+        (live_sales.stream_next_step_features, "live_features/features", results_sql.LIVE_FEATURES),
+    ],
+    ids=["nightly", "live"],
+)
+def test_a_recount_rewrites_only_its_own_series(spark, tmp_path, job, table, sql):
+    folder, out = shop.write(tmp_path / "in", sales_feed=None), tmp_path / "out"
+    stored, latest = Table(spark, f"{out}/{table}"), max(row[1] for row in shop.reports())
+    shop.deliver(folder, "sales_feed", shop.reports())
+    job(spark, folder, out)
+    (whole,) = stored.folders()
+    for number, item in enumerate(["tea", "Tea"], start=1):
+        shop.deliver(folder, "sales_feed", [(number, latest, "S_2", item, shop.date_of(shop.DAYS + 9), 40)])
+        result = job(spark, folder, out)
+        (revised,) = set(stored.folders()) - {whole}
+        assert spark.read.parquet(revised).count() == number
+    assert_same(result, run_sql(folder, sql))
+
+    shop.deliver(folder, "sales_feed", [(3, latest, "S_10", "tea", shop.date_of(shop.DAYS + 10), 1)])
+    assert_same(job(spark, folder, out), run_sql(folder, sql))
+    assert len(stored.folders()) == 1
+
+
 def test_nightly_forecasts_are_kept_by_origin(spark, tmp_path):
     folder, out = shop.write(tmp_path / "in", sales_feed=None), tmp_path / "out"
     for batch in (FIRST, SECOND, SECOND):
