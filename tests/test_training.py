@@ -1,5 +1,6 @@
 """The training jobs learn something that holds on days they have not seen."""
 
+import logging
 from dataclasses import replace
 from itertools import product
 
@@ -203,7 +204,8 @@ def test_update_adds_trees_and_keeps_the_earlier_release(spark, chain, tmp_path)
     assert earlier.exceptAll(updated).isEmpty() and updated.count() > earlier.count()
 
 
-def test_full_run_resumes_scores_and_leaves_models_to_serve(spark, chain, mean_label, tmp_path):
+def test_full_run_resumes_scores_and_leaves_models_to_serve(spark, chain, mean_label, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "shelfcast")
     with stopped_before_commit("forecast"):
         trials.trial_full_run(spark, chain, tmp_path)
     result = trials.trial_full_run(spark, chain, tmp_path)
@@ -216,6 +218,8 @@ def test_full_run_resumes_scores_and_leaves_models_to_serve(spark, chain, mean_l
     assert error_ratio(np.log1p(known.sales), np.log1p(known.predicted), mean_label) <= 0.5
     scored = wrmsse_score(spark, chain, predictions=result.where("kind = 'valid2'")).first()
     assert rows.wrmsse.unique() == pytest.approx([scored.wrmsse])
+    assert all(f"{step}: " in caplog.text for step in ("Splits", "Forecast begins", "Scores"))
+    assert 0.9 < Table(spark, f"{tmp_path}/scores").read().first().recursive_wrmsse / scored.wrmsse < 1.5
     modelled = f"SELECT id FROM sales_wide JOIN ({ELIGIBLE}) USING (store_id, cat_id)"
     assert set(rows[rows.has_segment_model].id) == set(run_sql(chain, modelled)["id"].to_pylist())
 
