@@ -12,6 +12,8 @@ from shelfcast.operators.training import unsegmented
 from shelfcast.plans.common import load_features
 from shelfcast.settings import DEFAULTS, BoostingSettings
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.scratch import checkpoint
+from shelfcast.stores.blocks import BlockStore
 from tests import shop
 from tests.faults import stopped_before_commit
 
@@ -81,6 +83,25 @@ def test_a_stopped_training_continues_from_its_saved_rounds(features, plain, tmp
     assert grown == [3, 1]
 
 
+def test_examples_are_checkpointed_once_and_then_only_margins(features, plain, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 1)
+    monkeypatch.setattr("shelfcast.stores.blocks.checkpoint", lambda frame: written.append(frame) or checkpoint(frame))
+    assert trees_of(boost(features, FITS, tmp_path, "cat_code")) == trees_of(plain)
+    assert ["examples" in frame.columns for frame in written] == [True, False, False, False]
+
+
+def test_margins_rejoin_their_examples_without_a_shuffle_or_a_sort(spark, capsys):
+    columns = ("0L AS key", "string(id) AS examples", "0L AS margins", "0 AS totals")
+    store = BlockStore(spark.range(60, numPartitions=11).selectExpr(*columns))
+    advanced = store.initial().selectExpr("key", "examples", "bigint(examples) AS margins", "totals")
+    rejoined = store.checkpoint(advanced.where("margins < 50").repartition(3))
+    assert sorted((row.margins, row.examples) for row in rejoined.collect()) == [(n, str(n)) for n in range(50)]
+    rejoined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
+
+
 def test_losing_every_cached_partition_changes_nothing(spark, features, plain, tmp_path, monkeypatch):
     def grow_after_a_loss(*given):
         spark.catalog.clearCache()
