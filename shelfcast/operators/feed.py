@@ -8,6 +8,9 @@ from shelfcast.functions.timeline import Timeline
 from shelfcast.operators.layout import never_broadcast, spread
 from shelfcast.sources.schemas import SEGMENT, SERIES_KEY
 
+_SERIES_DAY = ["id", *SEGMENT, "date"]
+_WINNER = "max((reported_at, report_id, sales))"
+
 
 def check_reports(feed: DataFrame, series: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per report, with its ``copies``, its series' ``id`` and ``cat_id``, and its ``fault`` if it has one."""
@@ -25,11 +28,21 @@ def winning_reports(usable: DataFrame) -> DataFrame:
 
     This is a maximum and not a ranking, so a day with very many reports is reduced before the shuffle.
     """
-    keys = ["id", *SEGMENT, "date"]
-    latest = usable.groupBy(keys).agg(
-        F.expr("max((reported_at, report_id, sales)) AS winner"), F.count("*").alias("versions")
+    latest = usable.groupBy(_SERIES_DAY).agg(F.expr(f"{_WINNER} AS winner"), F.count("*").alias("versions"))
+    return latest.select(*_SERIES_DAY, "winner.sales", "winner.report_id", "versions")
+
+
+def changed_figures(usable: DataFrame, is_old: str) -> DataFrame:
+    """Per series and date that a new report wins, its ``sales`` and the figure that it ``replaced``, if any.
+
+    Args:
+        is_old: SQL that holds for the reports that are not new.
+    """
+    winners = usable.groupBy(_SERIES_DAY).agg(
+        F.expr(f"{_WINNER} AS winner"), F.expr(f"{_WINNER} FILTER (WHERE {is_old}) AS former")
     )
-    return latest.select(*keys, "winner.sales", "winner.report_id", "versions")
+    changed = winners.where("winner IS DISTINCT FROM former")
+    return changed.selectExpr(*_SERIES_DAY, "winner.sales", "former.sales AS replaced")
 
 
 def apply_reports(series: DataFrame, winners: DataFrame, before: Timeline, after: Timeline) -> DataFrame:

@@ -163,10 +163,13 @@ class StreamSettings:
         interval: Time between micro-batches, such as ``"1 minute"``. Without one, the stream ends once it has
             taken in the files that are there.
         files_per_batch: Most files in a micro-batch; 0 for no limit.
+        buckets: Into how many buckets of series a week's reports are divided; 0 to follow the size of the sales
+            export. A stream keeps the number that it first ran with.
     """
 
     interval: str = ""
     files_per_batch: int = 1000
+    buckets: int = 0
 
 
 @dataclass(frozen=True)

@@ -4,40 +4,56 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import together
 from shelfcast.functions.timeline import Timeline
-from shelfcast.operators.feed import check_reports, winning_reports
+from shelfcast.operators.feed import changed_figures, check_reports, winning_reports
+from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import Table
 
 BY_WEEK = "trunc(date, 'week')"
 BY_MONTH = "trunc(date, 'month')"
+# Bytes of the sales export whose series share a bucket: some 200,000 series of 420 days.
+EXPORT_BYTES_PER_BUCKET = 64 << 20
+
+# A report keeps its time of issue when it is delivered again, so only that week can already hold it.
+_BY_WEEK_OF_ISSUE = "coalesce(string(trunc(date(reported_at), 'week')), 'unknown')"
 
 
 @dataclass(frozen=True)
 class Changes:
-    """The weeks in which a table is behind the ledger.
+    """The parts of the ledger that a table is behind in. A part is one week of one bucket of series.
 
     Attributes:
-        weeks: Their Mondays.
-        reports: All usable reports for their days, old and new.
+        parts: Their names.
+        reports: All usable reports in them, old and new.
         since: The ledger version that the table reflects. Reports with a later ``batch`` are new to it.
         mark: Properties to commit with the update, which record that the table has caught up.
     """
 
-    weeks: list[dt.date]
+    parts: list[str]
     reports: DataFrame
     since: int
     mark: dict[str, int]
 
+    @property
+    def weeks(self) -> list[dt.date]:
+        """The Mondays of these parts."""
+        return sorted({dt.date.fromisoformat(part.partition("_")[0]) for part in self.parts})
+
     @property
     def winners(self) -> DataFrame:
-        """The current figure for each series and day of these weeks that has one."""
+        """The current figure for each series and day of these parts that has one."""
         return winning_reports(self.reports)
 
+    @property
+    def corrections(self) -> DataFrame:
+        """The figures that are new to the table as ``sales``, each with the one that it ``replaced``, if any."""
+        return changed_figures(self.reports, f"batch <= {self.since}")
+
     @property
     def revisions(self) -> DataFrame:
         """The ``winners`` of only those series and days that have a new report."""
@@ -66,16 +82,21 @@ class Changes:
 
 
 class Ledger:
-    """Usable reports by week, and a quarantine for the others.
+    """Usable reports by week and bucket of series, and a quarantine for the others.
 
     A report is stored once however often it arrives, and none is too late. A derived table commits the ledger
     version that it reflects together with its rows. So after a stop at any point, running again loses and doubles
     nothing, and no streaming state has to grow with the number of reports.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.accepted = Table(spark, f"{folder}/accepted_reports", BY_WEEK)
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+    def __init__(self, inputs: Inputs, folder: str, buckets: int = 0) -> None:
+        """A new ledger gets ``buckets``, or as many as suit the sales export. A stored one keeps its own number."""
+        spark, path = inputs.spark, f"{folder}/accepted_reports"
+        stored = Table(spark, path).properties().get("buckets")
+        self.buckets = stored or buckets or inputs.size("sales_wide") // EXPORT_BYTES_PER_BUCKET + 1
+        self.by_part = f"concat_ws('_', string({BY_WEEK}), string(pmod(xxhash64(id), {self.buckets})))"
+        self.accepted = Table(spark, path, self.by_part)
+        self.quarantine = Table(spark, f"{folder}/quarantine", _BY_WEEK_OF_ISSUE)
 
     def add(self, feed: DataFrame, series: DataFrame, timeline: Timeline) -> None:
         """Check reports against the known series and calendar, and store those not seen before."""
@@ -83,20 +104,23 @@ class Ledger:
         faulty = reports.where("fault IS NOT NULL").select(*feed.columns, "fault")
         batch = F.lit(self.accepted.version() + 1).alias("batch")
         usable = reports.where("fault IS NULL").select(*feed.columns, "id", "cat_id", batch)
+
+        def store(table: Table, rows: DataFrame, **properties: int) -> None:
+            table.append(gathered(table.unseen(rows, "report_id"), table), **properties)
+
         together(
             feed.sparkSession,
-            lambda: self.quarantine.append_new(faulty, "report_id"),
-            lambda: self.accepted.append(by_week(self.accepted.unseen(usable, "report_id"))),
+            lambda: store(self.quarantine, faulty),
+            lambda: store(self.accepted, usable, buckets=self.buckets),
         )
 
     def changes_for(self, table: Table) -> Changes:
         """What has been reported since ``table`` last caught up."""
         since = table.properties().get("ledger_version", 0)
-        weeks = self.accepted.changed_since(since)
-        mondays = [dt.date.fromisoformat(week) for week in weeks]
-        return Changes(mondays, self.accepted.read(weeks), since, {"ledger_version": self.accepted.version()})
+        parts = self.accepted.changed_since(since)
+        return Changes(parts, self.accepted.read(parts), since, {"ledger_version": self.accepted.version()})
 
 
-def by_week(frame: DataFrame) -> DataFrame:
-    """Gather each week's rows for writing few files. A week that is too large for one task is split."""
-    return frame.withColumn("week", F.expr(BY_WEEK)).hint("rebalance", "week").drop("week")
+def gathered(frame: DataFrame, table: Table) -> DataFrame:
+    """Gather the rows for each partition of ``table``, to write few files. One too large for a task is split."""
+    return frame.withColumn("target", F.expr(table.partition_by)).hint("rebalance", "target").drop("target")

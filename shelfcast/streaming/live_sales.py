@@ -1,7 +1,7 @@
 """Live tables over the stores' sales reports.
 
-Each micro-batch is added to the ledger, and the job's table then recomputes the weeks that the ledger has gained
-reports for. There is no watermark, because a recount may reach back months and must still count.
+Each micro-batch is added to the ledger. The job's table then catches up from only those weeks and buckets of series
+that have gained reports. There is no watermark, because a recount may reach back months and must still count.
 """
 
 import datetime as dt
@@ -21,10 +21,10 @@ from shelfcast.plans.common import output_folder
 from shelfcast.plans.forecasts import daily_forecast
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.schemas import SEGMENT
+from shelfcast.sources.schemas import SEGMENT, SERIES_KEY
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Table
-from shelfcast.stores.ledger import BY_WEEK, Changes, Ledger, by_week
+from shelfcast.stores.ledger import BY_WEEK, Changes, Ledger, gathered
 from shelfcast.stores.series import SeriesTable
 from shelfcast.streaming.runner import follow
 
@@ -35,13 +35,14 @@ def stream_sales_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the current figure for every series and day that has been reported, with its number of versions."""
-    folder = f"{output_folder(spark, out_dir)}/live_sales"
-    table = Table(spark, f"{folder}/current", BY_WEEK)
+    inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/live_sales"
+    ledger = Ledger(inputs, folder, settings.stream.buckets)
+    table = Table(spark, f"{folder}/current", ledger.by_part)
 
     def update(changes: Changes) -> None:
-        table.replace_partitions(by_week(changes.winners.drop(*SEGMENT)), **changes.mark)
+        table.replace_partitions(gathered(changes.winners.drop(*SEGMENT), table), **changes.mark)
 
-    return _maintain(Inputs(spark, data_dir), folder, settings, table, update)
+    return _maintain(inputs, folder, settings, table, update)
 
 
 def stream_segment_totals(
@@ -51,18 +52,16 @@ def stream_segment_totals(
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/live_totals"
     table = Table(spark, f"{folder}/totals", BY_WEEK)
     with cached(spread(pack_sales(inputs.sales_wide), "id")) as series:
-        exported = materialize(sum_by_day(series, inputs.timeline, SEGMENT).drop("cells"))
+        by_day = sum_by_day(series, inputs.timeline, SEGMENT)
+        exported = materialize(by_day.selectExpr(*_SEGMENT_DAY, "0L AS reported_series", "units"))
 
         def update(changes: Changes) -> None:
-            replacing = changes.winners.join(never_broadcast(series.select("id", "history")), "id")
-            revisions = replacing.groupBy(_SEGMENT_DAY).agg(
-                F.count("*").alias("reported_series"),
-                F.expr(f"sum(sales - coalesce({sales_on(inputs.timeline)}, 0)) AS revision"),
-            )
-            totals = revisions.join(exported, _SEGMENT_DAY, "left").selectExpr(
-                *_SEGMENT_DAY, "reported_series", "coalesce(units, 0) + revision AS units"
+            histories = changes.concerned(series.select("id", "history"))
+            deltas = changes.corrections.join(never_broadcast(histories), "id").groupBy(_SEGMENT_DAY).agg(
+                F.expr("count_if(replaced IS NULL) AS reported_series"),
+                F.expr(f"sum(sales - coalesce(replaced, {sales_on(inputs.timeline)}, 0)) AS units"),
             )
-            table.replace_partitions(by_week(totals), **changes.mark)
+            _add_to_sums(table, changes, deltas, exported)
 
         return _maintain(inputs, folder, settings, table, update)
 
@@ -109,44 +108,75 @@ def stream_forecast_error(
     without a report need not be read again.
     """
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/live_errors"
-    table, forecast = Table(spark, f"{folder}/errors", BY_WEEK), Table(spark, f"{folder}/forecast", BY_WEEK)
-    if not forecast.version():
-        forecast.replace(by_week(daily_forecast(inputs, settings, "id", *SEGMENT).select("id", *_SEGMENT_DAY, "units")))
-    by_day = forecast.read().groupBy(_SEGMENT_DAY)
-    unsold = materialize(by_day.agg(F.expr("sum(units) AS forecast_units"), F.expr("sum(pow(units, 2)) AS squares")))
+    ledger = Ledger(inputs, folder, settings.stream.buckets)
+    table, forecast = Table(spark, f"{folder}/errors", BY_WEEK), Table(spark, f"{folder}/forecast", ledger.by_part)
+    if not forecast.has(buckets=ledger.buckets):
+        units = daily_forecast(inputs, settings, "id", *SEGMENT).select("id", *_SEGMENT_DAY, "units")
+        forecast.replace(gathered(units, forecast), buckets=ledger.buckets)
+
+    def square(sold: str) -> str:
+        # Summed as decimals, a miskeyed figure leaves no rounding error behind once it is corrected.
+        return f"cast((bigint({sold}) - units) * (bigint({sold}) - units) AS decimal(38, 0))"
+
+    def summed(rows: DataFrame, **sums: str) -> DataFrame:
+        return rows.groupBy(_SEGMENT_DAY).agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in sums.items()))
+
+    unsold = materialize(
+        summed(
+            forecast.read(),
+            reported_series="0",
+            actual_units="0",
+            forecast_units="units",
+            abs_error="units",
+            squared_error=square("0"),
+        )
+    )
 
     def update(changes: Changes) -> None:
-        paired = changes.winners.join(forecast.read(changes.weeks).drop(*SEGMENT), ["id", "date"])
-        corrections = paired.groupBy(_SEGMENT_DAY).agg(
-            F.count("*").alias("reported_series"),
-            F.sum("sales").alias("actual_units"),
-            F.expr("sum(abs(sales - units) - units) AS absolute"),
-            F.expr("sum(pow(sales - units, 2) - pow(units, 2)) AS squared"),
+        paired = changes.corrections.join(forecast.read(changes.parts).drop(*SEGMENT), ["id", "date"])
+        deltas = summed(
+            paired.withColumn("counted", F.zeroifnull("replaced")),
+            reported_series="int(replaced IS NULL)",
+            actual_units="sales - counted",
+            forecast_units="0",
+            abs_error="abs(sales - units) - abs(counted - units)",
+            squared_error=f"{square('sales')} - {square('counted')}",
         )
-        errors = corrections.join(unsold, _SEGMENT_DAY).selectExpr(
-            *_SEGMENT_DAY,
-            "reported_series",
-            "actual_units",
-            "forecast_units",
-            "forecast_units + absolute AS abs_error",
-            "squares + squared AS squared_error",
-        )
-        table.replace_partitions(by_week(errors), **changes.mark)
+        _add_to_sums(table, changes, deltas, unsold)
 
-    return _maintain(inputs, folder, settings, table, update)
+    errors = _maintain(inputs, folder, settings, table, update)
+    return errors.withColumn("squared_error", F.col("squared_error").cast("double"))
+
+
+def _add_to_sums(table: Table, changes: Changes, deltas: DataFrame, unreported: DataFrame) -> None:
+    """Add ``deltas`` to a table of sums per segment and day. A row that it lacks starts from that of ``unreported``."""
+    sums = [name for name in deltas.columns if name not in _SEGMENT_DAY]
+
+    def packed(frame: DataFrame, name: str) -> DataFrame:
+        return frame.select(*_SEGMENT_DAY, F.struct(*sums).alias(name))
+
+    stored = table.read(changes.weeks) if table.version() else unreported.limit(0)
+    rows = packed(deltas, "delta").join(packed(stored, "so_far"), _SEGMENT_DAY, "full")
+    added = rows.join(packed(unreported, "at_first"), _SEGMENT_DAY, "left").selectExpr(
+        *_SEGMENT_DAY,
+        *(f"coalesce(so_far.{name}, at_first.{name}, 0) + coalesce(delta.{name}, 0) AS {name}" for name in sums),
+    )
+    table.replace_partitions(gathered(added, table), **changes.mark)
 
 
 def _maintain(
     inputs: Inputs, folder: str, settings: Settings, table: Table, update: Callable[[Changes], None]
 ) -> DataFrame:
     """Follow the feed, calling ``update`` whenever ``table`` is behind, and return the table once the stream ends."""
-    ledger = Ledger(inputs.spark, folder)
+    ledger = Ledger(inputs, folder, settings.stream.buckets)
+    known = inputs.sales_wide.select("id", "cat_id", *SERIES_KEY)
 
     def handle(batch: DataFrame) -> None:
-        ledger.add(batch, inputs.sales_wide, inputs.timeline)
+        ledger.add(batch, known, inputs.timeline)
         changes = ledger.changes_for(table)
         if changes.weeks or not table.version():
             update(changes)
 
-    follow(inputs, "sales_feed", folder, settings.stream, handle)
+    with cached(known):
+        follow(inputs, "sales_feed", folder, settings.stream, handle)
     return table.read()

@@ -121,6 +121,40 @@ def test_live_tables_survive_a_stop_between_ledger_and_table(spark, tmp_path, jo
     assert quarantined(spark, out / Path(table).parent) == faulty(folder)
 
 
+def test_a_late_report_rewrites_only_its_bucket_of_its_week(spark, tmp_path):
+    folder, out = shop.write(tmp_path / "in", sales_feed=None), tmp_path / "out"
+    issued, day = shop.reports()[0][1], shop.date_of(shop.DAYS + 1)
+    keys = spark.read.parquet(f"{folder}/sales_wide.parquet").select("store_id", "item_id").collect()
+    shop.deliver(folder, "sales_feed", [(number, issued, *key, day, 1) for number, key in enumerate(keys)])
+    live_sales.stream_sales_upsert(spark, folder, out, Settings(stream=StreamSettings(buckets=4)))
+
+    shop.deliver(folder, "sales_feed", [(len(keys), issued, *keys[0], day, 7)])
+    assert_same(live_sales.stream_sales_upsert(spark, folder, out), run_sql(folder, results_sql.CURRENT_FIGURES))
+    current = Table(spark, f"{out}/live_sales/current")
+    (rewritten,) = current.changed_since(1)
+    assert len(current.partitions()) > 1 and current.read([rewritten]).count() < len(keys)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (live_sales.stream_segment_totals, results_sql.SEGMENT_TOTALS),
+        (live_sales.stream_forecast_error, results_sql.FORECAST_ERRORS),
+    ],
+    ids=["totals", "errors"],
+)
+def test_live_sums_keep_the_other_buckets_and_no_trace_of_a_corrected_figure(spark, tmp_path, job, sql):
+    folder, issued = shop.write(tmp_path / "in", sales_feed=None), shop.reports()[0][1]
+    keys = spark.read.parquet(f"{folder}/sales_wide.parquet").select("store_id", "item_id").collect()
+    cells = [(*key, shop.date_of(shop.DAYS + ahead)) for key in keys for ahead in (0, 1)]
+    figures = [2**31 - 1] * 2 + [3] * (len(cells) - 2)
+    shop.deliver(folder, "sales_feed", [(10 + at, issued, *cell, figures[at]) for at, cell in enumerate(cells)])
+    corrections, outdated = [(9000 + at, issued, *cells[at], 2) for at in (0, 1)], (1, issued, *cells[3], 99)
+    shop.deliver(folder, "sales_feed", [*corrections, outdated])
+    settings = Settings(stream=StreamSettings(files_per_batch=1, buckets=4))
+    assert_same(job(spark, folder, tmp_path / "out", settings), run_sql(folder, sql))
+
+
 def test_each_streamed_request_is_answered_once(spark, tmp_path):
     folder, out = shop.write(tmp_path / "in", forecast_requests=None), tmp_path / "out"
     for batch in (shop.requests()[5:20], shop.requests()):
