@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import lengths_of, releasing_memory, runs
+from shelfcast.llm.batches import lengths_of, offsets_of, ranges, releasing_memory, runs, starts_run
 from shelfcast.llm.documents import settle, whole_text
 
 # Neutral names of groups, by kind: religion, origin and colour, sexuality, gender, age and disability.
@@ -33,7 +33,9 @@ IDENTITY_TERMS = (
 )
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-_WORDS_AT_ONCE = 500_000
+# About as long as a usual labelled text, which the weights are fitted to. Shorter passages raise more false alarms.
+PASSAGE_WORDS = 400
+_BYTES_AT_ONCE = 1 << 20
 _MAX_SWEEPS = 60
 _CONVERGED_WITHIN = 1e-3
 
@@ -57,7 +59,10 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of a text: ``bias`` plus the weights of its distinct words, which count for less in a long text.
+    """Log-odds of a passage: ``bias`` plus the weights of its distinct words, which count for less in a long one.
+
+    A text scores as its worst passage, so no amount of other text dilutes an insult. Its passages are runs of
+    ``PASSAGE_WORDS`` words that overlap by half, and the whole text, in which thinly spread evidence adds up.
 
     A word's features are itself followed by a space, and its first ``STEM_LENGTHS`` letters. No weight is negative.
     """
@@ -71,16 +76,27 @@ class ToxicityModel:
         @F.arrow_udf("double")
         @releasing_memory
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for words in batches:
-                sums = [self._summed_weights(words[rows]) for rows in runs(lengths_of(words), _WORDS_AT_ONCE)]
-                yield pa.array(_sigmoid(self.bias + _damping(lengths_of(words)) * np.concatenate(sums)))
+            for texts in batches:
+                evidence = [self._worst_passages(texts[rows]) for rows in runs(lengths_of(texts), _BYTES_AT_ONCE)]
+                yield pa.array(_sigmoid(self.bias + np.concatenate(evidence)))
 
-        return probability(_distinct_words(text))
+        # Joined by spaces, the words make smaller batches than they do as lists.
+        return probability(F.array_join(_words(text), " "))
 
-    def _summed_weights(self, words: pa.ListArray) -> np.ndarray:
-        known, weights = pa.array(self.weights, pa.string()), np.array([*self.weights.values(), 0.0])
+    def _worst_passages(self, texts: pa.Array) -> np.ndarray:
+        """For each text of words joined by spaces, the most that one of its passages adds to the log-odds."""
+        words = pc.split_pattern(texts, " ")
         coded = words.flatten().cast(pa.string()).dictionary_encode()
-        distinct, letters = coded.dictionary, pc.utf8_length(coded.dictionary).to_numpy()
+        codes = coded.indices.to_numpy()
+        counts, starts, lengths = _passages(lengths_of(words))
+        positions, firsts = ranges(starts, lengths), offsets_of(lengths)[:-1]
+        is_new = _previous_uses(codes)[positions] < np.repeat(starts, lengths)
+        sums = np.add.reduceat(self._word_weights(coded.dictionary)[codes[positions]] * is_new, firsts)
+        return np.maximum.reduceat(sums * _damping(np.add.reduceat(is_new, firsts)), offsets_of(counts)[:-1])
+
+    def _word_weights(self, distinct: pa.Array) -> np.ndarray:
+        known, weights = pa.array(self.weights, pa.string()), np.array([*self.weights.values(), 0.0])
+        letters = pc.utf8_length(distinct).to_numpy()
 
         def weigh(features: pa.Array) -> np.ndarray:
             return weights[pc.index_in(features, known).fill_null(len(known)).to_numpy()]
@@ -88,7 +104,7 @@ class ToxicityModel:
         per_word = weigh(pc.binary_join_element_wise(distinct, " ", ""))
         for length in STEM_LENGTHS:
             per_word += weigh(pc.utf8_slice_codeunits(distinct, 0, length)) * (letters >= length)
-        return np.bincount(pc.list_parent_indices(words).to_numpy(), per_word[coded.indices.to_numpy()], len(words))
+        return per_word
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -132,8 +148,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(whole_text()) < threshold)
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
 def _distinct_words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0))
+    return F.array_distinct(_words(text))
+
+
+def _passages(n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For texts whose words lie end to end: the number of passages of each, and every passage's start and length."""
+    step, last_starts = PASSAGE_WORDS // 2, np.maximum(n_words - PASSAGE_WORDS, 0)
+    counts = 1 + np.where(last_starts > 0, 1 + (last_starts + step - 1) // step, 0)
+    text, number = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+    # Passage 0 is the whole text. The last is moved back to full length, as a short rest would be damped too little.
+    starts = offsets_of(n_words)[text] + np.clip((number - 1) * step, 0, last_starts[text])
+    return counts, starts, np.where(number == 0, n_words[text], PASSAGE_WORDS)
+
+
+def _previous_uses(codes: np.ndarray) -> np.ndarray:
+    """For each position, the last one before it that has the same code, or -1."""
+    order = np.argsort(codes, kind="stable")
+    previous = np.empty_like(order)
+    previous[order] = np.where(starts_run(codes[order]), -1, np.roll(order, 1))
+    return previous
 
 
 def _features(words: Column) -> Column:
