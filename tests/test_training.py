@@ -1,7 +1,7 @@
 """The training jobs learn something that holds on days they have not seen."""
 
 import logging
-from dataclasses import replace
+from dataclasses import asdict, replace
 from itertools import product
 
 import numpy as np
@@ -246,6 +246,15 @@ def test_tuning_keeps_the_settings_with_the_lowest_error(spark, chain, tmp_path)
     assert tuning.with_tuned_boosting(spark, tmp_path) == winner
 
 
+def test_a_winner_that_shortens_the_training_is_warned_about(spark, tmp_path, caplog):
+    Table(spark, f"{tmp_path}/tuned_settings").replace(spark.range(1), best=asdict(QUICK_BOOSTING))
+    with caplog.at_level(logging.WARNING, tuning.log.name):
+        tuning.with_tuned_boosting(spark, tmp_path, boosting())
+        assert "limits training" not in caplog.text
+        tuning.with_tuned_boosting(spark, tmp_path)
+        assert "limits training to 5 trees instead of 3000" in caplog.text
+
+
 def test_the_default_search_is_a_whole_grid_that_includes_the_current_settings():
     grid = tuning.grid_around(DEFAULTS.boosting)
     assert (0.01, 1024, 1.1) in grid
