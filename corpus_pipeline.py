@@ -35,8 +35,11 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row of the mix, repeats included, its number of tokens and digests of its ids and decoded text."""
-    return bpe_round_trip(docs)
+    """For each row of the mix, repeats included, its token ids, their number, and digests of ids and decoded text.
+
+    The ids are ``id_bytes``, little-endian 32-bit integers.
+    """
+    return bpe_round_trip(docs, keep_ids=True)
 
 
 STAGES = [

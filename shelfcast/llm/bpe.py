@@ -99,11 +99,10 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
     rows = F.greatest(F.ceil(F.array_size("ids") / _IDS_PER_ROW), F.lit(1)).cast("int")
     firsts = F.sequence(F.lit(1), rows * _IDS_PER_ROW, F.lit(_IDS_PER_ROW))
     in_rows = let(F.col("ids"), lambda ids: F.transform(firsts, lambda first: F.slice(ids, first, _IDS_PER_ROW)))
-    tokens = (
-        encoded.select(F.struct(rows.alias("rows"), others.alias("row")).alias("header"), in_rows.alias("ids"))
-        .select("header", F.posexplode_outer("ids").alias("position", "ids"))
-        .select(F.when(F.col("position") == 0, F.col("header")).alias("header"), "ids")
-    )
+    # Only a document's first row gets the header. Copied to every row, large columns would take quadratic time.
+    header = F.array(F.struct(rows.alias("rows"), others.alias("row")))
+    listed = encoded.select(header.alias("header"), in_rows.alias("ids"))
+    tokens = listed.select(F.inline_outer(F.arrays_zip("header", "ids")))
     # A broadcast join leaves each document's tokens together and in order, so they need no shuffle to be regrouped.
     for at in range(_IDS_PER_ROW):
         table = F.broadcast(pieces.toDF(f"id_{at}", f"piece_{at}"))

@@ -119,9 +119,16 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~in_fold(*TOXICITY_HOLD_OUT)))
 
 
-def bpe_round_trip(docs: DataFrame) -> DataFrame:
-    """Encode and decode each row, and give ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
+def bpe_round_trip(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Encode and decode each row, and give ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+    With ``keep_ids`` there is also ``id_bytes``, the token ids as little-endian 32-bit integers.
+    """
     encoded = encode_documents(docs).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"), "ids"
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        *(["id_bytes"] if keep_ids else []),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        "ids",
     )
     return decode_documents(encoded).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

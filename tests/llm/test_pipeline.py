@@ -1,5 +1,8 @@
 """The stages together, on the sample corpus with planted cases, on odd rows and on no rows."""
 
+from hashlib import sha256
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -27,11 +30,21 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, sample_dir, s
     assert bag(tokenized.select("doc_id", "n_tokens")) == bag(lengths)
 
 
+def test_the_last_stage_stores_every_token_of_every_row(spark, odd_docs, sample_dir, tokenizer):
+    def expected(doc_id, text):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        id_bytes, decoded = np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False)
+        return doc_id, len(ids), id_bytes, sha256(id_bytes).hexdigest(), sha256(decoded.encode()).hexdigest()
+
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    assert bag(settle(last_stage(spark, odd_docs, sample_dir))) == bag(expected(*row[:2]) for row in ODD_ROWS)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
 def test_the_whole_run(spark, tmp_path, rows):
     with_clashing_columns(frame(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(5, 0), (None, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert result.columns == ["doc_id", "n_tokens", "id_bytes", "ids_sha256", "decoded_sha256"]
     ids = {row.doc_id for row in result.collect()}
     assert bool(ids) == bool(rows) and not ids & {2, 3, 5}
