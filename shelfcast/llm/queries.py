@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a data folder's ``documents``, with its output condensed to one row per document.
+"""Each corpus operator applied to a data folder's ``documents`` or ``embeddings``, with its output condensed.
 
 Digests stand in for texts and token ids, so that two runs, or a run and another tool, are cheap to compare.
 """
@@ -6,8 +6,11 @@ Digests stand in for texts and token ids, so that two runs, or a run and another
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import constant
+from shelfcast.llm.alignment import align_documents, count_links, score_links
 from shelfcast.llm.bpe import decode_documents, encode_documents
 from shelfcast.llm.documents import in_fold, read_table
+from shelfcast.llm.embeddings import quantize
 from shelfcast.llm.exact_dedup import find_exact_copies
 from shelfcast.llm.language_id import fit_languages, identify_languages
 from shelfcast.llm.mixing import cyclic_weights, plan_mix
@@ -16,7 +19,9 @@ from shelfcast.llm.secret_scan import KINDS, scan_secrets
 from shelfcast.llm.simhash import find_near_copies
 from shelfcast.llm.suffix_dedup import remove_repeated_passages
 from shelfcast.llm.token_files import read_token_files, write_token_files
+from shelfcast.llm.top_k import nearest_neighbours
 from shelfcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from shelfcast.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
 from shelfcast.sources.scratch import new_folder
 
 END_OF_DOCUMENT_ID = 2
@@ -114,6 +119,39 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *signals, "base_failed", "kept", "p_good")
 
 
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the whole corpus."""
+    aligned = align_documents(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned, count_links(aligned)).withColumn("groups_sha256", digest).drop("groups")
+
+
+def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's whitened value on the 32 leading components, with the measured error of their covariance.
+
+    The vectors are first made integers around a million, so that their ``deviation`` from the mean is exact.
+    """
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=64, offset=1_000_000)
+    model = fit_whitening(vectors)
+    whitened = whiten(vectors, model)
+    described = whitened.select("vec_id", scaled_deviation(model.moments).alias("deviation"), "whitened")
+    return described.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(constant(model.explained.tolist(), "array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def nearest_neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the highest inner product in 256ths."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
+    return nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors)
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The model that the folder's ``labels`` teach, without the held-out ones."""
     return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~in_fold(*TOXICITY_HOLD_OUT)))
