@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
@@ -59,3 +59,21 @@ def plan_of(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue()
+
+
+def exchanges_above(frame: DataFrame, table: str) -> int:
+    """How often the plan shuffles the rows that it scans from ``table``."""
+    above, exchanges = {}, 0
+    for line in plan_of(frame).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = {level: node for level, node in above.items() if level < depth} | {depth: line[depth:]}
+        if "FileScan" in line and table in line:
+            exchanges += sum(node.startswith("Exchange") for node in above.values())
+    return exchanges
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

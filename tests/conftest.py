@@ -58,3 +58,17 @@ def configure(spark):
 def unmerged_partitions(configure):
     """Keeps tiny shuffles in several partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def nothing_is_small(configure):
+    """Makes Spark treat test tables as it would huge ones: no broadcasts, and a few kilobytes count as skew."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
