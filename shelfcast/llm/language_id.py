@@ -26,8 +26,7 @@ DEFAULT_PIECES = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-# A longer run of letters, as in scripts without spaces, counts as several words.
-_WORD = r"\p{L}[\p{L}\p{M}]{0,39}"
+_WORD = r"\p{L}[\p{L}\p{M}]*+"
 _WORDS_PER_BLOCK = 2_000_000
 _LATTICE_CELLS = 1 << 20
 
@@ -56,7 +55,8 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn from all words of all rows that have a ``lang``. A repeated row counts again.
 
-    Words are runs of letters in lower case. A language whose texts have no letter is not learned.
+    Words are runs of letters and their marks in lower case. They are never cut, so in a script without spaces a word
+    may be a whole sentence. A language whose texts have no letter is not learned.
     """
     lines = vocabulary_path(settings.pieces_file, DEFAULT_PIECES).read_bytes().splitlines()
     pieces = [piece for line in lines if (piece := base64.b64decode(line.partition(b" ")[0]))]

@@ -1,5 +1,7 @@
 """Sums over all ways of cutting words into the pieces of a vocabulary, for many words at once."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,6 +12,9 @@ from shelfcast.llm.batches import bytes_of, lengths_of, offsets_of
 # Each node's key, 256 times its parent's number plus its byte, and the piece that ends there or -1. The root is -1.
 Trie = tuple[pd.Index, np.ndarray]
 
+# The sums of a longer word grow too large to take small steps in single precision.
+_SINGLE_PRECISION_BYTES = 500
+
 
 def build_trie(pieces: list[bytes]) -> Trie:
     """The prefix tree of ``pieces``, among which must be every single byte, so that any word can be cut."""
@@ -30,8 +35,8 @@ def build_trie(pieces: list[bytes]) -> Trie:
 class Lattice:
     """Every occurrence of a piece in some words, each with a space before it, as an arc between two positions.
 
-    Arcs are grouped by start and length within their word. A group has at most one arc per word, so it is applied to
-    all words in one step, and taking the groups in order visits every arc after those that lead to it.
+    Arcs that start equally far into their words end at different positions, so one step applies them all. A word of
+    any length is summed whole: the steps are as many as the longest has bytes.
     """
 
     def __init__(self, trie: Trie, words: pa.Array) -> None:
@@ -39,42 +44,45 @@ class Lattice:
         # The closing space is never read. It gives the end of a word a position of its own.
         spaced = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
         data, bounds = bytes_of(spaced), offsets_of(lengths_of(spaced))
-        self._positions, self._begins, self._ends = len(data), bounds[:-1], bounds[1:] - 1
-        inside = np.ones(len(data), bool)
+        self._begins, self._ends = bounds[:-1], bounds[1:] - 1
+        depth = np.arange(len(data)) - self._begins.repeat(np.diff(bounds))
+        self._depth, inside = depth.astype(np.min_scalar_type(depth.max())), np.ones(len(data), bool)
         inside[self._ends] = False
-        self._arcs = []
-        starts = self._begins
-        while len(starts):
-            at, node, length = starts, np.full(len(starts), -1), 0
-            while len(at):
-                node = keys.get_indexer(256 * node + data[at])
-                at, node, length = at[node >= 0] + 1, node[node >= 0], length + 1
-                piece = piece_at[node]
-                if len(reached := at[piece >= 0]):
-                    self._arcs.append((reached - length, reached, piece[piece >= 0]))
-                at, node = at[inside[at]], node[inside[at]]
-            starts = starts[inside[starts + 1]] + 1
+        at, arcs = np.flatnonzero(inside), []
+        node = np.full(len(at), -1)
+        while len(at):
+            node = keys.get_indexer(256 * node + data[at])
+            known = np.flatnonzero(node >= 0)
+            at, node = at[known] + 1, node[known]
+            whole, going_on = np.flatnonzero(piece_at[node] >= 0), np.flatnonzero(inside[at])
+            arcs.append((at[whole] - len(arcs) - 1, at[whole], piece_at[node[whole]]))
+            at, node = at[going_on], node[going_on]
+        self._starts, self._stops, self._pieces = map(np.concatenate, zip(*arcs))
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per word, the log of the summed probability of its segmentations, under each column's piece probabilities."""
-        return self._forward(log_probabilities)[self._ends]
+        if self._depth.max() > _SINGLE_PRECISION_BYTES:
+            log_probabilities = log_probabilities.astype(float)
+        return self._sweep(log_probabilities, forward=True)[self._ends]
 
     def expected_counts(self, log_probabilities: np.ndarray, uses: np.ndarray) -> np.ndarray:
         """How often each piece is expected to occur, when each word occurs ``uses`` times."""
-        forward = self._forward(log_probabilities)
-        backward = np.full_like(forward, -np.inf)
-        backward[self._ends] = np.log(uses) - forward[self._ends]
-        counts = np.zeros(len(log_probabilities))
-        for start, end, piece in reversed(self._arcs):
-            onward = log_probabilities[piece] + backward[end]
-            backward[start] = np.logaddexp(backward[start], onward)
-            np.add.at(counts, piece, np.exp(forward[start] + onward, dtype=float))
-        return counts
+        exact = log_probabilities.astype(float)
+        before = self._sweep(exact, forward=True)
+        after = self._sweep(exact, forward=False, start=np.log(uses) - before[self._ends])
+        shares = np.exp(before[self._starts] + exact[self._pieces] + after[self._stops])
+        return np.bincount(self._pieces, shares, len(exact))
 
-    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        forward = np.full((self._positions, *log_probabilities.shape[1:]), -np.inf, log_probabilities.dtype)
-        forward[self._begins] = 0
-        for start, end, piece in self._arcs:
-            before, through = forward.take(end, axis=0), forward.take(start, axis=0) + log_probabilities.take(piece, 0)
-            forward[end] = np.maximum(before, through) + np.log1p(np.exp(-abs(before - through)))
-        return forward
+    def _sweep(self, log_probabilities: np.ndarray, forward: bool, start: np.ndarray | float = 0) -> np.ndarray:
+        """At each position, the log of the summed paths from its word's beginning, or to its end, plus ``start``."""
+        sources, targets = (self._starts, self._stops) if forward else (self._stops, self._starts)
+        sums = np.full((len(self._depth), *log_probabilities.shape[1:]), -np.inf, log_probabilities.dtype)
+        sums[self._begins if forward else self._ends] = start
+        depths = self._depth[sources]
+        order, steps = np.argsort(depths, kind="stable"), list(pairwise(offsets_of(np.bincount(depths)).tolist()))
+        sources, targets, pieces = sources[order], targets[order], self._pieces[order]
+        for first, last in steps if forward else reversed(steps):
+            so_far = sums.take(targets[first:last], axis=0)
+            through = sums.take(sources[first:last], axis=0) + log_probabilities.take(pieces[first:last], axis=0)
+            sums[targets[first:last]] = np.maximum(so_far, through) + np.log1p(np.exp(-abs(so_far - through)))
+        return sums

@@ -1,12 +1,13 @@
 """The forward algorithm against listing all segmentations, and held-out accuracy."""
 
+import base64
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm.language_id import fit_languages, identify_languages
+from shelfcast.llm.language_id import LanguageSettings, fit_languages, identify_languages
 from shelfcast.llm.queries import language_report
 from shelfcast.llm.segmentation import Lattice, build_trie
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose
@@ -36,6 +37,46 @@ def test_likelihoods_and_counts_sum_over_all_segmentations():
     np.testing.assert_allclose(lattice.expected_counts(np.log(chances[:, 0]), uses), counts)
 
 
+def plain_likelihood(word, chances):
+    """The log of the forward sum over a whole word, one position after another."""
+    data, sums = f" {word}".encode(), [0.0]
+    for end in range(1, len(data) + 1):
+        last = [number for number in (data[end - 1], *range(256, len(PIECES))) if data.endswith(PIECES[number], 0, end)]
+        sums.append(np.logaddexp.reduce([sums[end - len(PIECES[number])] + np.log(chances[number]) for number in last]))
+    return sums[-1]
+
+
+def test_a_long_run_of_letters_is_summed_uncut():
+    chances, words = np.random.default_rng(1).dirichlet(np.ones(len(PIECES))), ["ab" * 100, "b", "éabba" * 900]
+    found = Lattice(build_trie(PIECES), pa.array(words)).log_likelihoods(np.log(chances).astype(np.float32))
+    np.testing.assert_allclose(found, [plain_likelihood(word, chances) for word in words], rtol=1e-6)
+
+
+def test_fit_and_prediction_match_a_plain_version(spark, tmp_path):
+    (tmp_path / "pieces").write_bytes(b"\n".join(base64.b64encode(piece) + b" 0" for piece in PIECES))
+    texts = {"x": ["Abab, ab abab!", "bab 12 é"], "y": ["baba ba ab"]}
+    docs = frame(spark, [(1, text, language) for language, own in texts.items() for text in own])
+    model = fit_languages(docs, LanguageSettings(str(tmp_path / "pieces"), iterations=2, smoothing=30))
+
+    chances = np.full((2, len(PIECES)), 1 / len(PIECES))
+    for _ in range(2):
+        counts = np.full(chances.shape, 30.0)
+        for language, words in enumerate([["abab", "ab", "abab", "bab", "é"], ["baba", "ba", "ab"]]):
+            for cuts in (segmentations(f" {word}".encode()) for word in words):
+                each = np.array([chances[language, cut].prod() for cut in cuts])
+                for cut, chance in zip(cuts, each / each.sum()):
+                    np.add.at(counts[language], cut, chance)
+        chances = counts / counts.sum(axis=1, keepdims=True)
+    np.testing.assert_allclose(model.log_probabilities, np.log(chances.T), rtol=1e-5)
+
+    # The last has a combining mark after its fortieth letter.
+    for words in (["ba", "baba"], ["ab" * 100], ["ba" * 20 + "\u0301b"]):
+        joint = np.log([2, 1]) + [sum(plain_likelihood(word, own) for word in words) for own in chances]
+        posterior = pytest.approx(np.exp(joint.max() - np.logaddexp.reduce(joint)), abs=2e-4)
+        found = identify_languages(frame(spark, [(1, " ".join(words))]), model).first()
+        assert found == (1, "xy"[joint.argmax()], posterior)
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every single byte"):
         build_trie(PIECES[1:])
