@@ -6,7 +6,9 @@ term is also written with each other term of its kind, and the fit is penalised
 scores (counterfactual logit pairing; Garg et al., 2019).
 """
 
+import itertools
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,19 +38,21 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 # About as long as a usual labelled text, which the weights are fitted to. Shorter passages raise more false alarms.
 PASSAGE_WORDS = 400
 _BYTES_AT_ONCE = 1 << 20
+_MAX_BROADCAST_BYTES = 32 << 20
 _MAX_SWEEPS = 60
 _CONVERGED_WITHIN = 1e-3
 
+# The entries of a matrix that are not 0, by row and column.
+type Sparse = dict[int, Counter]
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """Bounds and penalties of the fit, which collects at most ``max_examples`` times ``max_features`` numbers."""
+    """Bounds and penalties of the fit, which collects the telling features of at most ``max_examples`` texts."""
 
     # Labelled documents to learn from. If there are more, those with the smallest hash of their id are taken.
     max_examples: int = 20_000
-    # Words and stems that may get a weight: those most clearly tied to the toxic label.
-    max_features: int = 2_000
-    # How clear that tie must be, as the log of a likelihood ratio against chance.
+    # Every word and stem gets a weight that is so clearly tied to the toxic label, as the log of a likelihood ratio.
     min_evidence: float = 6.0
     # Penalty on squared weights, each measured against the log-odds ratio that its feature has on its own.
     ridge: float = 1.0
@@ -133,8 +137,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         rows = np.searchsorted(ids, having).astype(np.int32)
         columns.append((rows, counts * _damping(n_words[rows])))
     ridges = settings.ridge / telling["log_ratio"].to_numpy() ** 2
-    penalty = np.diag(ridges) + _counterfactual_penalty(examples, names, settings)
-    bias, weights = _fit(toxic, columns, penalty)
+    bias, weights = _fit(toxic, columns, ridges, _counterfactual_penalty(examples, names, settings))
     return ToxicityModel(bias, {name: weight for name, weight in zip(names, weights.tolist()) if weight})
 
 
@@ -202,16 +205,16 @@ def _telling_features(examples: DataFrame, toxic_share: float, settings: Toxicit
         uses.groupBy("feature")
         .agg(log_ratio.alias("log_ratio"), evidence.alias("evidence"))
         .where((F.col("log_ratio") > 0) & (F.col("evidence") >= settings.min_evidence))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(settings.max_features)
     )
-    found = uses.join(F.broadcast(chosen), "feature").groupBy(*chosen.columns, "doc_id").count()
+    if (chosen.selectExpr("sum(octet_length(feature) + 32)").first()[0] or 0) <= _MAX_BROADCAST_BYTES:
+        chosen = F.broadcast(chosen)
+    found = uses.join(chosen, "feature").groupBy(*chosen.columns, "doc_id").count()
     per_example = F.sort_array(F.collect_list(F.struct("doc_id", F.col("count").cast("int"))))
     listed = found.groupBy(*chosen.columns).agg(per_example.alias("uses")).toArrow()
     return listed.sort_by([("evidence", "descending"), ("feature", "ascending")])
 
 
-def _counterfactual_penalty(examples: DataFrame, names: list[str], settings: ToxicitySettings) -> np.ndarray:
+def _counterfactual_penalty(examples: DataFrame, names: list[str], settings: ToxicitySettings) -> Sparse:
     """The matrix ``P`` for which ``w @ P @ w / 2`` is the penalty on the score changes of all swapped sentences.
 
     There are at most two distinct changes per ordered pair of terms, however many sentences there are.
@@ -234,19 +237,21 @@ def _counterfactual_penalty(examples: DataFrame, names: list[str], settings: Tox
         .agg(F.sum(F.col("penalty") * _damping(F.size("words")) ** 2))
     )
     position = {name: at for at, name in enumerate(names)}
-    matrix = np.zeros((len(names), len(names)))
+    matrix = defaultdict(Counter)
     for lost, gained, penalty in sorted(changes.collect()):
         signs = {position[name]: (name in gained) - (name in lost) for name in lost + gained if name in position}
-        matrix[np.ix_(list(signs), list(signs))] += 2 * penalty * np.outer(list(signs.values()), list(signs.values()))
+        for row, column in itertools.product(signs, repeat=2):
+            matrix[row][column] += 2 * penalty * signs[row] * signs[column]
     return matrix
 
 
 def _fit(
-    toxic: np.ndarray, columns: list[tuple[np.ndarray, np.ndarray]], penalty: np.ndarray
+    toxic: np.ndarray, columns: list[tuple[np.ndarray, np.ndarray]], ridges: np.ndarray, penalty: Sparse
 ) -> tuple[float, np.ndarray]:
-    """The bias and weights ``w`` that minimise the log loss plus ``w @ penalty @ w / 2``, by one Newton step at a time.
+    """The bias and weights ``w`` that minimise the log loss plus ``(ridges @ w ** 2 + w @ penalty @ w) / 2``.
 
-    ``columns`` has each feature's examples and values. Toxic examples are rare, and are weighted halfway to balance.
+    Each takes a Newton step in turn. ``columns`` has each feature's examples and values. Toxic examples are rare, and
+    are weighted halfway to balance.
     """
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
     # One made-up empty text that is a tenth toxic keeps the bias finite.
@@ -265,7 +270,9 @@ def _fit(
     for _ in range(_MAX_SWEEPS):
         before = margins.copy()
         for at, (own, values) in enumerate(columns):
-            step = max(newton_step(own, values, penalty[at] @ weights, penalty[at, at]), -weights[at])
+            tied = penalty.get(at, {})
+            slope = ridges[at] * weights[at] + sum(entry * weights[other] for other, entry in tied.items())
+            step = max(newton_step(own, values, slope, ridges[at] + tied.get(at, 0)), -weights[at])
             weights[at] += step
             margins[own] += step * values
         step = newton_step(slice(None), 1.0, 0.0, 0.0)
