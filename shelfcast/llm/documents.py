@@ -11,6 +11,7 @@ from shelfcast.sources.scratch import materialize, new_folder, releasing_shuffle
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{WHITE_SPACE}]+"
+KEY_PARTS = ["no_id", "id_or_zero", "digest"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +36,15 @@ def document_key(*content: str) -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), digest.alias("digest"))
 
 
+def with_flat_key(frame: DataFrame) -> DataFrame:
+    """Replace the ``document_key`` in ``key`` by ``KEY_PARTS``, none of which is null.
+
+    A join on a struct casts it, so a grouping by the same key could not use the join's shuffle.
+    """
+    parts = (F.col("key.no_id"), F.zeroifnull("key.doc_id"), F.col("key.digest"))
+    return frame.withColumns(dict(zip(KEY_PARTS, parts))).drop("key")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a document's id, as text, leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
@@ -74,13 +84,13 @@ def settle_in_buckets(frame: DataFrame, buckets: int, key: str) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def first_rows(rows: DataFrame, group: str, *order: str) -> DataFrame:
-    """The first ``whole_row`` of each ``group`` by ``order``, unwrapped. A hash of the row decides ties.
+def first_rows(rows: DataFrame, group: list[str], *order: str) -> DataFrame:
+    """Each ``group`` with its first ``whole_row`` by ``order``. A hash of the row decides ties.
 
     Each task sends on only its own first row, so a group may be of any size.
     """
     rank = F.struct(*order, F.xxhash64(F.col("row").cast("string")))
-    return rows.groupBy(group).agg(F.min_by("row", rank).alias("row")).select("row.*")
+    return rows.groupBy(group).agg(F.min_by("row", rank).alias("row"))
 
 
 def with_total_before(frame: DataFrame, name: str, value: Column, order: Column) -> DataFrame:

@@ -74,7 +74,8 @@ def drop_exact_copies(docs: DataFrame, size: FilterSize = FilterSize()) -> DataF
     """The rows that ``find_exact_copies`` keeps. Only the texts of suspects are shuffled."""
     suspect = possibly_repeated(settle(docs.select(text_hash())), size)
     rows = docs.select(whole_row(), document_key().alias("key"), text_hash())
-    return rows.where(~suspect).select("row.*").union(first_rows(rows.where(suspect), "text_sha256", "key"))
+    firsts = first_rows(rows.where(suspect), ["text_sha256"], "key")
+    return rows.where(~suspect).select("row.*").union(firsts.select("row.*"))
 
 
 def possibly_repeated(hashes: DataFrame, size: FilterSize = FilterSize()) -> Column:

@@ -1,9 +1,8 @@
 """Near-duplicate detection by SimHash (Charikar, 2002) and a self-join of the binary trie of fingerprints.
 
-The join walks pairs of trie nodes down together, counts the bits in which their paths differ, and abandons a pair as
-soon as that exceeds the budget. To share the walk among tasks, the bits are cut into one more block than the budget:
-two linked fingerprints then agree on a whole block, and so lie in the same subtrie, or cell, of the trie that tests
-this block first. A cell that is too large is cut again in the same way by its remaining bits. No link is lost.
+To share the walk of ``trie_join`` among tasks, the bits are dealt into one more block than the budget: two linked
+fingerprints then agree on a whole block, and so lie in the same subtrie, or cell, of the trie that tests this block
+first. A cell that is too large is cut again in the same way, by the bits that vary within it. No link is lost.
 """
 
 import itertools
@@ -13,17 +12,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import releasing_memory, starts_run
-from shelfcast.llm.components import connected_components, unite
-from shelfcast.llm.documents import document_key, first_rows, settle, small_batches, whole_row, whole_text
-from shelfcast.operators.layout import salted_join
+from shelfcast.llm.batches import releasing_memory
+from shelfcast.llm.components import connected_components
+from shelfcast.llm.documents import (
+    KEY_PARTS,
+    document_key,
+    first_rows,
+    settle,
+    small_batches,
+    whole_row,
+    whole_text,
+    with_flat_key,
+)
+from shelfcast.llm.trie_join import linked_roots
+from shelfcast.operators.layout import salted_join, spread
 
 BITS = 64
 _SHINGLES_AT_ONCE = 1 << 15
-_PAIRS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -35,7 +43,7 @@ class SimHashSettings:
     max_distance: int = 4
     seed: int = 42
     # Distinct fingerprints beyond which a cell is cut again. It does not affect the result.
-    cell_size: int = 4096
+    cell_size: int = 65_536
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 <= self.max_distance <= 16 or self.cell_size < 1:
@@ -58,7 +66,8 @@ def find_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSetting
 def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """The row with the smallest id of each component. If several rows have that id, exactly one of them stays."""
     kept = settle(_classes(_fingerprints(docs, settings), settings).groupBy("root").agg(F.min("first").alias("key")))
-    return first_rows(docs.select(whole_row(), document_key().alias("key")).join(kept, "key", "left_semi"), "key")
+    distinct = first_rows(with_flat_key(docs.select(whole_row(), document_key().alias("key"))), KEY_PARTS)
+    return distinct.join(with_flat_key(kept), KEY_PARTS, "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = 4, seed: int = 42) -> int:
@@ -85,55 +94,14 @@ def link_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSett
     @releasing_memory
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, values in _whole_cells(batches):
-            roots = np.arange(len(values))
-            for ones, others in close_pairs(cells, values, settings.max_distance):
-                unite(roots, ones, others)
+            roots = linked_roots(cells, values, settings.max_distance)
             linked = np.flatnonzero(roots != np.arange(len(values)))
             yield pa.record_batch({"node": values[linked], "other": values[roots[linked]]})
 
-    ordered = _cells(prints, settings).repartition("cell").sortWithinPartitions("cell", "fingerprint")
+    ordered = spread(_cells(prints, settings), "cell").sortWithinPartitions("cell", "fingerprint")
     return ordered.mapInArrow(link, "node long, other long")
 
 
-def close_pairs(cells: np.ndarray, values: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of the distinct ``values`` in one cell that differ in at most ``budget`` bits, a bounded lot at a time.
-
-    The values must be sorted within their cells, and each cell's must lie together.
-    """
-    children, leaves = _tries(cells, values)
-    roots = np.arange(len(children[0]), dtype=np.int32)
-    pending = [(0, np.stack([roots, roots, np.zeros_like(roots)]))]
-    while pending:
-        depth, (ones, others, errors) = pending.pop()
-        if depth == BITS:
-            yield leaves[ones[ones != others]], leaves[others[ones != others]]
-            continue
-        below = []
-        for one_bit, other_bit in itertools.product((0, 1), repeat=2):
-            one, other = children[depth][ones, one_bit], children[depth][others, other_bit]
-            spent = errors + (one_bit != other_bit)
-            # Nodes are numbered in order, so this also keeps a node's two children from being paired twice.
-            alive = (one >= 0) & (one <= other) & (spent <= budget)
-            below.append(np.stack([one[alive], other[alive], spent[alive]]))
-        pairs = np.concatenate(below, axis=1)
-        pending += [(depth + 1, pairs[:, at : at + _PAIRS_AT_ONCE]) for at in range(0, pairs.shape[1], _PAIRS_AT_ONCE)]
-
-
-def _tries(cells: np.ndarray, values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """One trie per cell: at each depth the two children of every node (-1 for none), and each leaf's position."""
-    opens_node = starts_run(cells)
-    node = np.cumsum(opens_node) - 1
-    children = []
-    for shift in reversed(range(BITS)):
-        bit = values >> shift & 1
-        opens_node |= starts_run(bit)
-        parent, node = node, np.cumsum(opens_node) - 1
-        table = np.full((parent[-1] + 1, 2), -1, np.int32)
-        table[parent, bit] = node
-        children.append(table)
-    return children, np.flatnonzero(opens_node)
-
-
 def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Regroup sorted batches so that no cell is split between two."""
     held = np.empty((2, 0), np.int64)
@@ -149,31 +117,42 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _cells(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """``cell`` and ``fingerprint``, such that linked fingerprints share a cell and no cell is larger than need be."""
     blocks = settings.max_distance + 1
-    uncut = prints.selectExpr("0L AS cell", "fingerprint", "fingerprint AS rest")
-    done = uncut.limit(0)
-    free = BITS
-    while width := min(free // blocks, BITS // 2):
-        cut = _cut(uncut, blocks, width)
-        free -= width
-        crowded = settle(cut.groupBy("cell").count().where(F.col("count") > settings.cell_size))
-        if crowded.isEmpty():
-            return done.union(cut).drop("rest")
+    all_bits = prints.sparkSession.range(1).select(_deal(F.sequence(F.lit(0), F.lit(BITS - 1)), blocks)).scalar()
+    cut = _cut(prints.select(F.lit(0).alias("cell"), "fingerprint", all_bits.alias("masks")))
+    done = cut.limit(0)
+    # A cell with fewer varying bits than blocks cannot be cut, and holds no more than this.
+    most = max(settings.cell_size, 2**settings.max_distance)
+    while not (crowded := settle(cut.groupBy("cell").count().where(F.col("count") > most))).isEmpty():
         done = done.union(cut.join(crowded, "cell", "left_anti"))
         uncut = settle(cut.join(crowded, "cell", "left_semi"))
-    # No more bits are free than the budget allows to differ, so these cells hold 2 ** max_distance values at most.
-    return done.union(uncut).drop("rest")
-
-
-def _cut(cells: DataFrame, blocks: int, width: int) -> DataFrame:
-    """Put each fingerprint into one smaller cell per block of ``rest``, and take that block's bits out of ``rest``."""
-    rest = F.col("rest")
-    parts = []
-    for low in range(0, blocks * width, width):
-        from_block = F.shiftrightunsigned(rest, low)
-        cell = F.xxhash64("cell", F.lit(low), from_block.bitwiseAND((1 << width) - 1))
-        without = F.shiftleft(F.shiftrightunsigned(from_block, width), low).bitwiseOR(rest.bitwiseAND((1 << low) - 1))
-        parts.append(F.struct(cell.alias("cell"), "fingerprint", without.alias("rest")))
-    return cells.select(F.inline(F.array(*parts)))
+        masks = settle(_varying_bits(uncut).select("cell", _deal(F.col("bits"), blocks).alias("masks")))
+        cut = _cut(uncut.join(masks, "cell"))
+    return done.union(cut)
+
+
+def _varying_bits(cells: DataFrame) -> DataFrame:
+    """Per ``cell``, the ``bits`` that vary in it. Those that divide it most evenly come first."""
+    ones = F.array(*(F.sum(F.getbit("fingerprint", F.lit(bit))) for bit in range(BITS)))
+    counted = cells.groupBy("cell").agg(ones.alias("ones"), F.count("*").alias("size"))
+    rarer = "transform(ones, (count, bit) -> (least(count, size - count) AS rarer, bit))"
+    return counted.selectExpr("cell", f"sort_array(filter({rarer}, one -> one.rarer > 0), false).bit AS bits")
+
+
+def _deal(bits: Column, blocks: int) -> Column:
+    """The masks of so many blocks, which get ``bits`` in turn."""
+
+    def mask(block: int) -> Column:
+        own = F.filter(bits, lambda _, turn: turn % blocks == block)
+        one = F.lit(1).cast("long")
+        return F.aggregate(own, one - 1, lambda so_far, bit: so_far.bitwiseOR(F.call_function("shiftleft", one, bit)))
+
+    return F.array(*map(mask, range(blocks)))
+
+
+def _cut(cells: DataFrame) -> DataFrame:
+    """Put each fingerprint into one smaller cell for each of its ``masks``, with those that agree with it on these bits."""
+    copies = cells.select("cell", "fingerprint", F.explode("masks").alias("mask"))
+    return copies.selectExpr("xxhash64(cell, mask, fingerprint & mask) AS cell", "fingerprint")
 
 
 def _fingerprints(docs: DataFrame, settings: SimHashSettings) -> DataFrame:

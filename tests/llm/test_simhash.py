@@ -3,12 +3,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from shelfcast.llm import components, simhash, trie_join
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.queries import near_copy_report
-from shelfcast.llm.simhash import SimHashSettings, close_pairs, drop_near_copies, find_near_copies, link_fingerprints
+from shelfcast.llm.simhash import SimHashSettings, drop_near_copies, find_near_copies, link_fingerprints
+from shelfcast.llm.trie_join import close_pairs, linked_roots
+from tests.compare import exchanges_above, plan_of
 from tests.llm.corpus import ODD_ROWS, bag, by_id, frame, prose, with_clashing_columns
 
 
@@ -40,6 +44,17 @@ def random_walks(seed, walks, steps):
     return np.sort(np.array(list(values), np.uint64).view(np.int64))
 
 
+def template_variants(count):
+    """Fingerprints as those of one template with small changes: each bit flips with a chance of its own."""
+    draw = np.random.default_rng(7)
+    flips = draw.random((count, 64)) < draw.permutation(0.5 * np.exp(-np.arange(64) / 7))
+    return np.unique(np.packbits(flips ^ (draw.random(64) < 0.5), axis=1).view(np.int64))
+
+
+def as_frame(spark, values):
+    return spark.createDataFrame(pa.table({"fingerprint": values}))
+
+
 def expected_rows(rows):
     rows = sorted(rows, key=by_id)
     prints = [plain_fingerprint(row[1]) for row in rows]
@@ -74,7 +89,7 @@ def test_the_trie_join_finds_each_close_pair_once(budget):
 def test_no_link_is_lost_between_cells(spark, configure, cell_size):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     values = random_walks(2, 20, 25)
-    prints = spark.createDataFrame([(value,) for value in values.tolist()], "fingerprint long")
+    prints = as_frame(spark, values)
     roots = values[plain_components(values.view(np.uint64))]
     edges = link_fingerprints(prints, SimHashSettings(cell_size=cell_size))
     assert bag(connected_components(edges)) == bag((value, root) for value, root in zip(values, roots) if value != root)
@@ -83,9 +98,46 @@ def test_no_link_is_lost_between_cells(spark, configure, cell_size):
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(3).sample(range(1, 100), 99)
     edges = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(1000, 3000)), (7, 7)]
-    components = connected_components(spark.createDataFrame(edges, "node long, other long"))
+    found = connected_components(spark.createDataFrame(edges, "node long, other long"))
     expected = dict.fromkeys(range(2, 100), 1) | dict.fromkeys([*range(1001, 3000), 5000], 1000)
-    assert dict(components.collect()) == expected
+    assert dict(found.collect()) == expected
+
+
+def test_a_dense_family_links_as_all_its_pairs_do(spark):
+    values = template_variants(2500)
+    expected = plain_components(values.view(np.uint64))
+    assert len(set(expected)) > 1 and (linked_roots(np.zeros_like(values), values, 4) == expected).all()
+    edges = link_fingerprints(as_frame(spark, values), SimHashSettings(cell_size=500))
+    assert bag(connected_components(edges)) == bag(pair for pair in zip(values, values[expected]) if pair[0] != pair[1])
+
+
+def test_a_dense_family_is_neither_paired_out_nor_copied_again_and_again(spark, monkeypatch):
+    values, united, unite = template_variants(40_000), [], trie_join.unite
+    monkeypatch.setattr(trie_join, "unite", lambda *given: united.append(len(given[1])) or unite(*given))
+    linked_roots(np.zeros_like(values), values, 4)
+    close = 50 * (np.bitwise_count((values[::50, None] ^ values).view(np.uint64)) <= 4).sum() / 2
+    assert sum(united) < 10 * len(values) < close / 20
+    assert simhash._cells(as_frame(spark, values), SimHashSettings(cell_size=4096)).count() < 15 * len(values)
+
+
+def test_the_links_of_a_hub_are_split_over_tasks(spark, nothing_is_small, monkeypatch):
+    plans, settle = [], components.settle
+
+    def run_and_settle(rows):
+        rows.toArrow()
+        plans.append(plan_of(rows))
+        return settle(rows)
+
+    monkeypatch.setattr(components, "settle", run_and_settle)
+    star = spark.range(1, 30_000, numPartitions=8).selectExpr("abs(xxhash64(id)) AS node", "0L AS other")
+    assert connected_components(star).where("root = 0").count() == 29_999
+    assert any("skew=true" in plan for plan in plans)
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_copies(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    assert exchanges_above(kept, "documents.parquet") == 1
 
 
 def test_no_documents(no_docs):
