@@ -3,8 +3,8 @@
 Every document of a source is expected to be taken the same number of times. The whole part of that number is certain,
 and the rest is a probability. The flight phase moves these probabilities at random, but only in directions that leave
 the source's expected words and expected documents as they are, until all but a few are 0 or 1. The landing phase then
-tries every way of deciding those. Independent draws would miss a target by about the square root of the number of
-documents; this misses it by at most half a document.
+draws one of the ways of deciding those, with chances that keep their probabilities too. Independent draws would miss a
+target by about the square root of the number of documents; this misses it by a fraction of one.
 """
 
 from dataclasses import dataclass
@@ -14,12 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import WORD, document_key, settle, whole_row, whole_text, with_total_before
-
-BALANCED_TOTALS = 2
-# Documents of a source that are kept out of its last flight, so that the landing can offset an outsized one.
-LANDING_RESERVE = 8
-_DECIDED_WITHIN = 1e-9
+from shelfcast.llm.cube import BALANCED_TOTALS, fly, fly_and_land
+from shelfcast.llm.documents import (
+    KEY_PARTS,
+    WORD,
+    document_key,
+    settle,
+    whole_row,
+    whole_text,
+    with_flat_key,
+    with_total_before,
+)
 
 
 @dataclass(frozen=True)
@@ -57,8 +62,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     and text share their copies as evenly as possible.
     """
     sized = _sized(docs)
-    decided = _with_copies(sized, _decide(sized, weights, settings))
-    return decided.select("key.doc_id", "stratum.source", "size", "source_size", "target", "copies")
+    decided = _with_copies(sized.select("*", "key.doc_id"), _decide(sized, weights, settings))
+    return decided.select("doc_id", "stratum.source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
@@ -68,56 +73,6 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
     return decided.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
-def fly(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but two probabilities, keeping each one's expectation, their sum and their sum weighted by ``size``.
-
-    Sizes must descend. Any three documents can move along one direction that changes neither sum, and several such
-    teams move at once. Each has two of the largest documents and a small one, so that large ones are decided first.
-    """
-    chance = chance.copy()
-    while len(undecided := np.flatnonzero((chance > 0) & (chance < 1))) > BALANCED_TOTALS:
-        count = max(1, len(undecided) // 50)
-        teams = np.column_stack([undecided[: 2 * count].reshape(-1, 2), undecided[-count:]])
-        direction = np.cross(size[teams], np.ones(3))
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        now = chance[teams]
-        forward, backward = _room(now, direction), _room(now, -direction)
-        step = np.where(random.random(count) * (forward + backward) < backward, forward, -backward)
-        moved = now + step[:, None] * direction
-        chance[teams] = np.where(abs(moved - np.rint(moved)) < _DECIDED_WITHIN, np.rint(moved), moved)
-    return chance
-
-
-def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Decide what the flight left: nearest to the expected words, and under two documents from their number."""
-    undecided = np.flatnonzero((chance > 0) & (chance < 1))
-    outcomes = np.arange(1 << len(undecided))[:, None] >> np.arange(len(undecided)) & 1
-    surplus = outcomes - chance[undecided]
-    words_off, documents_off = abs(surplus @ size[undecided]), abs(surplus.sum(axis=1))
-    best = np.lexsort((documents_off, words_off, documents_off > BALANCED_TOTALS - _DECIDED_WITHIN))[0]
-    landed = chance.copy()
-    landed[undecided] = outcomes[best]
-    return landed
-
-
-def fly_and_land(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all probabilities. The landing's reserve runs from the second largest document to the smallest."""
-    undecided = np.flatnonzero((chance > 0) & (chance < 1))
-    if len(undecided) <= LANDING_RESERVE:
-        return land(chance, size)
-    reserve = undecided[np.geomspace(1, len(undecided) - 1, LANDING_RESERVE).round().astype(int)]
-    flying = np.setdiff1d(undecided, reserve)
-    flown = chance.copy()
-    flown[flying] = fly(chance[flying], size[flying], random)
-    return land(flown, size)
-
-
-def _room(chance: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """How far each team can go before one of its probabilities is 0 or 1."""
-    with np.errstate(divide="ignore"):
-        return (np.where(direction > 0, 1 - chance, chance) / abs(direction)).min(axis=1)
-
-
 def _sized(docs: DataFrame) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     # Inside a struct, a null source joins like any other.
@@ -181,5 +136,6 @@ def _fly_in_blocks(units: DataFrame, span: int, seed: int, landing: bool) -> Dat
 
 
 def _with_copies(rows: DataFrame, decided: DataFrame) -> DataFrame:
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.join(decided, "key").withColumn("copies", F.floor((F.col("drawn") + turn - 1) / F.col("rows")))
+    turn = F.row_number().over(Window.partitionBy(KEY_PARTS).orderBy(KEY_PARTS))
+    joined = with_flat_key(rows).join(with_flat_key(decided), KEY_PARTS)
+    return joined.withColumn("copies", F.floor((F.col("drawn") + turn - 1) / F.col("rows")))

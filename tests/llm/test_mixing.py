@@ -6,8 +6,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from shelfcast.llm.mixing import MixSettings, cyclic_weights, fly, land, mix_sources, plan_mix
+from shelfcast.llm.cube import fly, fly_and_land, landing_design
+from shelfcast.llm.mixing import MixSettings, cyclic_weights, mix_sources, plan_mix
 from shelfcast.llm.queries import source_mix_report
+from tests.compare import exchanges_above
 from tests.llm.corpus import ODD_ROWS, bag, frame
 
 
@@ -37,7 +39,7 @@ def assert_meets_targets(planned, rows):
     for source, own in by_source.items():
         rate = targets[source] / (sizes[source] or 1)
         assert all(abs(row.copies - rate) < 1 and row.copies <= 3 for row in own)
-        assert abs(sum(row.size * row.copies for row in own) - targets[source]) <= max(row.size for row in own) / 2
+        assert abs(sum(row.size * row.copies for row in own) - targets[source]) <= max(row.size for row in own)
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 2
 
 
@@ -84,8 +86,31 @@ def test_the_flight_keeps_both_totals_and_every_expectation():
     np.testing.assert_allclose(flights.mean(axis=0), chance, atol=0.06)
 
 
-def test_the_landing_comes_nearest_to_the_expected_words():
-    assert land(np.array([1, 0.3, 0.2, 0]), np.array([500.0, 100, 40, 7])).tolist() == [1, 0, 1, 0]
+def test_the_landing_keeps_every_probability_and_misses_the_least():
+    outcomes, shares = landing_design(np.full(4, 0.5), np.array([9.0, 6, 4, 1]))
+    assert {tuple(outcome) for outcome in outcomes[shares > 1e-9]} == {(1, 0, 0, 1), (0, 1, 1, 0)}
+    random = np.random.default_rng(1)
+    for documents in range(13):
+        chance = random.random(documents)
+        outcomes, shares = landing_design(chance, -np.sort(-random.integers(0, 9, documents) ** 3.0))
+        np.testing.assert_allclose(shares @ outcomes, chance, atol=1e-12)
+
+
+@pytest.mark.parametrize(("documents", "usual_miss"), [(8, 0.2), (200, 0.001)])
+def test_the_whole_draw_keeps_every_probability_and_stays_near_its_target(documents, usual_miss):
+    random, chance = np.random.default_rng(2), np.full(documents, 0.3)
+    size = -np.sort(-random.lognormal(5, 0.8, documents).round())
+    draws = np.array([fly_and_land(chance, size, random) for _ in range(400)])
+    assert set(draws.ravel()) == {0, 1} and (abs(draws.sum(axis=1) - chance.sum()) < 2).all()
+    # Four standard errors of a share of 400 draws.
+    np.testing.assert_allclose(draws.mean(axis=0), chance, atol=0.092)
+    assert abs(draws @ size / (chance @ size) - 1).mean() < usual_miss
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert exchanges_above(mix_sources(docs, cyclic_weights(docs)), "documents.parquet") == 1
 
 
 def test_no_documents(no_docs):
