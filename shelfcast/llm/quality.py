@@ -111,7 +111,9 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A document fails outright if it has under ``MIN_WORDS`` words, as a null or empty one has, or if over
     ``MAX_REPEATED_PERCENT`` of them lie in repeated windows. Any other is kept if ``p_good`` is at least one half.
-    The model is fitted to the votes on all rows; a repeated row counts again.
+    The model is fitted to the votes on all rows; a repeated row counts again. It takes the better of two kinds of text
+    for the good one, and a tiny or wholly bad table may have no good kind. So whatever the model says, a document
+    with more bad votes than good ones is never kept.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give between 1 and {MAX_RULES} rules")
@@ -119,10 +121,11 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     tallies = {tuple(votes): count for votes, count in sorted(voted.groupBy("votes").count().collect())}
     model = fit_votes(tallies, len(rules))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    balance = F.aggregate("votes", F.lit(0), lambda total, vote: total + vote)
     return (
         voted.withColumn("p_good", model.posterior(F.col("votes")))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5) & (balance >= 0))
     )
 
 

@@ -9,7 +9,7 @@ import numpy as np
 from shelfcast.llm.quality import BAD, assess_quality, fit_votes, quality_signals
 from shelfcast.llm.queries import quality_report
 from tests.compare import plan_of
-from tests.llm.corpus import ODD_ROWS, bag, frame, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, bag, frame, prose, with_clashing_columns
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -50,6 +50,26 @@ def test_one_bad_vote_can_be_outvoted_and_no_python_runs(spark, sample_dir):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(quality_signals(docs)))
 
 
+def test_the_verdict_is_the_fixed_point_of_a_plain_estimate(spark, sample_dir):
+    rows = assess_quality(spark.read.parquet(f"{sample_dir}/documents.parquet")).toPandas()
+    votes = np.stack(rows.votes)
+    cast, belief = np.array([votes == -1, votes == 1], float), 0.5 ** (votes == -1).sum(axis=1)
+    for _ in range(300):
+        good, bad = belief.sum() + 2, (1 - belief).sum() + 2
+        ratios = np.log((belief @ cast + [[0.2], [1.2]]) / good / (((1 - belief) @ cast + [[1.2], [0.2]]) / bad))
+        belief = 1 / (1 + bad / good * np.exp(-cast[0] @ ratios[0].clip(max=0) - cast[1] @ ratios[1].clip(0)))
+    np.testing.assert_allclose(rows.p_good, belief, atol=1e-4)
+    assert (rows.kept == (~rows.base_failed & (belief >= 0.5) & (votes.sum(axis=1) >= 0))).all()
+
+
+def test_a_tiny_table_of_junk_alone_keeps_none_and_one_of_prose_keeps_all(spark):
+    # Made up for the test.
+    junk = [" ".join(f"#{row * word}%&" for word in range(60)) for row in range(1, 6)]
+    good = [f"The {prose(row, 60)} of it and that." for row in range(3)]
+    for texts, kept in ((junk, False), (junk[:1], False), (good, True), (good[:1], True)):
+        assert {row.kept for row in assess_quality(frame(spark, enumerate(texts))).collect()} == {kept}
+
+
 def test_accuracies_are_recovered_from_agreement_alone():
     draw = np.random.default_rng(6)
     accuracies = np.array([0.95, 0.9, 0.8, 0.7, 0.6, 0.55])

@@ -1,7 +1,9 @@
 """Secret scans against Python's regular expressions. All credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
+import string
 
 from shelfcast.llm.queries import secret_report
 from shelfcast.llm.secret_scan import judge_candidates, scan_secrets
@@ -73,5 +75,22 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     assert [reported[i] for i in (0, 10, 30, 40)] == [[], [("token", 4, 30)], [("assign", 9, 27)], []]
 
 
+def test_all_spans_are_the_base_ones_and_the_tokens_of_a_single_owner(spark, tmp_path):
+    draw, kinds = random.Random(1), (string.ascii_lowercase[6:], string.ascii_uppercase, string.digits)
+    tokens = ["".join(draw.choice(kinds[at % 3]) for at in range(30)) for _ in range(60)]
+    parts = [*tokens, *TRICKY[:3], "AbstractSingletonProxyFactoryBean2", "😀 plain"]
+    rows = [(i, " ".join(draw.choices(parts, k=i % 4)), None, draw.choice(["a", "b", "c", None])) for i in range(80)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    live = [token for token in tokens if len({row[3] for row in rows if token in row[1]}) == 1]
+
+    def expected(text):
+        added = [("token", *match.span()) for token in live for match in re.finditer(token, text)]
+        spans = sorted([*base_spans(text), *added], key=lambda span: span[1])
+        return ",".join(":".join(map(str, span)) for span in spans)
+
+    assert 0 < len(live) < 40
+    assert bag(secret_report(spark, tmp_path).select("doc_id", "spans")) == bag((r[0], expected(r[1])) for r in rows)
+
+
 def test_no_documents(no_docs):
     assert scan_secrets(no_docs).collect() == []
