@@ -1,12 +1,13 @@
 """Reads a forecast request's JSON ``body`` strictly, where Spark's readers would be lenient."""
 
 import json
-from typing import NamedTuple, NoReturn
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.kernels.json_fields import top_level_fields
+
 FIELDS = ("store", "cat", "dept", "item", "date", "horizon")
 
 
@@ -37,31 +38,13 @@ def _parse(body: str) -> str:
     return f"if(try_variant_get({wrapped}, '$[1]', 'string') = md5({body}), try_variant_get({wrapped}, '$[0]'), NULL)"
 
 
-class _Number(NamedTuple):
-    text: str
-
-
 def _without_other_fields(bodies: pa.Array) -> pa.Array:
     """Each JSON object with only its ``FIELDS``, nested values emptied; null for anything that is not an object."""
 
-    def refuse(constant: str) -> NoReturn:
-        raise ValueError(f"{constant} is not JSON")
-
-    def written(value: object) -> str:
-        if isinstance(value, _Number):
-            return value.text
-        return "[]" if isinstance(value, list | tuple) else json.dumps(value)
-
     def strip(body: str) -> str | None:
-        try:
-            found = json.loads(
-                body, object_pairs_hook=tuple, parse_int=_Number, parse_float=_Number, parse_constant=refuse
-            )
-        except (ValueError, RecursionError):
-            return None
-        if type(found) is not tuple:
-            return None
-        return "{" + ",".join(f'"{name}":{written(value)}' for name, value in found if name in FIELDS) + "}"
+        fields = top_level_fields(body)
+        wanted = (f"{name}:{value}" for name, value in fields or () if json.loads(name) in FIELDS)
+        return None if fields is None else "{" + ",".join(wanted) + "}"
 
     return pa.array([strip(body) if body else None for body in bodies.to_pylist()], pa.string())
 
