@@ -6,16 +6,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+# What a node takes in a forest's arrays, without a cover.
+BYTES_PER_NODE = 36
+
 # Pairs of a row and a tree that walk together; few enough for their arrays to stay in the CPU cache.
 _WALKERS = 10_000
+# Trees that all rows go through before the next ones, so that the nodes of a long model stay in the cache too.
+_TREES_AT_ONCE = 32
+
+_OF_MODELS = ("model_ids", "base_scores", "first_tree", "tree_counts", "depths")
+# What stands in for the run of a model without trees: one leaf that adds nothing.
+_NO_TREES = dict.fromkeys(("tree", "node", "threshold", "left_node", "right_node", "leaf_value", "cover"), 0)
 
 
 class Forest(NamedTuple):
     """The trees of several models in flat arrays.
 
-    Nodes are numbered level by level, so a model's roots run on from its ``first_tree`` and a right child follows its
-    left sibling. A leaf is its own left child and has an infinite threshold, so a walk stays on it. ``column`` is the
-    position of a node's feature among ``names``.
+    A model's entries in ``roots`` run on from its ``first_tree``. A right child follows its left sibling. A leaf is its
+    own left child and has an infinite threshold, so a walk stays on it. ``column`` is the position of a node's feature
+    among ``names``, and ``number`` the node's own in its tree. ``cover`` is empty unless the nodes came with one.
     """
 
     names: Sequence[str]
@@ -24,47 +33,70 @@ class Forest(NamedTuple):
     first_tree: np.ndarray
     tree_counts: np.ndarray
     depths: np.ndarray
+    roots: np.ndarray
     column: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     leaf_value: np.ndarray
+    number: np.ndarray
+    cover: np.ndarray
+
+    @classmethod
+    def from_runs(cls, runs: pa.Table) -> "Forest":
+        """Arrange the rows of ``ModelSet.described_runs``, one at a time."""
+        order = np.lexsort([runs[name].to_numpy() for name in ("first_tree", "model_id")])
+        rows = ({name: runs[name][row] for name in runs.column_names} for row in order)
+        return cls.combine([cls._from_run(row) for row in rows])
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table) -> "Forest":
-        """Arrange the rows of ``ModelSet.named_nodes``."""
-        ordered = nodes.sort_by([("model_id", "ascending"), ("tree", "ascending"), ("node", "ascending")])
-        field = {name: ordered[name].to_numpy() for name in ordered.column_names if name != "feature"}
-        features = ordered["feature"].combine_chunks().dictionary_encode()
-        starts_tree = np.ones(len(ordered), dtype=bool)
-        starts_tree[1:] = (np.diff(field["model_id"]) != 0) | (np.diff(field["tree"]) != 0)
-        tree = np.cumsum(starts_tree) - 1
-        address = (tree << 32) + field["node"]
-        roots = np.flatnonzero(field["node"] == 0)
-
-        levels, tree_depths = [roots], np.zeros(len(roots), dtype=np.intp)
-        while len(parents := levels[-1][~field["is_leaf"][levels[-1]]]):
+    def combine(cls, forests: Sequence["Forest"]) -> "Forest":
+        """The models of all ``forests``. Consecutive ones may each hold further trees of the same model."""
+        names = list(dict.fromkeys(name for forest in forests for name in forest.names))
+        positions, moved, trees, nodes = {name: position for position, name in enumerate(names)}, [], 0, 0
+        for forest in forests:
+            column = np.array([positions[name] for name in forest.names])[forest.column]
+            later = forest._replace(first_tree=forest.first_tree + trees, roots=forest.roots + nodes)
+            moved.append(later._replace(column=column, left=forest.left + nodes)[1:])
+            trees, nodes = trees + len(forest.roots), nodes + len(forest.left)
+        whole = cls(names, *map(np.concatenate, zip(*moved)))
+        firsts = np.flatnonzero(np.append(True, whole.model_ids[1:] != whole.model_ids[:-1]))
+        merged = {name: getattr(whole, name)[firsts] for name in _OF_MODELS}
+        merged["tree_counts"] = np.add.reduceat(whole.tree_counts, firsts)
+        merged["depths"] = np.maximum.reduceat(whole.depths, firsts)
+        return whole._replace(**{name: values[np.argsort(merged["model_ids"])] for name, values in merged.items()})
+
+    @classmethod
+    def _from_run(cls, run: dict[str, pa.Scalar]) -> "Forest":
+        field = {
+            name: run[name].values.to_numpy() if run[name].is_valid else np.array([otherwise])
+            for name, otherwise in (_NO_TREES | {"feature_index": -1}).items()
+            if name in run
+        }
+        tree, is_split = field["tree"].astype(np.int64) << 32, field["feature_index"] >= 0
+        by_address = np.argsort(tree + field["node"])
+        address = (tree + field["node"])[by_address]
+        levels = [by_address[field["node"][by_address] == 0]]
+        while len(parents := levels[-1][is_split[levels[-1]]]):
             children = np.column_stack([field["left_node"][parents], field["right_node"][parents]])
-            wanted = ((tree[parents] << 32)[:, None] + children).ravel()
+            wanted = (tree[parents, None] + children).ravel()
             found = np.minimum(np.searchsorted(address, wanted), len(address) - 1)
             if (address[found] != wanted).any() or sum(map(len, levels)) + len(found) > len(address):
                 raise ValueError("the model nodes do not form trees")
-            tree_depths[tree[parents]] = len(levels)
-            levels.append(found)
+            levels.append(by_address[found])
 
-        order = np.concatenate(levels)
-        is_leaf = field["is_leaf"][order]
-        model_ids, first_tree, tree_counts = np.unique(field["model_id"][roots], return_index=True, return_counts=True)
+        order, trees, listed = np.concatenate(levels), len(levels[0]), run["features"].as_py()
+        is_split = is_split[order]
+        of_model = (run["model_id"].as_py(), run["base_score"].as_py(), 0, trees, len(levels) - 1)
         return cls(
-            names=features.dictionary.to_pylist(),
-            model_ids=model_ids,
-            base_scores=field["base_score"][roots[first_tree]],
-            first_tree=first_tree,
-            tree_counts=tree_counts,
-            depths=np.maximum.reduceat(tree_depths, first_tree),
-            column=features.indices.to_numpy()[order].astype(np.intp),
-            threshold=np.where(is_leaf, np.inf, field["threshold"][order]),
-            left=np.where(is_leaf, np.arange(len(order)), len(roots) + 2 * (np.cumsum(~is_leaf) - 1)),
-            leaf_value=field["leaf_value"][order],
+            [*listed, ""],
+            *(np.array([value]) for value in of_model),
+            roots=np.arange(trees),
+            column=np.minimum(field["feature_index"][order], len(listed)),
+            threshold=np.where(is_split, field["threshold"][order], np.inf),
+            left=np.where(is_split, trees + 2 * (np.cumsum(is_split) - 1), np.arange(len(order))),
+            leaf_value=field["leaf_value"][order].astype(float),
+            number=field["node"][order].astype(np.int32),
+            cover=field["cover"][order] if "cover" in field else np.empty(0, np.int64),
         )
 
     def over(self, names: Sequence[str]) -> "Forest":
@@ -74,14 +106,6 @@ class Forest(NamedTuple):
         threshold = np.where(column < 0, np.where(self.threshold >= 0, np.inf, -np.inf), self.threshold)
         return self._replace(names=names, column=np.maximum(column, 0), threshold=threshold)
 
-    def joined(self, other: "Forest") -> "Forest":
-        """The models of two forests ``over`` the same features. The other's nodes are numbered after this one's."""
-        moved = other._replace(first_tree=other.first_tree + len(self.left), left=other.left + len(self.left))
-        both = Forest(self.names, *map(np.concatenate, zip(self[1:], moved[1:])))
-        order = np.argsort(both.model_ids)
-        of_models = ("model_ids", "base_scores", "first_tree", "tree_counts", "depths")
-        return both._replace(**{name: getattr(both, name)[order] for name in of_models})
-
     def positions(self, model_ids: np.ndarray) -> np.ndarray:
         """Where these models lie in the arrays that have one entry per model."""
         models = np.searchsorted(self.model_ids, model_ids)
@@ -94,25 +118,43 @@ class Forest(NamedTuple):
         """Base score plus the leaf values reached, for each pair of a row and a model. ``features`` has a line each."""
         models = self.positions(model_ids)
         margins = self.base_scores[models]
-        for pairs, leaf_values in self.walk(features, rows, models):
-            margins[pairs] += leaf_values.sum(axis=1)
+        for pairs, leaves in self.walk(features, rows, models, all_trees=False):
+            margins[pairs] += self.leaf_value.take(leaves).sum(axis=1)
         return margins
 
     def walk(
-        self, features: np.ndarray, rows: np.ndarray, models: np.ndarray
+        self, features: np.ndarray, rows: np.ndarray, models: np.ndarray, all_trees: bool = True
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield some pairs' positions and the leaf value that each reaches in each tree, until all are done."""
+        """Yield some pairs' positions and the leaf that each reaches in all or some trees, until all are done."""
         cells, line_length = features.ravel(), features.shape[1]
-        for pairs, node, depth in self._starts(models):
+        for pairs, node, depth in self._starts(models, all_trees):
             row = np.repeat(rows[pairs], len(node) // len(pairs))
             for _ in range(depth):
-                cell = self.column[node]
+                cell = self.column.take(node, mode="clip")
                 cell *= line_length
                 cell += row
-                goes_right = cells[cell] > self.threshold[node]
-                node = self.left[node]
+                goes_right = cells.take(cell, mode="clip") > self.threshold.take(node, mode="clip")
+                node = self.left.take(node, mode="clip")
                 node += goes_right
-            yield pairs, self.leaf_value[node].reshape(len(pairs), -1)
+            yield pairs, node.reshape(len(pairs), -1)
+
+    def visits(self, features: np.ndarray, rows: np.ndarray, models: np.ndarray) -> dict[str, np.ndarray]:
+        """``model_id``, ``tree`` from 1, ``node`` and the number of ``rows`` of every node that some pair reaches."""
+        counts, present = np.zeros(len(self.left), np.int64), np.unique(models)
+        for _, leaves in self.walk(features, rows, models, all_trees=False):
+            np.add.at(counts, leaves.ravel(), 1)
+        model = np.repeat(present, self.tree_counts[present])
+        tree = np.arange(len(model)) - np.searchsorted(model, model)
+        levels, splits = [np.stack([self.model_ids[model], tree + 1, self.roots[self.first_tree[model] + tree]])], []
+        while (parents := levels[-1][:, self.left[levels[-1][2]] != levels[-1][2]]).size:
+            splits.append(parents[2])
+            levels.append(parents.repeat(2, axis=1))
+            levels[-1][2] = (self.left[parents[2], None] + [0, 1]).ravel()
+        for parents in reversed(splits):
+            counts[parents] = counts[self.left[parents]] + counts[self.left[parents] + 1]
+        nodes = np.hstack(levels)
+        model_id, tree, node = nodes[:, counts[nodes[2]] > 0]
+        return {"model_id": model_id, "tree": tree, "node": self.number[node], "rows": counts[node]}
 
     def changes_without(self, features: np.ndarray, rows: np.ndarray, models: np.ndarray) -> np.ndarray:
         """By pair and feature, how the margin changes when that feature alone is 0.
@@ -120,7 +162,7 @@ class Forest(NamedTuple):
         A tree is walked again only for the features that would turn the row off its path, at most one per level.
         """
         changes = np.zeros((len(rows), len(features)))
-        for pairs, roots, depth in self._starts(models):
+        for pairs, roots, depth in self._starts(models, all_trees=False):
             pair = np.repeat(pairs, len(roots) // len(pairs))
             node, row, turns = roots, rows[pair], np.zeros((len(roots), len(features)), dtype=bool)
             for _ in range(depth):
@@ -138,11 +180,13 @@ class Forest(NamedTuple):
             np.add.at(changes, (pair[walker], missing), self.leaf_value[other] - self.leaf_value[node[walker]])
         return changes
 
-    def _starts(self, models: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Yield the positions of some pairs with equally many trees, the roots of each in turn, and their depth."""
+    def _starts(self, models: np.ndarray, all_trees: bool) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Yield the positions of some pairs with equally many trees, all or some roots of each, and their depth."""
         counts = self.tree_counts[models]
         for count in np.unique(counts):
             alike = np.flatnonzero(counts == count)
-            for pairs in np.array_split(alike, min(len(alike), len(alike) * count // _WALKERS + 1)):
-                roots = self.first_tree[models[pairs], None] + np.arange(count)
-                yield pairs, roots.ravel(), self.depths[models[pairs]].max()
+            step = count if all_trees else max(_TREES_AT_ONCE, _WALKERS // len(alike))
+            for trees in np.split(np.arange(count), range(step, count, step)):
+                for pairs in np.array_split(alike, min(len(alike), len(alike) * len(trees) // _WALKERS + 1)):
+                    roots = self.roots.take(self.first_tree[models[pairs], None] + trees)
+                    yield pairs, roots.ravel(), self.depths[models[pairs]].max()

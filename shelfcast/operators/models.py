@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.kernels.forest import Forest
+from shelfcast.operators.layout import never_broadcast
+from shelfcast.operators.tree_runs import unpack_runs
 from shelfcast.sources.schemas import SEGMENT
 
 log = logging.getLogger(__name__)
@@ -18,8 +20,10 @@ GLOBAL_MEMBER = 0
 FIRST_MEMBER = 1
 SECOND_MEMBER = 2
 
-# Most nodes that are broadcast: 200 MB at 32 bytes each, which holds one model of 3,000 trees with 1,024 leaves.
+# Most nodes that are broadcast: 225 MB, which holds one model of 3,000 trees with 1,024 leaves.
 MAX_BROADCAST_NODES = 6_250_000
+# Most of these that may be the segments'. Each of their models is needed by few tasks, so more are better shuffled.
+MAX_BROADCAST_SEGMENT_NODES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -73,10 +77,20 @@ class ModelSet(ModelIndex):
     """Models with their trees.
 
     Attributes:
-        nodes: One row per tree node, as in ``model_nodes``.
+        runs: Their trees, as ``pack_runs`` packs them. Those of other models than ``models`` are ignored.
     """
 
-    nodes: DataFrame
+    runs: DataFrame
+
+    @property
+    def nodes(self) -> DataFrame:
+        """One row per tree node, as in ``model_nodes``."""
+        return unpack_runs(self.own_runs)
+
+    @property
+    def own_runs(self) -> DataFrame:
+        """The runs of these models alone."""
+        return self.runs.join(self.models, "model_id", "left_semi")
 
     def loaded(self) -> Self:
         """This set, ready for scoring. It is an error if it lacks its global model."""
@@ -86,32 +100,33 @@ class ModelSet(ModelIndex):
 
     def union(self, other: "ModelSet") -> "ModelSet":
         """The models of both sets, whose ids must differ, each with its own trees."""
-        own, others = (part.nodes.join(part.models, "model_id", "left_semi") for part in (self, other))
-        return ModelSet(self.models.unionByName(other.models), own.unionByName(others))
+        return ModelSet(self.models.unionByName(other.models), self.own_runs.unionByName(other.own_runs))
 
     def renumbered(self, model_id: int) -> "ModelSet":
         """The global model alone under another id, so that it can be scored beside that of another release."""
         is_global, new_id = F.col("model_id") == self.global_model.model_id, F.lit(model_id).cast("bigint")
-        return ModelSet(*(part.where(is_global).withColumn("model_id", new_id) for part in (self.models, self.nodes)))
+        return ModelSet(*(part.where(is_global).withColumn("model_id", new_id) for part in (self.models, self.runs)))
 
     @property
-    def named_nodes(self) -> DataFrame:
-        """The nodes with the name of their ``feature``. A model without trees gets a leaf that adds nothing."""
-        return self.models.join(self.nodes, "model_id", "left").selectExpr(
-            "model_id",
-            "base_score",
-            "coalesce(feature_index < 0, true) AS is_leaf",
-            "coalesce(get(features, feature_index), '') AS feature",
-            *(f"coalesce({name}, 0) AS {name}" for name in ("tree", "node", "left_node", "right_node")),
-            *(f"coalesce({name}, 0D) AS {name}" for name in ("threshold", "leaf_value")),
-        )
+    def described_runs(self) -> DataFrame:
+        """The runs with their model's ``base_score`` and ``features``. A model without trees has one of nulls."""
+        described = self.models.select("model_id", "base_score", "features")
+        return described.join(never_broadcast(self.own_runs), "model_id", "left")
+
+    @property
+    def sizes(self) -> DataFrame:
+        """Each model's ``member`` number and ``node_count``. No array of a stored run is read for it."""
+        counts = self.runs.groupBy("model_id").agg(F.sum("node_count").alias("node_count"))
+        return self.models.select("model_id", "member").join(counts, "model_id", "left").fillna(1, "node_count")
 
     @cached_property
     def shared_forest(self) -> Broadcast | None:
         """The fields of the models' ``Forest``, broadcast once; nothing if the models are too large for that."""
-        if self.named_nodes.count() > MAX_BROADCAST_NODES:
+        of_segments = f"sum(if(member = {GLOBAL_MEMBER}, 0, node_count))"
+        nodes, segment_nodes = self.sizes.selectExpr("sum(node_count)", of_segments).first()
+        if not nodes or nodes > MAX_BROADCAST_NODES or segment_nodes > MAX_BROADCAST_SEGMENT_NODES:
             return None
-        return self.models.sparkSession.sparkContext.broadcast(tuple(Forest.from_nodes(self.named_nodes.toArrow())))
+        return self.models.sparkSession.sparkContext.broadcast(tuple(Forest.from_runs(self.described_runs.toArrow())))
 
     @cached_property
     def shared_global_forest(self) -> Broadcast | None:

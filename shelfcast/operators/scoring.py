@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +13,19 @@ from shelfcast.functions.history import sales_on
 from shelfcast.functions.literals import constant
 from shelfcast.functions.scores import local_score, to_units
 from shelfcast.kernels.arrow import lengths, to_lists, values
-from shelfcast.kernels.forest import Forest
+from shelfcast.kernels.forest import BYTES_PER_NODE, Forest
 from shelfcast.kernels.tweedie import tweedie_loss
 from shelfcast.kernels.vectors import day_pairs, slices
 from shelfcast.operators.features import FeatureSet
-from shelfcast.operators.layout import never_broadcast, spread
+from shelfcast.operators.layout import never_broadcast, shuffle_partitions, spread
 from shelfcast.operators.models import GLOBAL_MEMBER, ModelIndex, ModelSet
 from shelfcast.sources.schemas import quoted
 from shelfcast.sources.scratch import checkpoint, materialize
 
 # Series that share one copy of their models when these are too large to broadcast.
 SERIES_PER_MODEL_COPY = 20_000
+# Most bytes of trees that are shuffled to a task. A segment's two models of 3,000 trees with 1,024 leaves take 442 MB.
+MAX_TASK_MODEL_BYTES = 1 << 30
 
 Kernel = Callable[[pa.RecordBatch, Forest], pa.RecordBatch]
 
@@ -52,31 +53,43 @@ def apply_models(
 def _apply_shuffled(
     series: DataFrame, models: ModelSet, names: list[str], kernel: Kernel, schema: StructType | str
 ) -> DataFrame:
-    """Bring series and their own models together. Salting splits the series of a hot model over many tasks.
+    """Bring series and the packed runs of their own models together. Salting splits a hot model's series over tasks.
 
     The global model is still broadcast if it fits alone, since every group would otherwise get a copy of it.
     """
     group, shared = ["model_ids", "salt"], models.shared_global_forest
-    local = replace(models, models=models.models.where(f"member != {GLOBAL_MEMBER}"))
-    nodes = (local if shared else models).named_nodes
-    copies = materialize(series.groupBy("model_ids").agg(F.expr(f"ceil(count(*) / {SERIES_PER_MODEL_COPY}) AS copies")))
+    shuffled = replace(models, models=models.models.where(f"member != {GLOBAL_MEMBER}")) if shared else models
+    copies = _count_copies(series, shuffled)
     salted = series.join(copies, "model_ids", "left").selectExpr(*series.columns, "pmod(xxhash64(id), copies) AS salt")
-    needed = nodes.join(copies.withColumn("model_id", F.explode("model_ids")), "model_id")
+    needed = shuffled.described_runs.join(copies.withColumn("model_id", F.explode("model_ids")), "model_id")
     copied = needed.withColumn("salt", F.expr("explode(sequence(0L, copies - 1))"))
 
-    def apply(rows: pa.Table, their_nodes: pa.Table) -> pa.Table:
+    def apply(rows: pa.Table, runs: pa.Table) -> pa.Table:
         if not len(rows):
             return pa.table({})
         forests = [Forest(*shared.value)] if shared else []
-        if len(their_nodes):
-            forests.append(Forest.from_nodes(their_nodes.drop_columns(group)))
-        forest = reduce(Forest.joined, (part.over(names) for part in forests))
-        parts = slices(rows.drop_columns("salt").to_batches())
+        if len(runs):
+            forests.append(Forest.from_runs(runs))
+        forest, parts = Forest.combine(forests).over(names), slices(rows.drop_columns("salt").to_batches())
         return pa.Table.from_batches([kernel(part, forest) for part in parts])
 
     return spread(salted, *group).groupBy(group).cogroup(copied.groupBy(group)).applyInArrow(apply, schema)
 
 
+def _count_copies(series: DataFrame, shuffled: ModelSet) -> DataFrame:
+    """For each list of ``model_ids``, how many tasks share its series. Models too large for one task are an error."""
+    groups = series.groupBy("model_ids").count().withColumn("model_id", F.explode_outer("model_ids"))
+    sized = groups.join(shuffled.sizes, "model_id", "left").groupBy("model_ids", "count")
+    sized = materialize(sized.agg(F.expr(f"zeroifnull(sum(node_count)) * {BYTES_PER_NODE} AS bytes")))
+    if largest := sized.where(F.col("bytes") > MAX_TASK_MODEL_BYTES).first():
+        raise ValueError(
+            f"the models {largest.model_ids} take {largest.bytes:,} bytes, and a task may get {MAX_TASK_MODEL_BYTES:,}"
+        )
+    # Series that need only the broadcast model cost nothing to share out.
+    fewest = f"if(bytes = 0, {shuffle_partitions(series)}, 1)"
+    return sized.selectExpr("model_ids", f"greatest(ceil(count / {SERIES_PER_MODEL_COPY}), {fewest}) AS copies")
+
+
 def with_model_output(
     series: DataFrame,
     models: ModelSet,
@@ -161,8 +174,8 @@ def loss_by_round(features: FeatureSet, models: ModelSet, dates: Column, power:
         entries = np.repeat(np.arange(len(labels)), lengths(model_ids))
         chosen = forest.positions(values(model_ids))
         losses, first_loss = np.zeros(forest.tree_counts.sum()), forest.tree_counts.cumsum() - forest.tree_counts
-        for pairs, leaf_values in forest.walk(vectors, entries, chosen):
-            margins = forest.base_scores[chosen[pairs], None] + leaf_values.cumsum(axis=1)
+        for pairs, leaves in forest.walk(vectors, entries, chosen):
+            margins = forest.base_scores[chosen[pairs], None] + forest.leaf_value[leaves].cumsum(axis=1)
             trees = first_loss[chosen[pairs], None] + np.arange(margins.shape[1])
             np.add.at(losses, trees.ravel(), tweedie_loss(labels[entries[pairs], None], margins, power).ravel())
         model = np.repeat(np.arange(len(forest.model_ids)), forest.tree_counts)

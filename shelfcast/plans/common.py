@@ -8,6 +8,7 @@ from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.layout import spread
 from shelfcast.operators.models import GLOBAL_MEMBER, ModelIndex, ModelSet
 from shelfcast.operators.series import in_weeks, pack_sales, with_prices
+from shelfcast.operators.tree_runs import pack_runs
 from shelfcast.settings import FeatureSettings, Settings
 from shelfcast.sources.inputs import RAW_TABLES, Inputs
 from shelfcast.sources.scratch import new_folder
@@ -109,4 +110,5 @@ def models_and_store(inputs: Inputs, folder: str, settings: Settings) -> tuple[M
 def _released_models(inputs: Inputs, settings: Settings) -> ModelSet:
     if settings.model_dir:
         return ModelStore(inputs.spark, settings.model_dir).load(need_global=False)
-    return ModelSet(*together(inputs.spark, lambda: inputs.read("saved_models"), lambda: inputs.read("model_nodes")))
+    models, nodes = together(inputs.spark, lambda: inputs.read("saved_models"), lambda: inputs.read("model_nodes"))
+    return ModelSet(models, pack_runs(nodes))

@@ -12,13 +12,19 @@ from shelfcast.operators.models import ModelSet
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.tables import Table
 
+# A run may take megabytes, and a reader holds a whole row group. So these are kept small, and checked at every row.
+_RUN_FILES = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 class ModelStore:
-    """Numbered releases of a model set under ``<folder>/models``. Readers get the latest unless they name one."""
+    """Numbered releases of a model set under ``<folder>/models``, with their trees packed in runs.
+
+    Readers get the latest release unless they name one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._dictionary = Table(spark, f"{folder}/models/dictionary")
-        self._nodes = Table(spark, f"{folder}/models/model_nodes")
+        self._runs = Table(spark, f"{folder}/models/tree_runs", options=_RUN_FILES)
         self._models = Table(spark, f"{folder}/models/saved_models")
 
     def release(self) -> int:
@@ -35,19 +41,19 @@ class ModelStore:
 
     def save(self, models: ModelSet, features: FeatureSet, **properties: Any) -> "ModelStore":
         """Make ``models``, which apply to ``features``, the latest release. It appears once all parts are written."""
-        nodes, dictionary = together(
+        runs, dictionary = together(
             self._models.spark,
-            lambda: self._nodes.replace(models.nodes).version(),
+            lambda: self._runs.replace(models.runs).version(),
             lambda: self._dictionary.replace(features.dictionary.table).version(),
         )
         settings = asdict(features.settings)
-        self._models.replace(models.models, nodes=nodes, dictionary=dictionary, features=settings, **properties)
+        self._models.replace(models.models, runs=runs, dictionary=dictionary, features=settings, **properties)
         return self
 
     def load(self, release: int | None = None, need_global: bool = True) -> ModelSet:
         """A release. It is an error if there is none or, with ``need_global``, if it lacks the global model."""
-        nodes = self._nodes.read(version=self.properties(release)["nodes"])
-        found = ModelSet(self._models.read(version=release), nodes)
+        runs = self._runs.read(version=self.properties(release)["runs"])
+        found = ModelSet(self._models.read(version=release), runs)
         return found.loaded() if need_global else found
 
     def dictionary(self, release: int | None = None) -> Dictionary:
