@@ -1,9 +1,10 @@
 """The Spark session that the command line and the tests use."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def start_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,6 +30,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def in_own_session(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``frame`` in a copy of its session with other ``settings``. Threads that share the original do not see them."""
+    spark, view = frame.sparkSession, f"shelfcast_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings for the length of a ``with`` block."""

@@ -1,46 +1,72 @@
-"""The training rows of a boosting run, kept so that it survives the loss of any executor."""
+"""The training rows of models that all tasks train together, kept so that they survive the loss of any executor."""
 
-import threading
+from collections.abc import Collection, Mapping
+from typing import Self
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.kernels.blocks import BLOCK_SCHEMA
+from shelfcast.functions.literals import constant
+from shelfcast.kernels.blocks import BLOCK_SCHEMA, MARGIN_SCHEMA, Fit, add_trees
 from shelfcast.operators.layout import never_broadcast, shuffle_partitions
-from shelfcast.session import session_setting
+from shelfcast.session import in_own_session
 from shelfcast.sources.scratch import checkpoint
 
 # The upper bits of a block's key are the number of the partition that made it.
 _HOME = "int(shiftright(key, 33)) AS home"
 _PLACE = ["home", "key"]
-_PLANNING = threading.Lock()
 
 
 class BlockStore:
-    """Blocks whose binned examples are written once. Later checkpoints hold only their margins.
+    """Blocks whose examples are cached once, while each tree replaces only their margins. Use it in a ``with`` block.
 
-    Both are laid out alike, so they are joined where they lie, without a shuffle or a sort.
+    Both are laid out alike, so they are joined where they lie, without a shuffle or a sort. The layout is fixed and
+    even, so adaptive execution would only add a job to every stage. It is off in the session that the store works in.
     """
 
-    def __init__(self, blocks: DataFrame) -> None:
-        self._stored = _checkpoint_in_place(blocks.withColumn("key", F.monotonically_increasing_id()))
+    def __init__(self, blocks: DataFrame, model_ids: Collection[int]) -> None:
+        """Take those of the checkpointed ``blocks`` that these models learn from."""
+        needed = blocks.where(F.arrays_overlap("totals.model_id", constant(list(model_ids), "array<bigint>")))
+        stored = in_own_session(needed, {"spark.sql.adaptive.enabled": "false"})
+        self._examples = _in_place(stored.select("key", "examples")).persist()
+        self._margins, self._before = _in_place(stored.drop("examples")), None
+        # Lost margins are computed again from the trees since the last checkpoint.
+        self._trees: list[Broadcast] = []
 
-    def initial(self) -> DataFrame:
-        """The blocks with the margins that they started with."""
-        return self._stored.select(BLOCK_SCHEMA.names)
+    def __enter__(self) -> Self:
+        return self
 
-    def checkpoint(self, blocks: DataFrame) -> DataFrame:
-        """``blocks``, which stem from the ``initial`` ones, without their lineage."""
-        margins = _checkpoint_in_place(blocks.drop("examples"))
-        examples = self._stored.select(*_PLACE, "examples")
-        return examples.join(never_broadcast(margins), _PLACE).select(BLOCK_SCHEMA.names)
+    def __exit__(self, *_: object) -> None:
+        for frame in filter(None, (self._margins, self._before, self._examples)):
+            frame.unpersist()
+        self._release_trees()
 
+    def blocks(self) -> DataFrame:
+        """The blocks with their current margins."""
+        return self._examples.join(never_broadcast(self._margins), _PLACE).select(BLOCK_SCHEMA.names)
 
-def _checkpoint_in_place(blocks: DataFrame) -> DataFrame:
+    def add_trees(self, trees: list[tuple[int, np.ndarray]], fits: Mapping[int, Fit], cut_lineage: bool) -> DataFrame:
+        """Add trees to the margins of their models, and keep only those of ``fits``. Returns the new ``totals``."""
+        shared = self._examples.sparkSession.sparkContext.broadcast(trees)
+        self._trees.append(shared)
+        schema = from_arrow_schema(MARGIN_SCHEMA)
+        margins = self.blocks().mapInArrow(lambda batches: add_trees(shared.value, fits, batches), schema)
+        if cut_lineage:
+            margins = checkpoint(margins)
+            self._release_trees()
+        if self._before is not None:
+            self._before.unpersist()
+        self._margins, self._before = _in_place(margins).persist(), self._margins
+        return self._margins.select("totals")
+
+    def _release_trees(self) -> None:
+        while self._trees:
+            self._trees.pop().destroy()
+
+
+def _in_place(blocks: DataFrame) -> DataFrame:
     placed = blocks.selectExpr("*", _HOME).repartitionById(shuffle_partitions(blocks), "home")
-    ordered = placed.sortWithinPartitions(_PLACE)
-    # The checkpoint of an adaptive plan would forget its partitioning and order. Other threads share the session, so
-    # the setting is changed by one at a time, and only while the plan is made.
-    with _PLANNING, session_setting(blocks.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        ordered._jdf.queryExecution().executedPlan()
-    return checkpoint(ordered)
+    return placed.sortWithinPartitions(_PLACE)

@@ -1,11 +1,14 @@
 """Boosting gives the same trees however its work is divided, and wherever it is stopped."""
 
+import re
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
+from shelfcast.kernels.arrow import to_bytes
 from shelfcast.kernels.blocks import Fit
-from shelfcast.operators import boosting, tree_growth
+from shelfcast.operators import boosting, reduction, tree_growth
 from shelfcast.operators.boosting import boost
 from shelfcast.operators.scoring import loss_by_round
 from shelfcast.operators.training import unsegmented
@@ -13,8 +16,8 @@ from shelfcast.plans.common import load_features
 from shelfcast.settings import DEFAULTS, BoostingSettings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import checkpoint
-from shelfcast.stores.blocks import BlockStore
 from tests import shop
+from tests.compare import plan_of, shuffled_bytes
 from tests.faults import stopped_before_commit
 
 SMALL = BoostingSettings(learning_rate=0.4, max_rounds=3, max_leaves=16, min_leaf_rows=20)
@@ -39,6 +42,11 @@ def plain(features, tmp_path_factory):
     return boost(features, FITS, tmp_path_factory.mktemp("plain"), "cat_code")
 
 
+@pytest.fixture
+def no_model_fits_a_task(monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 0)
+
+
 def test_a_model_without_rows_is_left_out_and_leaves_keep_their_minimum(plain):
     assert trees_of(plain).keys() == {(fit, number) for fit in range(3) for number in range(4)}
     assert plain.rounds.selectExpr("min(array_min(nodes.rows))").first()[0] >= SMALL.min_leaf_rows
@@ -60,7 +68,9 @@ def test_saved_trees_score_as_they_did_in_training(features, plain):
 
 @pytest.mark.parametrize("spare_bytes", [1, 1 << 30])
 def test_histograms_waves_and_other_partitions_give_the_same_trees(features, plain, tmp_path, monkeypatch, spare_bytes):
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 500)
     monkeypatch.setattr(tree_growth, "MAX_TASK_ROWS", 500)
+    monkeypatch.setattr(reduction, "FAN_IN", min(spare_bytes + 3, 64))
     monkeypatch.setattr(tree_growth, "MAX_KEPT_BYTES", spare_bytes)
     monkeypatch.setattr("shelfcast.kernels.passes.MAX_HELD_BYTES", spare_bytes)
     monkeypatch.setattr(boosting, "MODELS_PER_WAVE", 2)
@@ -68,6 +78,46 @@ def test_histograms_waves_and_other_partitions_give_the_same_trees(features, pla
     assert trees_of(divided) == trees_of(plain)
 
 
+def test_small_models_are_shuffled_once_however_many_trees_they_grow(spark, features, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_JOB", 100)
+
+    def bytes_for(rounds):
+        before, long = shuffled_bytes(spark), replace(SMALL, max_rounds=rounds, patience=rounds)
+        boosted = boost(features, [replace(fit, settings=long) for fit in FITS], tmp_path / str(rounds), "cat_code")
+        spent = shuffled_bytes(spark) - before
+        assert boosted.rounds.count() == 3 * (rounds + 1)
+        return spent
+
+    assert bytes_for(250) == pytest.approx(bytes_for(2), rel=0.01)
+
+
+def test_small_and_large_models_train_side_by_side_and_resume(features, plain, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_JOB", 2)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 2000)
+    grown = []
+    monkeypatch.setattr(boosting, "grow_trees", lambda *given: grown.extend(given[1]) or tree_growth.grow_trees(*given))
+    with stopped_before_commit("wave_0", after=1):
+        boost(features, FITS, tmp_path, "cat_code")
+    resumed = boost(features, FITS, tmp_path, "cat_code")
+    assert trees_of(resumed) == trees_of(plain) and resumed.rounds.count() == 12 and grown == [0, 0, 0]
+
+
+def test_no_task_receives_more_than_a_few_of_hundreds_of_histograms(spark, monkeypatch):
+    monkeypatch.setattr(reduction, "FAN_IN", 7)
+    received, per_key = [], reduction._per_key
+
+    def counting(parts, tasks, finish):
+        stored = checkpoint(parts)
+        received.append(np.bincount(stored.toArrow()["key"].to_numpy() % tasks).max())
+        return per_key(stored, tasks, finish)
+
+    monkeypatch.setattr(reduction, "_per_key", counting)
+    ones = spark.range(300, numPartitions=300).selectExpr("0L AS key", f"X'{to_bytes(np.ones(3)).hex()}' AS part")
+    ((total,),) = reduction.gather(reduction.combine(ones, keys=1, senders=300), tasks=1).values()
+    assert total.tolist() == [300] * 3 and received == [7, 7, 7]
+
+
+@pytest.mark.usefixtures("no_model_fits_a_task")
 def test_a_stopped_training_continues_from_its_saved_rounds(features, plain, tmp_path, monkeypatch):
     with stopped_before_commit("wave_0", after=3):
         boost(features, FITS, tmp_path, "cat_code")
@@ -83,25 +133,30 @@ def test_a_stopped_training_continues_from_its_saved_rounds(features, plain, tmp
     assert grown == [3, 1]
 
 
+@pytest.mark.usefixtures("no_model_fits_a_task")
 def test_examples_are_checkpointed_once_and_then_only_margins(features, plain, tmp_path, monkeypatch):
     written = []
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 1)
-    monkeypatch.setattr("shelfcast.stores.blocks.checkpoint", lambda frame: written.append(frame) or checkpoint(frame))
+    for module in ("operators.boosting", "stores.blocks"):
+        monkeypatch.setattr(f"shelfcast.{module}.checkpoint", lambda frame: written.append(frame) or checkpoint(frame))
     assert trees_of(boost(features, FITS, tmp_path, "cat_code")) == trees_of(plain)
     assert ["examples" in frame.columns for frame in written] == [True, False, False, False]
 
 
-def test_margins_rejoin_their_examples_without_a_shuffle_or_a_sort(spark, capsys):
-    columns = ("0L AS key", "string(id) AS examples", "0L AS margins", "0 AS totals")
-    store = BlockStore(spark.range(60, numPartitions=11).selectExpr(*columns))
-    advanced = store.initial().selectExpr("key", "examples", "bigint(examples) AS margins", "totals")
-    rejoined = store.checkpoint(advanced.where("margins < 50").repartition(3))
-    assert sorted((row.margins, row.examples) for row in rejoined.collect()) == [(n, str(n)) for n in range(50)]
-    rejoined.explain()
-    plan = capsys.readouterr().out
-    assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
+@pytest.mark.usefixtures("no_model_fits_a_task")
+def test_margins_rejoin_their_examples_without_a_shuffle_or_a_sort(spark, features, tmp_path, monkeypatch):
+    def grow_and_look(blocks, *given):
+        plan = re.sub(r"(?s)InMemoryRelation.*?(?=\n   \+- |\Z)", "", plan_of(blocks))
+        assert "SortMergeJoin" in plan and plan.count("InMemoryTableScan") == 2
+        assert "Exchange" not in plan and "Sort [" not in plan
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        return tree_growth.grow_trees(blocks, *given)
+
+    monkeypatch.setattr(boosting, "grow_trees", grow_and_look)
+    assert boost(features, [replace(FITS[0], settings=replace(SMALL, max_rounds=1))], tmp_path).rounds.count() == 2
 
 
+@pytest.mark.usefixtures("no_model_fits_a_task")
 def test_losing_every_cached_partition_changes_nothing(spark, features, plain, tmp_path, monkeypatch):
     def grow_after_a_loss(*given):
         spark.catalog.clearCache()
