@@ -8,12 +8,15 @@ import numpy as np
 import pytest
 
 from shelfcast.functions.scores import blend, daily_average, to_units, whole_units
-from shelfcast.operators import models as model_sets, scoring as scorer
+from shelfcast.operators import models as model_sets
+from shelfcast.operators import scoring as scorer
+from shelfcast.operators import tree_runs
 from shelfcast.operators.predictors import forecast_with
-from shelfcast.plans import forecasts, forecasts_sql, scoring, scoring_sql
-from shelfcast.plans.common import load_features
+from shelfcast.plans import forecasts, forecasts_sql, releases, releases_sql, scoring, scoring_sql
+from shelfcast.plans.common import load_features, models_and_features
 from shelfcast.settings import FeatureSettings, ForecastSettings, Settings
 from shelfcast.sources.inputs import Inputs
+from shelfcast.stores.models import ModelStore
 from tests import shop
 from tests.compare import assert_same, plan_of, run_sql
 
@@ -94,6 +97,23 @@ def test_models_too_large_to_broadcast_give_the_same_results(spark, shop_dir, mo
     assert_same(result, run_sql(shop_dir, sql))
 
 
+def test_a_stored_release_travels_as_runs_of_a_checked_size(spark, shop_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tree_runs, "TREES_PER_RUN", 4)
+    monkeypatch.setattr(model_sets, "MAX_BROADCAST_SEGMENT_NODES", 10)
+    stored = ModelStore(spark, tmp_path).save(*models_and_features(Inputs(spark, shop_dir), Settings())).load()
+    assert stored.runs.count() == len({(model_id, (tree - 1) // 4) for model_id, tree, *_ in shop.models()[1]})
+    assert_same(stored.nodes, run_sql(shop_dir, "FROM model_nodes"))
+
+    settings = Settings(model_dir=str(tmp_path))
+    plan = plan_of(scoring.blend_predictions(spark, shop_dir, settings))
+    assert "FlatMapCoGroupsInArrow" in plan and not re.search("Generate inline.*left_node", plan)
+    served = releases.serve_release(spark, shop_dir, tmp_path, settings)
+    assert_same(served, run_sql(shop_dir, releases_sql.BLEND_AND_FORECAST))
+    monkeypatch.setattr(scorer, "MAX_TASK_MODEL_BYTES", 1000)
+    with pytest.raises(ValueError, match="a task may get 1,000"):
+        releases.serve_release(spark, shop_dir, tmp_path, settings)
+
+
 def test_a_global_model_that_fits_alone_is_not_copied_per_segment(spark, shop_dir, monkeypatch):
     (of_all, *_), nodes = shop.models()
     monkeypatch.setattr(model_sets, "MAX_BROADCAST_NODES", sum(node[0] == of_all[0] for node in nodes))
