@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import long_label
 from shelfcast.functions.history import ending_at, total
 from shelfcast.functions.scores import whole_units
+from shelfcast.operators.explanation import explain_forecasts
 from shelfcast.operators.forecast import forecast_days, forecast_series, past_origins
 from shelfcast.operators.intervals import error_ranges, with_bounds
 from shelfcast.operators.panel import priced_panel
@@ -68,6 +69,16 @@ def forecast_intervals(
     )
 
 
+def explain_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The batch forecast with what each feature of its model contributes, to show why it is high or low.
+
+    ``baseline`` is the model's mean margin over its series' history, and ``contributions`` are exact Shapley values in
+    the order of the model's features. With ``r`` the sum of all, the forecast is ``exp(exp(r)) - 1``, up to the cap.
+    """
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
+    return explain_forecasts(features, models, settings.forecast)
+
+
 def long_horizon_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every series with the global model for the longest horizon on offer, which may outrun the calendar."""
     models, features = global_model_and_features(Inputs(spark, data_dir), settings)
