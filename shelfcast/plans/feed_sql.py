@@ -47,3 +47,29 @@ WIDE_EXPORT = f"""
 WITH {MERGED}
 SELECT id, item_id, dept_id, cat_id, store_id, state_id, arg_max(d, n) AS last_d, list(sales ORDER BY n) AS daily_sales
 FROM merged GROUP BY ALL"""
+
+# The distance is exact here. The job's comes from sketches, and may differ by 0.005.
+FEATURE_DRIFT = f"""
+WITH {MERGED}, {feature_rows("merged")},
+compared AS MATERIALIZED (
+    FROM (SELECT store_id, cat_id, d <= last_n - 56 AS is_train, d > last_n AS is_new,
+                 COLUMNS('^(sales$|lag_|rmean_|rstd_|sell_price|price_)')::DOUBLE
+          FROM (SELECT * EXCLUDE (store_id, cat_id) FROM features)
+          JOIN (SELECT id, store_id, cat_id FROM sales_wide) USING (id), extent)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (store_id, cat_id, is_train, is_new))))),
+gaps AS (
+    SELECT store_id, cat_id, column_name,
+           sum(trained) OVER up_to / sum(trained) OVER whole - sum(fresh) OVER up_to / sum(fresh) OVER whole AS gap
+    FROM (SELECT store_id, cat_id, column_name, round(cell, 6) AS rounded, count(*) FILTER (is_train) AS trained,
+                 count(*) FILTER (is_new) AS fresh
+          FROM compared WHERE cell IS NOT NULL GROUP BY ALL)
+    WINDOW whole AS (PARTITION BY store_id, cat_id, column_name), up_to AS (whole ORDER BY rounded))
+SELECT * EXCLUDE (widest), if(train_count * new_count > 0, widest, NULL) AS distance
+FROM (SELECT store_id, cat_id, column_name,
+             count(cell) FILTER (is_train) AS train_count, count(cell) FILTER (is_new) AS new_count,
+             count(*) FILTER (is_train AND cell IS NULL) AS train_nulls,
+             count(*) FILTER (is_new AND cell IS NULL) AS new_nulls,
+             avg(cell) FILTER (is_train) AS train_mean, avg(cell) FILTER (is_new) AS new_mean
+      FROM compared GROUP BY ALL)
+LEFT JOIN (SELECT store_id, cat_id, column_name, max(abs(gap)) AS widest FROM gaps GROUP BY ALL)
+USING (store_id, cat_id, column_name)"""
