@@ -1,5 +1,6 @@
 """Small values that travel inside a plan."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import Column, DataFrame, Row
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 def constant(value: list | dict, sql_type: str) -> Column:
     """A list or dict as one literal, where ``lit`` would add a plan node for every element."""
-    return F.from_json(F.lit(json.dumps(value)), sql_type)
+    return F.from_json(F.lit(json.dumps(value, default=dt.date.isoformat)), sql_type)
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

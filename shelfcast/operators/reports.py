@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import long_label, short_label
 from shelfcast.functions.history import total
 from shelfcast.functions.scores import daily_average, whole_units
+from shelfcast.functions.timeline import Timeline
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.forecast import forecast_series
 from shelfcast.operators.layout import never_broadcast
@@ -22,6 +23,7 @@ from shelfcast.settings import ForecastSettings
 from shelfcast.sources.scratch import checkpoint
 
 REPORT_COLUMNS = ["dates", "history", "predicted", "forecast", "total", "daily_avg", "peak", "peak_date"]
+SHOWN_DAYS = "array<struct<d: int, actual: bigint, fitted: double>>"
 
 
 def with_summary(frame: DataFrame) -> DataFrame:
@@ -33,14 +35,32 @@ def with_summary(frame: DataFrame) -> DataFrame:
     )
 
 
+def with_report(frame: DataFrame, timeline: Timeline) -> DataFrame:
+    """Complete the ``REPORT_COLUMNS``, given ``start_date``, the ``forecast`` and the ``SHOWN_DAYS`` as ``shown``."""
+    coming = f"transform(forecast, (units, ahead) -> {timeline.day_sql('start_date')} + ahead)"
+    return with_summary(frame).selectExpr(
+        "*",
+        f"transform(concat(shown.d, {coming}), d -> {short_label(timeline.date_sql('d'))}) AS dates",
+        "shown.actual AS history",
+        "shown.fitted AS predicted",
+        f"{long_label('peak_day')} AS peak_date",
+    )
+
+
 def answer_requests(
-    requests: DataFrame, features: FeatureSet, models: ModelSet, settings: ForecastSettings
+    requests: DataFrame, index: DataFrame, features: FeatureSet, models: ModelSet, settings: ForecastSettings
 ) -> DataFrame:
-    """One response per request: its ``status``, and either an ``error`` or the ``REPORT_COLUMNS``."""
+    """One response per request: its ``status``, and either an ``error`` or the ``REPORT_COLUMNS``.
+
+    ``index`` is the ``selection_index`` of the features' series.
+    """
+    checked = check_requests(requests, index, features.dictionary, features.timeline, settings)
+    return answer_checked(checkpoint(checked.drop("body")), features, models, settings)
+
+
+def answer_checked(checked: DataFrame, features: FeatureSet, models: ModelSet, settings: ForecastSettings) -> DataFrame:
+    """As ``answer_requests``, for requests that already have their status."""
     timeline = features.timeline
-    checked = checkpoint(
-        check_requests(requests, features.series, features.dictionary, timeline, settings).drop("body")
-    )
     dated = checked.selectExpr("*", SELECTION, f"{timeline.day_sql('start_date')} AS start")
     valid = dated.where("status = 'ok'").selectExpr("*", f"least(start - 1, {timeline.days}) AS origin")
 
@@ -49,16 +69,9 @@ def answer_requests(
         *checked.columns,
         f"filter(past, day -> day.d >= start - {settings.history_days}) AS shown",
         "slice(units, start - origin, horizon) AS forecast",
-        "sequence(start, start + horizon - 1) AS coming",
     )
     response = ["request_id", "received_at", "status", "error", "start_date", "horizon"]
-    reports = with_summary(answered).selectExpr(
-        "*",
-        f"transform(concat(shown.d, coming), d -> {short_label(timeline.date_sql('d'))}) AS dates",
-        "shown.actual AS history",
-        "shown.fitted AS predicted",
-        f"{long_label('peak_day')} AS peak_date",
-    )
+    reports = with_report(answered, timeline)
     rejected = checked.where("status != 'ok'").select(response)
     return reports.select(*response, *REPORT_COLUMNS).unionByName(rejected, allowMissingColumns=True)
 

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.dictionary import Dictionary, stack_labels
 from shelfcast.operators.models import ModelSet
 from shelfcast.operators.reports import REPORT_COLUMNS, answer_requests
-from shelfcast.operators.requests import REQUEST_LABELS, check_requests, describe_context
+from shelfcast.operators.requests import REQUEST_LABELS, check_requests, describe_context, selection_index
 from shelfcast.operators.series import pack_sales
-from shelfcast.plans.common import models_and_store, output_folder
+from shelfcast.plans.common import models_and_features, models_and_store, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Table
 from shelfcast.stores.features import FeatureStore
+from shelfcast.stores.selections import publish_selections
 
 
 def validate_requests(
@@ -47,20 +48,30 @@ def forecast_report(
     )
 
 
+def publish_selection_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish recent sales, fitted values and the longest forecast of every category, department and item of a store.
+
+    The table replaces any earlier one. A ``RequestDesk`` on ``out_dir`` then answers single requests from it. Labels
+    that a row's ``level`` does not select are ``*``, and the first days of a forecast answer any shorter horizon.
+    """
+    models, features = models_and_features(Inputs(spark, data_dir), settings)
+    return publish_selections(features, models, settings.forecast, output_folder(spark, out_dir))
+
+
 def respond(requests: DataFrame, models: ModelSet, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer any table of requests from the features stored in ``folder``. It is an error if there are none.
 
     Each response is written there as one line of JSON: the report, or the reason why there is none.
     """
     spark = requests.sparkSession
-    responses = answer_requests(requests, FeatureStore(spark, folder).load(), models, settings.forecast)
+    store = FeatureStore(spark, folder)
+    responses = answer_requests(requests, store.selections(), store.load(), models, settings.forecast)
     return Table(spark, f"{folder}/responses", file_format="json").replace(responses).read()
 
 
 def _checked(inputs: Inputs, settings: Settings) -> DataFrame:
     dictionary = Dictionary.number(stack_labels(inputs.sales_wide, REQUEST_LABELS).distinct())
-    return materialize(
-        check_requests(
-            inputs.read("forecast_requests"), inputs.sales_wide, dictionary, inputs.timeline, settings.forecast
-        )
-    )
+    requests, index = inputs.read("forecast_requests"), selection_index(inputs.sales_wide)
+    return materialize(check_requests(requests, index, dictionary, inputs.timeline, settings.forecast))

@@ -77,3 +77,22 @@ SELECT request_id, status, start_date, horizon, reports.* EXCLUDE (request_id)
 FROM statuses LEFT JOIN accepted USING (request_id) LEFT JOIN reports USING (request_id)"""
 
 FORECAST_REPORTS = f"SELECT * EXCLUDE (start_date, horizon) FROM ({RESPONSES})"
+
+SELECTION_REPORTS = f"""
+WITH RECURSIVE {FEATURES}, {TREES},
+{recursion("SELECT id, model_id, last_n AS origin, 90 AS horizon FROM routes, extent")},
+days AS (
+    SELECT id, date, coalesce(sales, 0) AS sold, exp(score) - 1 AS fitted FROM {scores("member = 0 AND age < 28")}
+    UNION ALL BY NAME SELECT id, date, units FROM forecasts),
+sums AS (
+    SELECT CASE grouping(dept_id, item_id) WHEN 0 THEN 'item' WHEN 1 THEN 'dept' ELSE 'cat' END AS level,
+           store_id, cat_id, dept_id, item_id, model_id, date,
+           count(*) AS series_count, sum(sold)::BIGINT AS sold, sum(fitted) AS fitted, sum(units)::BIGINT AS units
+    FROM days JOIN sales_wide USING (id) JOIN routes USING (id)
+    GROUP BY store_id, cat_id, model_id, date, ROLLUP (dept_id, item_id))
+SELECT level, store_id, cat_id, coalesce(dept_id, '*') AS dept_id, coalesce(item_id, '*') AS item_id, series_count,
+       model_id, min(date) FILTER (sold IS NULL) AS start_date,
+       list(sold ORDER BY date) FILTER (units IS NULL) AS history,
+       list(fitted ORDER BY date) FILTER (units IS NULL) AS predicted,
+       list(units ORDER BY date) FILTER (sold IS NULL) AS forecast
+FROM sums GROUP BY ALL"""

@@ -16,13 +16,13 @@ def stream_forecast_reports(
     """Write one JSON response per request, however often it arrives, from models and features loaded at start-up."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     models, store = models_and_store(inputs, folder, settings)
-    features = store.load()
+    index, features = store.selections(), store.load()
     # A request keeps its time of receipt when it is delivered again, so only that month can already hold it.
     responses = Table(spark, f"{folder}/live_requests/responses", "trunc(date(received_at), 'month')", "json")
 
     def handle(batch: DataFrame) -> None:
         unanswered = responses.unseen(batch.distinct(), "request_id")
-        responses.append(answer_requests(unanswered, features, models, settings.forecast))
+        responses.append(answer_requests(unanswered, index, features, models, settings.forecast))
 
     follow(inputs, "forecast_requests", f"{folder}/live_requests", settings.stream, handle)
     return responses.read().select(

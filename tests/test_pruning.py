@@ -6,13 +6,14 @@ from functools import partial
 import pytest
 
 from shelfcast.operators.requests import selected_series, series_selections
-from shelfcast.plans import accuracy, features, hierarchy, panel
+from shelfcast.plans import accuracy, features, feed, hierarchy, panel
 from shelfcast.plans.common import stored_features
 from shelfcast.settings import DEFAULTS
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import Table
+from shelfcast.stores.features import FeatureStore
 from tests import shop
 from tests.compare import plan_of
 
@@ -65,8 +66,16 @@ def test_a_selection_of_feature_rows_reads_only_the_files_of_its_segment(spark,
     assert Table(spark, f"{tmp_path}/features/rows").version() == 1
 
 
-@pytest.mark.parametrize(("label", "is_split"), [('12", boxed', True), ("two\nlines", False)])
-def test_a_csv_file_is_split_unless_a_value_has_a_line_break(spark, tmp_path, configure, label, is_split):
+def test_a_refreshed_table_still_reads_only_the_files_of_one_segment(spark, shop_dir, tmp_path):
+    whole = feed.refresh_feature_table(spark, shop_dir, tmp_path)
+    rows = FeatureStore(spark, tmp_path).selection("S_2", "FOOD")
+    assert any("refreshed_rows" in path for path in rows.inputFiles())
+    (segment,) = spark.read.parquet(*rows.inputFiles()).select("store_id", "cat_id").distinct().collect()
+    assert rows.count() == whole.where(f"(store_id, cat_id) = {tuple(segment)}").count() == 3 * (shop.DAYS + 9)
+
+
+@pytest.mark.parametrize("label", ['12", boxed', "two\nlines"])
+def test_a_csv_file_is_split_also_if_a_value_has_a_line_break(spark, tmp_path, configure, label):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
     quoted = label.replace('"', '""')
     lines = [*(f"S,item{i},1,2.5" for i in range(2000)), f'S,"{quoted}",1,2.5']
@@ -74,7 +83,7 @@ def test_a_csv_file_is_split_unless_a_value_has_a_line_break(spark, tmp_path, co
     prices = read_csv(spark, f"{tmp_path}/prices.csv", "sell_prices")
     rows = prices.selectExpr("item_id", "spark_partition_id() AS task").collect()
     assert len(rows) == len(lines) and label in {row.item_id for row in rows}
-    assert (len({row.task for row in rows}) > 1) == is_split
+    assert len({row.task for row in rows}) > 2
 
 
 def test_small_appends_leave_a_large_folder_alone(spark, tmp_path, monkeypatch):

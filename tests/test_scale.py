@@ -8,7 +8,13 @@ import pytest
 from shelfcast.operators.feed import check_reports
 from shelfcast.operators.layout import salted_join
 from shelfcast.operators.reports import answer_requests
-from shelfcast.operators.requests import check_requests, describe_context, selected_series, series_selections
+from shelfcast.operators.requests import (
+    check_requests,
+    describe_context,
+    selected_series,
+    selection_index,
+    series_selections,
+)
 from shelfcast.operators.series import sum_arrays
 from shelfcast.plans import accuracy, features, forecasts, hierarchy, panel
 from shelfcast.plans.common import load_models, models_and_features
@@ -65,20 +71,6 @@ def test_a_salted_join_shares_a_hot_key_out(spark, unmerged_partitions):
     assert found.task.value_counts().max() < 2000
 
 
-@pytest.fixture
-def nothing_is_small(configure):
-    """Makes Spark treat test tables as it would huge ones: no broadcasts, and a few kilobytes count as skew."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-
-
 def was_split(frame, rows: int) -> bool:
     assert len(frame.toArrow()) == rows
     return "skew=true" in plan_of(frame)
@@ -108,7 +100,8 @@ def test_requests_with_a_hot_body_are_split_over_tasks(spark, shop_dir, nothing_
     requests = checkpoint(
         spark.range(HOT).selectExpr("id AS request_id", "now() AS received_at", f"'{shop.body()}' AS body")
     )
-    checked = check_requests(requests, packed.series, packed.dictionary, packed.timeline, DEFAULTS.forecast)
+    index = selection_index(packed.series)
+    checked = check_requests(requests, index, packed.dictionary, packed.timeline, DEFAULTS.forecast)
     assert was_split(checked, HOT)
     assert was_split(describe_context(checkpoint(checked), packed.series, packed.timeline, DEFAULTS.forecast), HOT)
-    assert was_split(answer_requests(requests, packed, models, DEFAULTS.forecast), HOT)
+    assert was_split(answer_requests(requests, index, packed, models, DEFAULTS.forecast), HOT)
