@@ -44,7 +44,7 @@ def plain(features, tmp_path_factory):
 
 @pytest.fixture
 def no_model_fits_a_task(monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 0)
+    monkeypatch.setattr(boosting, "MAX_MODEL_ROWS", 0)
 
 
 def test_a_model_without_rows_is_left_out_and_leaves_keep_their_minimum(plain):
@@ -68,7 +68,7 @@ def test_saved_trees_score_as_they_did_in_training(features, plain):
 
 @pytest.mark.parametrize("spare_bytes", [1, 1 << 30])
 def test_histograms_waves_and_other_partitions_give_the_same_trees(features, plain, tmp_path, monkeypatch, spare_bytes):
-    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 500)
+    monkeypatch.setattr(boosting, "MAX_MODEL_ROWS", 500)
     monkeypatch.setattr(tree_growth, "MAX_TASK_ROWS", 500)
     monkeypatch.setattr(reduction, "FAN_IN", min(spare_bytes + 3, 64))
     monkeypatch.setattr(tree_growth, "MAX_KEPT_BYTES", spare_bytes)
@@ -93,7 +93,7 @@ def test_small_models_are_shuffled_once_however_many_trees_they_grow(spark, feat
 
 def test_small_and_large_models_train_side_by_side_and_resume(features, plain, tmp_path, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_JOB", 2)
-    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 2000)
+    monkeypatch.setattr(boosting, "MAX_MODEL_ROWS", 2000)
     grown = []
     monkeypatch.setattr(boosting, "grow_trees", lambda *given: grown.extend(given[1]) or tree_growth.grow_trees(*given))
     with stopped_before_commit("wave_0", after=1):
