@@ -5,9 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 
 # Keeps scores finite and positive on rows far outside the training data.
-_MAX_MARGIN = 30
+MAX_MARGIN = 30
 # Added before the outer logarithm, so that a day without sales stays finite.
-_SMALL_LABEL = 0.1
+SMALL_LABEL = 0.1
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,11 @@ class LinearModel:
         """The score of each row of feature values."""
         terms = squash(rows, self.logarithmic).clip(self.lowest, self.highest)
         margins = (terms * self.coefficients).sum(axis=1) + self.intercept
-        return np.exp(margins.clip(-_MAX_MARGIN, _MAX_MARGIN))
+        return np.exp(margins.clip(-MAX_MARGIN, MAX_MARGIN))
 
 
 def squash(rows: np.ndarray, columns: list[bool]) -> np.ndarray:
     """Put the marked columns on the scale of margins, which are logarithms of labels that are logarithms of sales."""
     terms = rows.copy()
-    terms[:, columns] = np.copysign(np.log1p(np.log1p(np.abs(rows[:, columns])) / _SMALL_LABEL), rows[:, columns])
+    terms[:, columns] = np.copysign(np.log1p(np.log1p(np.abs(rows[:, columns])) / SMALL_LABEL), rows[:, columns])
     return terms

@@ -1,6 +1,6 @@
-"""A linear Tweedie model, fitted by MLlib."""
+"""A linear Tweedie model. MLlib fits it, and it scores and forecasts as plain expressions, without Python."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 
 import numpy as np
@@ -8,13 +8,17 @@ import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
+from shelfcast.functions.dates import DATE_FEATURES
+from shelfcast.functions.history import ending_at
 from shelfcast.kernels.arrow import to_lists
-from shelfcast.kernels.linear import LinearModel, squash
+from shelfcast.kernels.linear import MAX_MARGIN, SMALL_LABEL, LinearModel, squash
 from shelfcast.kernels.vectors import slices
-from shelfcast.operators.features import FeatureSet, is_continuous
-from shelfcast.operators.layout import cached
+from shelfcast.operators.features import FeatureSet, is_continuous, sales_features
+from shelfcast.operators.layout import cached, own_stage
+from shelfcast.settings import ForecastSettings
+from shelfcast.sources.schemas import quoted
 from shelfcast.sources.tables import Table
 
 
@@ -39,6 +43,49 @@ def fit_linear(features: FeatureSet, dates: Column, power: float, penalty: float
     return LinearModel(features.names, logarithmic, coefficients, fitted.intercept, lowest.tolist(), highest.tolist())
 
 
+def score_linear(features: FeatureSet, model: LinearModel, dates: Column | None = None) -> DataFrame:
+    """Each series' ``id``, ``date``, day ``d``, ``sales`` and ``score`` on an array of dates, or on all days."""
+    terms = _terms(model, {name: quoted(name) for name in features.columns})
+    return features.table(dates).selectExpr("id", "date", "d", "sales", f"{_score(terms)} AS score")
+
+
+def forecast_linear(features: FeatureSet, model: LinearModel, settings: ForecastSettings) -> DataFrame:
+    """As ``forecast_series`` from the end of the history: each series' ``id``, origin ``d`` and array ``forecast``.
+
+    The terms that stay as at the origin are added up once. One ``aggregate`` over the coming dates then appends each
+    day's forecast to the recent history. Its variables are named ``history`` and ``date``, so the SQL of the feature
+    table gives the moving features.
+    """
+    timeline, lookback = features.timeline, features.settings.lookback
+    moving = DATE_FEATURES | sales_features(timeline.tail(lookback), features.settings)
+    values = {name: quoted(name) for name in features.columns} | {name: f"x[{at}]" for at, name in enumerate(moving)}
+    terms = _terms(model, values)
+    held = " + ".join(term for name, term in terms.items() if name not in moving)
+    score = _score({"held": "held"} | {name: term for name, term in terms.items() if name in moving})
+    capped, horizon = f"least(expm1({score}), double('{settings.cap}'))", settings.horizon
+    units = f"transform(array(array({', '.join(moving.values())})), x -> {capped})"
+    start = f"cast({ending_at('history', timeline.days, lookback)} AS array<double>)"
+    grown = f"aggregate(sequence(date + 1, date + {horizon}), {start}, (history, date) -> history || {units})"
+    origins = features.table(timeline.last_dates(1), "history").selectExpr("*", f"{held} AS held")
+    return own_stage(origins).selectExpr("id", "d", f"slice({grown}, -{horizon}, {horizon}) AS forecast")
+
+
+def _terms(model: LinearModel, values: Mapping[str, str]) -> dict[str, str]:
+    """SQL for what the intercept and each feature add to the margin. A feature that is null or has no SQL is 0."""
+    terms = {"": f"{model.intercept!r}D"}
+    for at, name in enumerate(model.features):
+        value = f"coalesce(double({values.get(name, 'NULL')}), 0D)"
+        if model.logarithmic[at]:
+            value = f"sign({value}) * log1p(log1p(abs({value})) / {SMALL_LABEL}D)"
+        in_range = f"least(greatest({value}, {model.lowest[at]!r}D), {model.highest[at]!r}D)"
+        terms[name] = f"{model.coefficients[at]!r}D * {in_range}"
+    return terms
+
+
+def _score(terms: Mapping[str, str]) -> str:
+    return f"exp(least(greatest({' + '.join(terms.values())}, {-MAX_MARGIN}), {MAX_MARGIN}))"
+
+
 def save_linear(model: LinearModel, table: Table) -> None:
     """Store the model, with its ordered feature names, as the table's one row."""
     table.replace(table.spark.createDataFrame(pa.Table.from_pylist([asdict(model)])))
