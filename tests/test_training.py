@@ -1,22 +1,27 @@
 """The training jobs learn something that holds on days they have not seen."""
 
 import logging
+import re
 from dataclasses import asdict, replace
 from itertools import product
 
 import numpy as np
 import pytest
 
+from shelfcast.kernels.linear import LinearModel
+from shelfcast.operators.features import is_continuous
 from shelfcast.operators.hierarchy import LEVELS
-from shelfcast.operators.linear import load_linear
+from shelfcast.operators.linear import forecast_linear, load_linear, score_linear
+from shelfcast.operators.predictors import forecast_with, score_with
 from shelfcast.plans import features_sql, forecasts, levels, panel_sql, releases, scoring, training, trials, tuning
 from shelfcast.plans.accuracy import wrmsse_score
+from shelfcast.plans.common import load_features
 from shelfcast.settings import DEFAULTS, QUICK_BOOSTING, ForecastSettings, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Table
 from shelfcast.stores.models import ModelStore
 from tests import shop
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, plan_of, run_sql
 from tests.faults import stopped_before_commit
 
 ELIGIBLE = f"FROM ({panel_sql.SEGMENT_STATUS}) WHERE status = 'eligible'"
@@ -71,7 +76,7 @@ def test_segment_models_beat_their_segments_means(spark, chain, labels):
     means = labels[labels.split == "train"].groupby(["store_id", "cat_id"]).label.mean().rename("constant")
     eligible = run_sql(chain, ELIGIBLE).to_pandas()
     assert set(zip(rows.store_id, rows.cat_id)) == set(zip(eligible.store_id, eligible.cat_id))
-    assert set(rows.member) == {1, 2} and rows.best_round.between(1, 5).all()
+    assert set(rows.member) == {1, 2} and rows.best_round.between(1, trials.TRIAL.boosting.max_rounds).all()
     for _, member in rows.join(means, on=["store_id", "cat_id"]).groupby("member"):
         assert error_ratio(member.label, member.score, member.constant) <= 0.6
 
@@ -192,6 +197,51 @@ def test_linear_model_beats_a_constant(spark, chain, mean_label, tmp_path):
     assert all(weight or low == high for weight, low, high in zip(saved.coefficients, saved.lowest, saved.highest))
 
 
+@pytest.mark.parametrize("days", [shop.DAYS, 40])
+def test_a_linear_model_scores_and_forecasts_without_python(spark, tmp_path, days):
+    folder = shop.write(tmp_path, sales_wide=shop.sales_table(shop.histories(days)))
+    features, draw = load_features(Inputs(spark, folder), DEFAULTS.features), np.random.default_rng(0)
+    names = ["shelf_facings", *reversed(features.names)]
+    weights = draw.uniform(-0.01, 0.03, len(names)).tolist()
+    model = LinearModel(names, list(map(is_continuous, names)), weights, -0.2, [-0.5] * len(names), [6.0] * len(names))
+    settings = ForecastSettings(horizon=40, cap=9)
+    scores, forecast = score_linear(features, model), forecast_linear(features, model, settings)
+    assert_same(scores, score_with(features, model))
+    assert_same(forecast, forecast_with(features, model, settings))
+    assert forecast.selectExpr("min(array_min(forecast))").first()[0] < 9
+    assert not re.search("Python|Arrow|Exchange hash", plan_of(scores) + plan_of(forecast))
+
+
+def test_the_linear_forecast_beats_a_constant(spark, chain, mean_label, four_weeks_earlier):
+    paired = training.linear_forecast(spark, chain).toPandas().merge(four_weeks_earlier)
+    assert error_ratio(paired.label, np.log1p(paired.forecast), mean_label) <= 0.6
+
+
+def test_a_release_shows_each_model_at_its_first_best_and_last_tree(spark, chain, labels, tmp_path):
+    settings = boosting(learning_rate=0.05, max_rounds=3000, patience=20)
+    result = releases.train_full_length_release(spark, chain, tmp_path, settings)
+    rows = result.toPandas().merge(run_sql(chain, "SELECT id, store_id, cat_id FROM sales_wide").to_pandas())
+    assert (rows.member == 0).sum() == (labels.split == "valid1").sum()
+    saved = Table(spark, f"{tmp_path}/progress/all/wave_0").read().sort("round").select("fit", "losses").toPandas()
+    curves = {fit: np.stack(own.losses) for fit, own in saved.groupby("fit")}
+    members = Table(spark, f"{tmp_path}/best_rounds").read().collect()
+    assert len(members) == 1 + 2 * len(run_sql(chain, ELIGIBLE)) and max(map(len, curves.values())) < 1000
+    for model in members:
+        in_segment = (rows.store_id == model.store_id) & (rows.cat_id == model.cat_id) | (model.member == 0)
+        own = rows[in_segment & (rows.member == model.member)]
+        curve = curves[model.model_id - (model.member == 2)][:, max(model.member, 1)]
+        best = curve[1:].argmin() + 1
+        assert set(zip(own.best_round, own.last_round)) == {(best, best + 20)}
+        found = [tweedie(own.label, own[name]) for name in ("first_score", "score", "last_score")]
+        assert found == pytest.approx(curve[[1, best, best + 20]], rel=1e-9)
+
+    served = scoring.blend_predictions(spark, chain, Settings(model_dir=str(tmp_path)))
+    assert served.where("members = 2").select("id").distinct().count() == rows[rows.member > 0].id.nunique()
+    again = scoring.score_global_model(spark, chain, Settings(model_dir=str(tmp_path))).select("id", "date", "score")
+    of_all = result.where("member = 0").select(again.columns)
+    assert_same(again.join(of_all, ["id", "date"], "left_semi"), of_all)
+
+
 def test_update_adds_trees_and_keeps_the_earlier_release(spark, chain, tmp_path):
     rows = (
         training.update_global_model(spark, chain, tmp_path, boosting(max_rounds=2))
@@ -246,6 +296,18 @@ def test_tuning_keeps_the_settings_with_the_lowest_error(spark, chain, tmp_path)
     assert tuning.with_tuned_boosting(spark, tmp_path) == winner
 
 
+def test_halving_finds_the_winner_of_the_whole_search_with_fewer_trees(spark, chain, tmp_path):
+    settings = boosting(learning_rate=0.1, max_rounds=3000, patience=10)
+    halved = tuning.tune_by_halving(spark, chain, tmp_path, settings).toPandas()
+    whole = tuning.tune_boosting_settings(spark, chain, tmp_path, settings).toPandas()
+    assert halved.dropped_after.fillna(0).value_counts().to_dict() == {1: 4, 2: 2, 0: 2}
+    assert halved.is_best.tolist() == whole.is_best.tolist() and whole.dropped_after.isna().all()
+    finalists = halved.dropped_after.isna()
+    np.testing.assert_allclose(halved.wrmsse[finalists], whole.wrmsse[finalists])
+    assert np.isfinite(np.stack(halved.fold_wrmsse)).sum() == 16
+    assert np.stack(halved.fold_trees).sum() < 0.7 * np.stack(whole.fold_trees).sum() < 3000
+
+
 def test_a_winner_that_shortens_the_training_is_warned_about(spark, tmp_path, caplog):
     Table(spark, f"{tmp_path}/tuned_settings").replace(spark.range(1), best=asdict(QUICK_BOOSTING))
     with caplog.at_level(logging.WARNING, tuning.log.name):
