@@ -1,8 +1,9 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or answer a single request."""
 
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from shelfcast.plans.tuning import with_tuned_boosting
 from shelfcast.session import start_session
 from shelfcast.settings import DEFAULTS
 from shelfcast.sources import files
+from shelfcast.stores.selections import RequestDesk
 
 # Input per shuffle partition: the Parquet of some 30,000 series with a year of sales and prices.
 PARTITION_BYTES = 16 << 20
@@ -69,6 +71,7 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser.add_argument("--tuned", help="the --out of tune_boosting_settings, whose best settings are then used")
     parser.add_argument("--csv", action="append", default=[], metavar="TABLE=PATH", help="where a CSV source lies")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="e.g. forecast.horizon=14")
+    parser.add_argument("--ask", metavar="JSON", help="without a job: answer this from the reports published in --out")
     for name in _SELECTION:
         parser.add_argument(f"--{name}", help="part of the selection that read_segment_features fetches")
     return parser
@@ -79,6 +82,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     parser = _parser(sorted(jobs))
     options = parser.parse_args(arguments)
+    if options.ask is not None:
+        if options.job or not options.out:
+            parser.error("--ask takes no job, and needs the --out of publish_selection_reports")
+        print(json.dumps(RequestDesk(start_session(), options.out).answer(options.ask), default=str))
+        return
     if not options.job:
         for name, job in sorted(jobs.items()):
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")

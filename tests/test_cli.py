@@ -1,9 +1,12 @@
 """The command line and the settings."""
 
+import json
+
 import pytest
 
 from shelfcast.cli import main, size_shuffles, with_setting
 from shelfcast.settings import DEFAULTS
+from tests import shop
 
 
 def test_without_a_job_the_jobs_are_listed(capsys):
@@ -23,6 +26,12 @@ def test_a_selection_is_fetched_by_its_labels(spark, shop_dir, tmp_path):
     assert [row.id for row in spark.read.parquet(f"{tmp_path}/rows").collect()] == ["Tea@S_2"] * 2
 
 
+def test_a_single_request_is_answered_from_published_reports(spark, shop_dir, tmp_path, capsys):
+    main(["publish_selection_reports", "--data", shop_dir, "--out", str(tmp_path)])
+    main(["--ask", shop.body(item="tea"), "--out", str(tmp_path)])
+    assert len(json.loads(capsys.readouterr().out.splitlines()[-1])["forecast"]) == 7
+
+
 def test_shuffles_follow_the_size_of_the_input_unless_their_number_is_given(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("shelfcast.cli.PARTITION_BYTES", 10)
     (tmp_path / "sales_wide.csv").write_bytes(bytes(50_000))
@@ -55,6 +64,7 @@ def test_settings_keep_their_types():
         ["--set", "x=1"],
         ["--out", "x"],
         ["--store", "S_2"],
+        ["--ask", "{}"],
     ],
 )
 def test_impossible_requests_are_refused_before_spark_starts(arguments):
