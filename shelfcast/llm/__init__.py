@@ -7,4 +7,6 @@ A corpus is a DataFrame with a ``doc_id`` (an integer) and a ``text``. All opera
 - An operator that describes documents returns one row for each input row, repeated rows included.
 - An operator that selects documents returns their columns as they came. Other columns may have any name.
 - An empty corpus gives an empty result with the usual columns.
+
+The operators on vectors follow the same rules as far as they apply, and those in ``embeddings``.
 """

@@ -150,7 +150,7 @@ def _deal(bits: Column, blocks: int) -> Column:
 
 
 def _cut(cells: DataFrame) -> DataFrame:
-    """Put each fingerprint into one smaller cell for each of its ``masks``, with those that agree with it on these bits."""
+    """Put each fingerprint into one smaller cell for each of its ``masks``, with those alike in these bits."""
     copies = cells.select("cell", "fingerprint", F.explode("masks").alias("mask"))
     return copies.selectExpr("xxhash64(cell, mask, fingerprint & mask) AS cell", "fingerprint")
 
