@@ -31,7 +31,7 @@ from shelfcast.llm.batches import (
     to_lists,
 )
 from shelfcast.llm.documents import settle, small_batches
-from shelfcast.llm.tokenizer_pair import TokenizerPair, split_at_spaces
+from shelfcast.llm.tokenizer_pair import TokenizerPair
 from shelfcast.sources.scratch import new_folder
 
 # Most id pairs that are collected and broadcast at a time: 68 MB. More are looked up in as many passes as it takes.
@@ -75,7 +75,7 @@ def align_documents(docs: DataFrame, tokenizer_file: str | None = None, piece_fi
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizers.encoder()
         for block in blocks(batches, "text", _TEXT_BYTES_AT_ONCE):
-            n_words, words = split_at_spaces(block["text"])
+            n_words, words = encoder.split(block["text"])
             by_word = to_lists(n_words, encoder.encode(words))
             for rows in runs(lengths_of(block["text"]), _TOKENS_AT_ONCE):
                 yield pa.record_batch({"doc_id": block["doc_id"][rows]} | _align(by_word[rows], encoder.token_bytes))

@@ -1,10 +1,10 @@
 """A byte-level BPE tokenizer (A) and a SentencePiece model (B), applied together and word by word.
 
-A word runs up to the next space that follows something other than white space. Neither tokenizer reaches across such
-a place, so the words of a text, encoded one by one, give its ids, and a word that recurs is encoded once.
+A word ends where A's pre-tokenizer always splits and no piece of B has the two bytes side by side. So the words of a
+text, encoded one by one, give its ids, and a word that recurs is encoded once.
 """
 
-import re
+import string
 from itertools import chain
 
 import numpy as np
@@ -19,6 +19,8 @@ from shelfcast.llm.vocabulary import DEFAULT_TOKENIZER, Vocabulary, WordEncoder,
 DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
+# B would put a space before every word. It puts it before this character instead, which is in none of its pieces.
+_LEAD = "\0"
 # What the usual normalizers would change: repeated and other white space, case, and compatibility characters.
 _PROBE = " A  b\t\nﬁ １ "
 
@@ -29,6 +31,8 @@ class PairEncoder(WordEncoder):
     A word that the tokens of either side do not spell, byte for byte, gets no ids at all.
     """
 
+    bytes_per_call = 1 << 16
+
     def __init__(self, definition: str, a_pieces: list[bytes], piece_model: bytes) -> None:
         super().__init__(definition)
         self._tokenizer.encode_special_tokens = True
@@ -37,10 +41,23 @@ class PairEncoder(WordEncoder):
         # Counted from the end, as a negative index is, these are in the order of the complements.
         self._pieces = pa.array(a_pieces + b_pieces[::-1], pa.binary())
         self.token_bytes = lengths_of(self._pieces)
+        self._may_part = _word_boundaries(b_pieces)
+
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The number of words in each text, and all their words in a row."""
+        data, bounds = bytes_of(texts), offsets_of(lengths_of(texts))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._may_part[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        # In UTF-8, all white space beyond ASCII takes two bytes from C2 on, or three from E1, E2 or E3 on.
+        is_cut[2:] &= data[:-1] != 0xC2
+        is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return np.diff(np.searchsorted(cuts, bounds)), to_binary(np.diff(cuts), data)
 
     def _encode_anew(self, words: list[str]) -> pa.ListArray:
-        # B puts the leading space back itself, except before an empty text.
-        of_b = [ids or [self._b[_SPACE_MARK]] for ids in self._b.encode([word[1:] for word in words], num_threads=1)]
+        of_lead = len(self._b.encode(_LEAD))
+        of_b = [ids[of_lead:] for ids in self._b.encode([_LEAD + word for word in words], num_threads=1)]
         b_ids = to_lists(np.fromiter(map(len, of_b), int), ~np.fromiter(chain.from_iterable(of_b), np.int32))
         a_ids, given = super()._encode_anew(words), pa.array(words, pa.binary())
         is_spelled = self._spell(a_ids, given) & self._spell(b_ids, given)
@@ -71,17 +88,14 @@ class TokenizerPair:
         return held["encoder"]
 
 
-def split_at_spaces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The number of words in each text, which is empty or starts with a space, and all their words in a row."""
-    data, bounds = bytes_of(texts), offsets_of(lengths_of(texts))
-    spaces = np.flatnonzero(data == ord(" "))
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # In UTF-8, all white space beyond ASCII takes two bytes from C2 on, or three from E1, E2 or E3 on.
-    may_follow_white = (last <= ord(" ")) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[bounds] = is_cut[spaces[~may_follow_white]] = True
-    cuts = np.flatnonzero(is_cut)
-    return np.diff(np.searchsorted(cuts, bounds)), to_binary(np.diff(cuts), data)
+def _word_boundaries(b_pieces: list[bytes]) -> np.ndarray:
+    """By pair of bytes: white space after anything else, or a stop after a letter, unless a piece has that pair."""
+    may_part = np.zeros((256, 256), bool)
+    may_part[ord(" ") + 1 :, list(b" \n")] = True
+    may_part[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
+    joined = np.frombuffer(_LEAD.encode().join(b_pieces), np.uint8)
+    may_part[joined[:-1], joined[1:]] = False
+    return may_part.ravel()
 
 
 def _piece_bytes(model: SentencePieceProcessor, token: int) -> bytes:
@@ -92,5 +106,5 @@ def _piece_bytes(model: SentencePieceProcessor, token: int) -> bytes:
 def _require_separable_words(model: SentencePieceProcessor) -> None:
     if model.normalize(_PROBE) != f" {_PROBE}".replace(" ", _SPACE_MARK):
         raise ValueError("only a piece model that adds a leading space and changes nothing else can be aligned")
-    if any(re.search(f"[^{_SPACE_MARK}]{_SPACE_MARK}", model.id_to_piece(token)) for token in range(len(model))):
-        raise ValueError("the piece model has pieces that reach across words")
+    if any(_LEAD in model.id_to_piece(token) for token in range(len(model))):
+        raise ValueError("a piece model with NUL in its pieces cannot go word by word")

@@ -21,7 +21,6 @@ _WORD = r"(?U)\s*+(?:\p{L}++(?=\p{ASCII})|\S++)|\s++"
 _UNSPLIT_TOKEN = re.compile(r"[^\w\s]\S*")
 
 REMEMBERED_BYTES = 6 << 20
-_BYTES_PER_CALL = 4096
 
 
 def vocabulary_path(path: str | None, default_name: str) -> Path:
@@ -39,6 +38,8 @@ def split_words(text: Column) -> Column:
 class WordEncoder:
     """Encodes words with the tokenizers library, and remembers the first ``REMEMBERED_BYTES`` of distinct ones."""
 
+    bytes_per_call = 4096
+
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -51,7 +52,7 @@ class WordEncoder:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
         fresh = coded.dictionary[known:]
-        encoded = [self._encode_anew(fresh[part].to_pylist()) for part in runs(lengths_of(fresh), _BYTES_PER_CALL)]
+        encoded = [self._encode_anew(fresh[part].to_pylist()) for part in runs(lengths_of(fresh), self.bytes_per_call)]
         ids = pa.concat_arrays([self._ids, *encoded])
         room = np.searchsorted(np.cumsum(lengths_of(coded.dictionary)), REMEMBERED_BYTES)
         self._words, self._ids = coded.dictionary[:room], ids[:room]
