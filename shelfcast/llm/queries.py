@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.literals import constant
 from shelfcast.llm.alignment import align_documents, count_links, score_links
 from shelfcast.llm.bpe import decode_documents, encode_documents
-from shelfcast.llm.documents import in_fold, read_table
+from shelfcast.llm.documents import in_fold, read_table, settle
 from shelfcast.llm.embeddings import quantize
 from shelfcast.llm.exact_dedup import find_exact_copies
 from shelfcast.llm.language_id import fit_languages, identify_languages
@@ -131,11 +131,10 @@ def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The vectors are first made integers around a million, so that their ``deviation`` from the mean is exact.
     """
-    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=64, offset=1_000_000)
+    vectors = settle(quantize(read_table(spark, data_dir, "embeddings"), scale=64, offset=1_000_000))
     model = fit_whitening(vectors)
-    whitened = whiten(vectors, model)
-    described = whitened.select("vec_id", scaled_deviation(model.moments).alias("deviation"), "whitened")
-    return described.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    whitened = settle(whiten(vectors, model).withColumn("deviation", scaled_deviation(model.moments)).drop("embedding"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.moments.rows).cast("long").alias("n"),
@@ -148,7 +147,7 @@ def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest inner product in 256ths."""
-    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
+    vectors = settle(quantize(read_table(spark, data_dir, "embeddings"), scale=256))
     return nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors)
 
 

@@ -61,7 +61,7 @@ def fit_whitening(embeddings: DataFrame, components: int = 32) -> Whitening:
     """
     if components < 1:
         raise ValueError("whitening needs at least one component")
-    moments = measure_moments(embeddings)
+    moments = measure_moments(usable_vectors(embeddings).select("embedding"))
     return Whitening(moments, *leading_eigenpairs(embeddings.sparkSession, moments.covariance, components))
 
 
@@ -83,7 +83,7 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
 
 def identity_error(whitened: DataFrame) -> float:
     """The largest amount by which the measured covariance of ``whitened`` differs from the identity; 0 without rows."""
-    covariance = measure_moments(whitened.selectExpr("vec_id", "whitened AS embedding")).covariance
+    covariance = measure_moments(whitened.selectExpr("whitened AS embedding")).covariance
     return float(abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
@@ -97,9 +97,8 @@ def scaled_deviation(moments: Moments) -> Column:
     return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
 
 
-def measure_moments(embeddings: DataFrame) -> Moments:
-    """The moments of the usable vectors. The covariance is divided by their number."""
-    vectors = usable_vectors(embeddings).select("embedding")
+def measure_moments(vectors: DataFrame) -> Moments:
+    """The moments of the column ``embedding``, all of whose vectors are usable. Their number divides the covariance."""
     shape = vectors.select(F.size("embedding").alias("size"), F.spark_partition_id().alias("sender"))
     rows, dimensions, senders = shape.selectExpr("count(*)", "max(size)", "max(sender) + 1").first()
     if not dimensions:
