@@ -19,6 +19,11 @@ def start_session(master: str | None = None, config: Mapping[str, str] | None =
             "spark.sql.codegen.hugeMethodLimit": "8000",
             # One job generates about as many classes as Spark keeps by default, and the next needs most of them again.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Python workers reuse up to 256 MB of freed memory. Having the system map new pages for every large array
+            # takes longer than the arithmetic on it.
+            "spark.executorEnv.MALLOC_MMAP_MAX_": "0",
+            "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(256 << 20),
+            "spark.executorEnv.ARROW_DEFAULT_MEMORY_POOL": "system",
             **(config or {}),
         }
     )
