@@ -222,7 +222,8 @@ def test_a_release_shows_each_model_at_its_first_best_and_last_tree(spark, chain
     result = releases.train_full_length_release(spark, chain, tmp_path, settings)
     rows = result.toPandas().merge(run_sql(chain, "SELECT id, store_id, cat_id FROM sales_wide").to_pandas())
     assert (rows.member == 0).sum() == (labels.split == "valid1").sum()
-    saved = Table(spark, f"{tmp_path}/progress/all/wave_0").read().sort("round").select("fit", "losses").toPandas()
+    first, second = (Table(spark, f"{tmp_path}/progress/{part}/wave_0").read() for part in ("global", "segments"))
+    saved = first.union(second).sort("round").select("fit", "losses").toPandas()
     curves = {fit: np.stack(own.losses) for fit, own in saved.groupby("fit")}
     members = Table(spark, f"{tmp_path}/best_rounds").read().collect()
     assert len(members) == 1 + 2 * len(run_sql(chain, ELIGIBLE)) and max(map(len, curves.values())) < 1000
