@@ -5,43 +5,19 @@ Only the suspects are shuffled and compared; all other rows are known to be uniq
 positive costs one shuffled row and never changes the result.
 """
 
-import itertools
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Parcel, bytes_of, members
 from shelfcast.llm.documents import document_key, first_rows, settle, whole_row, whole_text
-from shelfcast.operators.layout import salted_join, shuffle_partitions
+from shelfcast.llm.repeat_filter import FilterSize, RepeatFilter
+from shelfcast.operators.layout import salted_join
+from shelfcast.sources.scratch import new_folder, releasing_shuffles
 
 # Runs of white space other than a single space, which would only be replaced by itself.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
-BITS_PER_HASH = 6
-_BATCHES_PER_PARCEL = 50
-_SIGHTINGS = Parcel(np.uint64, bool)
-
-
-@dataclass(frozen=True)
-class FilterSize:
-    """The filter takes ``bits_per_row`` up to ``max_bytes``, which bounds what is collected and broadcast.
-
-    The defaults let about 0.4% of unique rows through up to 134 million rows. Beyond that the share rises, until in
-    the end every row is shuffled as in a plain grouping.
-    """
-
-    bits_per_row: int = 16
-    max_bytes: int = 256 << 20
-
-    def words(self, rows: int) -> int:
-        """The number of 64-bit words for so many rows."""
-        return max(1, min(rows * self.bits_per_row // 64, self.max_bytes // 8))
-
 
 def text_hash() -> Column:
     """SHA-256 of a text in which each run of ASCII white space is one space. Nothing is trimmed."""
@@ -54,81 +30,55 @@ def find_exact_copies(docs: DataFrame, size: FilterSize = FilterSize()) -> DataF
     Rows with the same ``text_hash`` form a group, so null and empty texts form one. The row with the smallest id is
     kept. If several rows have that id, exactly one of them is.
     """
+
+    def judge(unique: DataFrame, suspects: DataFrame) -> DataFrame:
+        groups = suspects.groupBy("text_sha256").agg(
+            F.min(F.struct("key", "row_id")).alias("first"), F.count("*").alias("group_size")
+        )
+        compared = salted_join(suspects, groups, ["text_sha256"], "row_id").selectExpr(
+            "key.doc_id", "first.key.doc_id AS keep_id", "group_size", "row_id = first.row_id AS kept", "text_sha256"
+        )
+        return unique.selectExpr(
+            "key.doc_id", "key.doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
+        ).unionByName(compared)
+
     row_id = F.monotonically_increasing_id().alias("row_id")
     hashes = settle(docs.select(document_key().alias("key"), row_id, text_hash()))
-    suspect = possibly_repeated(hashes, size)
-    unique = hashes.where(~suspect).selectExpr(
-        "key.doc_id", "key.doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
-    )
-    suspects = hashes.where(suspect)
-    groups = suspects.groupBy("text_sha256").agg(
-        F.min(F.struct("key", "row_id")).alias("first"), F.count("*").alias("group_size")
-    )
-    compared = salted_join(suspects, groups, ["text_sha256"], "row_id").selectExpr(
-        "key.doc_id", "first.key.doc_id AS keep_id", "group_size", "row_id = first.row_id AS kept", "text_sha256"
-    )
-    return unique.unionByName(compared)
+    return _second_pass(hashes, RepeatFilter(hashes, "text_sha256", size), judge)
 
 
 def drop_exact_copies(docs: DataFrame, size: FilterSize = FilterSize()) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps. Only the texts of suspects are shuffled."""
-    suspect = possibly_repeated(settle(docs.select(text_hash())), size)
-    rows = docs.select(whole_row(), document_key().alias("key"), text_hash())
-    firsts = first_rows(rows.where(suspect), ["text_sha256"], "key")
-    return rows.where(~suspect).select("row.*").union(firsts.select("row.*"))
 
+    def keep(unique: DataFrame, suspects: DataFrame) -> DataFrame:
+        return unique.select("row.*").union(first_rows(suspects, ["text_sha256"], "key").select("row.*"))
 
-def possibly_repeated(hashes: DataFrame, size: FilterSize = FilterSize()) -> Column:
-    """A test of ``text_sha256`` that holds for every value which ``hashes`` has twice or more, and for few others.
+    repeats = RepeatFilter(settle(docs.select(text_hash())), "text_sha256", size)
+    return _second_pass(docs.select(whole_row(), document_key().alias("key"), text_hash()), repeats, keep)
 
-    All bits of a hash lie in one word of the filter, so tasks can build its segments independently.
+
+def _second_pass(
+    rows: DataFrame, repeats: RepeatFilter, resolve: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``resolve`` makes of the rows that are known to be unique and of the suspects.
+
+    If the filter has several shards, each task first files its own rows by shard, without a shuffle. A shard then meets
+    only its own rows, so the work does not grow with the number of shards, and no process holds more than one.
     """
-    wanted = size.words(hashes.count())
-    segments = min(shuffle_partitions(hashes), wanted)
-    segment_words = wanted // segments
-    words = segments * segment_words
-
-    def sight(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for several in itertools.batched((_probes(batch[0]) for batch in batches), _BATCHES_PER_PARCEL):
-            probes, counts = np.unique(np.concatenate(several), return_counts=True)
-            for segment, own in members(_word(probes, words) // segment_words):
-                yield pa.record_batch({"segment": [segment], "seen": [_SIGHTINGS.pack(probes[own], counts[own] > 1)]})
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros((2, segment_words), np.uint64)
-        for batch in batches:
-            for parcel in batch["seen"].to_pylist():
-                probes, repeated = _SIGHTINGS.unpack(parcel)
-                word, mask = _word(probes, words) % segment_words, _mask(probes)
-                repeated = repeated | (once[word] & mask == mask)
-                np.bitwise_or.at(twice, word[repeated], mask[repeated])
-                np.bitwise_or.at(once, word, mask)
-        yield pa.record_batch({"segment": [key[0].as_py()], "twice": [twice.tobytes()]})
-
-    sightings = hashes.select("text_sha256").mapInArrow(sight, "segment long, seen binary")
-    bloom = np.zeros((segments, segment_words), np.uint64)
-    for segment, twice in sightings.groupBy("segment").applyInArrow(merge, "segment long, twice binary").collect():
-        bloom[segment] = np.frombuffer(twice, np.uint64)
-    shared = hashes.sparkSession.sparkContext.broadcast(bloom.ravel())
-
-    @F.arrow_udf("boolean")
-    def in_filter(digests: pa.Array) -> pa.Array:
-        probes = _probes(digests)
-        mask = _mask(probes)
-        return pa.array(shared.value[_word(probes, words)] & mask == mask)
-
-    return in_filter("text_sha256")
-
-
-def _probes(digests: pa.Array) -> np.ndarray:
-    """The first 64 bits of hexadecimal digests, from which their places in the filter follow."""
-    return np.frombuffer(bytes.fromhex(bytes_of(pc.utf8_slice_codeunits(digests, 0, 16)).tobytes().decode()), np.uint64)
-
-
-def _word(probes: np.ndarray, words: int) -> np.ndarray:
-    return ((probes >> 32) % words).astype(np.int64)
-
-
-def _mask(probes: np.ndarray) -> np.ndarray:
-    bits = probes * 0x9E3779B97F4A7C15 >> 28
-    return np.bitwise_or.reduce([np.uint64(1) << (bits >> 6 * i & 63) for i in range(BITS_PER_HASH)])
+
+    def resolved(own: DataFrame, shard: int) -> DataFrame:
+        suspect = repeats.may_repeat(shard)
+        return resolve(own.where(~suspect), own.where(suspect))
+
+    if repeats.shards == 1:
+        return resolved(rows, 0)
+    spark = rows.sparkSession
+    filed, results, sharded = new_folder(spark), new_folder(spark), rows.withColumn("shard", repeats.shard())
+    sharded.write.partitionBy("shard").parquet(filed)
+    sharded = spark.read.schema(sharded.schema).parquet(filed)
+    for shard in range(repeats.shards):
+        result = resolved(sharded.where(F.col("shard") == shard).drop("shard"), shard)
+        with releasing_shuffles(spark):
+            result.write.parquet(results, mode="append")
+        repeats.release()
+    return spark.read.schema(result.schema).parquet(results)

@@ -7,9 +7,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.exact_dedup import FilterSize, drop_exact_copies, find_exact_copies, possibly_repeated
+from shelfcast.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from shelfcast.llm.queries import exact_copy_report
 from shelfcast.llm.queries_sql import EXACT_COPIES
+from shelfcast.llm.repeat_filter import MAX_SEGMENT_BYTES, FilterSize, RepeatFilter
 from tests.compare import assert_same, plan_of, run_sql
 from tests.llm.corpus import ODD_ROWS, bag, by_id
 
@@ -21,7 +22,16 @@ def groups_of(rows):
     return groups
 
 
-@pytest.mark.parametrize("size", [FilterSize(), FilterSize(max_bytes=8)], ids=["roomy", "saturated"])
+def hashed_numbers(spark, rows):
+    """So many different hashes, of which 2,000 come twice and one of these 50,000 times more."""
+    numbers = spark.range(rows, numPartitions=5).union(spark.range(2000)).union(spark.range(50_000).select(F.lit(7)))
+    return numbers.withColumn("digest", F.sha2(F.col("id").cast("string"), 256))
+
+
+SIZES = {"roomy": FilterSize(), "saturated": FilterSize(bits_per_row=1), "sharded": FilterSize(max_bytes=8)}
+
+
+@pytest.mark.parametrize("size", SIZES.values(), ids=SIZES)
 def test_odd_rows(odd_docs, size):
     groups = groups_of(ODD_ROWS)
     assert bag(find_exact_copies(odd_docs, size)) == bag(
@@ -39,14 +49,39 @@ def test_the_report_matches_its_sql(spark, sample_dir):
 
 
 def test_the_filter_has_every_repeat_and_few_others(spark):
-    numbers = spark.range(100_000, numPartitions=5).union(spark.range(2000)).union(spark.range(50_000).select(F.lit(7)))
-    hashes = numbers.withColumn("text_sha256", F.sha2(F.col("id").cast("string"), 256))
-    suspects = hashes.where(possibly_repeated(hashes))
+    hashes = hashed_numbers(spark, 100_000)
+    suspects = hashes.where(RepeatFilter(hashes, "digest").may_repeat())
     repeated, others = suspects.selectExpr("count_if(id < 2000)", "count_if(id >= 2000)").first()
     assert repeated == 54_000
     assert others < 0.005 * 98_000
 
 
+def test_a_filter_beyond_the_broadcast_limit_is_as_selective_in_shards(spark, monkeypatch):
+    hashes, sent, broadcast = hashed_numbers(spark, 100_000), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value[1].nbytes) or broadcast(value))
+    repeats = RepeatFilter(hashes, "digest", FilterSize(max_bytes=8192))
+    suspects = [
+        row.id
+        for shard in range(repeats.shards)
+        for row in hashes.where((repeats.shard() == shard) & repeats.may_repeat(shard)).select("id").collect()
+    ]
+    assert len(sent) == repeats.shards > 1 and max(sent) <= 8192
+    assert sum(number < 2000 for number in suspects) == 54_000
+    assert sum(number >= 2000 for number in suspects) < 0.003 * 98_000
+
+
+def test_the_stored_filter_is_sized_by_the_repeats_and_not_by_the_rows(spark):
+    as_built = 500_000 * FilterSize().bits_per_row / 8
+    assert RepeatFilter(hashed_numbers(spark, 500_000), "digest").stored_bytes < as_built / 30
+
+
+@pytest.mark.parametrize("rows", [0, 3, 10**6, 10**9, 10**11])
+def test_segments_stay_small_and_rows_keep_their_bits_at_any_size(rows):
+    segments, words = FilterSize().layout(rows, tasks=200)
+    assert words.bit_count() == 1 and 8 * words <= MAX_SEGMENT_BYTES
+    assert 64 * segments * words >= 16 * rows
+
+
 def test_unique_rows_are_not_shuffled(spark, sample_dir):
     plan = plan_of(drop_exact_copies(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert plan.count("Exchange") == 1
