@@ -4,9 +4,11 @@ Spark splits the texts into words. Each block of documents is reduced to its dis
 which of them stands at each position. The words go to the bucket of the word table that their hash names, where each
 is encoded once. Their ids are joined back to the blocks and put in place by the outlines.
 
-A frequent word thus travels once per block, not once per use, and no text is shuffled.
+A frequent word thus travels once per block, not once per use, and no text is shuffled. The number of buckets follows
+the bytes of the corpus's distinct words, so a bucket always fits its task.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,54 +37,66 @@ from shelfcast.llm.vocabulary import Vocabulary, WordEncoder, split_words
 from shelfcast.operators.layout import never_broadcast, shuffle_partitions
 
 WORDS_PER_BLOCK = 2_000_000
+# Bytes of distinct words in a bucket of the word table.
+BUCKET_BYTES = 6 << 20
+# The table is measured on one word for so many bytes. That is within 1% once there is more than a few buckets' worth.
+_BYTES_PER_WITNESS = 2048
 _WORDS_PER_OUTPUT_BATCH = 200_000
 _PACKED_BYTES_PER_LOOKUP = 1 << 20
 # Ids that share a row while they are joined to their pieces. A row costs far more than a lookup does.
 _IDS_PER_ROW = 8
 
-# Words per document, the entry of the block's word list at each position, and each entry's bucket.
-_OUTLINE = Parcel(np.int32, np.int32, np.int32)
+_OUTLINED = """doc_ids array<long>, outline binary, words binary, hashes binary,
+    witnesses array<struct<word: long, bytes: long>>"""
+# Words per document, and the entry of the block's word list at each position.
+_OUTLINE = Parcel(np.int32, np.int32)
 # Lengths, then contents.
 _WORDS = Parcel(np.int32, np.uint8)
 _IDS = Parcel(np.int32, np.int32)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """For each row: ``doc_id``, its token ``ids``, and ``id_bytes``, the same as little-endian 32-bit integers.
 
     The ids are those of the tokenizers library without special tokens added, truncation or padding. The text of a
     special token gives its id, as it does there. A null or empty text has no ids.
 
-    There is one bucket per shuffle partition. A bucket whose distinct words exceed ``REMEMBERED_BYTES`` encodes the
-    further, rarer ones again when they recur, so its memory stays bounded.
+    The word table has a bucket for every ``bucket_bytes`` of distinct words, and at least one per shuffle partition.
+    No bucket forgets a word, so each is encoded exactly once however many there are.
     """
-    vocabulary = Vocabulary(docs.sparkSession, tokenizer_file)
-    buckets = shuffle_partitions(docs)
+    vocabulary, tasks = Vocabulary(docs.sparkSession, tokenizer_file), shuffle_partitions(docs)
+    split = docs.select(F.col("doc_id").cast("long"), split_words(whole_text()).alias("words"))
+    outlines = split.mapInArrow(_outlines, _OUTLINED).withColumn("block", F.monotonically_increasing_id())
+    with small_batches(docs.sparkSession):
+        outlined = settle_in_buckets(outlines, tasks, "block")
+    buckets = max(tasks, math.ceil(_distinct_bytes(outlined) / bucket_bytes))
 
     @releasing_memory
-    def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_outline(block, buckets) for block in blocks(batches, "words", WORDS_PER_BLOCK))
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_deal(*row, buckets) for batch in batches for row in zip(*batch.columns))
 
     @releasing_memory
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _look_up(batches, vocabulary.new_encoder())
+        return _look_up(batches, vocabulary.new_encoder(forgets=False))
+
+    @releasing_memory
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _fill_outlines(batches, buckets)
 
-    outlines = docs.select(F.col("doc_id").cast("long"), split_words(whole_text()).alias("words")).mapInArrow(
-        outline, "doc_ids array<long>, outline binary, words array<struct<bucket: long, parcel: binary>>"
-    )
-    with small_batches(docs.sparkSession):
-        outlined = settle_in_buckets(outlines.withColumn("block", F.monotonically_increasing_id()), buckets, "block")
     looked_up = (
-        outlined.select("block", F.inline("words"))
+        outlined.select("block", "words", "hashes")
+        .mapInArrow(deal, "block long, bucket long, parcel binary")
         .repartitionById(buckets, F.col("bucket").cast("int"))
         .mapInArrow(look_up, "block long, bucket long, parcel binary")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "parcel")))["parcel"].alias("parcels"))
     )
     return (
-        outlined.drop("words")
+        outlined.drop("words", "witnesses")
         .join(never_broadcast(looked_up), "block", "left")
-        .mapInArrow(_fill_outlines, "doc_id long, ids array<int>, id_bytes binary")
+        .mapInArrow(fill, "doc_id long, ids array<int>, id_bytes binary")
     )
 
 
@@ -114,24 +128,50 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
     return decoded.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _outline(block: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    coded = block["words"].flatten().cast(pa.binary()).dictionary_encode()
-    entries, words = coded.indices.to_numpy(), coded.dictionary
-    bucket = np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(False)), np.int64, len(words)) % buckets
-    # With the frequent words first, most entries are small numbers, which compress well.
-    order = np.lexsort((bucket, -np.bincount(entries, minlength=len(words))))
-    words, bucket, entries = words.take(order), bucket[order], np.argsort(order).astype(np.int32)[entries]
-    parcels = []
-    for number, own in members(bucket):
-        listed = words.take(own)
-        parcels.append((number, _WORDS.pack(lengths_of(listed), bytes_of(listed))))
-    return pa.record_batch(
-        {
-            "doc_ids": to_lists([len(block)], block["doc_id"]),
-            "outline": [_OUTLINE.pack(lengths_of(block["words"]), entries, bucket)],
-            "words": pa.array([parcels], pa.list_(pa.struct({"bucket": pa.int64(), "parcel": pa.binary()}))),
-        }
-    )
+@releasing_memory
+def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of ``_OUTLINED`` for each block of documents."""
+    for block in blocks(batches, "words", WORDS_PER_BLOCK):
+        coded = block["words"].flatten().cast(pa.binary()).dictionary_encode()
+        entries, words = coded.indices.to_numpy(), coded.dictionary
+        # With the frequent words first, most entries are small numbers, which compress well.
+        order = np.argsort(-np.bincount(entries, minlength=len(words)), kind="stable")
+        words, entries = words.take(order), np.argsort(order).astype(np.int32)[entries]
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(False)), "<u4", len(words))
+        lengths = lengths_of(words).astype(np.int64)
+        drawn = words.filter(hashes < lengths * (2**32 // _BYTES_PER_WITNESS))
+        witnesses = [(xxhash.xxh64_intdigest(word) >> 1, len(word)) for word in drawn.to_pylist()]
+        yield pa.record_batch(
+            {
+                "doc_ids": to_lists([len(block)], block["doc_id"]),
+                "outline": [_OUTLINE.pack(lengths_of(block["words"]), entries)],
+                "words": [_WORDS.pack(lengths, bytes_of(words))],
+                "hashes": [hashes.tobytes()],
+                "witnesses": pa.array([witnesses], pa.list_(pa.struct({"word": pa.int64(), "bytes": pa.int64()}))),
+            }
+        )
+
+
+def _distinct_bytes(outlined: DataFrame) -> int:
+    """Estimate the bytes of all distinct words from the distinct witnesses.
+
+    A word is a witness by its hash, with a chance in proportion to its length, and so in every block that has it.
+    """
+    witnesses = outlined.select(F.inline("witnesses")).distinct()
+    return witnesses.selectExpr(f"zeroifnull(sum(greatest(bytes, {_BYTES_PER_WITNESS})))").first()[0]
+
+
+def _bucket_of(hashes: pa.BinaryScalar, buckets: int) -> np.ndarray:
+    return np.frombuffer(hashes.as_py(), "<u4") % buckets
+
+
+def _deal(block: pa.Int64Scalar, packed: pa.BinaryScalar, hashes: pa.BinaryScalar, buckets: int) -> pa.RecordBatch:
+    """A block's words as one parcel for each bucket that has any of them."""
+    words = to_binary(*_WORDS.unpack(packed.as_py()))
+    shares = {number: words.take(own) for number, own in members(_bucket_of(hashes, buckets))}
+    parcels = pa.array([_WORDS.pack(lengths_of(share), bytes_of(share)) for share in shares.values()], pa.binary())
+    numbers = pa.array(list(shares), pa.int64())
+    return pa.record_batch({"block": pa.repeat(block, len(shares)), "bucket": numbers, "parcel": parcels})
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], table: WordEncoder) -> Iterator[pa.RecordBatch]:
@@ -143,14 +183,13 @@ def _look_up(batches: Iterable[pa.RecordBatch], table: WordEncoder) -> Iterator[
         yield asked.drop_columns("parcel").append_column("parcel", pa.array(parcels))
 
 
-@releasing_memory
-def _fill_outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fill_outlines(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_ids, outline, parcels in zip(batch["doc_ids"], batch["outline"], batch["parcels"]):
-            counts, entries, bucket = _OUTLINE.unpack(outline.as_py())
+        for doc_ids, outline, hashes, parcels in zip(*batch.select(["doc_ids", "outline", "hashes", "parcels"])):
+            counts, entries = _OUTLINE.unpack(outline.as_py())
             by_bucket = [to_lists(*_IDS.unpack(parcel)) for parcel in parcels.as_py() or []]
             table = pa.chunked_array(by_bucket, pa.list_(pa.int32())).combine_chunks()
-            place = np.argsort(np.argsort(bucket, kind="stable"))
+            place = np.argsort(np.argsort(_bucket_of(hashes, buckets), kind="stable"))
             starts = offsets_of(counts)
             for rows in runs(counts, _WORDS_PER_OUTPUT_BATCH):
                 ids = concat_lists(counts[rows], table.take(place[entries[starts[rows.start] : starts[rows.stop]]]))

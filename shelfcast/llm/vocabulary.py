@@ -36,11 +36,15 @@ def split_words(text: Column) -> Column:
 
 
 class WordEncoder:
-    """Encodes words with the tokenizers library, and remembers the first ``REMEMBERED_BYTES`` of distinct ones."""
+    """Encodes words with the tokenizers library, and remembers their ids.
+
+    One that ``forgets`` keeps only the first ``REMEMBERED_BYTES`` of distinct words, and so may be given any number.
+    """
 
     bytes_per_call = 4096
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, forgets: bool = True) -> None:
+        self._room = REMEMBERED_BYTES if forgets else np.inf
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -54,7 +58,7 @@ class WordEncoder:
         fresh = coded.dictionary[known:]
         encoded = [self._encode_anew(fresh[part].to_pylist()) for part in runs(lengths_of(fresh), self.bytes_per_call)]
         ids = pa.concat_arrays([self._ids, *encoded])
-        room = np.searchsorted(np.cumsum(lengths_of(coded.dictionary)), REMEMBERED_BYTES)
+        room = np.searchsorted(np.cumsum(lengths_of(coded.dictionary)), self._room)
         self._words, self._ids = coded.dictionary[:room], ids[:room]
         return ids.take(coded.indices[known:])
 
@@ -71,9 +75,9 @@ class Vocabulary:
         _require_separable_words(json.loads(definition))
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def new_encoder(self) -> WordEncoder:
+    def new_encoder(self, forgets: bool = True) -> WordEncoder:
         """An encoder that knows no word yet."""
-        return WordEncoder(self._shared.value["definition"])
+        return WordEncoder(self._shared.value["definition"], forgets)
 
     def encoder(self) -> WordEncoder:
         """The Python worker's encoder. It is kept with the broadcast, and so serves all tasks of a stage."""

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm import vocabulary
+from shelfcast.llm import bpe, vocabulary
 from shelfcast.llm.bpe import decode_documents, encode_documents
 from shelfcast.llm.queries import bpe_round_trip_report
 from tests.compare import plan_of
@@ -60,6 +60,37 @@ def test_a_word_is_encoded_once_while_it_is_remembered(tokenizer, monkeypatch, m
     assert asked == ["alpha", " beta", *encoded_again]
 
 
+def test_the_table_grows_with_the_words_and_encodes_each_once(spark, tokenizer, monkeypatch):
+    tables, encoded_words = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class Counting(vocabulary.Vocabulary):
+        def new_encoder(self, forgets=True):
+            assert not forgets
+            tables.add(1)
+            encoder = vocabulary.Vocabulary.new_encoder(self, forgets)
+            encode_anew = encoder._encode_anew
+            encoder._encode_anew = lambda words: encoded_words.add(len(words)) or encode_anew(words)
+            return encoder
+
+    monkeypatch.setattr(bpe, "Vocabulary", Counting)
+    draw = random.Random(3)
+    words = sorted({" " + "".join(draw.choices("abcdefgh", k=draw.choice([3, 9, 60]))) for _ in range(30_000)})
+    texts = ["".join(draw.sample(words, len(words))) for _ in range(3)]
+    docs = frame(spark, list(enumerate(texts))).repartition(3)
+    got = encode_documents(docs, bucket_bytes=len(texts[0]) // 30).collect()
+    assert {row.doc_id: row.ids for row in got} == {at: tokenizer.encode(text).ids for at, text in enumerate(texts)}
+    assert encoded_words.value == len(words)
+    assert 26 <= tables.value <= 35
+
+
+def test_an_encoder_that_does_not_forget_keeps_every_word(tokenizer, monkeypatch):
+    monkeypatch.setattr(vocabulary, "REMEMBERED_BYTES", 1)
+    encoder, words = vocabulary.WordEncoder(tokenizer.to_str(), forgets=False), pa.array(["alpha", " beta"])
+    ids = encoder.encode(words)
+    monkeypatch.setattr(encoder, "_encode_anew", pytest.fail)
+    assert encoder.encode(words) == ids
+
+
 def test_a_tokenizer_that_cannot_go_word_by_word_is_refused(no_docs):
     with pytest.raises(ValueError, match="word by word"):
         encode_documents(no_docs, str(vocabulary.vocabulary_path(None, "word_bpe_49k.json")))
