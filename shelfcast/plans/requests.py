@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import together
 from shelfcast.operators.dictionary import Dictionary, stack_labels
 from shelfcast.operators.models import ModelSet
-from shelfcast.operators.reports import REPORT_COLUMNS, answer_requests
-from shelfcast.operators.requests import REQUEST_LABELS, check_requests, describe_context, selection_index
+from shelfcast.operators.reports import REPORT_COLUMNS, answer_checked
+from shelfcast.operators.requests import (
+    REQUEST_LABELS,
+    check_parsed,
+    check_requests,
+    describe_context,
+    parse_distinct,
+    selection_index,
+)
 from shelfcast.operators.series import pack_sales
 from shelfcast.plans.common import models_and_features, models_and_store, output_folder
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import checkpoint, materialize
 from shelfcast.sources.tables import Table
 from shelfcast.stores.features import FeatureStore
 from shelfcast.stores.selections import publish_selections
@@ -39,13 +47,15 @@ def forecast_report(
 ) -> DataFrame:
     """Answer every request with recent sales, fitted values, the forecast, and its total, daily average and peak.
 
-    The features are built and stored first, unless ``out_dir`` has some that fit.
+    The features are built and stored first, unless ``out_dir`` has some that fit. The bodies are parsed meanwhile.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    models, _ = models_and_store(inputs, folder, settings)
-    return respond(inputs.read("forecast_requests"), models, folder, settings).select(
-        "request_id", "status", *REPORT_COLUMNS
+    (models, _), fields = together(
+        spark,
+        lambda: models_and_store(inputs, folder, settings),
+        lambda: parse_distinct(inputs.read("forecast_requests")),
     )
+    return _respond(fields, models, folder, settings).select("request_id", "status", *REPORT_COLUMNS)
 
 
 def publish_selection_reports(
@@ -65,9 +75,15 @@ def respond(requests: DataFrame, models: ModelSet, folder: str, settings: Settin
 
     Each response is written there as one line of JSON: the report, or the reason why there is none.
     """
-    spark = requests.sparkSession
+    return _respond(parse_distinct(requests), models, folder, settings)
+
+
+def _respond(fields: DataFrame, models: ModelSet, folder: str, settings: Settings) -> DataFrame:
+    spark, kept = fields.sparkSession, ("request_id", "received_at")
     store = FeatureStore(spark, folder)
-    responses = answer_requests(requests, store.selections(), store.load(), models, settings.forecast)
+    features = store.load()
+    checked = check_parsed(fields, kept, store.selections(), features.dictionary, features.timeline, settings.forecast)
+    responses = answer_checked(checkpoint(checked), features, models, settings.forecast)
     return Table(spark, f"{folder}/responses", file_format="json").replace(responses).read()
 
 
