@@ -44,17 +44,23 @@ def load_features(inputs: Inputs, settings: FeatureSettings, dictionary: Diction
 
 
 def stored_features(
-    inputs: Inputs, folder: str, settings: FeatureSettings, rebuild: bool = False, trained: ModelStore | None = None
+    inputs: Inputs,
+    folder: str,
+    settings: FeatureSettings,
+    rebuild: bool = False,
+    trained: ModelStore | None = None,
+    indexed: bool = False,
 ) -> FeatureStore:
     """The feature store in ``folder``, built first unless it already holds these inputs with these settings.
 
     Args:
         trained: Models whose codes and group means the features are to have.
+        indexed: Whether a build also writes the index of selections, which requests are checked against.
     """
     store = FeatureStore(inputs.spark, folder)
     source = [*inputs.fingerprint(*RAW_TABLES), *(trained.fingerprint() if trained else ())]
     if rebuild or not store.holds(source, settings):
-        store.save(load_features(inputs, settings, trained and trained.dictionary()), source)
+        store.save(load_features(inputs, settings, trained and trained.dictionary()), source, indexed)
     return store
 
 
@@ -78,12 +84,12 @@ def serving_features(inputs: Inputs, settings: Settings) -> FeatureSet:
     return load_features(inputs, trained.feature_settings(), trained.dictionary())
 
 
-def serving_store(inputs: Inputs, folder: str, settings: Settings) -> FeatureStore:
+def serving_store(inputs: Inputs, folder: str, settings: Settings, indexed: bool = False) -> FeatureStore:
     """The ``serving_features``, kept in ``folder``."""
     if not settings.model_dir:
-        return stored_features(inputs, folder, settings.features)
+        return stored_features(inputs, folder, settings.features, indexed=indexed)
     trained = ModelStore(inputs.spark, settings.model_dir)
-    return stored_features(inputs, folder, trained.feature_settings(), trained=trained)
+    return stored_features(inputs, folder, trained.feature_settings(), trained=trained, indexed=indexed)
 
 
 def models_and_features(inputs: Inputs, settings: Settings) -> tuple[ModelSet, FeatureSet]:
@@ -101,9 +107,11 @@ def global_model_and_features(inputs: Inputs, settings: Settings) -> tuple[Model
 
 
 def models_and_store(inputs: Inputs, folder: str, settings: Settings) -> tuple[ModelSet, FeatureStore]:
-    """``load_models`` and ``serving_store``, side by side."""
+    """``load_models`` and a ``serving_store`` that is ready for requests, side by side."""
     return together(
-        inputs.spark, lambda: load_models(inputs, settings), lambda: serving_store(inputs, folder, settings)
+        inputs.spark,
+        lambda: load_models(inputs, settings),
+        lambda: serving_store(inputs, folder, settings, indexed=True),
     )
 
 

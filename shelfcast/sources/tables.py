@@ -8,7 +8,7 @@ and a job may read the table that it replaces. A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -85,7 +85,12 @@ class Table:
 
     def replace(self, frame: DataFrame, **properties: Any) -> "Table":
         """Make ``frame`` the whole table."""
-        return self._commit(self.version(), frame, self._write(frame), properties)
+        return self.stage(frame)(**properties)
+
+    def stage(self, frame: DataFrame) -> Callable[..., "Table"]:
+        """Write ``frame`` where no reader sees it yet. The function returned takes the properties and commits it."""
+        version, folders = self.version(), self._write(frame)
+        return lambda **properties: self._commit(version, frame, folders, properties)
 
     def replace_partitions(self, frame: DataFrame, **properties: Any) -> "Table":
         """Replace the partitions that ``frame`` has rows for, and keep the others."""

@@ -60,6 +60,15 @@ def test_an_interrupted_write_is_never_read(spark, tmp_path):
     assert ids(table.read()) == [0, 1] and len(table.stale_folders()) == 2
 
 
+def test_staged_rows_are_seen_only_once_committed_and_lose_to_an_earlier_commit(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).replace(spark.range(1))
+    first, second = table.stage(spark.range(2)), table.stage(spark.range(3))
+    assert ids(table.read()) == [0]
+    assert ids(first(owner="planning").read()) == [0, 1] and table.has(owner="planning")
+    with pytest.raises(FileExistsError):
+        second()
+
+
 def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
     files.publish_text(spark, f"{tmp_path}/1.json", "first")
     with pytest.raises(FileExistsError):
@@ -93,6 +102,21 @@ def test_features_are_rebuilt_only_when_they_must_be(spark, tmp_path):
     assert FeatureStore(spark, out).unpack() and "lag_21" in FeatureStore(spark, out).table().columns
 
 
+@pytest.mark.parametrize("part", ["dictionary", "series"])
+def test_a_stopped_rebuild_leaves_all_parts_of_the_earlier_features(spark, shop_dir, tmp_path, part):
+    store = stored_features(Inputs(spark, shop_dir), tmp_path / "out", DEFAULTS.features, indexed=True)
+    before, selections = store.identity(), set(store.selections().collect())
+    assert Table(spark, f"{tmp_path}/out/features/selections").version() == 1
+
+    tea = {key: cells for key, cells in shop.histories().items() if key == ("S_2", "tea")}
+    fewer = shop.write(tmp_path / "in", sales_wide=shop.sales_table(tea))
+    with stopped_before_commit(part):
+        stored_features(Inputs(spark, fewer), tmp_path / "out", DEFAULTS.features, indexed=True)
+    assert store.identity() == before and store.load().series.count() == len(shop.SERIES)
+    assert store.load().dictionary.first_labels("cat_id") == ["FOOD", "HOME"]
+    assert set(store.selections().collect()) == selections
+
+
 def test_serving_needs_stored_features_and_gets_their_codes(spark, shop_dir, tmp_path):
     inputs = Inputs(spark, shop_dir)
     models, store = load_models(inputs, DEFAULTS), FeatureStore(spark, tmp_path)
