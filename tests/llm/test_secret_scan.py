@@ -24,9 +24,9 @@ TRICKY = [
 ]
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -43,7 +43,7 @@ def test_base_spans_of_odd_rows(spark):
 
 def test_the_report_matches_brute_force_and_runs_no_python(spark, sample_dir, sample_rows):
     def expected(doc_id, text):
-        spans = base_spans(text)
+        spans = base_spans(text, whole_matches=True)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         return doc_id, *(sum(span[0] == kind[0] for span in spans) for kind in BASE), digest
 
@@ -85,12 +85,21 @@ def test_all_spans_are_the_base_ones_and_the_tokens_of_a_single_owner(spark, tmp
 
     def expected(text):
         added = [("token", *match.span()) for token in live for match in re.finditer(token, text)]
-        spans = sorted([*base_spans(text), *added], key=lambda span: span[1])
+        spans = sorted([*base_spans(text, whole_matches=True), *added], key=lambda span: span[1])
         return ",".join(":".join(map(str, span)) for span in spans)
 
     assert 0 < len(live) < 40
     assert bag(secret_report(spark, tmp_path).select("doc_id", "spans")) == bag((r[0], expected(r[1])) for r in rows)
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    texts = ['😀 token = "0123456789abcdef"', "AKIA0123456789TOKEN=0123456789ab"]
+    frame(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:2:27,hex:11:27", "access:0:19,assign:14:32"]
+    assert secret_report(spark, tmp_path).sort("doc_id").select("spans", "base_sha256").collect() == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected
+    ]
+
+
 def test_no_documents(no_docs):
     assert scan_secrets(no_docs).collect() == []
