@@ -1,5 +1,6 @@
-"""Scores rows with a fitted linear model."""
+"""Fits a linear model from sums over its rows, and scores rows with it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,8 @@ import numpy as np
 MAX_MARGIN = 30
 # Added before the outer logarithm, so that a day without sales stays finite.
 SMALL_LABEL = 0.1
+# The score that a fit first assumes for a label of 0.
+_FIRST_SCORE = 0.1
 
 
 @dataclass(frozen=True)
@@ -37,5 +40,62 @@ class LinearModel:
 def squash(rows: np.ndarray, columns: list[bool]) -> np.ndarray:
     """Put the marked columns on the scale of margins, which are logarithms of labels that are logarithms of sales."""
     terms = rows.copy()
-    terms[:, columns] = np.copysign(np.log1p(np.log1p(np.abs(rows[:, columns])) / SMALL_LABEL), rows[:, columns])
+    terms[:, columns] = squashed(rows[:, columns])
     return terms
+
+
+def squashed(values: np.ndarray) -> np.ndarray:
+    """As ``squash``, for all of ``values``."""
+    return np.copysign(np.log1p(np.log1p(np.abs(values)) / SMALL_LABEL), values)
+
+
+def working_labels(sold: np.ndarray, margins: np.ndarray | None, power: float) -> tuple[np.ndarray, np.ndarray]:
+    """Targets and weights of the least squares that improve on ``margins``, if any. Unknown sales weigh nothing."""
+    known = sold >= 0
+    label = np.log1p(np.where(known, sold, 0))
+    if margins is None:
+        return np.log(np.where(label > 0, label, _FIRST_SCORE)), known.astype(float)
+    margins = margins.clip(-MAX_MARGIN, MAX_MARGIN)
+    return margins + label * np.exp(-margins) - 1, known * np.exp((2 - power) * margins)
+
+
+def weighted_products(lines: Sequence[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """For every two ``lines``, which broadcast to the matrix of ``weights``, the weighted sum of their products.
+
+    A line that is a single row or column is never repeated to the whole matrix.
+    """
+    height, width = weights.shape
+    kinds = np.array([0 if line.shape == weights.shape else 1 if len(line) == height else 2 for line in lines])
+    cells, rows, columns = (
+        np.reshape([np.broadcast_to(lines[at], shape) for at in np.flatnonzero(kinds == kind)], (-1, np.prod(shape)))
+        for kind, shape in enumerate([weights.shape, (height, 1), (1, width)])
+    )
+    weighted = cells * weights.ravel()
+    with_rows = weighted.reshape(-1, height, width).sum(axis=2) @ rows.T
+    with_columns = weighted.reshape(-1, height, width).sum(axis=1) @ columns.T
+    crossed = rows @ weights @ columns.T
+    products = [
+        [weighted @ cells.T, with_rows, with_columns],
+        [with_rows.T, rows * weights.sum(axis=1) @ rows.T, crossed],
+        [with_columns.T, crossed.T, columns * weights.sum(axis=0) @ columns.T],
+    ]
+    places = np.argsort(np.argsort(kinds, kind="stable"))
+    return np.block(products)[np.ix_(places, places)]
+
+
+def ridge(products: np.ndarray, varies: np.ndarray, penalty: float, standardized: bool) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept, from the ``weighted_products`` of a line of ones, the terms and the target.
+
+    Args:
+        varies: Which terms have more than one value. The others get no weight.
+        standardized: Whether the ``penalty`` applies to terms and target as if their deviations were 1.
+    """
+    means = products[0, 1:] / products[0, 0]
+    covariance, used = products[1:, 1:] / products[0, 0] - np.outer(means, means), np.flatnonzero(varies)
+    penalties, coefficients = np.full(len(used), float(penalty)), np.zeros(len(varies))
+    if standardized and covariance[-1, -1] > 0:
+        penalties *= covariance[used, used] / np.sqrt(covariance[-1, -1])
+    system = covariance[np.ix_(used, used)] + np.diag(penalties)
+    scale = np.sqrt(np.maximum(system.diagonal(), np.finfo(float).eps))
+    coefficients[used] = np.linalg.lstsq(system / np.outer(scale, scale), covariance[used, -1] / scale)[0] / scale
+    return coefficients, float(means[-1] - means[:-1] @ coefficients)

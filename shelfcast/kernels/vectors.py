@@ -4,7 +4,7 @@ A series is a few kilobytes packed and some fifty times that as daily rows. So i
 is unpacked next to the trees. The values are those of the feature table, with 0 for nulls.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,17 +78,7 @@ class Vectorizer:
     def of_sales(self, sales: np.ndarray, rows: np.ndarray, days: np.ndarray) -> dict[str, np.ndarray]:
         """Lags and rolling values."""
         flat, today = sales.ravel(), self.cells(sales, rows, days)
-        lines = {f"lag_{lag}": flat[today - lag] for lag in self.settings.lags}
-        anchor = flat[today - self.settings.gap]
-        total, squares = np.zeros((2, len(rows)))
-        for length in range(2, max(self.settings.windows, default=0) + 1):
-            step = flat[today - (self.settings.gap + length - 1)] - anchor
-            total += step
-            squares += step * step
-            if length in self.settings.windows:
-                lines[f"rmean_{length}"] = (length * anchor + total) / length
-                lines[f"rstd_{length}"] = np.sqrt((length * squares - total * total) / (length * (length - 1)))
-        return lines
+        return self._looking_back(lambda back: flat[today - back])
 
     def labelled(self, series: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which of the series' ``day_pairs`` have known sales, and for these ``ln(1 + sales)`` and the features."""
@@ -97,6 +87,38 @@ class Vectorizer:
         known = sold >= 0
         return known, np.log1p(sold[known]), self.vectors(series, sales, rows[known], days[known])
 
+    def grid(self, series: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The sales of the series' ``day_pairs`` as a matrix, and each feature as a matrix that broadcasts to it.
+
+        If all series have the same run of days, there is a row per series and a column per day, and a feature of the
+        series alone or of the day alone is not repeated. Otherwise there is a row per pair.
+        """
+        sales, (rows, days), sizes = self.sales(series), day_pairs(series), lengths(series["days"])
+        width = sizes.max(initial=0)
+        if width and (sizes == width).all() and (days.reshape(-1, width) == days[0] + np.arange(width)).all():
+            rows, days, first = np.arange(len(series))[:, None], days[None, :width], self.cells(sales, 0, days[0])
+            lines = self._looking_back(lambda back: sales[:, first - back : first - back + width])
+        else:
+            rows, days = rows[:, None], days[:, None]
+            lines = self.of_sales(sales, rows, days)
+        lines |= dict(zip(self.fixed, matrix(series["fixed"]).T[:, rows]))
+        lines |= self.of_day(days) | self.of_prices(series, rows, days)
+        filled = [np.where(np.isnan(line), 0.0, line) for line in map(lines.pop, self.names)]
+        return sales.ravel()[self.cells(sales, rows, days)], filled
+
+    def _looking_back(self, earlier: Callable[[int], np.ndarray]) -> dict[str, np.ndarray]:
+        """Lags and rolling values, given the sales so many days ``earlier``."""
+        lines = {f"lag_{lag}": earlier(lag) for lag in self.settings.lags}
+        anchor = np.ascontiguousarray(earlier(self.settings.gap))
+        total, squares, step = np.zeros((3, *anchor.shape))
+        for length in range(2, max(self.settings.windows, default=0) + 1):
+            total += np.subtract(earlier(self.settings.gap + length - 1), anchor, out=step)
+            squares += np.square(step, out=step)
+            if length in self.settings.windows:
+                lines[f"rmean_{length}"] = (length * anchor + total) / length
+                lines[f"rstd_{length}"] = np.sqrt((length * squares - total * total) / (length * (length - 1)))
+        return lines
+
 
 def day_pairs(series: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Row and day number of every entry in the list column ``days``."""

@@ -1,46 +1,89 @@
-"""A linear Tweedie model. MLlib fits it, and it scores and forecasts as plain expressions, without Python."""
+"""A linear Tweedie model. It is fitted from packed series, and scores and forecasts as plain expressions."""
 
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DATE_FEATURES
 from shelfcast.functions.history import ending_at
-from shelfcast.kernels.arrow import to_lists
-from shelfcast.kernels.linear import MAX_MARGIN, SMALL_LABEL, LinearModel, squash
-from shelfcast.kernels.vectors import slices
+from shelfcast.kernels.linear import (
+    MAX_MARGIN,
+    SMALL_LABEL,
+    LinearModel,
+    ridge,
+    squashed,
+    weighted_products,
+    working_labels,
+)
+from shelfcast.kernels.vectors import Vectorizer, slices
 from shelfcast.operators.features import FeatureSet, is_continuous, sales_features
-from shelfcast.operators.layout import cached, own_stage
+from shelfcast.operators.layout import own_stage
 from shelfcast.settings import ForecastSettings
 from shelfcast.sources.schemas import quoted
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import Table
 
+# A fit ends after so many steps, or once neither a coefficient nor the intercept moves by as much as the tolerance.
+MAX_STEPS = 25
+TOLERANCE = 1e-6
+
 
 def fit_linear(features: FeatureSet, dates: Column, power: float, penalty: float = 0.01) -> LinearModel:
-    """Fit the known sales on ``dates``. The L2 ``penalty`` settles features that repeat each other."""
-    vectorizer, logarithmic = features.vectorizer(), list(map(is_continuous, features.names))
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for series in slices(batches):
-            _, label, lines = vectorizer.labelled(series)
-            terms = squash(lines.T, logarithmic)
-            yield pa.record_batch({"label": label, "terms": to_lists(terms.ravel(), np.full(*terms.shape))})
-
-    rows = features.for_models(dates).mapInArrow(examples, "label double, terms array<double>")
-    learner = GeneralizedLinearRegression(family="tweedie", variancePower=power, linkPower=0.0, regParam=penalty)
-    with cached(rows.select("label", array_to_vector("terms").alias("features"))) as vectors:
-        if not vectors.count():
-            raise ValueError("there are no known sales on the training days")
-        fitted = learner.fit(vectors)
-        lowest, highest = vectors.select(Summarizer.metrics("min", "max").summary(vectors["features"])).first()[0]
-    coefficients = fitted.coefficients.toArray().tolist()
-    return LinearModel(features.names, logarithmic, coefficients, fitted.intercept, lowest.tolist(), highest.tolist())
+    """Fit the known sales on ``dates``. The L2 ``penalty`` settles features that repeat each other.
+
+    The steps are those of MLlib's generalized linear regression: iteratively reweighted least squares. But each unpacks
+    the series inside its tasks and adds up one small matrix, so no vector per series and day is stored or moved.
+    """
+    vectorizer, series = features.vectorizer(), checkpoint(features.for_models(dates))
+    model, logarithmic = None, list(map(is_continuous, features.names))
+    for step in range(MAX_STEPS + 1):
+        products, lowest, highest = _normal_equations(series, vectorizer, model, power)
+        weights, intercept = ridge(products, lowest < highest, penalty, standardized=not step)
+        intercept -= float(weights @ model.lowest) if model else 0
+        moved = np.abs([*(weights - model.coefficients), intercept - model.intercept]).max() if model else np.inf
+        model = LinearModel(features.names, logarithmic, weights.tolist(), intercept, lowest.tolist(), highest.tolist())
+        if moved < TOLERANCE:
+            break
+    return model
+
+
+def _normal_equations(
+    series: DataFrame, vectorizer: Vectorizer, model: LinearModel | None, power: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sums from which ``ridge`` improves on ``model``, and each term's lowest and highest value.
+
+    Terms count from the model's lowest values. Otherwise the sums would lose the digits in which years differ.
+    """
+    logarithmic, count = list(map(is_continuous, vectorizer.names)), len(vectorizer.names)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, extremes = np.zeros((count + 2, count + 2)), np.full((count, 2), -np.inf)
+        for sold, lines in map(vectorizer.grid, slices(batches)):
+            if not (known := sold >= 0).any():
+                continue
+            terms, margins = [squashed(line) if wanted else line for line, wanted in zip(lines, logarithmic)], None
+            if model:
+                parts = sorted((weight * term for weight, term in zip(model.coefficients, terms)), key=np.shape)
+                margins, terms = sum(parts, model.intercept), [term - low for term, low in zip(terms, model.lowest)]
+            else:
+                seen = (np.broadcast_to(term, known.shape)[known] for term in terms)
+                extremes = np.maximum(extremes, [(-values.min(), values.max()) for values in seen])
+            target, weights = working_labels(sold, margins, power)
+            products += weighted_products([np.ones((1, 1)), *terms, target], weights)
+        figures = np.append(products, extremes)
+        yield pa.record_batch({"place": np.arange(len(figures)), "figure": figures})
+
+    by_place = series.mapInArrow(add_up, "place bigint, figure double").groupBy("place")
+    found = by_place.agg(F.sum("figure").alias("sum"), F.max("figure").alias("max")).toArrow().sort_by("place")
+    if not len(found) or not found["sum"][0].as_py():
+        raise ValueError("there are no known sales on the training days")
+    products, extremes = found["sum"].to_numpy()[: -2 * count], found["max"].to_numpy()[-2 * count :]
+    lowest, highest = (model.lowest, model.highest) if model else (-extremes[::2], extremes[1::2])
+    return products.reshape(count + 2, -1), np.array(lowest), np.array(highest)
 
 
 def score_linear(features: FeatureSet, model: LinearModel, dates: Column | None = None) -> DataFrame:
