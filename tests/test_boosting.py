@@ -102,6 +102,22 @@ def test_small_and_large_models_train_side_by_side_and_resume(features, plain, t
     assert trees_of(resumed) == trees_of(plain) and resumed.rounds.count() == 12 and grown == [0, 0, 0]
 
 
+@pytest.mark.usefixtures("no_model_fits_a_task")
+def test_many_models_of_the_same_rows_keep_few_margins_at_a_time(features, plain, tmp_path, monkeypatch):
+    held, store = [], boosting.BlockStore
+
+    def watched(blocks, fits):
+        line = "8 * aggregate(filter(totals, one -> one.model_id = 0).rows, 0L, (so_far, rows) -> so_far + rows)"
+        held.append((list(fits), blocks.selectExpr(f"sum(length(margins)) DIV sum({line})").first()[0]))
+        return store(blocks, fits)
+
+    monkeypatch.setattr(boosting, "BlockStore", watched)
+    fits = [replace(FITS[0], model_id=one, settings=replace(SMALL, max_rounds=1)) for one in range(3)]
+    trees, alone = trees_of(boost(features, fits, tmp_path)), trees_of(plain)
+    assert trees == {(one, number): alone[0, number] for one in range(3) for number in range(2)}
+    assert held == [([0, 1], 1), ([2], 1)]
+
+
 def test_no_task_receives_more_than_a_few_of_hundreds_of_histograms(spark, monkeypatch):
     monkeypatch.setattr(reduction, "FAN_IN", 7)
     received, per_key = [], reduction._per_key
