@@ -6,6 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from shelfcast.kernels.row_sets import MAX_DEPTH, add_leaves
+
 # What a node takes in a forest's arrays, without a cover.
 BYTES_PER_NODE = 36
 
@@ -13,6 +15,8 @@ BYTES_PER_NODE = 36
 _WALKERS = 10_000
 # Trees that all rows go through before the next ones, so that the nodes of a long model stay in the cache too.
 _TREES_AT_ONCE = 32
+# Trees, and rows per leaf of a tree, from which it pays to move a model's rows as sets and not one by one.
+_TREES_FOR_SETS, _ROWS_PER_LEAF_FOR_SETS = 128, 4
 
 _OF_MODELS = ("model_ids", "base_scores", "first_tree", "tree_counts", "depths")
 # What stands in for the run of a model without trees: one leaf that adds nothing.
@@ -117,9 +121,15 @@ class Forest(NamedTuple):
     def margins(self, features: np.ndarray, rows: np.ndarray, model_ids: np.ndarray) -> np.ndarray:
         """Base score plus the leaf values reached, for each pair of a row and a model. ``features`` has a line each."""
         models = self.positions(model_ids)
-        margins = self.base_scores[models]
-        for pairs, leaves in self.walk(features, rows, models, all_trees=False):
-            margins[pairs] += self.leaf_value.take(leaves).sum(axis=1)
+        margins, is_shallow = self.base_scores[models], (self.depths > 0) & (self.depths <= MAX_DEPTH)
+        rows_per_leaf = np.bincount(models, minlength=len(self.depths)) >> self.depths
+        as_sets = is_shallow & (self.tree_counts >= _TREES_FOR_SETS) & (rows_per_leaf >= _ROWS_PER_LEAF_FOR_SETS)
+        for model in np.flatnonzero(as_sets):
+            pairs = np.flatnonzero(models == model)
+            margins[pairs] += add_leaves(features.take(rows[pairs], axis=1), *self._full_trees(model))
+        rest = np.flatnonzero(~as_sets[models])
+        for pairs, leaves in self.walk(features, rows[rest], models[rest], all_trees=False):
+            margins[rest[pairs]] += self.leaf_value.take(leaves).sum(axis=1)
         return margins
 
     def walk(
@@ -180,6 +190,15 @@ class Forest(NamedTuple):
             np.add.at(changes, (pair[walker], missing), self.leaf_value[other] - self.leaf_value[node[walker]])
         return changes
 
+    def _full_trees(self, model: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A model's trees as ``add_leaves`` takes them. A leaf above the last level is repeated down to it."""
+        levels = [self.roots[None, self.first_tree[model] :][:, : self.tree_counts[model]]]
+        for _ in range(self.depths[model]):
+            left = self.left[levels[-1]]
+            levels.append(np.stack([left, left + (left != levels[-1])], axis=1).reshape(2 * len(left), -1))
+        splits = np.concatenate(levels[:-1])
+        return self.column[splits], self.threshold[splits], self.leaf_value.take(levels[-1].T)
+
     def _starts(self, models: np.ndarray, all_trees: bool) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """Yield the positions of some pairs with equally many trees, all or some roots of each, and their depth."""
         counts = self.tree_counts[models]
