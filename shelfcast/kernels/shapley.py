@@ -14,6 +14,7 @@ from shelfcast.kernels.forest import Forest
 
 _TREES_AT_ONCE = 16
 _CELLS_AT_ONCE = 1 << 15
+_ROWS_PER_WAY, _ROWS_FOR_LOOKUP = 4, 512
 
 
 class Paths(NamedTuple):
@@ -36,21 +37,59 @@ def explain(forest: Forest, model: int, features: np.ndarray) -> tuple[float, np
     for first in range(0, len(roots), _TREES_AT_ONCE):
         leaf_values, paths = _paths(forest, roots[first : first + _TREES_AT_ONCE])
         baseline += leaf_values @ paths.share.prod(axis=0)
-        points, weights = np.polynomial.legendre.leggauss(max((len(paths.share) + 1) // 2, 1))
-        chances, step = (points + 1) / 2, max(_CELLS_AT_ONCE // max(paths.share.size, 1), 1)
-        # Without a floor, a condition that neither the row nor the background meets would divide 0 by 0.
-        unmet = [np.maximum(paths.share * (1 - chance), 1e-30) for chance in chances]
-        for rows in (slice(start, start + step) for start in range(0, len(values), step)):
-            tested = features.T[rows][:, paths.column]
-            meets, others = (paths.low < tested) & (tested <= paths.high), 0
-            for chance, weight, floor in zip(chances, weights / 2, unmet):
-                factors = floor + chance * meets
-                others += weight * leaf_values * factors.prod(axis=1, keepdims=True) / factors
-            cells = np.arange(len(tested))[:, None, None] * len(features) + paths.column
-            np.add.at(values[rows].ravel(), cells.ravel(), (others * (meets - paths.share)).ravel())
+        # A leaf is met in few ways. With many rows it is cheaper to work each way out once, and look it up.
+        is_crowded = len(values) >= max(_ROWS_PER_WAY << len(paths.share), _ROWS_FOR_LOOKUP)
+        values += (_looked_up if is_crowded else _row_by_row)(leaf_values, paths, features)
     return baseline, values
 
 
+def _row_by_row(leaf_values: np.ndarray, paths: Paths, features: np.ndarray) -> np.ndarray:
+    """What these leaves add, by row and feature."""
+    values, step = np.zeros(features.shape[::-1]), max(_CELLS_AT_ONCE // max(paths.share.size, 1), 1)
+    rule = _quadrature(paths)
+    for rows in (slice(start, start + step) for start in range(0, len(values), step)):
+        tested = features.T[rows][:, paths.column]
+        added = _credits(leaf_values, paths.share, (paths.low < tested) & (tested <= paths.high), rule)
+        cells = np.arange(len(tested))[:, None, None] * len(features) + paths.column
+        np.add.at(values[rows].ravel(), cells.ravel(), added.ravel())
+    return values
+
+
+def _looked_up(leaf_values: np.ndarray, paths: Paths, features: np.ndarray) -> np.ndarray:
+    """As ``_row_by_row``. The binary digits of a row's way to a leaf tell which of its conditions the row meets."""
+    levels, rule, values = len(paths.share), _quadrature(paths), np.zeros(features.shape)
+    ways = (np.arange(2**levels)[:, None, None] >> np.arange(levels)[::-1, None]) % 2 == 1
+    lines, step = np.ascontiguousarray(features), max(_CELLS_AT_ONCE // max(ways.size, 1), 1)
+    for some in (slice(start, start + step) for start in range(0, len(leaf_values), step)):
+        tables, met = np.ascontiguousarray(_credits(leaf_values[some], paths.share[:, some], ways, rule).T), {}
+        for table, columns, lows, highs in zip(tables, *(part[:, some].T.tolist() for part in paths[:3])):
+            way = np.zeros(lines.shape[1], np.min_scalar_type(2**levels - 1))
+            for column, low, high in zip(columns, lows, highs):
+                if (column, low, high) not in met:
+                    met[column, low, high] = ((low < lines[column]) & (lines[column] <= high)).view(np.uint8)
+                way += way
+                way += met[column, low, high]
+            for column, added in zip(columns, table.take(way, axis=1, mode="clip")):
+                values[column] += added
+    return values.T
+
+
+def _quadrature(paths: Paths) -> list[tuple[float, float]]:
+    """The chances at which the integrals over these paths are sampled, each with its weight."""
+    points, weights = np.polynomial.legendre.leggauss(max((len(paths.share) + 1) // 2, 1))
+    return list(zip((points + 1) / 2, weights / 2))
+
+
+def _credits(leaf_values: np.ndarray, share: np.ndarray, meets: np.ndarray, rule: list[tuple]) -> np.ndarray:
+    """By row, level and leaf, what the level's feature gets of the leaf, given which conditions the row ``meets``."""
+    others = 0
+    for chance, weight in rule:
+        # Without a floor, a condition that neither the row nor the background meets would divide 0 by 0.
+        factors = np.maximum(share * (1 - chance), 1e-30) + chance * meets
+        others += weight * leaf_values * factors.prod(axis=1, keepdims=True) / factors
+    return others * (meets - share)
+
+
 def _paths(forest: Forest, node: np.ndarray) -> tuple[np.ndarray, Paths]:
     """The values of the leaves below some roots, and the paths to them."""
     always_met = Paths(-1, -np.inf, np.inf, 1.0)

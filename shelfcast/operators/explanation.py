@@ -33,9 +33,9 @@ def with_background(features: FeatureSet, models: ModelSet) -> ModelSet:
     vectorizer, used = features.vectorizer(), models.only(GLOBAL_MEMBER, FIRST_MEMBER)
 
     def kernel(series: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
-        rows, days = day_pairs(series)
+        (rows, _), (sold, lines) = day_pairs(series), vectorizer.grid(series)
         model_ids = series["model_ids"].take(rows)
-        vectors = vectorizer.vectors(series, vectorizer.sales(series), rows, days)
+        vectors = np.array([np.broadcast_to(line, sold.shape) for line in lines]).reshape(len(lines), -1)
         pairs = np.repeat(np.arange(len(rows)), lengths(model_ids))
         return pa.record_batch(forest.visits(vectors, pairs, forest.positions(values(model_ids))))
 
