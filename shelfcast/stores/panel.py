@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.timeline import Timeline
 from shelfcast.operators.series import unpack
+from shelfcast.session import in_own_session
 from shelfcast.sources.tables import Table
 from shelfcast.stores.ledger import BY_MONTH, Ledger
 
+# Files that a task may have open. Only one that meets more months sorts its remaining rows.
+_OPEN_FILES = 128
+
 
 class PanelStore:
     """Rows of ``id``, ``date`` and ``sales``, with the ``report_id`` and ``action`` that last set them."""
@@ -22,7 +26,7 @@ class PanelStore:
             cells = unpack(series, timeline).selectExpr(
                 "id", "date", "sales", "bigint(NULL) AS report_id", "'kept' AS action"
             )
-            self.table.replace(cells, source=source, days=timeline.days)
+            self.table.replace(_side_by_side(cells), source=source, days=timeline.days)
 
     def merge(self, ledger: Ledger, series: DataFrame, exported: Timeline) -> None:
         """Upsert what the ledger has gained, rewriting only the months concerned. All series get the new days."""
@@ -42,4 +46,12 @@ class PanelStore:
             "coalesce(winner, report_id) AS report_id",
             f"nvl2(winner, if(date <= DATE'{exported.last_date}', 'updated', 'inserted'), action) AS action",
         )
-        self.table.replace_partitions(merged, days=after.days, **changes.mark)
+        self.table.replace_partitions(_side_by_side(merged), days=after.days, **changes.mark)
+
+
+def _side_by_side(rows: DataFrame) -> DataFrame:
+    """Have tasks write all months at once instead of sorting ``rows`` by month, which would spill them all.
+
+    The setting stays in a session of its own: a write in another thread fails if it changes after the planning.
+    """
+    return in_own_session(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)})

@@ -54,6 +54,20 @@ def test_stored_tables_take_reports_in_batches(spark, tmp_path, job, table, sql)
     assert stored.version() == version and quarantined(spark, out) == faulty(folder)
 
 
+def test_the_panels_months_are_written_side_by_side_and_not_sorted(spark, shop_dir, tmp_path, monkeypatch):
+    open_files, write, setting = [], Table._write, "spark.sql.maxConcurrentOutputFileWriters"
+
+    def watched(table, frame):
+        if table.path.endswith("/panel"):
+            open_files.append(int(frame.sparkSession.conf.get(setting)))
+        assert spark.conf.get(setting) == "0"
+        return write(table, frame)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    assert_same(feed.merge_sales_feed(spark, shop_dir, tmp_path), run_sql(shop_dir, feed_sql.MERGED_PANEL))
+    assert len(open_files) == 2 and min(open_files) >= 24
+
+
 def test_a_merge_rewrites_only_the_months_concerned(spark, tmp_path):
     recount = [(1, shop.reports()[0][1], "S_2", "tea", shop.date_of(40), 5)]
     feed.merge_sales_feed(spark, shop.write(tmp_path / "in", sales_feed=shop.table("sales_feed", recount)), tmp_path)
