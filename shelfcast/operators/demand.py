@@ -132,12 +132,18 @@ def weekly_assortment(series: DataFrame, timeline: Timeline, precision: int = 14
 def quantile_cuts(table: DataFrame, columns: Sequence[str], bins: int, rank_error: float) -> DataFrame:
     """For each column, the ``cut`` points ``k`` = 1, 2, ... that divide its known values into ``bins`` equal parts."""
     shares = f"array({', '.join(f'{k / bins}D' for k in range(1, bins))})"
-    cuts = f"percentile_approx(value, {shares}, {round(1 / rank_error)})"
+    # With a sketch per column, no value needs a row of its own or a search for its group.
+    described = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count(name).alias("value_count"),
+            F.percentile_approx(name, F.expr(shares), round(1 / rank_error)).alias("cuts"),
+        )
+        for name in columns
+    )
     return (
-        table.unpivot([], list(columns), "feature", "value")
-        .where("value IS NOT NULL")
-        .groupBy("feature")
-        .agg(F.expr("count(*) AS value_count"), F.expr(f"{cuts} AS cuts"))
+        table.agg(F.array(*described).alias("described"))
+        .select(F.inline("described"))
         .selectExpr("*", "posexplode(cuts) AS (position, cut)")
         .selectExpr("feature", "position + 1 AS k", "value_count", "cut")
     )
