@@ -188,3 +188,15 @@ def test_the_second_validation_period_has_no_influence(spark, plain, tmp_path):
         Inputs(spark, shop.write(tmp_path, sales_wide=shop.sales_table(sales))), DEFAULTS.training_features
     )
     assert trees_of(boost(changed, FITS, tmp_path / "progress", "cat_code")) == trees_of(plain)
+
+
+@pytest.mark.usefixtures("no_model_fits_a_task")
+def test_small_leaves_join_the_passes_of_a_large_one_and_no_row_is_shuffled(features, plain, tmp_path, monkeypatch):
+    expected = trees_of(plain)[0, 1]
+    sizes = sorted(rows for node, _, _, _, rows, _ in expected if 7 <= node < 15 and rows >= 2 * SMALL.min_leaf_rows)
+    assert sizes[0] < sizes[-1]
+    monkeypatch.setattr(tree_growth, "MAX_TASK_ROWS", sizes[-1] - 1)
+    passes = []
+    monkeypatch.setattr(tree_growth, "gather", lambda *given: passes.append(1) or reduction.gather(*given))
+    boosted = boost(features, [replace(FITS[0], settings=replace(SMALL, max_rounds=1))], tmp_path)
+    assert trees_of(boosted)[0, 1] == expected and len(passes) == SMALL.depth
