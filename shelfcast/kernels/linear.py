@@ -49,6 +49,14 @@ def squashed(values: np.ndarray) -> np.ndarray:
     return np.copysign(np.log1p(np.log1p(np.abs(values)) / SMALL_LABEL), values)
 
 
+def linear_margins(model: LinearModel, terms: Sequence[np.ndarray]) -> np.ndarray:
+    """The margins of ``terms`` that broadcast to one matrix. Those of the same shape are added up first."""
+    by_shape = {shape: np.zeros(shape) for shape in sorted({term.shape for term in terms})}
+    for weight, term in zip(model.coefficients, terms):
+        by_shape[term.shape] += weight * term
+    return sum(by_shape.values(), model.intercept)
+
+
 def working_labels(sold: np.ndarray, margins: np.ndarray | None, power: float) -> tuple[np.ndarray, np.ndarray]:
     """Targets and weights of the least squares that improve on ``margins``, if any. Unknown sales weigh nothing."""
     known = sold >= 0
@@ -66,16 +74,20 @@ def weighted_products(lines: Sequence[np.ndarray], weights: np.ndarray) -> np.nd
     """
     height, width = weights.shape
     kinds = np.array([0 if line.shape == weights.shape else 1 if len(line) == height else 2 for line in lines])
-    cells, rows, columns = (
+    rows, columns = (
         np.reshape([np.broadcast_to(lines[at], shape) for at in np.flatnonzero(kinds == kind)], (-1, np.prod(shape)))
-        for kind, shape in enumerate([weights.shape, (height, 1), (1, width)])
+        for kind, shape in enumerate([(height, 1), (1, width)], start=1)
     )
-    weighted = cells * weights.ravel()
-    with_rows = weighted.reshape(-1, height, width).sum(axis=2) @ rows.T
-    with_columns = weighted.reshape(-1, height, width).sum(axis=1) @ columns.T
+    # With the weight's root on either side the largest product is symmetric, which halves its work.
+    roots, cells = np.sqrt(weights), np.empty((np.count_nonzero(kinds == 0), height, width))
+    for own, at in zip(cells, np.flatnonzero(kinds == 0)):
+        np.multiply(lines[at], roots, out=own)
+    with_rows = np.einsum("khw,hw->kh", cells, roots) @ rows.T
+    with_columns = np.einsum("khw,hw->kw", cells, roots) @ columns.T
+    cells = cells.reshape(len(cells), height * width)
     crossed = rows @ weights @ columns.T
     products = [
-        [weighted @ cells.T, with_rows, with_columns],
+        [cells @ cells.T, with_rows, with_columns],
         [with_rows.T, rows * weights.sum(axis=1) @ rows.T, crossed],
         [with_columns.T, crossed.T, columns * weights.sum(axis=0) @ columns.T],
     ]

@@ -87,24 +87,70 @@ class Vectorizer:
         known = sold >= 0
         return known, np.log1p(sold[known]), self.vectors(series, sales, rows[known], days[known])
 
-    def grid(self, series: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+    def grid(self, series: pa.RecordBatch, rescale: Callable | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
         """The sales of the series' ``day_pairs`` as a matrix, and each feature as a matrix that broadcasts to it.
 
         If all series have the same run of days, there is a row per series and a column per day, and a feature of the
         series alone or of the day alone is not repeated. Otherwise there is a row per pair.
+
+        Args:
+            rescale: Applied to each value of the features that measure a series' own sales and prices.
         """
-        sales, (rows, days), sizes = self.sales(series), day_pairs(series), lengths(series["days"])
+
+        def finish(line: np.ndarray) -> np.ndarray:
+            return rescale(_filled(line)) if rescale else _filled(line)
+
+        (rows, days), sizes = day_pairs(series), lengths(series["days"])
         width = sizes.max(initial=0)
         if width and (sizes == width).all() and (days.reshape(-1, width) == days[0] + np.arange(width)).all():
-            rows, days, first = np.arange(len(series))[:, None], days[None, :width], self.cells(sales, 0, days[0])
-            lines = self._looking_back(lambda back: sales[:, first - back : first - back + width])
+            sold, measured = self.of_run(series, days[:width], finish)
+            rows, days = np.arange(len(series))[:, None], days[None, :width]
         else:
-            rows, days = rows[:, None], days[:, None]
-            lines = self.of_sales(sales, rows, days)
-        lines |= dict(zip(self.fixed, matrix(series["fixed"]).T[:, rows]))
-        lines |= self.of_day(days) | self.of_prices(series, rows, days)
-        filled = [np.where(np.isnan(line), 0.0, line) for line in map(lines.pop, self.names)]
-        return sales.ravel()[self.cells(sales, rows, days)], filled
+            sales, rows, days = self.sales(series), rows[:, None], days[:, None]
+            sold = sales.ravel()[self.cells(sales, rows, days)]
+            measured = self.of_sales(sales, rows, days) | self.of_prices(series, rows, days)
+            measured = {name: finish(line) for name, line in measured.items()}
+        others = dict(zip(self.fixed, matrix(series["fixed"]).T[:, rows])) | self.of_day(days)
+        return sold, [measured[name] if name in measured else _filled(others[name]) for name in self.names]
+
+    def of_run(
+        self, series: pa.RecordBatch, days: np.ndarray, finish: Callable = np.asarray
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The sales, and the features ``of_sales`` and ``of_prices``, by series and by each of consecutive ``days``.
+
+        Every value of a feature goes through ``finish``. What several lags or the days of a week share does so once.
+        """
+        settings, lookback, width = self.settings, self.settings.lookback, len(days)
+        recent = self.sales(series)[:, days[0] - 1 : days[-1] + lookback]
+        finished = finish(recent)
+        lines = {f"lag_{lag}": finished[:, lookback - lag :][:, :width] for lag in settings.lags}
+        rolling = self._rolling_from_totals(recent) or self._looking_back(
+            lambda back: recent[:, lookback - back :][:, :width]
+        )
+        lines |= {name: finish(line) for name, line in rolling.items() if name not in lines}
+
+        back = days - np.array([0, *settings.price_lags])[:, None]
+        weeks = np.where(back > 0, self.weeks[np.maximum(back, 1)], -1)
+        is_new = np.append(True, np.diff(weeks).any(axis=0))
+        priced = self.of_prices(series, np.arange(len(series))[:, None], days[None, is_new])
+        lines |= {name: finish(line).take(np.cumsum(is_new) - 1, axis=1) for name, line in priced.items()}
+        return recent[:, lookback:], lines
+
+    def _rolling_from_totals(self, recent: np.ndarray) -> dict[str, np.ndarray]:
+        """Rolling values of the days after the lookback, from running totals. Empty unless these are exact."""
+        units, lines = _filled(recent), {}
+        if np.abs(units).max(initial=0) * recent.shape[1] > 2**25 or (units != np.rint(units)).any():
+            return lines
+        totals = np.zeros((3, len(recent), recent.shape[1] + 1))
+        for total, summed in zip(totals, (units, units * units, np.isnan(recent))):
+            np.cumsum(summed, axis=1, out=total[:, 1:])
+        first, end = self.settings.lookback + 1 - self.settings.gap, -self.settings.gap
+        for length in self.settings.windows:
+            total, squares, unknown = totals[..., first:end] - totals[..., first - length : end - length]
+            count = np.where(unknown > 0, np.nan, length)
+            lines[f"rmean_{length}"] = total / count
+            lines[f"rstd_{length}"] = np.sqrt((length * squares - total * total) / (count * (length - 1)))
+        return lines
 
     def _looking_back(self, earlier: Callable[[int], np.ndarray]) -> dict[str, np.ndarray]:
         """Lags and rolling values, given the sales so many days ``earlier``."""
@@ -132,5 +178,9 @@ def slices(batches: Iterable[pa.RecordBatch], pairs: int = 20_000) -> Iterator[p
         yield from (series.slice(start, step) for start in range(0, len(series), step))
 
 
+def _filled(line: np.ndarray) -> np.ndarray:
+    return np.where(np.isnan(line), 0.0, line)
+
+
 def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
     return top / np.where(bottom == 0, np.nan, bottom)

@@ -14,6 +14,7 @@ from shelfcast.kernels.linear import (
     MAX_MARGIN,
     SMALL_LABEL,
     LinearModel,
+    linear_margins,
     ridge,
     squashed,
     weighted_products,
@@ -31,6 +32,9 @@ from shelfcast.sources.tables import Table
 MAX_STEPS = 25
 TOLERANCE = 1e-6
 
+# Pairs of a series and a day that are unpacked at a time: about 15 MB.
+_PAIRS_AT_ONCE = 50_000
+
 
 def fit_linear(features: FeatureSet, dates: Column, power: float, penalty: float = 0.01) -> LinearModel:
     """Fit the known sales on ``dates``. The L2 ``penalty`` settles features that repeat each other.
@@ -58,17 +62,17 @@ def _normal_equations(
 
     Terms count from the model's lowest values. Otherwise the sums would lose the digits in which years differ.
     """
-    logarithmic, count = list(map(is_continuous, vectorizer.names)), len(vectorizer.names)
+    count = len(vectorizer.names)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, extremes = np.zeros((count + 2, count + 2)), np.full((count, 2), -np.inf)
-        for sold, lines in map(vectorizer.grid, slices(batches)):
+        for sold, terms in (vectorizer.grid(some, squashed) for some in slices(batches, _PAIRS_AT_ONCE)):
             if not (known := sold >= 0).any():
                 continue
-            terms, margins = [squashed(line) if wanted else line for line, wanted in zip(lines, logarithmic)], None
+            margins = None
             if model:
-                parts = sorted((weight * term for weight, term in zip(model.coefficients, terms)), key=np.shape)
-                margins, terms = sum(parts, model.intercept), [term - low for term, low in zip(terms, model.lowest)]
+                margins = linear_margins(model, terms)
+                terms = [term - low if low else term for term, low in zip(terms, model.lowest)]
             else:
                 seen = (np.broadcast_to(term, known.shape)[known] for term in terms)
                 extremes = np.maximum(extremes, [(-values.min(), values.max()) for values in seen])
