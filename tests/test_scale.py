@@ -105,3 +105,8 @@ def test_requests_with_a_hot_body_are_split_over_tasks(spark, shop_dir, nothing_
     assert was_split(checked, HOT)
     assert was_split(describe_context(checkpoint(checked), packed.series, packed.timeline, DEFAULTS.forecast), HOT)
     assert was_split(answer_requests(requests, index, packed, models, DEFAULTS.forecast), HOT)
+
+
+def test_deviations_are_squared_by_multiplying(spark, shop_dir):
+    plan = plan_of(features.rolling_features(spark, shop_dir))
+    assert "SQRT" in plan and "POWER" not in plan
