@@ -1,12 +1,15 @@
 """Byte-level BPE tokenizers, applied word by word so that a word which recurs is encoded only once."""
 
+import codecs
 import json
 import os
 import re
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +22,12 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The byte-level pre-tokenizer splits at all those places, whichever version of Unicode it or the JVM follows.
 _WORD = r"(?U)\s*+(?:\p{L}++(?=\p{ASCII})|\S++)|\s++"
 _UNSPLIT_TOKEN = re.compile(r"[^\w\s]\S*")
+# Letters of the common scripts that every version of Unicode in use knows. The pre-tokenizer leaves a run of them in
+# one piece with the space before it, and no added token begins with one.
+_ONE_PIECE = re.compile(
+    r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ȟΎ-ΡΣ-ώЀ-ҁא-תء-غ"
+    r"ف-يẠ-ỹぁ-ゔァ-ヺ一-龥가-힣]+"
+)
 
 REMEMBERED_BYTES = 6 << 20
 
@@ -41,30 +50,53 @@ class WordEncoder:
     One that ``forgets`` keeps only the first ``REMEMBERED_BYTES`` of distinct words, and so may be given any number.
     """
 
-    bytes_per_call = 4096
+    bytes_per_call = 1 << 15
 
     def __init__(self, definition: str, forgets: bool = True) -> None:
         self._room = REMEMBERED_BYTES if forgets else np.inf
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        byte_of = _byte_alphabet()
+        self._letters = "".join(sorted(byte_of, key=byte_of.get))
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        fresh = coded.dictionary[known:]
-        encoded = [self._encode_anew(fresh[part].to_pylist()) for part in runs(lengths_of(fresh), self.bytes_per_call)]
-        ids = pa.concat_arrays([self._ids, *encoded])
-        room = np.searchsorted(np.cumsum(lengths_of(coded.dictionary)), self._room)
-        self._words, self._ids = coded.dictionary[:room], ids[:room]
-        return ids.take(coded.indices[known:])
+        coded = words.cast(pa.string()).dictionary_encode()
+        # Only these words make up a hash table. The remembered ones, which are many more, are just looked up in it.
+        asked = pc.index_in(self._words, value_set=coded.dictionary)
+        place = np.full(len(coded.dictionary), -1)
+        place[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        fresh = coded.dictionary.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(fresh))
+        parts = (fresh[part].to_numpy(False).tolist() for part in runs(lengths_of(fresh), self.bytes_per_call))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_anew, parts)])
+        known = pa.concat_arrays([self._words, fresh])
+        room = np.searchsorted(np.cumsum(lengths_of(known)), self._room)
+        self._words, self._ids = known[:room], ids[:room]
+        return ids.take(place).take(coded.indices)
 
     def _encode_anew(self, words: list[str]) -> pa.ListArray:
+        """Splitting a word costs twice as much as merging its bytes, so one that cannot split skips that step."""
+        may_split = np.array([not _ONE_PIECE.fullmatch(word) for word in words])
+        ids = [self._merge(list(compress(words, ~may_split))), self._split_and_merge(list(compress(words, may_split)))]
+        place = np.where(may_split, len(ids[0]) + np.cumsum(may_split), np.cumsum(~may_split)) - 1
+        return pa.concat_arrays(ids).take(place)
+
+    def _merge(self, pieces: list[str]) -> pa.ListArray:
+        spelled, _ = codecs.charmap_decode("\0".join([*pieces, ""]).encode(), "strict", self._letters)
+        tokenize, counts, ids = self._tokenizer.model.tokenize, [], []
+        for tokens in map(tokenize, spelled.split(self._letters[0])[:-1]):
+            counts.append(len(tokens))
+            ids += [token.id for token in tokens]
+        return to_lists(np.array(counts, int), np.array(ids, np.int32))
+
+    def _split_and_merge(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return to_lists(np.bincount(encoding.word_ids, minlength=len(words)), np.array(encoding.ids, np.int32))
+        counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+        return to_lists(counts, np.array(encoding.ids, np.int32))
 
 
 class Vocabulary:

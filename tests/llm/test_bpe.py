@@ -99,3 +99,15 @@ def test_a_tokenizer_that_cannot_go_word_by_word_is_refused(no_docs):
 def test_no_documents_and_no_words(spark, no_docs):
     assert decode_documents(encode_documents(no_docs)).collect() == []
     assert encode_documents(frame(spark, [(1, None)])).collect() == [(1, [], b"")]
+
+
+def test_runs_of_letters_skip_the_pre_tokenizer_and_keep_their_ids(tokenizer, monkeypatch):
+    letters = [letter for letter in map(chr, range(0x110000)) if vocabulary._ONE_PIECE.fullmatch(letter)]
+    assert len(tokenizer.pre_tokenizer.pre_tokenize_str(" " + "".join(letters))) == 1
+    mixed = [" it's", "\nline", "  far", " a1", " <|endoftext|>", " ", ""]
+    words = [*mixed[:3], *(f" t{letter}he" for letter in letters), "Straße", *mixed[3:]]
+    encoder, split = vocabulary.WordEncoder(tokenizer.to_str()), []
+    split_and_merge = encoder._split_and_merge
+    monkeypatch.setattr(encoder, "_split_and_merge", lambda some: split.extend(some) or split_and_merge(some))
+    assert encoder.encode(pa.array(words)).to_pylist() == [tokenizer.encode(word).ids for word in words]
+    assert split == mixed
