@@ -200,3 +200,13 @@ def test_small_leaves_join_the_passes_of_a_large_one_and_no_row_is_shuffled(feat
     monkeypatch.setattr(tree_growth, "gather", lambda *given: passes.append(1) or reduction.gather(*given))
     boosted = boost(features, [replace(FITS[0], settings=replace(SMALL, max_rounds=1))], tmp_path)
     assert trees_of(boosted)[0, 1] == expected and len(passes) == SMALL.depth
+
+
+@pytest.mark.usefixtures("no_model_fits_a_task")
+def test_the_histograms_of_the_last_level_are_not_collected(features, plain, tmp_path, monkeypatch):
+    monkeypatch.setattr(tree_growth, "MAX_TASK_ROWS", 0)
+    found = []
+    monkeypatch.setattr(tree_growth, "gather", lambda *given: found.append(reduction.gather(*given)) or found[-1])
+    boosted = boost(features, [replace(FITS[0], settings=replace(SMALL, max_rounds=1))], tmp_path)
+    assert trees_of(boosted)[0, 1] == trees_of(plain)[0, 1]
+    assert [any(len(arrays) > 1 for arrays in level.values()) for level in found] == [True, True, True, False]
