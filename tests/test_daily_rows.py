@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,14 @@ def test_the_files_of_a_lost_attempt_are_not_part_of_the_table(spark, tmp_path):
 
     table = Table(spark, str(tmp_path), "'all'").adopt(spark.range(3), write, keep_others=False)
     assert table.read().count() == 3 and [Path(folder).name for folder in table.folders()] == ["kept"]
+
+
+def test_repeated_columns_are_written_without_dictionaries_or_null_marks(spark, features, tmp_path):
+    write_days(Table(spark, str(tmp_path), BY_SEGMENT), features)
+    file = pq.ParquetFile(next(tmp_path.rglob("*.parquet")))
+    at = {name: position for position, name in enumerate(file.schema.names)}
+    for name in ("store_id", "wday", "sin_month"):
+        assert not file.metadata.row_group(0).column(at[name]).has_dictionary_page
+        assert file.schema.column(at[name]).max_definition_level == 0
+    assert file.metadata.row_group(0).column(at["item_id"]).is_stats_set
+    assert file.schema.column(at["lag_1"]).max_definition_level == 1
