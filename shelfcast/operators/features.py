@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DATE_FEATURES, date_features
-from shelfcast.functions.history import between, known_count, lag_features, rolling_features, total
+from shelfcast.functions.history import between, lag_features, rolling_features
 from shelfcast.functions.prices import mean_price, price_features, price_on
 from shelfcast.functions.timeline import Timeline
 from shelfcast.kernels.vectors import Vectorizer
 from shelfcast.operators.dictionary import CALENDAR_LABELS, Dictionary, calendar_labels, code_names, stack_labels
 from shelfcast.operators.layout import own_stage, shuffle_partitions, spread
 from shelfcast.operators.price_context import with_relative_prices, with_scaled_prices
-from shelfcast.operators.series import unpack, with_filled_prices
+from shelfcast.operators.series import totals_by_chunk, unpack, with_filled_prices
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.schemas import EVENT_COLUMNS, SEGMENT, SERIES_LABELS, benefit_columns, quoted
 from shelfcast.sources.scratch import checkpoint
@@ -27,8 +27,7 @@ _CODES = code_names("item_id", "store_id", "dept_id", "cat_id", "state_id")
 
 def label_means(series: DataFrame, columns: Sequence[str], last_day: int, others: DataFrame | None = None) -> DataFrame:
     """``mean_sales`` over the known cells up to ``last_day`` for every label of ``columns``; null for ``others``."""
-    cells = between("history", 1, last_day)
-    sums = series.selectExpr(*columns, f"{total(cells)} AS units", f"{known_count(cells)} AS cells")
+    sums = totals_by_chunk(series, columns, between("history", 1, last_day))
     labels = stack_labels(sums, columns, "units", "cells")
     if others is not None:
         labels = labels.unionByName(others, allowMissingColumns=True)

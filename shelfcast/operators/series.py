@@ -15,7 +15,7 @@ from shelfcast.functions.history import sales_on
 from shelfcast.functions.literals import constant
 from shelfcast.functions.prices import no_prices
 from shelfcast.functions.timeline import Timeline
-from shelfcast.operators.layout import never_broadcast, spread
+from shelfcast.operators.layout import never_broadcast, own_stage, spread
 from shelfcast.sources.schemas import SERIES_KEY, SERIES_LABELS, day_columns
 
 # Array entries that are summed under one grouping key.
@@ -82,6 +82,19 @@ def unpack(series: DataFrame, timeline: Timeline, dates: Column | None = None) -
     return rows.selectExpr("*", f"{timeline.day_sql()} AS d", f"{sales_on(timeline)} AS sales")
 
 
+def totals_by_chunk(series: DataFrame, kept: Sequence[str], values: str) -> DataFrame:
+    """One or more rows per series, whose ``units`` and known ``cells`` add up to those of the integer array ``values``.
+
+    Spark compiles these sums, whereas it interprets a function over an array entry by entry.
+    """
+    starts = f"explode(sequence(0, greatest(size(entries) - 1, 0), {_CHUNK})) AS start"
+    chunks = series.selectExpr(*kept, f"{values} AS entries").selectExpr("*", starts)
+    entries = [f"get(entries, start | {offset})" for offset in range(_CHUNK)]
+    units = " + ".join(f"coalesce(bigint({entry}), 0L)" for entry in entries)
+    cells = " + ".join(f"int({entry} IS NOT NULL)" for entry in entries)
+    return own_stage(chunks.selectExpr(*kept, f"{units} AS units", f"{cells} AS cells"))
+
+
 def sum_by_position(frame: DataFrame, keys: Sequence[str], arrays: Sequence[str]) -> DataFrame:
     """Sum equally long arrays entry by entry: one row per group and 0-based ``position``. Nulls add 0."""
     chunks = _sum_chunks(frame, keys, arrays)
