@@ -21,7 +21,7 @@ from shelfcast.sources.schemas import SERIES_KEY, SERIES_LABELS, day_columns
 # Array entries that are summed under one grouping key.
 _CHUNK = 16
 # A pivot tests every row against each of its columns, so a longer calendar is pivoted in runs of this many weeks.
-_WEEKS_PER_PIVOT = 80
+_WEEKS_PER_PIVOT = 12
 
 
 def pack_sales(sales_wide: DataFrame, first_day: int = 1, last_day: int | None = None) -> DataFrame:
