@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.kernels.arrow import to_lists
+from shelfcast.kernels.arrow import matrix, to_lists
 from shelfcast.kernels.vectors import Vectorizer, day_pairs
 
 
@@ -23,22 +23,23 @@ def forecast_batch(
             the origin. With none given, all of them move.
     """
     (_, origins), steps, caps = day_pairs(series), series["steps"].to_numpy(), series["cap"].to_numpy()
-    sales = vectorizer.sales(series, steps.max())
-    ahead = sales[:, sales.shape[1] - steps.max() :]
     # With the longest forecasts first, those still running are always the first few.
-    order = np.argsort(-steps, kind="stable")
+    order, lookback = np.argsort(-steps, kind="stable"), vectorizer.settings.lookback
     features = vectorizer.without_sales(series, order, origins[order])
+    # With a line per day, a step reads its lags and windows where they lie.
+    sales = np.empty((lookback + steps.max(), len(order)))
+    sales[:lookback] = matrix(series["history"])[order].T
 
-    for step in range(1, steps.max() + 1):
+    for step, today in enumerate(range(lookback, len(sales)), start=1):
         rows = order[: np.count_nonzero(steps >= step)]
-        days = origins[rows] + step
-        shared = vectorizer.of_day(days)
-        moving = shared | vectorizer.of_prices(series, rows, days) if dated is None else {
-            name: shared[name] for name in dated
-        }
-        in_history = np.full(len(rows), vectorizer.settings.lookback + step)
-        vectorizer.fill(features, moving | vectorizer.of_sales(sales, rows, in_history))
+        days, running = origins[rows] + step, sales[:, : len(rows)]
+        if dated is None:
+            moving = vectorizer.of_day(days) | vectorizer.of_prices(series, rows, days)
+        else:
+            moving = {name: vectorizer.by_day[name].take(days) for name in dated}
+        vectorizer.fill(features, moving | vectorizer.looking_back(running[today::-1].__getitem__))
         with np.errstate(over="ignore"):
-            ahead[rows, step - 1] = np.expm1(score(features, rows)).clip(0, caps[rows])
+            running[today] = np.expm1(score(features, rows)).clip(0, caps[rows])
 
+    ahead = sales[lookback:].T[np.argsort(order)]
     return to_lists(ahead[np.arange(steps.max()) < steps[:, None]], steps)

@@ -51,8 +51,10 @@ def forecast_series(
     vectorizer, dated = features.vectorizer(settings.horizon), None if follow_plans else list(DATE_FEATURES)
 
     def compute(series: pa.RecordBatch, forest: Forest) -> pa.Array:
+        model_ids, ready = values(series["model_ids"]), {}
+
         def score(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            return np.exp(forest.margins(vectors, np.arange(len(rows)), values(series["model_ids"])[rows]))
+            return np.exp(forest.margins(vectors, np.arange(len(rows)), model_ids[rows], ready))
 
         return forecast_batch(series, score, vectorizer, dated)
 

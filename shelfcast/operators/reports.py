@@ -20,6 +20,7 @@ from shelfcast.operators.requests import SELECTION, check_requests, selected_ser
 from shelfcast.operators.scoring import global_scores
 from shelfcast.operators.series import sum_arrays
 from shelfcast.settings import ForecastSettings
+from shelfcast.sources.schemas import SEGMENT
 from shelfcast.sources.scratch import checkpoint
 
 REPORT_COLUMNS = ["dates", "history", "predicted", "forecast", "total", "daily_avg", "peak", "peak_date"]
@@ -83,13 +84,17 @@ def _answers(valid: DataFrame, features: FeatureSet, models: ModelSet, settings:
     )
     selections = checkpoint(
         reach.groupBy("selection").agg(
-            F.min("key").alias("key"), F.expr("map_from_entries(collect_list((origin, steps))) AS steps_from")
+            F.min("key").alias("key"),
+            F.expr("map_from_entries(collect_list((origin, steps))) AS steps_from"),
+            F.expr(f"min(origin) - {settings.history_days - 1} AS first_day"),
+            F.max("origin").alias("last_day"),
         )
     )
     series = selected_series(features.series, selections).selectExpr(
         "*", "array_distinct(flatten(transform(wanted, ask -> map_keys(ask.steps_from)))) AS origins"
     )
-    chosen = features.with_series(checkpoint(series))
+    # Series of one segment share their model, and the fewer models a batch has, the faster it is forecast.
+    chosen = features.with_series(checkpoint(series.sortWithinPartitions(SEGMENT)))
     past = selections.join(never_broadcast(_past(chosen, models, settings)), "key").selectExpr(
         "selection", "key", "past", "explode(map_keys(steps_from)) AS origin"
     )
@@ -104,8 +109,9 @@ def _past(chosen: FeatureSet, models: ModelSet, settings: ForecastSettings) -> D
     days = f"flatten(transform(origins, origin -> sequence(greatest(origin - {settings.history_days - 1}, 1), origin)))"
     dates = F.expr(f"transform(array_distinct({days}), d -> {chosen.timeline.date_sql('d')})")
     fitted = (
-        global_scores(chosen, models, dates, "wanted.key AS keys", "d", "sales")
-        .withColumn("key", F.explode("keys"))
+        global_scores(chosen, models, dates, "wanted", "d", "sales")
+        .selectExpr("d", "sales", "predicted", "inline(wanted)")
+        .where("d BETWEEN first_day AND last_day")
     )
     daily = fitted.groupBy("key", "d").agg(
         F.expr("coalesce(sum(sales), 0) AS actual"), F.sum("predicted").alias("fitted")
@@ -122,6 +128,7 @@ def _future(chosen: FeatureSet, models: ModelSet, settings: ForecastSettings) ->
         chosen, models, farthest, f"{asks} AS asks", origins=origins, steps=f"array_max({asks}.steps)"
     )
     units = forecasts.selectExpr("d AS origin", "forecast", "inline(asks)").selectExpr(
-        "key", "origin", f"transform(slice(forecast, 1, steps), units -> {whole_units('units')}) AS units"
+        "key", "origin", "slice(forecast, 1, steps) AS units"
     )
-    return sum_arrays(units, ["key", "origin"], ["units"]).withColumn("units", F.expr("cast(units AS array<bigint>)"))
+    sums = sum_arrays(units, ["key", "origin"], ["units"], each=whole_units)
+    return sums.withColumn("units", F.expr("cast(units AS array<bigint>)"))

@@ -6,7 +6,7 @@ arrays, and a series is a unique key, so no store, item or category can overload
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,14 +102,22 @@ def sum_by_position(frame: DataFrame, keys: Sequence[str], arrays: Sequence[str]
     return rows.selectExpr(*keys, "start + offset AS position", "sums.*")
 
 
-def sum_arrays(frame: DataFrame, keys: Sequence[str], arrays: Sequence[str]) -> DataFrame:
-    """Sum equally long arrays entry by entry: one row per group, with arrays of doubles. Nulls add 0."""
+def sum_arrays(
+    frame: DataFrame, keys: Sequence[str], arrays: Sequence[str], each: Callable[[str], str] = str
+) -> DataFrame:
+    """Sum equally long arrays entry by entry: one row per group, with arrays of doubles. Nulls add 0.
+
+    Args:
+        each: Given the SQL of an entry, that of what it adds. Spark compiles this, unlike a function over the array.
+    """
     in_order = f"sort_array(collect_list(struct(start, {', '.join(arrays)}))) AS chunks"
-    groups = spread(_sum_chunks(frame, keys, arrays), *keys).groupBy(*keys).agg(F.expr(in_order))
+    groups = spread(_sum_chunks(frame, keys, arrays, each), *keys).groupBy(*keys).agg(F.expr(in_order))
     return groups.selectExpr(*keys, *(f"flatten(chunks.{name}) AS {name}" for name in arrays))
 
 
-def _sum_chunks(frame: DataFrame, keys: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+def _sum_chunks(
+    frame: DataFrame, keys: Sequence[str], arrays: Sequence[str], each: Callable[[str], str] = str
+) -> DataFrame:
     """Plain sums, so a hot group is reduced before the shuffle; in chunks, so keys are not repeated for each day."""
     length = f"size({arrays[0]})"
     sized = frame.selectExpr(*keys, *arrays, f"{length} AS length").where("length > 0")
@@ -117,6 +125,7 @@ def _sum_chunks(frame: DataFrame, keys: Sequence[str], arrays: Sequence[str]) ->
     sums = []
     for name in arrays:
         # ``start`` is a multiple of the chunk size, so ``|`` adds the offset.
-        entries = ", ".join(f"sum(coalesce(double(get({name}, start | {offset})), 0D))" for offset in range(_CHUNK))
+        added = (each(f"get({name}, start | {offset})") for offset in range(_CHUNK))
+        entries = ", ".join(f"sum(coalesce(double({entry}), 0D))" for entry in added)
         sums.append(F.expr(f"slice(array({entries}), 1, max(length) - start) AS {name}"))
     return pieces.groupBy(*keys, "start").agg(*sums)
